@@ -10,7 +10,7 @@ TIE_DECIMALS = 9
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row, even where ``use`` reads it in an array lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: use(bound))
 
 
 def term_counts(lemmas: Column | str) -> Column:
@@ -56,9 +56,9 @@ def tie_key(score: Column, decimals: int = TIE_DECIMALS) -> Column:
     return F.rint(score * 10.0**decimals)
 
 
-def ranked_term() -> Column:
-    """``term`` and ``tf_idf`` as a struct that orders by score, with ties going to the greatest term."""
-    return F.struct(tie_key(F.col("tf_idf")).alias("rank"), "term", "tf_idf")
+def ranked_term(*carried: str) -> Column:
+    """``term``, ``tf_idf`` and other columns as a struct that orders by score, then term, then those columns."""
+    return F.struct(tie_key(F.col("tf_idf")).alias("rank"), "term", *carried, "tf_idf")
 
 
 def _runs(ordered: Column, details: Callable[[Column, Column], Column] | None = None) -> Column:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.jobs.ingest import Ingest, stage_files
-from termtide.jobs.lemmas import DOCUMENT_LEMMAS, lemmatize_table
+from termtide.jobs.lemmas import DOCUMENT_LEMMAS, lemmatize_table, route_dead_letters
 from termtide.operators.lemmatizer import Lemmatizer, lemmatize_texts
 from termtide.operators.payloads import load_pointers
 from termtide.operators.scoring import arrival_scores
 from termtide.operators.top_terms import best_terms
-from termtide.operators.validation import DEAD_LETTER_FIELDS, MAX_CHARS, dead_letters, passing
+from termtide.operators.validation import DEAD_LETTER_FIELDS, MAX_CHARS
 from termtide.sources.journal import Journal, Table
 
 FILE_DEAD_LETTERS = Table("dead_letters", f"seq bigint, doc_key string, {DEAD_LETTER_FIELDS}")
@@ -28,9 +28,9 @@ def analyse_folder(
     journal = Journal(spark, output)
     with journal.next_batch() as batch:
         texts = load_pointers(stage_files(batch, ingest), ingest.store).withColumnRenamed("uri", "payload_uri")
-        outcomes = batch.cache(lemmatize_texts(texts, lemmatizer, max_chars))
-        batch.add(FILE_DEAD_LETTERS, dead_letters(outcomes))
-        scores = batch.write(FILE_SCORES, arrival_scores(batch.write(FILE_LEMMAS, passing(outcomes))))
+        outcomes = lemmatize_texts(texts, lemmatizer, max_chars)
+        lemmas = route_dead_letters(batch, outcomes, FILE_LEMMAS, FILE_DEAD_LETTERS)
+        scores = batch.write(FILE_SCORES, arrival_scores(lemmas))
         batch.add(FILE_TOP_TERMS, best_terms(scores, "seq", "doc_key"))
     return journal
 

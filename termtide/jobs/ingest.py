@@ -13,7 +13,6 @@ from termtide.operators.ordering import Slices, running_count
 from termtide.partitioning import DOCUMENTS_PER_TASK
 from termtide.sources.files import TEXT_FILES, list_files, read_files
 from termtide.sources.journal import Batch, Journal, Table
-from termtide.sources.scratch import materialize
 from termtide.sources.stores import FileStore
 
 POINTERS = Table("pointers", f"{schemas.POINTER}, uploaded boolean")
@@ -51,7 +50,7 @@ def stage_files(batch: Batch, ingest: Ingest, after_seq: int = 0) -> DataFrame:
     files = list_files(batch.journal.spark, ingest.folder, ingest.file_filter)
     stored = ingest.store.list(ingest.bucket, ingest.prefix)
     # What is new is settled before the first upload, so that a retried task can't see it differently.
-    planned = materialize(mark_new(files.select(F.concat(F.lit(base), "file_path").alias("uri")), stored))
+    planned = batch.stash(mark_new(files.select(F.concat(F.lit(base), "file_path").alias("uri")), stored))
     slices = Slices(planned, "uri", rows_per_slice=DOCUMENTS_PER_TASK)
 
     new_files = read_files(slices.gather(slices.label(planned.where("uploaded"))), ingest.folder, without_prefix("uri", base))
@@ -65,10 +64,8 @@ def stage_files(batch: Batch, ingest: Ingest, after_seq: int = 0) -> DataFrame:
         "sent_at": F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"),
         "doc_key": F.col("uri"),
     }
-    pointers = running_count(planned, slices, "seq").withColumns(envelope)
-    batch.add(POINTERS, pointers)
     batch.progress["last_seq"] = after_seq + slices.row_count
-    return pointers
+    return batch.write(POINTERS, running_count(planned, slices, "seq").withColumns(envelope))
 
 
 def mark_new(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from termtide.operators.payloads import resolve_texts
 from termtide.operators.validation import (
     DEAD_LETTER_FIELDS,
     MAX_CHARS,
-    dead_letters,
     documents_as_texts,
     passing,
     validate_texts,
+    with_dead_letter_fields,
 )
 from termtide.partitioning import spread
 from termtide.sources.journal import Batch, Journal, Table, publish
@@ -27,9 +27,10 @@ DOCUMENT_LEMMAS = Table("lemmas", "doc_id bigint, lemmas array<string>")
 DOCUMENT_DEAD_LETTERS = Table("dead_letters", f"doc_id bigint, {DEAD_LETTER_FIELDS}")
 
 
-def first_dead_letters(checked: DataFrame) -> DataFrame:
-    """The failed rows as entries of the error stage."""
-    return dead_letters(checked).withColumn("attempt", F.lit(1))
+def route_dead_letters(batch: Batch, checked: DataFrame, passed: Table, failed: Table) -> DataFrame:
+    """Write each row with a ``reason`` as a dead letter and the others to ``passed``, which is returned."""
+    letters = with_dead_letter_fields(checked).withColumn("attempt", F.lit(1))
+    return batch.split(letters, {failed: F.col("reason").isNotNull()}, rest=passed)
 
 
 def open_dead_letters(spark: SparkSession, error_output: str) -> DataFrame:
@@ -40,8 +41,10 @@ def open_dead_letters(spark: SparkSession, error_output: str) -> DataFrame:
 
 def sort_out_texts(records: DataFrame, store: ObjectStore, output: str, max_chars: int = MAX_CHARS) -> Journal:
     """Publish the texts that can be processed, and a dead letter for each of the others."""
-    checked = validate_texts(resolve_texts(records, store), max_chars)
-    return publish(records.sparkSession, output, {TEXTS: passing(checked), DEAD_LETTERS: first_dead_letters(checked)})
+    journal = Journal(records.sparkSession, output)
+    with journal.next_batch() as batch:
+        route_dead_letters(batch, validate_texts(resolve_texts(records, store), max_chars), TEXTS, DEAD_LETTERS)
+    return journal
 
 
 def lemmatize_table(documents: DataFrame, lemmatizer: Lemmatizer, output: str, max_chars: int = MAX_CHARS) -> Journal:
@@ -49,9 +52,7 @@ def lemmatize_table(documents: DataFrame, lemmatizer: Lemmatizer, output: str, m
     journal = Journal(documents.sparkSession, output)
     with journal.next_batch() as batch:
         texts = documents_as_texts(spread(documents.select("doc_id", "text")))
-        outcomes = batch.cache(lemmatize_texts(texts, lemmatizer, max_chars))
-        batch.add(DOCUMENT_LEMMAS, passing(outcomes))
-        batch.add(DOCUMENT_DEAD_LETTERS, dead_letters(outcomes))
+        route_dead_letters(batch, lemmatize_texts(texts, lemmatizer, max_chars), DOCUMENT_LEMMAS, DOCUMENT_DEAD_LETTERS)
     return journal
 
 
@@ -59,9 +60,9 @@ def lemmatize_batch(
     batch: Batch, records: DataFrame, store: ObjectStore, lemmatizer: Lemmatizer, errors: Journal, max_chars: int
 ) -> None:
     """Send each text record, inline or offloaded, to the batch's lemma lists or else to the error stage."""
-    outcomes = batch.cache(lemmatize_texts(resolve_texts(spread(records), store), lemmatizer, max_chars))
-    batch.publish_ahead(errors, DEAD_LETTERS, first_dead_letters(outcomes))
-    batch.add(LEMMAS, passing(outcomes))
+    outcomes = lemmatize_texts(resolve_texts(spread(records), store), lemmatizer, max_chars)
+    route_dead_letters(batch, outcomes, LEMMAS, DEAD_LETTERS.working_copy)
+    batch.publish_ahead(errors, DEAD_LETTERS, batch.read(DEAD_LETTERS.working_copy))
 
 
 def lemmatize_log(
@@ -109,5 +110,5 @@ def replay_errors(
 
     changed = outcomes.where(~F.col("cause").eqNullSafe(F.col("last_cause")))
     if not changed.isEmpty():
-        attempts = dead_letters(changed).unionByName(passing(changed), allowMissingColumns=True)
-        publish(spark, error_output, {DEAD_LETTERS: attempts})
+        failing = with_dead_letter_fields(changed.where(F.col("reason").isNotNull()))
+        publish(spark, error_output, {DEAD_LETTERS: failing.unionByName(passing(changed), allowMissingColumns=True)})

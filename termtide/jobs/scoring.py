@@ -5,14 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide import schemas
-from termtide.operators.ordering import Slices, latest_rows
+from termtide.operators.ordering import latest_rows
 from termtide.operators.scoring import CorpusCounts, arrival_scores, arrival_slices, numbered_records
 from termtide.operators.top_terms import improved_top_terms
 from termtide.sources.journal import Batch, Journal, State, Table, publish
 
-# Beyond this ratio of earlier to new records, it pays to look up only the new records' terms.
-_LOOKUP_RATIO = 8
-
 
 def _merge_term_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy("term").agg(
@@ -38,18 +35,22 @@ TOP_TERMS = State(
 )
 
 
-def write_scores(batch: Batch, log: DataFrame, counts: Journal, slices: Slices) -> DataFrame:
-    """Write the records' scores against the counts saved in a journal, and advance the batch's document count."""
+class Arrivals:
+    """The log rows that one batch takes in, with what a single pass tells about them."""
+
+    def __init__(self, log: DataFrame):
+        self.log = log
+        self.row_count, self.record_count, self.last_seq = log.agg(F.count("*"), F.count("lemmas"), F.max("seq")).first()
+        self.slices = arrival_slices(log, self.row_count)
+
+
+def write_scores(batch: Batch, arrivals: Arrivals, counts: Journal) -> DataFrame:
+    """Write the arrivals' scores against the counts saved in a journal, and advance the batch's progress."""
     before = counts.progress().get("document_count", 0)
-    is_small = before > _LOOKUP_RATIO * slices.row_count
-    new_terms = log.select(F.explode("lemmas").alias("term")) if is_small else None
-    saved = CorpusCounts(before, counts.read_unmerged(TERM_COUNTS, new_terms))
-    scores = batch.write(SCORES, arrival_scores(log, saved, slices=slices))
-
-    earlier_seq = F.lit(batch.progress.get("last_seq"))
-    added, last_seq = log.agg(F.count("lemmas"), F.greatest(F.max("seq"), earlier_seq)).first()
-    batch.progress.update(document_count=before + added, last_seq=last_seq)
-    return scores
+    terms = counts.read_unmerged(TERM_COUNTS, needed=arrivals.log.select(F.explode("lemmas").alias("term")))
+    positions = [seq for seq in (batch.progress.get("last_seq"), arrivals.last_seq) if seq is not None]
+    batch.progress.update(document_count=before + arrivals.record_count, last_seq=max(positions, default=None))
+    return batch.write(SCORES, arrival_scores(arrivals.log, CorpusCounts(before, terms), slices=arrivals.slices))
 
 
 def term_count_changes(scores: DataFrame) -> DataFrame:
@@ -58,28 +59,27 @@ def term_count_changes(scores: DataFrame) -> DataFrame:
     return _merge_term_counts(held.toDF("term", "df", "last_seq", "last_tf_idf"))
 
 
-def score_and_count(batch: Batch, log: DataFrame, slices: Slices | None = None) -> DataFrame:
-    """Score the records and advance the counts within one batch. Returns the scores."""
-    scores = write_scores(batch, log, batch.journal, slices or arrival_slices(log))
+def score_and_count(batch: Batch, arrivals: Arrivals) -> DataFrame:
+    """Score the arrivals and advance the counts within one batch. Returns the scores."""
+    scores = write_scores(batch, arrivals, batch.journal)
     batch.add(TERM_COUNTS, term_count_changes(scores))
     return scores
 
 
-def update_top_terms(batch: Batch, log: DataFrame, scores: DataFrame) -> None:
+def update_top_terms(batch: Batch, scores: DataFrame) -> None:
     """Add an update to the top-term changelog for each key whose best term the new scores improve on."""
-    published = batch.journal.read_state(TOP_TERMS, keys=log.select("doc_key"))
+    published = batch.journal.read_unmerged(TOP_TERMS, needed=scores.select("doc_key"))
     batch.add(TOP_TERMS, improved_top_terms(scores, published).withColumn("batch", F.lit(batch.number)))
 
 
 def score_batch(batch: Batch, log: DataFrame) -> None:
     """The scorer's whole step: document counts, term frequencies, scores and top terms; null lists are set aside."""
-    before = batch.progress.get("document_count", 0)
-    slices = arrival_slices(log)
-    scores = score_and_count(batch, log, slices)
-    batch.add(DOCUMENT_COUNTS, numbered_records(log, before, slices))
-    batch.add(TERM_FREQUENCIES, scores)
+    arrivals = Arrivals(log)
+    batch.add(DOCUMENT_COUNTS, numbered_records(log, batch.progress.get("document_count", 0), arrivals.slices))
     batch.add(NULL_LISTS, log.where(F.col("lemmas").isNull()))
-    update_top_terms(batch, log, scores)
+    scores = score_and_count(batch, arrivals)
+    batch.add(TERM_FREQUENCIES, scores)
+    update_top_terms(batch, scores)
 
 
 def after_seq(log: DataFrame, seq: int | None) -> DataFrame:
@@ -116,11 +116,10 @@ def score_increment(log: DataFrame, state: str, output: str) -> None:
     """
     counts, scored = Journal(log.sparkSession, state), Journal(log.sparkSession, output)
     _catch_up(counts, scored)
-    arrivals = after_seq(log, counts.progress().get("last_seq"))
-    slices = arrival_slices(arrivals)
-    if slices.row_count:
+    arrivals = Arrivals(after_seq(log, counts.progress().get("last_seq")))
+    if arrivals.row_count:
         with scored.next_batch() as batch:
-            write_scores(batch, arrivals, counts, slices)
+            write_scores(batch, arrivals, counts)
             batch.progress["state_batch"] = counts.last_batch() + 1
         _catch_up(counts, scored)
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.learning.blocks import Product, RowFunction, SparseMatrix, row_noise
+from termtide.learning.matrix import Product, RowFunction, SparseMatrix, row_noise
 from termtide.learning.features import document_matrix, with_document_keys
 from termtide.operators.corpus import Corpus
 from termtide.operators.joins import lookup_join
@@ -50,7 +50,7 @@ def _cluster(matrix: SparseMatrix, count: int) -> DataFrame:
             break
     for _ in range(MAX_PASSES):
         product = matrix.gram_product(_nearest(_lengths(product)), product)
-        placed = materialize(product.rows(_placement(_lengths(product))))
+        placed = matrix.row_vectors(_placement(_lengths(product)), product)
         if placed.agg(F.avg(F.col("vector")[2])).first()[0] <= MAX_UNSETTLED:
             return placed
     raise RuntimeError(f"The clusters did not settle in {MAX_PASSES} passes")

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termtide.learning.blocks import SparseMatrix
+from termtide.learning.matrix import SparseMatrix
 from termtide.operators.corpus import Corpus
 from termtide.operators.ordering import number_rows
 from termtide.sources.scratch import materialize
@@ -39,7 +39,7 @@ def as_ml_vector(vector: Column) -> Column:
 def document_matrix(corpus: Corpus) -> SparseMatrix:
     """The documents' unit-length TF-IDF vectors over the whole vocabulary, with ``seq`` as the row id."""
     entry_count = corpus.vocabulary.agg(F.sum("df")).first()[0] or 0
-    return SparseMatrix(corpus.unit_weights().select("seq", F.xxhash64("term"), "unit_weight"), entry_count)
+    return SparseMatrix(corpus.unit_weights().select("seq", corpus.term_id("term"), "unit_weight"), entry_count)
 
 
 def with_document_keys(vectors: DataFrame, corpus: Corpus) -> DataFrame:

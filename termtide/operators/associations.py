@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.operators.corpus import Corpus
-from termtide.operators.graphs import connected_components, weighted_page_rank
+from termtide.operators.graphs import connected_components
 from termtide.operators.joins import lookup_join
 from termtide.sources.scratch import materialize
 
@@ -58,13 +58,6 @@ def thematic_groups(corpus: Corpus) -> DataFrame:
     return grouped.select(alone.columns).unionByName(alone)
 
 
-def central_terms(corpus: Corpus) -> DataFrame:
-    """Each term's ``strength`` and ``centrality`` in the undirected graph of neighbouring lemmas."""
-    ends = corpus.adjacent_pairs().where(F.col("term") != F.col("next_term"))
-    edges = ends.groupBy(F.least("term", "next_term"), F.greatest("term", "next_term")).count()
-    return weighted_page_rank(edges).withColumnRenamed("node", "term")
-
-
 def _keyword_lists(corpus: Corpus) -> DataFrame:
     return corpus.keywords().groupBy("seq", "doc_key").agg(F.sort_array(F.collect_list("term")).alias("keywords"))
 

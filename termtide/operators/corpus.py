@@ -5,8 +5,9 @@ recommendation and learning build on.
 """
 
 from functools import cached_property
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.terms import idf, neighbours
@@ -48,6 +49,17 @@ class Corpus:
         """Each ``term`` with its ``df`` and ``idf``."""
         return materialize(document_frequencies(self.documents).withColumn("idf", idf(self.size, F.col("df"))))
 
+    def term_id(self, term: Column | str) -> Column:
+        """A bigint that stands for exactly one term of the vocabulary, and that needs no join to look up."""
+        return F.xxhash64(F.lit(self._id_seed), term)
+
+    @cached_property
+    def _id_seed(self) -> int:
+        def collisions(seed: int) -> int:
+            return self.vocabulary.agg(F.count("*") - F.count_distinct(F.xxhash64(F.lit(seed), "term"))).first()[0]
+
+        return next(seed for seed in count() if not collisions(seed))
+
     def join_terms(self, rows: DataFrame, terms: DataFrame) -> DataFrame:
         """Join rows of ``seq`` and ``term`` to a table by term; the vocabulary tells which terms are hot."""
         row_counts = self.vocabulary.select("term", F.col("df").alias("count"))

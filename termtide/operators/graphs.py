@@ -1,18 +1,13 @@
-"""Two graph computations as repeated joins, with a reliable checkpoint between the passes."""
+"""Connected components as repeated joins, with a reliable checkpoint between the steps."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.operators import joins
-from termtide.partitioning import ROWS_PER_TASK, task_count
+from termtide.operators.joins import lookup_join
 from termtide.sources.scratch import materialize
 
-DAMPING = 0.85
-TOLERANCE = 0.0009
 MAX_PASSES = 100
 
-_STEPS_PER_PASS = 4
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``component``, the smallest node that it is connected to.
@@ -38,14 +33,14 @@ def _downward(edges: DataFrame, one: Column | str, other: Column | str) -> DataF
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    moved = joins.lookup_join(links, smallest, "low", "left", salt_by="high")
+    moved = lookup_join(links, smallest, "low", "left", salt_by="high")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
-    joined = joins.lookup_join(links, smallest, "high", salt_by="low")
+    joined = lookup_join(links, smallest, "high", salt_by="low")
     return _downward(joined, F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low")), "smallest")
 
 
@@ -54,77 +49,3 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.select("high", F.lit(True).alias("is_high")).union(links.select("low", F.lit(False)))
     crowded = ends.groupBy("high").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("crowded"))
     return not crowded.agg(F.bool_or("crowded")).first()[0]
-
-
-def weighted_page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """Each ``node`` with its ``strength`` and ``centrality``, within a relative ``tolerance`` for every node.
-
-    ``edges`` has three columns: the two ends of an undirected edge and its weight. The edges are
-    partitioned once, a hub's over several tasks, and only the nodes' values move from then on.
-    """
-    edges = materialize(edges.toDF("node", "target", "weight"))
-    arcs = edges.union(edges.select("target", "node", "weight"))
-    nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("count")))
-    node_count, arc_count, total_strength = nodes.agg(F.count("*"), F.sum("count"), F.sum("strength")).first()
-    if node_count == 0:
-        return nodes.select("node", "strength", F.lit(0.0).alias("centrality"))
-
-    teleport = (1 - damping) / node_count
-    guess = teleport + damping * F.col("strength") / total_strength
-    salts = F.ceil(F.col("count") / joins.ROWS_PER_SALT).alias("salts")
-    ranks = nodes.select("node", "strength", salts, guess.alias("centrality"), guess.alias("previous"))
-
-    hubs = ranks.where(F.col("salts") > 1).select("node", "salts")
-    salt = F.pmod(F.xxhash64("target"), F.coalesce("salts", F.lit(1))).alias("salt")
-    dealt = joins.lookup_join(arcs, hubs, "node", "left", salt_by="target", row_counts=nodes)
-    tasks = task_count(edges.sparkSession, arc_count, ROWS_PER_TASK)
-    placed = dealt.select("node", salt, "target", "weight").repartition(tasks, "node", "salt").persist()
-    try:
-        placed.count()
-        overshoots = _chebyshev_weights(damping)
-        for _ in range(MAX_PASSES):
-            for _ in range(_STEPS_PER_PASS):
-                ranks = _rank_step(ranks, placed, teleport, damping, next(overshoots))
-            ranks = materialize(ranks)
-            if _error_bound(ranks, teleport, damping) <= tolerance:
-                return ranks.select("node", "strength", F.col("settled").alias("centrality"))
-    finally:
-        placed.unpersist()
-    raise RuntimeError(f"The centralities did not settle in {MAX_PASSES} passes")
-
-
-def _chebyshev_weights(damping: float):
-    """Step sizes that speed the iteration up; they apply because an undirected graph's spectrum is real."""
-    yield 1.0
-    weight = 2 / (2 - damping**2)
-    while True:
-        yield weight
-        weight = 1 / (1 - weight * damping**2 / 4)
-
-
-def _rank_step(ranks: DataFrame, arcs: DataFrame, teleport: float, damping: float, overshoot: float) -> DataFrame:
-    """One step. ``settled`` is the plain update of the old ``centrality``, which moves to ``previous``."""
-    shares = ranks.select(
-        "node",
-        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
-        (F.col("centrality") / F.col("strength")).alias("share"),
-    )
-    flows = arcs.join(shares.hint("shuffle_hash"), ["node", "salt"])
-    inflows = flows.select(F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("inflow"))
-    own = ["strength", "salts", "centrality", "previous"]
-    summed = inflows.unionByName(ranks.select("node", *own), allowMissingColumns=True).groupBy("node")
-    updated = summed.agg((teleport + damping * F.sum("inflow")).alias("settled"), *[F.max(name).alias(name) for name in own])
-    extrapolated = F.col("previous") + overshoot * (F.col("settled") - F.col("previous"))
-    return updated.withColumns({"centrality": extrapolated, "previous": F.col("centrality")})
-
-
-def _error_bound(ranks: DataFrame, teleport: float, damping: float) -> float:
-    """A bound on every node's relative error.
-
-    A residual below ``a * teleport + b * strength`` leaves an error below
-    ``a * centrality + b * strength / (1 - damping)``, because the strengths are the walk's fixed point.
-    """
-    lowest_ratio = ranks.agg(F.min(F.col("settled") / F.col("strength"))).scalar()
-    allowance = teleport + (1 - damping) * F.greatest(lowest_ratio, F.lit(0.0)) * F.col("strength")
-    shares = ranks.select((F.abs(F.col("settled") - F.col("previous")) / allowance).alias("share"))
-    return 2 * shares.agg(F.max("share")).first()[0]

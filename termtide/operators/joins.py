@@ -2,20 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
 
-BROADCAST_BYTES = 128 * 1024 * 1024
+from termtide.partitioning import measure
+
 ROWS_PER_SALT = 250_000
 MAX_HOT_KEYS = 10_000
 
-_ROW_OVERHEAD_BYTES = 32
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size in memory is within ``BROADCAST_BYTES``. This scans the table."""
-    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
-
 
 def lookup_join(
     rows: DataFrame,
@@ -27,10 +19,8 @@ def lookup_join(
     row_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that broadcasts ``table`` if it is measured to be small, and is salted if not."""
-    if fits_broadcast(table):
+    if measure(table).fits_broadcast:
         return rows.join(F.broadcast(table), key, how)
-    if row_counts is None:
-        row_counts = rows.groupBy(key).count()
     return salted_join(rows, table, key, how, salt_by=salt_by, row_counts=row_counts)
 
 
@@ -41,15 +31,17 @@ def salted_join(
     how: str = "inner",
     *,
     salt_by: Column | str,
-    row_counts: DataFrame,
+    row_counts: DataFrame | None = None,
     rows_per_salt: int | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join in which no key sends much more than ``rows_per_salt`` rows to one task.
 
-    ``row_counts`` gives each key's ``count`` in ``rows``. A hot key's rows are dealt out by the hash of
-    ``salt_by`` and its table rows are copied to match; null can be a hot key too. Only the list of the
-    hottest keys is broadcast, and every other key joins as usual.
+    A hot key's rows are dealt out by the hash of ``salt_by`` and its table rows are copied to match;
+    null can be a hot key too. Only the list of the hottest keys is broadcast, and every other key joins
+    as usual. A caller that knows each key's ``count`` in ``rows`` saves a pass by giving ``row_counts``.
     """
+    if row_counts is None:
+        row_counts = rows.groupBy(key).count()
     salts = F.ceil(F.col("count") / (rows_per_salt or ROWS_PER_SALT))
     hottest = row_counts.where(salts > 1).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
     hot_keys = F.broadcast(hottest.select(F.col(key).alias("_hot_key"), salts.alias("_salts")))
@@ -62,11 +54,3 @@ def salted_join(
     dealt = salted(rows, F.pmod(F.xxhash64(salt_by), salt_count))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16
-    if isinstance(field.dataType, ArrayType):
-        return F.coalesce(F.array_size(field.name), F.lit(0)) * 8 + 24
-    return F.lit(8)

@@ -125,19 +125,14 @@ class ModelLemmatizer:
 
 
 def lemmatize_texts(texts: DataFrame, lemmatizer: Lemmatizer, max_chars: int = MAX_CHARS) -> DataFrame:
-    """Give every text its ``lemmas``, or a ``reason`` and ``cause``. Only a failed row keeps its ``content``.
-
-    Split the result with ``validation.passing`` and ``validation.dead_letters``.
-    """
+    """Give every text its ``lemmas``, or else a ``reason`` and ``cause`` for having none."""
     checked = validate_texts(texts, max_chars)
     analysed = lemmatizer.lemmatize(checked, F.when(F.col("reason").isNull(), F.col("content")))
-    reason = F.coalesce("reason", F.when(F.col("model_error").isNotNull(), "model_error"))
-    outcome = {
-        "reason": reason,
+    failure = {
+        "reason": F.coalesce("reason", F.when(F.col("model_error").isNotNull(), "model_error")),
         "cause": F.coalesce("cause", "model_error"),
-        "content": F.when(reason.isNotNull(), F.col("content")),
     }
-    return analysed.withColumns(outcome).drop("model_error")
+    return analysed.withColumns(failure).drop("model_error")
 
 
 def _analyse(model: Model, text: str | None) -> dict:

@@ -30,10 +30,17 @@ class Slices:
     and every retried task puts a row into the same slice. They affect the balance, never a result.
     """
 
-    def __init__(self, rows: DataFrame, *order: str, rows_per_slice: int = ROWS_PER_TASK, count: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        *order: str,
+        rows_per_slice: int = ROWS_PER_TASK,
+        count: int | None = None,
+        row_count: int | None = None,
+    ):
         keys = rows.select(*order)
         self.order = order
-        self.row_count = keys.count()
+        self.row_count = keys.count() if row_count is None else row_count
         wanted = count or task_count(rows.sparkSession, self.row_count, rows_per_slice)
         boundaries = _boundaries(keys, self.row_count, wanted)
         self.count = len(boundaries) + 1

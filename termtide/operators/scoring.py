@@ -40,9 +40,9 @@ def records_of(log: DataFrame) -> DataFrame:
     return log.where(F.col("lemmas").isNotNull())
 
 
-def arrival_slices(log: DataFrame) -> Slices:
+def arrival_slices(log: DataFrame, row_count: int | None = None) -> Slices:
     """Slices of the arrival order, sized for rows that hold whole lemma lists."""
-    return Slices(log, "seq", rows_per_slice=DOCUMENTS_PER_TASK)
+    return Slices(log, "seq", rows_per_slice=DOCUMENTS_PER_TASK, row_count=row_count)
 
 
 def term_rows(records: DataFrame, count: Callable[[str], Column] = term_counts) -> DataFrame:

@@ -13,9 +13,10 @@ def best_first(score: str, decimals: int = TIE_DECIMALS) -> list[Column]:
     return [tie_key(F.col(score), decimals).desc(), F.desc("term")]
 
 
-def best_terms(scores: DataFrame, *keys: str) -> DataFrame:
-    """The ``term`` and ``tf_idf`` of each group's highest score, reduced before the shuffle."""
-    return scores.groupBy(*keys).agg(F.max(ranked_term()).alias("best")).select(*keys, "best.term", "best.tf_idf")
+def best_terms(scores: DataFrame, key: str, *carried: str) -> DataFrame:
+    """The ``term``, ``tf_idf`` and ``carried`` columns of each key's highest score, reduced before the shuffle."""
+    best = scores.groupBy(key).agg(F.max(ranked_term(*carried)).alias("best"))
+    return best.select(key, *[f"best.{column}" for column in (*carried, "term", "tf_idf")])
 
 
 def most_important_terms(scores: DataFrame) -> DataFrame:
@@ -33,14 +34,13 @@ def top_term_updates(scores: DataFrame) -> DataFrame:
     """The records that gave their key a better top term than it ever had, with the ``previous_term``."""
     bests = materialize(best_terms(scores, "seq", "doc_key"))
     compared = running(bests, Slices(bests, "seq"), "earlier", F.max, ranked_term(), by=["doc_key"], inclusive=False)
-    return compared.where(_beats("earlier")).select(*bests.columns, F.col("earlier.term").alias("previous_term"))
+    earlier = F.col("earlier")
+    improved = earlier.isNull() | (ranked_term().dropFields("tf_idf") > earlier.dropFields("tf_idf"))
+    return compared.where(improved).select(*bests.columns, earlier["term"].alias("previous_term"))
 
 
 def improved_top_terms(scores: DataFrame, published: DataFrame) -> DataFrame:
-    """The top terms of new scores, for the keys where they beat the published one or none is published."""
-    earlier = published.select("doc_key", ranked_term().alias("earlier"))
-    return most_important_terms(scores).join(earlier, "doc_key", "left").where(_beats("earlier")).drop("earlier")
-
-
-def _beats(rival: str) -> Column:
-    return F.col(rival).isNull() | (ranked_term().dropFields("tf_idf") > F.col(rival).dropFields("tf_idf"))
+    """The top terms of new scores, for the keys where they beat every published one. A draw is no improvement."""
+    contenders = best_terms(scores, "seq", "doc_key").withColumn("is_published", F.lit(False))
+    both = contenders.unionByName(published.withColumn("is_published", F.lit(True)), allowMissingColumns=True)
+    return best_terms(both, "doc_key", "is_published").where(~F.col("is_published")).drop("is_published")

@@ -36,10 +36,9 @@ def passing(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason", "cause")
 
 
-def dead_letters(checked: DataFrame) -> DataFrame:
-    """The rows with a ``reason``. ``input_value`` keeps the whole text, or else the URI where it should be."""
-    letter = {"description": F.lit(DESCRIPTION), "input_value": F.coalesce("content", "payload_uri")}
-    return checked.where(F.col("reason").isNotNull()).withColumns(letter)
+def with_dead_letter_fields(checked: DataFrame) -> DataFrame:
+    """Add ``description`` and ``input_value``, which keeps the whole text, or else the URI where it should be."""
+    return checked.withColumns({"description": F.lit(DESCRIPTION), "input_value": F.coalesce("content", "payload_uri")})
 
 
 def documents_as_texts(documents: DataFrame) -> DataFrame:

@@ -1,12 +1,36 @@
-"""How many tasks a piece of work gets: enough to use every core, and more as the data grows."""
+"""Sizing work by its data: how many tasks it gets, and whether a table may be broadcast."""
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 ROWS_PER_TASK = 1_000_000
 DOCUMENTS_PER_TASK = 25_000
 MAX_TASKS = 200_000
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+_OVERHEAD_BYTES = 16
+
+
+@dataclass(frozen=True)
+class Size:
+    """A table's number of rows, and about how many bytes they take in memory."""
+
+    rows: int
+    bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.bytes <= BROADCAST_BYTES
+
+
+def measure(table: DataFrame) -> Size:
+    """Scan a table for its size. Spark's own estimate can be far too low, because it overlooks exploded lists."""
+    row_bytes = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(2 * _OVERHEAD_BYTES))
+    return Size(*table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first())
 
 
 def task_count(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
@@ -19,3 +43,15 @@ def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan evenly among all cores before costly per-row work. A large one isn't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        size = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        size = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes(element, kind.elementType))
+    elif isinstance(kind, StructType):
+        size = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    else:
+        return F.lit(8)
+    return F.coalesce(size, F.lit(0)) + _OVERHEAD_BYTES

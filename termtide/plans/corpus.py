@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.jobs import index
+from termtide.learning.centrality import central_terms
 from termtide.operators import associations, search
 from termtide.operators.corpus import current_documents, stale_top_terms, subject_terms
 from termtide.plans.inputs import current_corpus, lemma_log
@@ -48,7 +49,7 @@ def keyword_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's centrality among neighbouring lemmas."""
-    return associations.central_terms(current_corpus(spark, data_dir))
+    return central_terms(current_corpus(spark, data_dir))
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,11 +59,10 @@ def scratch_offload(spark: SparkSession, max_bytes: int) -> Offload:
 
 
 def run_on_replay(log: DataFrame, start: Callable[..., StreamingQuery], output: str | None = None, **options) -> Journal:
-    """Replay a log through a continuous job, which restarts from its checkpoint for every wave, and open its output."""
+    """Replay a log through a continuous job, in several batches, and open the job's output."""
     spark = log.sparkSession
     output = output or scratch_folder(spark)
-    for topics in replay_log(log):
-        start(spark, topics, output=output, **options).awaitTermination()
+    replay_log(log, lambda topics: start(spark, topics, output=output, every="0 seconds", **options))
     return Journal(spark, output)
 
 

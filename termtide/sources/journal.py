@@ -16,18 +16,22 @@ import bisect
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from termtide.partitioning import measure
 from termtide.sources.paths import SharedPath
 
 BATCHES_PER_SNAPSHOT = 16
 VERSIONS_KEPT = 2
+SMALL_STATE_BYTES = 64 * 1024 * 1024
+
 _PROGRESS_FILE = "_progress.json"
 
 
@@ -41,6 +45,12 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, hash=False)
     partition_by: str | None = None
+    is_published: bool = True
+
+    @property
+    def working_copy(self) -> "Table":
+        """A table like this one that lasts only while its batch is being assembled."""
+        return Table(f"working_{self.name}", self.schema, is_published=False)
 
     def topic(self, output: str) -> str:
         """Where a later stage finds this table's finished batches."""
@@ -107,16 +117,22 @@ class Journal:
         last = self.last_batch()
         return table.load(self.spark, [self._location(table, last)] if last else [])
 
-    def read_state(self, state: State, keys: DataFrame | None = None) -> DataFrame:
-        """The state's current rows; given ``keys``, only those that match one on its columns."""
-        return state.merge(self.read_unmerged(state, keys))
+    def read_state(self, state: State, needed: DataFrame | None = None) -> DataFrame:
+        """The state's current rows. Given the ``needed`` keys, rows of other keys may be left out."""
+        return state.merge(self.read_unmerged(state, needed))
+
+    def read_unmerged(self, state: State, needed: DataFrame | None = None) -> DataFrame:
+        """The state's last snapshot and the changes since, for callers that fold them in a shuffle of their own.
 
-    def read_unmerged(self, state: State, keys: DataFrame | None = None) -> DataFrame:
-        """The state's last snapshot and the changes since, for callers that fold them in a shuffle of their own."""
+        A large state is cut down to few ``needed`` keys as it is scanned, so a small batch doesn't shuffle it all.
+        """
         saved = self.progress().get(state.snapshot.name, 0)
-        snapshot = [self._location(state.snapshot, saved)] if saved else []
-        rows = state.load(self.spark, snapshot + self._locations(state, after=saved))
-        return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
+        locations = ([self._location(state.snapshot, saved)] if saved else []) + self._locations(state, after=saved)
+        rows = state.load(self.spark, locations)
+        if needed is None or sum(SharedPath(self.spark, place).size() for place in locations) <= SMALL_STATE_BYTES:
+            return rows
+        keys = needed.distinct()
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi") if measure(keys).fits_broadcast else rows
 
     @contextmanager
     def next_batch(self, micro_batch: int | None = None) -> Iterator["Batch"]:
@@ -132,10 +148,9 @@ class Journal:
             batch.finish()
             draft.rename_to(published)
         except BaseException:
+            batch.abandon()
             draft.remove()
             raise
-        finally:
-            batch.release()
         for table in batch.replaced:
             own_versions = self._own_versions.setdefault(table.name, [])
             own_versions.append(published / table.name)
@@ -161,20 +176,53 @@ class Batch:
         self.replaced: list[Table] = []
         self._draft = draft
         self._micro_batch = micro_batch
-        self._queued: dict[Table, DataFrame] = {}
-        self._written: dict[Table, DataFrame] = {}
-        self._cached: list[DataFrame] = []
+        self._written: list[Table] = []
+        self._pool = ThreadPoolExecutor()
+        self._background: list[Future] = []
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the table's columns of ``rows`` now. The returned copy can be read until the batch ends."""
-        location = f"{self._draft}/{table.name}"
-        table.save(rows, location)
-        self._written[table] = table.load(self.journal.spark, [location])
-        return self._written[table]
+        """Write the table's columns of ``rows`` and return them as written."""
+        table.save(rows, self._location(table))
+        self._written.append(table)
+        return self.read(table)
+
+    def read(self, table: Table) -> DataFrame:
+        """A table that this batch has written. The rows can be used until the batch ends."""
+        return table.load(self.journal.spark, [self._location(table)])
 
     def add(self, table: Table, rows: DataFrame) -> None:
-        """Write the table when the batch ends, side by side with the others that were added."""
-        self._queued[table] = rows
+        """Write a table in the background, side by side with the rest of the batch."""
+        write = inheritable_thread_target(self.journal.spark)(self.write)
+        self._background.append(self._pool.submit(write, table, rows))
+
+    def split(self, rows: DataFrame, routes: Mapping[Table, Column], rest: Table) -> DataFrame:
+        """Write each row to the first table whose condition it meets, or else to ``rest``, which is returned.
+
+        All is done in one pass, so a row reaches exactly one table even if computing it again gave another result.
+        """
+        tables = [*routes, rest]
+        route = F.coalesce(*[F.when(condition, table.name) for table, condition in routes.items()], F.lit(rest.name))
+        owners: dict[StructField, list[str]] = {}
+        for table in tables:
+            for column in StructType.fromDDL(table.schema):
+                owners.setdefault(column, []).append(table.name)
+        columns = [
+            F.when(F.col("route").isin(names), F.col(column.name)).cast(column.dataType).alias(column.name)
+            for column, names in owners.items()
+        ]
+        routed = self._draft / "routed"
+        rows.withColumn("route", route).select("route", *columns).write.parquet(str(routed), partitionBy="route")
+        for table in tables:
+            part = routed / f"route={table.name}"
+            part.make_folder()
+            part.rename_to(self._draft / table.name)
+            self._written.append(table)
+        routed.remove()
+        return self.read(rest)
+
+    def stash(self, rows: DataFrame) -> DataFrame:
+        """Compute rows from which several tables derive, and keep them on shared storage until the batch ends."""
+        return self.write(Table(uuid.uuid4().hex, rows.schema.toNullable().toDDL()).working_copy, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Add a whole new version of a table, and let go of outdated versions that this run wrote."""
@@ -189,39 +237,30 @@ class Batch:
                 batch.progress["origin"] = origin
                 batch.add(table, rows)
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute rows from which several tables derive, and keep them until the batch ends."""
-        self._cached.append(rows.persist())
-        rows.count()
-        return rows
-
     def finish(self) -> None:
-        """Write the added tables, the snapshots that are due and the progress."""
-        self._write_queued()
-        for table, changes in self._written.items():
-            if isinstance(table, State) and self._snapshot_is_due(table):
-                self.replace(table.snapshot, table.merge(self.journal.read_unmerged(table).unionByName(changes)))
-                self.progress[table.snapshot.name] = self.number
-        self._write_queued()
+        """Wait for all tables, then add the snapshots that are due and the progress."""
+        self._pool.shutdown()
+        for write in self._background:
+            write.result()
+        for table in list(self._written):
+            if not table.is_published:
+                (self._draft / table.name).remove()
+            elif isinstance(table, State):
+                self._save_snapshot_if_due(table)
         (self._draft / _PROGRESS_FILE).write_text(json.dumps(self.progress))
 
-    def release(self) -> None:
-        """Drop the cached rows."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
-    def _snapshot_is_due(self, state: State) -> bool:
-        return self.number - self.progress.get(state.snapshot.name, 0) >= BATCHES_PER_SNAPSHOT
-
-    def _write_queued(self) -> None:
-        queued, self._queued = self._queued, {}
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.journal.spark)(self.write), table, rows)
-                for table, rows in queued.items()
-            ]
-        for write in writes:
-            write.result()
+    def abandon(self) -> None:
+        """Let the writes that are under way come to an end."""
+        self._pool.shutdown(cancel_futures=True)
+
+    def _save_snapshot_if_due(self, state: State) -> None:
+        if self.number - self.progress.get(state.snapshot.name, 0) >= BATCHES_PER_SNAPSHOT:
+            self.write(state.snapshot, state.merge(self.journal.read_unmerged(state).unionByName(self.read(state))))
+            self.progress[state.snapshot.name] = self.number
+            self.replaced.append(state.snapshot)
+
+    def _location(self, table: Table) -> str:
+        return f"{self._draft}/{table.name}"
 
 
 def publish(spark: SparkSession, output: str, tables: Mapping[Table, DataFrame]) -> Journal:

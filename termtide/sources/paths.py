@@ -22,6 +22,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

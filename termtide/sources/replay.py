@@ -1,9 +1,10 @@
 """Bringing exported tables back to life: a log as a stream, files as a folder, objects as a store."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from termtide.operators.ordering import SLICE, Slices
 from termtide.partitioning import spread
@@ -21,16 +22,20 @@ def split_in_order(rows: DataFrame, *order: str, parts: int = WAVES) -> list[Dat
     return [labelled.where(F.col(SLICE) == part).drop(SLICE) for part in range(parts)]
 
 
-def replay_log(log: DataFrame, waves: int = WAVES) -> Iterator[list[str]]:
-    """Deliver a log to a new topic in ``seq`` order, yielding the list of topics to read after each wave."""
+def replay_log(log: DataFrame, start: Callable[[list[str]], StreamingQuery], waves: int = WAVES) -> None:
+    """Start a query on a list of topics, feed it the log wave by wave in ``seq`` order, and stop it."""
     folder = SharedPath(log.sparkSession, scratch_folder(log.sparkSession))
     slices = Slices(log, "seq", count=waves)
     slices.label(spread(log)).write.parquet(f"{folder}/waiting", partitionBy=SLICE)
-    for wave in range(slices.count):
-        waiting = folder / f"waiting/{SLICE}={wave}"
-        if waiting.exists():
-            waiting.rename_to(folder / f"wave-{wave}")
-            yield [f"{folder}/wave-*"]
+    query = start([f"{folder}/wave-*"])
+    try:
+        for wave in range(slices.count):
+            waiting = folder / f"waiting/{SLICE}={wave}"
+            if waiting.exists():
+                waiting.rename_to(folder / f"wave-{wave}")
+                query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def restore_topics(log: DataFrame) -> list[str]:

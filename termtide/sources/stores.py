@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.uris import SCHEME, key_of, uri_prefix, without_prefix
-from termtide.operators.joins import fits_broadcast, salted_join
-from termtide.partitioning import DOCUMENTS_PER_TASK
+from termtide.operators.joins import salted_join
+from termtide.partitioning import DOCUMENTS_PER_TASK, measure
 from termtide.sources import files
 
 
@@ -57,13 +57,14 @@ class TableStore:
     def fetch(self, rows: DataFrame, uri: str) -> DataFrame:
         """Rows need a ``seq``, by which those naming a popular object are dealt out to several tasks."""
         naming, not_naming = rows.where(F.col(uri).isNotNull()), rows.where(F.col(uri).isNull())
-        demand = naming.groupBy(uri).count()
         objects = self._objects.select(F.col("object_uri").alias(uri), "body")
-        if fits_broadcast(demand):
-            objects = objects.join(F.broadcast(demand), uri, "left_semi")
-        found = salted_join(
-            naming, objects, uri, "left", salt_by="seq", row_counts=demand, rows_per_salt=DOCUMENTS_PER_TASK
-        )
+        wanted = measure(naming.select(uri))
+        if wanted.fits_broadcast:
+            objects = objects.join(F.broadcast(naming.select(uri)), uri, "left_semi")
+        if wanted.rows <= DOCUMENTS_PER_TASK:
+            found = naming.join(objects.hint("merge"), uri, "left")
+        else:
+            found = salted_join(naming, objects, uri, "left", salt_by="seq", rows_per_salt=DOCUMENTS_PER_TASK)
         return not_naming.unionByName(found, allowMissingColumns=True)
 
 

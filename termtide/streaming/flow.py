@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termtide import schemas
-from termtide.jobs.lemmas import DEAD_LETTERS, LEMMAS, TEXTS, first_dead_letters
+from termtide.jobs.lemmas import DEAD_LETTERS, LEMMAS, TEXTS, route_dead_letters
 from termtide.jobs.scoring import score_batch
 from termtide.operators.lemmatizer import Lemmatizer, lemmatize_texts
-from termtide.operators.validation import MAX_CHARS, passing
+from termtide.operators.validation import MAX_CHARS
+from termtide.partitioning import spread
 from termtide.sources.journal import Batch
 from termtide.sources.stores import ObjectStore
 from termtide.sources.tables import read_topics
@@ -31,12 +32,8 @@ def start_flow(
     """Load, lemmatize and score the pointers of the topics. All stages' tables advance together, batch by batch."""
 
     def step(batch: Batch, pointers: DataFrame) -> None:
-        texts = load_batch(batch, pointers, store, quarantine)
-        outcomes = batch.cache(lemmatize_texts(texts, lemmatizer, max_chars))
-        lemmas = passing(outcomes).select(*schemas.ENVELOPE_COLUMNS, "lemmas")
-        batch.add(TEXTS, texts)
-        batch.add(LEMMAS, lemmas)
-        batch.add(DEAD_LETTERS, first_dead_letters(outcomes))
+        texts = load_batch(batch, pointers, store, TEXTS, quarantine)
+        lemmas = route_dead_letters(batch, lemmatize_texts(spread(texts), lemmatizer, max_chars), LEMMAS, DEAD_LETTERS)
         score_batch(batch, lemmas)
 
     return start_job(read_topics(spark, topics, schemas.POINTER, streaming=True), output, step, every)

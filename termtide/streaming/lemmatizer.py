@@ -10,12 +10,12 @@ from termtide import schemas
 from termtide.functions import wire
 from termtide.functions.text import decode_utf8
 from termtide.jobs.flow import FILE_DEAD_LETTERS, FILE_LEMMAS
-from termtide.jobs.lemmas import LEMMAS, lemmatize_batch
+from termtide.jobs.lemmas import LEMMAS, lemmatize_batch, route_dead_letters
 from termtide.jobs.logs import MESSAGES
 from termtide.operators.lemmatizer import Lemmatizer, lemmatize_texts
 from termtide.operators.ordering import Slices, running_count
 from termtide.operators.payloads import Offload, decode_payloads, with_payloads
-from termtide.operators.validation import DEAD_LETTER_FIELDS, MAX_CHARS, dead_letters, passing
+from termtide.operators.validation import DEAD_LETTER_FIELDS, MAX_CHARS
 from termtide.partitioning import DOCUMENTS_PER_TASK
 from termtide.sources.files import TEXT_FILES, list_files, read_files
 from termtide.sources.journal import Batch, Journal, State, Table
@@ -26,6 +26,8 @@ from termtide.streaming.runner import first_deliveries, start_job, start_query
 DEAD_MESSAGES = Table("dead_letters", f"{schemas.MESSAGE}, {DEAD_LETTER_FIELDS}")
 SEEN_FILES = State("seen_files", "file_path string", lambda names: names)
 
+_FRAMED_VALUES = Table("framed_values", f"{schemas.ENVELOPE}, value binary").working_copy
+
 
 def start_lemmatizer(
     spark: SparkSession,
@@ -68,12 +70,12 @@ def start_message_lemmatizer(
         outcome = {
             "reason": F.when(foreign, "not_a_text").otherwise(F.col("reason")),
             "cause": F.when(foreign, "The value doesn't decode as a text record").otherwise(F.col("cause")),
-            "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
             "value": wire.frame_lemmas(F.col("lemmas")),
         }
-        outcomes = batch.cache(lemmatize_texts(decoded, lemmatizer, max_chars).withColumns(outcome).drop("lemmas"))
-        batch.publish_ahead(errors, DEAD_MESSAGES, dead_letters(outcomes))
-        batch.add(MESSAGES, with_payloads(passing(outcomes), LEMMAS.name, offload))
+        outcomes = lemmatize_texts(decoded, lemmatizer, max_chars).withColumns(outcome)
+        framed = route_dead_letters(batch, outcomes, _FRAMED_VALUES, DEAD_MESSAGES.working_copy)
+        batch.add(MESSAGES, with_payloads(framed, LEMMAS.name, offload))
+        batch.publish_ahead(errors, DEAD_MESSAGES, batch.read(DEAD_MESSAGES.working_copy))
 
     return start_job(read_topics(spark, topics, schemas.MESSAGE, streaming=True), output, step, every)
 
@@ -109,9 +111,7 @@ def start_folder_watcher(
                 decode_utf8(F.col("body")).alias("content"),
                 F.col("doc_key").alias("payload_uri"),
             )
-            outcomes = batch.cache(lemmatize_texts(texts, lemmatizer, max_chars))
-            batch.add(FILE_LEMMAS, passing(outcomes))
-            batch.add(FILE_DEAD_LETTERS, dead_letters(outcomes))
+            route_dead_letters(batch, lemmatize_texts(texts, lemmatizer, max_chars), FILE_LEMMAS, FILE_DEAD_LETTERS)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_query(ticks, output, poll, every)

@@ -22,14 +22,13 @@ UNREADABLE_POINTERS = Table("unreadable_pointers", schemas.POINTER)
 TextForm = Literal["table", "records", "strings"]
 
 
-def load_batch(batch: Batch, pointers: DataFrame, store: ObjectStore, quarantine: bool) -> DataFrame:
-    """The texts of the batch's new pointers. An unreadable one is set aside if ``quarantine``, and else an error."""
-    loaded = batch.cache(load_pointers(first_deliveries(batch, pointers), store))
-    unreadable = loaded.where(F.col("content").isNull())
-    if not quarantine and (pointer := unreadable.first()):
+def load_batch(batch: Batch, pointers: DataFrame, store: ObjectStore, table: Table, quarantine: bool) -> DataFrame:
+    """Write and return the texts of the new pointers. An unreadable one is an error unless ``quarantine`` is set."""
+    loaded = load_pointers(first_deliveries(batch, pointers), store).withColumn("payload_uri", F.lit(None))
+    texts = batch.split(loaded, {UNREADABLE_POINTERS: F.col("content").isNull()}, rest=table)
+    if not quarantine and (pointer := batch.read(UNREADABLE_POINTERS).first()):
         raise FileNotFoundError(f"Pointer {pointer.seq} names no object: {pointer.uri!r}")
-    batch.add(UNREADABLE_POINTERS, unreadable)
-    return loaded.where(F.col("content").isNotNull()).withColumn("payload_uri", F.lit(None).cast("string")).drop("uri")
+    return texts
 
 
 def start_loader(
@@ -53,9 +52,12 @@ def start_loader(
         raise ValueError(f"Unknown form {form!r}")
 
     def step(batch: Batch, pointers: DataFrame) -> None:
-        texts, content = load_batch(batch, pointers, store, quarantine), F.col("content")
+        if form == "table" and offload is None:
+            load_batch(batch, pointers, store, TEXTS, quarantine)
+            return
+        texts, content = load_batch(batch, pointers, store, TEXTS.working_copy, quarantine), F.col("content")
         if form == "table":
-            batch.add(TEXTS, offload_texts(texts, offload) if offload else texts)
+            batch.add(TEXTS, offload_texts(texts, offload))
         elif form == "strings" and offload is None:
             batch.add(MESSAGES, texts.withColumn("payload", content.cast("binary")))
         else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termtide.functions.terms import lemma_count
-from termtide.jobs.scoring import score_and_count
+from termtide.jobs.scoring import Arrivals, score_and_count
 from termtide.operators.joins import lookup_join
 from termtide.operators.ordering import Slices, latest_rows, running, top_rows
 from termtide.operators.search import first_matches
@@ -54,7 +54,7 @@ def start_intake_monitor(
     """
 
     def step(batch: Batch, log: DataFrame) -> None:
-        rows = batch.cache(log.select("seq", "topic", "sent_at", lemma_count("lemmas").alias("length")))
+        rows = batch.stash(log.select("seq", "topic", "sent_at", lemma_count("lemmas").alias("length")))
         saved_clock = F.lit(batch.progress.get("clock")).cast("timestamp_ntz")
         timed = running(rows, Slices(rows, "seq"), "clock", F.max, F.greatest("sent_at", saved_clock))
         hours = timed.groupBy("topic", F.to_date("sent_at").alias("sent_date"), F.hour("sent_at").alias("sent_hour"))
@@ -81,7 +81,7 @@ def start_daily_boards(
 
     def step(batch: Batch, log: DataFrame) -> None:
         sent_date = F.to_date("sent_at").alias("sent_date")
-        scores = score_and_count(batch, log).select(sent_date, "term", "tf_idf", F.lit(1))
+        scores = score_and_count(batch, Arrivals(log)).select(sent_date, "term", "tf_idf", F.lit(1))
         added = batch.write(DAY_TOTALS, _merge_day_totals(scores.toDF("sent_date", "term", "total", "records")))
         touched = added.select("sent_date").distinct()
         earlier = lookup_join(batch.journal.read_unmerged(DAY_TOTALS), touched, "sent_date", salt_by="term")
@@ -98,8 +98,8 @@ def start_search_alerts(
     """Append one alert per saved search and document, the first time a record holds all the search's terms."""
 
     def step(batch: Batch, log: DataFrame) -> None:
-        matches = first_matches(score_and_count(batch, log), searches)
-        raised = batch.journal.read_state(ALERTS, keys=log.select("doc_key"))
+        matches = first_matches(score_and_count(batch, Arrivals(log)), searches)
+        raised = batch.journal.read_state(ALERTS, needed=log.select("doc_key"))
         batch.add(ALERTS, matches.join(raised, ["search_id", "doc_key"], "left_anti"))
 
     return start_job(lemma_stream(spark, topics), output, step, every)

@@ -61,5 +61,5 @@ def first_deliveries(batch: Batch, rows: DataFrame) -> DataFrame:
             earlier = batch.journal.read(DELIVERED, after=batch.journal.batches_before(overlaps))
             fresh = fresh.join(earlier.where(F.col("seq").between(first, last)), "seq", "left_anti")
         batch.progress["last_delivered"] = max(last, batch.progress.get("last_delivered", last))
-    batch.add(DELIVERED, fresh)
-    return fresh
+    batch.add(DELIVERED, rows)
+    return batch.stash(fresh)

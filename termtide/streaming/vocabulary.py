@@ -67,12 +67,12 @@ def start_recent_scorer(
         slices = arrival_slices(log)
         saved_date = F.lit(batch.progress.get("stream_date")).cast("date")
         own_date = F.greatest(F.to_date("sent_at"), saved_date)
-        dated = batch.cache(running(records_of(log), slices, "stream_date", F.max, own_date).drop("topic", "sent_at"))
+        dated = batch.stash(running(records_of(log), slices, "stream_date", F.max, own_date).drop("topic", "sent_at"))
 
         saved = batch.journal.read_latest(DAY_COUNTS)
         arriving = holder_counts(dated, "stream_date").withColumn("arriving", F.col("df"))
         by_day = arriving.unionByName(saved, allowMissingColumns=True).groupBy("term", "stream_date")
-        day_counts = batch.cache(by_day.agg(F.sum("df").alias("df"), F.sum("arriving").alias("arriving")))
+        day_counts = batch.stash(by_day.agg(F.sum("df").alias("df"), F.sum("arriving").alias("arriving")))
         horizon = Window.partitionBy("term").orderBy(F.unix_date("stream_date")).rangeBetween(1 - days, 0)
         before = day_counts.withColumn("df", F.sum("df").over(horizon) - F.col("arriving")).where(F.col("df") > 0)
 
