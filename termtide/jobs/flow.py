@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.jobs.ingest import Ingest, stage_files
-from termtide.jobs.lemmas import DOCUMENT_LEMMAS, lemmatize_table, route_dead_letters
+from termtide.jobs.lemmas import route_dead_letters, write_document_lemmas
 from termtide.operators.lemmatizer import Lemmatizer, lemmatize_texts
 from termtide.operators.payloads import load_pointers
 from termtide.operators.scoring import arrival_scores
@@ -15,6 +15,7 @@ FILE_DEAD_LETTERS = Table("dead_letters", f"seq bigint, doc_key string, {DEAD_LE
 FILE_LEMMAS = Table("lemmas", "seq bigint, doc_key string, lemmas array<string>")
 FILE_SCORES = Table("scores", "seq bigint, doc_key string, term string, tf_idf double")
 FILE_TOP_TERMS = Table("top_terms", "doc_key string, term string, tf_idf double")
+DOCUMENT_TOP_TERMS = Table("top_terms", "doc_id bigint, term string, tf_idf double")
 
 
 def analyse_folder(
@@ -35,8 +36,11 @@ def analyse_folder(
     return journal
 
 
-def analyse_table(documents: DataFrame, lemmatizer: Lemmatizer, output: str, max_chars: int = MAX_CHARS) -> DataFrame:
-    """Each document's top term when it arrived, in ``doc_id`` order. Lemmas and dead letters go to ``output``."""
-    lemmas = lemmatize_table(documents, lemmatizer, output, max_chars).read_latest(DOCUMENT_LEMMAS)
-    scores = arrival_scores(lemmas.withColumnRenamed("doc_id", "seq"))
-    return best_terms(scores, "seq").withColumnRenamed("seq", "doc_id")
+def analyse_table(documents: DataFrame, lemmatizer: Lemmatizer, output: str, max_chars: int = MAX_CHARS) -> Journal:
+    """Publish lemma lists, dead letters and top terms for a table whose documents arrive in ``doc_id`` order."""
+    journal = Journal(documents.sparkSession, output)
+    with journal.next_batch() as batch:
+        lemmas = write_document_lemmas(batch, documents, lemmatizer, max_chars)
+        scores = arrival_scores(lemmas.withColumnRenamed("doc_id", "seq"))
+        batch.add(DOCUMENT_TOP_TERMS, best_terms(scores, "seq").withColumnRenamed("seq", "doc_id"))
+    return journal

@@ -47,12 +47,17 @@ def sort_out_texts(records: DataFrame, store: ObjectStore, output: str, max_char
     return journal
 
 
+def write_document_lemmas(batch: Batch, documents: DataFrame, lemmatizer: Lemmatizer, max_chars: int) -> DataFrame:
+    """Write the lemma list, or else a dead letter, for each ``doc_id`` and ``text``, and return the lists."""
+    outcomes = lemmatize_texts(documents_as_texts(spread(documents.select("doc_id", "text"))), lemmatizer, max_chars)
+    return route_dead_letters(batch, outcomes, DOCUMENT_LEMMAS, DOCUMENT_DEAD_LETTERS)
+
+
 def lemmatize_table(documents: DataFrame, lemmatizer: Lemmatizer, output: str, max_chars: int = MAX_CHARS) -> Journal:
-    """Publish the lemma list, or else a dead letter, for each ``doc_id`` and ``text`` of a table."""
+    """Publish the lemma lists and dead letters of a table of documents."""
     journal = Journal(documents.sparkSession, output)
     with journal.next_batch() as batch:
-        texts = documents_as_texts(spread(documents.select("doc_id", "text")))
-        route_dead_letters(batch, lemmatize_texts(texts, lemmatizer, max_chars), DOCUMENT_LEMMAS, DOCUMENT_DEAD_LETTERS)
+        write_document_lemmas(batch, documents, lemmatizer, max_chars)
     return journal
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from termtide.learning.matrix import SparseMatrix
 from termtide.operators.corpus import Corpus
-from termtide.operators.ordering import number_rows
+from termtide.operators.ordering import Slices, running_count
 from termtide.sources.scratch import materialize
 
 SPARSE_VECTOR = "struct<size: int, indices: array<int>, values: array<double>>"
@@ -16,7 +16,8 @@ SPARSE_VECTOR = "struct<size: int, indices: array<int>, values: array<double>>"
 def numbered_vocabulary(corpus: Corpus, min_df: int = 2, max_share: float = 0.5) -> DataFrame:
     """The terms that are neither too rare nor too common, with a ``term_index`` from 0, the commonest first."""
     kept = corpus.vocabulary.where(F.col("df").between(min_df, int(corpus.size * max_share)))
-    numbered = number_rows(kept.withColumn("rarity", -F.col("df")), "term_index", "rarity", "term", first=0)
+    ordered = kept.withColumn("rarity", -F.col("df"))
+    numbered = running_count(ordered, Slices(ordered, "rarity", "term"), "term_index", after=-1)
     return materialize(numbered.select("term_index", "term", "df", "idf"))
 
 

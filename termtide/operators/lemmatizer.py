@@ -17,6 +17,7 @@ from termtide.sources.scratch import materialize
 MAX_INLINE_WORDS = 50_000
 
 Model = Callable[[str], Sequence[str]]
+WordRule = Callable[[Column], Column]
 
 
 class Lemmatizer(Protocol):
@@ -27,12 +28,13 @@ class Lemmatizer(Protocol):
 class LexiconLemmatizer:
     """Keeps a text's alphabetic tokens, lower-cases them, drops stop words and looks the rest up once.
 
-    The stop test sees the word and not its lemma, and an unlisted word is its own lemma. Word lists of
-    up to ``MAX_INLINE_WORDS`` entries become part of the expression, so nothing is shuffled; longer
-    ones are joined.
+    The stop test sees the word and not its lemma. A word that the lexicon lacks is its own lemma, unless
+    ``unlisted`` gives a rule for it. Word lists of up to ``MAX_INLINE_WORDS`` entries become part of the
+    expression, so nothing is shuffled; longer ones are joined.
     """
 
-    def __init__(self, stop_words: DataFrame, lexicon: DataFrame):
+    def __init__(self, stop_words: DataFrame, lexicon: DataFrame, unlisted: WordRule = lambda word: word):
+        self._unlisted = unlisted
         self._lexicon = lexicon
         self._entries = stop_words.select("word", F.lit(None).cast("string").alias("lemma")).unionByName(
             lexicon.select(F.col("word_form").alias("word"), "lemma")
@@ -57,7 +59,7 @@ class LexiconLemmatizer:
             "token",
             is_alpha.alias("is_alpha"),
             is_stop.alias("is_stop"),
-            F.when(is_alpha & ~is_stop, F.coalesce("lemma", "word")).alias("lemma"),
+            F.when(is_alpha & ~is_stop, self._joined_lemma()).alias("lemma"),
         )
 
     def known_words(self) -> DataFrame:
@@ -87,14 +89,17 @@ class LexiconLemmatizer:
 
         def lookup(word: Column) -> Column:
             bucket = F.get(table, F.pmod(F.hash(word), F.lit(len(buckets))))
-            return F.when(F.map_contains_key(bucket, word), bucket[word]).otherwise(word)
+            return F.when(F.map_contains_key(bucket, word), bucket[word]).otherwise(self._unlisted(word))
 
         return lookup
 
+    def _joined_lemma(self) -> Column:
+        return F.coalesce("lemma", self._unlisted(F.col("word")))
+
     def _lemmatize_by_join(self, rows: DataFrame, text: Column) -> DataFrame:
         split = rows.select("seq", F.posexplode(words(text)).alias("position", "word"))
         found = lookup_join(split, self._dictionary, "word", "left", salt_by="seq")
-        in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("lemma", "word").alias("lemma"))))
+        in_order = F.sort_array(F.collect_list(F.struct("position", self._joined_lemma().alias("lemma"))))
         kept = found.where(~F.coalesce("is_stop", F.lit(False)))
         lists = kept.groupBy("seq").agg(in_order["lemma"].alias("lemmas"))
         lemmas = F.when(text.isNotNull(), F.coalesce("lemmas", F.array()))
@@ -139,6 +144,9 @@ def _analyse(model: Model, text: str | None) -> dict:
     if text is None:
         return {}
     try:
-        return {"lemmas": pa.array(model(text), pa.string()).to_pylist()}
+        lemmas = model(text)
     except Exception as error:
         return {"model_error": f"{type(error).__name__}: {error}"}
+    if isinstance(lemmas, list | tuple) and all(isinstance(lemma, str) for lemma in lemmas):
+        return {"lemmas": lemmas}
+    return {"model_error": "The model's answer isn't a list of strings"}

@@ -55,6 +55,12 @@ class Slices:
         return labelled.repartitionById(self.count, SLICE)
 
 
+def split_in_order(rows: DataFrame, *order: str, parts: int) -> list[DataFrame]:
+    """All rows, as consecutive ranges of the given order that are about equally large."""
+    labelled = Slices(rows, *order, count=parts).label(rows)
+    return [labelled.where(F.col(SLICE) == part).drop(SLICE) for part in range(parts)]
+
+
 def carried_in(totals: DataFrame, by: Sequence[str], name: str, combine: Aggregate, start: DataFrame | None) -> DataFrame:
     """For each group and slice of ``totals``, column ``name`` combined over ``start`` and all earlier slices."""
     if start is not None:
@@ -91,17 +97,10 @@ def running(
     return slices.gather(seeded).withColumn(name, combine(name).over(so_far)).where("_is_row").drop(SLICE, "_is_row")
 
 
-def running_count(
-    rows: DataFrame, slices: Slices, name: str, *, by: Sequence[str] = (), start: DataFrame | None = None
-) -> DataFrame:
-    """Add column ``name``, which numbers each group's rows from 1, or onwards from ``start``."""
-    return running(rows, slices, name, F.sum, F.lit(1).cast("bigint"), by=by, start=start)
-
-
-def number_rows(rows: DataFrame, name: str, *order: str, first: int = 1, rows_per_slice: int = ROWS_PER_TASK) -> DataFrame:
-    """Add column ``name``, which numbers all rows in the given order without gaps."""
-    numbered = running_count(rows, Slices(rows, *order, rows_per_slice=rows_per_slice), name)
-    return numbered.withColumn(name, F.col(name) + (first - 1))
+def running_count(rows: DataFrame, slices: Slices, name: str, *, by: Sequence[str] = (), after: int = 0) -> DataFrame:
+    """Add column ``name``, which numbers each group's rows without gaps, starting with ``after + 1``."""
+    counted = running(rows, slices, name, F.sum, F.lit(1).cast("bigint"), by=by)
+    return counted.withColumn(name, F.col(name) + after)
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:

@@ -79,8 +79,7 @@ def document_frequencies(records: DataFrame) -> DataFrame:
 
 def numbered_records(log: DataFrame, before: int = 0, slices: Slices | None = None) -> DataFrame:
     """The records with ``document_count``, the corpus size once each has joined the ``before`` earlier ones."""
-    numbered = running_count(records_of(log), slices or arrival_slices(log), "document_count")
-    return numbered.withColumn("document_count", F.col("document_count") + before)
+    return running_count(records_of(log), slices or arrival_slices(log), "document_count", after=before)
 
 
 def with_tf_idf(rows: DataFrame) -> DataFrame:
@@ -141,6 +140,18 @@ def score_stamped(frequencies: DataFrame) -> DataFrame:
     return repaired.withColumn("tf_idf", F.col("tf") * idf(F.col("effective_count"), F.col("df")))
 
 
+def stamp_repairs(scores: DataFrame) -> DataFrame:
+    """By lane and date, how many of the stamps that ``score_stamped`` saw were too low, and by how much."""
+    shortfall = F.col("effective_count") - F.col("document_count")
+    return scores.groupBy("lane", F.to_date("sent_at").alias("sent_date")).agg(
+        F.count("*").alias("frequencies"),
+        F.count_if(shortfall > 0).alias("repaired"),
+        F.count_if(F.col("document_count") < F.col("df")).alias("negative_idfs_avoided"),
+        F.max(shortfall).alias("max_shortfall"),
+        F.avg(shortfall).alias("mean_shortfall"),
+    )
+
+
 def corpus_counts(log: DataFrame) -> CorpusCounts:
     """The counts after the log's last record."""
     records = records_of(log)

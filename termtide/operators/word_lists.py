@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from termtide.functions.terms import idf
 from termtide.functions.text import words
 from termtide.operators.joins import lookup_join
+from termtide.operators.language_models import MAX_ENDING, MIN_STEM, ending_rules
 from termtide.operators.lemmatizer import LexiconLemmatizer
+from termtide.operators.ordering import latest_rows
 from termtide.operators.scoring import holder_counts
 from termtide.operators.validation import passing
 from termtide.sources.scratch import materialize
@@ -39,6 +41,21 @@ def unknown_words(texts: DataFrame, lemmatizer: LexiconLemmatizer, min_keys: int
     return usage.where(F.col("key_count") >= min_keys).join(lemmatizer.known_words(), "word", "left_anti")
 
 
+def suggested_entries(gaps: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """A ``lemma`` for each unknown word that the lexicon's ending rules reduce to a lemma or another unknown word.
+
+    Of several fitting rules, the one with the longest ``ending`` wins.
+    """
+    gaps = materialize(gaps)
+    word, sizes = F.col("word"), F.sequence(F.lit(1), F.lit(MAX_ENDING))
+    endings = gaps.withColumn("size", F.explode(sizes)).where(F.col("size") <= F.length(word) - MIN_STEM)
+    rules = materialize(ending_rules(lexicon))
+    ruled = lookup_join(endings.withColumn("ending", F.right(word, F.col("size"))), rules, "ending", salt_by="word")
+    guesses = ruled.withColumn("lemma", F.concat(F.left(word, F.length(word) - F.col("cut")), "addition"))
+    attested = guesses.where(F.col("lemma") != word).join(lexicon.select("lemma").union(gaps.select(word)), "lemma", "semi")
+    return latest_rows(attested, ["word"], "size").select("word", "lemma", "ending", "examples", "occurrences")
+
+
 def common_terms(records: DataFrame, by: str, min_percent: int) -> DataFrame:
     """The terms that at least ``min_percent`` of a group's records hold. Null is a group of its own."""
     counts = materialize(holder_counts(records, by).withColumn("group", F.to_json(F.struct(by))))

@@ -7,10 +7,11 @@ from termtide.functions.text import decode_utf8
 from termtide.functions.uris import uri_prefix
 from termtide.jobs.flow import FILE_DEAD_LETTERS, FILE_LEMMAS, FILE_TOP_TERMS, analyse_folder
 from termtide.jobs.ingest import Ingest, ingest_folder
+from termtide.operators.ordering import split_in_order
 from termtide.plans.inputs import CORPUS_BUCKET, CORPUS_PREFIX, lexicon_lemmatizer, spaced, with_stored_object
 from termtide.sources.files import scan_folder
 from termtide.sources.journal import Journal
-from termtide.sources.replay import restore_folder, restore_store, split_in_order
+from termtide.sources.replay import WAVES, restore_folder, restore_store
 from termtide.sources.scratch import scratch_folder
 from termtide.sources.tables import read_table
 from termtide.streaming.lemmatizer import start_folder_watcher
@@ -47,7 +48,7 @@ def watch_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemmas of each text file, as the files land in waves in a watched folder."""
     landing, output = scratch_folder(spark), scratch_folder(spark)
     lemmatizer = lexicon_lemmatizer(spark, data_dir)
-    for wave in split_in_order(read_table(spark, data_dir, "source_files"), "modified_at", "file_path"):
+    for wave in split_in_order(read_table(spark, data_dir, "source_files"), "modified_at", "file_path", parts=WAVES):
         restore_folder(wave, landing)
         start_folder_watcher(spark, landing, lemmatizer, output).awaitTermination()
     journal = Journal(spark, output)

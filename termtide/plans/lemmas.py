@@ -7,8 +7,9 @@ from termtide.functions.terms import lemma_count
 from termtide.jobs import lemmas
 from termtide.jobs.logs import MESSAGES
 from termtide.operators import word_lists
+from termtide.operators.english import english_lemmatizer
 from termtide.operators.language_models import ending_model
-from termtide.operators.lemmatizer import ModelLemmatizer, lemmatize_texts
+from termtide.operators.lemmatizer import Lemmatizer, ModelLemmatizer, lemmatize_texts
 from termtide.operators.payloads import decode_payloads
 from termtide.operators.validation import documents_as_texts, passing, validate_texts
 from termtide.partitioning import spread
@@ -26,9 +27,12 @@ MIN_STOP_WORD_PERCENT = 30
 
 def lemmatize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemmas of every document that can be processed."""
-    documents, lemmatizer = read_table(spark, data_dir, "documents"), lexicon_lemmatizer(spark, data_dir)
-    lists = lemmas.lemmatize_table(documents, lemmatizer, scratch_folder(spark)).read_latest(lemmas.DOCUMENT_LEMMAS)
-    return lists.select("doc_id", spaced(), lemma_count("lemmas").alias("lemma_count"))
+    return _document_lemmas(spark, data_dir, lexicon_lemmatizer(spark, data_dir))
+
+
+def lemmatize_english(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lemmas of every document by the built-in English rules, which need no word lists."""
+    return _document_lemmas(spark, data_dir, english_lemmatizer(spark))
 
 
 def lemmatize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +106,23 @@ def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_lists.unknown_words(texts, lexicon_lemmatizer(spark, data_dir), MIN_GAP_KEYS)
 
 
+def lexicon_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries that would close the lexicon's gaps, guessed from how its listed words inflect."""
+    return word_lists.suggested_entries(lexicon_gaps(spark, data_dir), read_table(spark, data_dir, "lemma_lexicon"))
+
+
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each language, the lemmas that are common enough to belong on the stop list."""
     records = passing(lemmatize_texts(_documents(spark, data_dir), lexicon_lemmatizer(spark, data_dir)))
     return word_lists.common_terms(records, "lang", MIN_STOP_WORD_PERCENT)
 
 
+def _document_lemmas(spark: SparkSession, data_dir: str, lemmatizer: Lemmatizer) -> DataFrame:
+    output = lemmas.lemmatize_table(read_table(spark, data_dir, "documents"), lemmatizer, scratch_folder(spark))
+    lists = output.read_latest(lemmas.DOCUMENT_LEMMAS)
+    return lists.select("doc_id", spaced(), lemma_count("lemmas").alias("lemma_count"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents_as_texts(spread(read_table(spark, data_dir, "documents")))
 

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtide.jobs.flow import analyse_table
+from termtide.jobs.flow import DOCUMENT_TOP_TERMS, analyse_table
 from termtide.jobs.scoring import SCORES, rescore_log, saved_counts, score_increment
 from termtide.operators import scoring, top_terms
 from termtide.operators.lemmatizer import lemmatize_texts
+from termtide.operators.ordering import split_in_order
 from termtide.operators.validation import passing
 from termtide.partitioning import spread
 from termtide.plans.inputs import lemma_log, lexicon_lemmatizer, resolved_texts
 from termtide.sources.journal import Journal
-from termtide.sources.replay import split_in_order
+from termtide.sources.replay import WAVES
 from termtide.sources.scratch import scratch_folder
 from termtide.sources.tables import read_table
 
@@ -20,7 +21,8 @@ KEYWORDS_PER_RECORD = 10
 def document_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's most important term at the time it arrived, straight from its text."""
     documents = read_table(spark, data_dir, "documents")
-    return analyse_table(documents, lexicon_lemmatizer(spark, data_dir), scratch_folder(spark))
+    output = analyse_table(documents, lexicon_lemmatizer(spark, data_dir), scratch_folder(spark))
+    return output.read_latest(DOCUMENT_TOP_TERMS)
 
 
 def running_document_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,11 @@ def score_stamped_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("seq", "doc_key", "term", "df", "effective_count", "tf_idf")
 
 
+def stamp_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale the stamped document counts are in each lane, day by day."""
+    return scoring.stamp_repairs(scoring.score_stamped(read_table(spark, data_dir, "term_frequency_records")))
+
+
 def most_important_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-scoring term that each key has ever had."""
     return top_terms.most_important_terms(scoring.arrival_scores(_lists(spark, data_dir)))
@@ -64,7 +71,7 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved counts after the log was scored in several scheduled runs."""
     state, output = scratch_folder(spark), scratch_folder(spark)
-    for arrivals in split_in_order(lemma_log(spark, data_dir), "seq"):
+    for arrivals in split_in_order(lemma_log(spark, data_dir), "seq", parts=WAVES):
         score_increment(arrivals, state, output)
     return saved_counts(Journal(spark, state))
 

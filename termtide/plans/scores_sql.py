@@ -17,11 +17,23 @@ TERM_FREQUENCIES = f"WITH {scored()} SELECT term, seq, doc_key, term_count, tf,
 
 ARRIVAL_SCORES = f"WITH {scored()} SELECT seq, doc_key, term, tf, document_count, df, idf, tf_idf FROM scores"
 
-REPAIRED_SCORES = """
-WITH counted AS (SELECT *, row_number() OVER (PARTITION BY lane, term ORDER BY seq) AS df FROM term_frequency_records),
-repaired AS (
-    SELECT *, max(greatest(document_count, df)) OVER (PARTITION BY lane ORDER BY seq) AS effective_count FROM counted)
-SELECT seq, doc_key, term, df, effective_count, tf * ln(effective_count / df) AS tf_idf FROM repaired"""
+_REPAIRED = """
+counted AS (SELECT *, row_number() OVER (PARTITION BY lane, term ORDER BY seq) AS df FROM term_frequency_records),
+stamps AS (
+    SELECT *, max(greatest(document_count, df)) OVER (PARTITION BY lane ORDER BY seq) AS effective_count
+    FROM counted)"""
+
+REPAIRED_SCORES = f"""
+WITH {_REPAIRED} SELECT seq, doc_key, term, df, effective_count, tf * ln(effective_count / df) AS tf_idf FROM stamps"""
+
+STAMP_REPAIRS = f"""
+WITH {_REPAIRED}
+SELECT lane, sent_at::DATE AS sent_date, count(*) AS frequencies,
+       count(*) FILTER (effective_count > document_count) AS repaired,
+       count(*) FILTER (document_count < df) AS negative_idfs_avoided,
+       max(effective_count - document_count) AS max_shortfall,
+       avg(effective_count - document_count) AS mean_shortfall
+FROM stamps GROUP BY ALL"""
 
 KEY_TOP_TERMS = f"WITH {scored()} {best_terms('scores', 'doc_key')}"
 

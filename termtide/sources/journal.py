@@ -47,6 +47,11 @@ class Table:
     partition_by: str | None = None
     is_published: bool = True
 
+    @staticmethod
+    def like(name: str, rows: DataFrame) -> "Table":
+        """A table with all the columns of ``rows``."""
+        return Table(name, rows.schema.toNullable().toDDL())
+
     @property
     def working_copy(self) -> "Table":
         """A table like this one that lasts only while its batch is being assembled."""
@@ -222,7 +227,7 @@ class Batch:
 
     def stash(self, rows: DataFrame) -> DataFrame:
         """Compute rows from which several tables derive, and keep them on shared storage until the batch ends."""
-        return self.write(Table(uuid.uuid4().hex, rows.schema.toNullable().toDDL()).working_copy, rows)
+        return self.write(Table.like(uuid.uuid4().hex, rows).working_copy, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Add a whole new version of a table, and let go of outdated versions that this run wrote."""

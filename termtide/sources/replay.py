@@ -16,12 +16,6 @@ from termtide.sources.stores import FileStore
 WAVES = 3
 
 
-def split_in_order(rows: DataFrame, *order: str, parts: int = WAVES) -> list[DataFrame]:
-    """All rows, as consecutive ranges of the given order that are about equally large."""
-    labelled = Slices(rows, *order, count=parts).label(rows)
-    return [labelled.where(F.col(SLICE) == part).drop(SLICE) for part in range(parts)]
-
-
 def replay_log(log: DataFrame, start: Callable[[list[str]], StreamingQuery], waves: int = WAVES) -> None:
     """Start a query on a list of topics, feed it the log wave by wave in ``seq`` order, and stop it."""
     folder = SharedPath(log.sparkSession, scratch_folder(log.sparkSession))

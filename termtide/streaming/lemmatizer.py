@@ -103,14 +103,11 @@ def start_folder_watcher(
             return
         with journal.next_batch() as batch:
             names = batch.write(SEEN_FILES, unseen).toDF("doc_key")
-            slices, before = Slices(names, "doc_key", rows_per_slice=DOCUMENTS_PER_TASK), batch.progress.get("last_seq", 0)
+            slices = Slices(names, "doc_key", rows_per_slice=DOCUMENTS_PER_TASK)
+            before = batch.progress.get("last_seq", 0)
             batch.progress["last_seq"] = before + slices.row_count
-            texts = read_files(running_count(names, slices, "arrival"), folder, F.col("doc_key")).select(
-                (F.col("arrival") + before).alias("seq"),
-                "doc_key",
-                decode_utf8(F.col("body")).alias("content"),
-                F.col("doc_key").alias("payload_uri"),
-            )
+            files = read_files(running_count(names, slices, "seq", after=before), folder, F.col("doc_key"))
+            texts = files.withColumns({"content": decode_utf8(F.col("body")), "payload_uri": F.col("doc_key")})
             route_dead_letters(batch, lemmatize_texts(texts, lemmatizer, max_chars), FILE_LEMMAS, FILE_DEAD_LETTERS)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

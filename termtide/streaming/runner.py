@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termtide.partitioning import DOCUMENTS_PER_TASK, task_count
 from termtide.sources.journal import Batch, Journal, Table
@@ -14,16 +14,17 @@ DELIVERED = Table("delivered", "seq bigint")
 Step = Callable[[Batch, DataFrame], None]
 
 
+def paced(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    """Run at an interval such as ``"1 minute"`` or, for None, until the input that is there has been used up."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def start_query(
     stream: DataFrame, output: str, process: Callable[[DataFrame, int], None], every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Start a query that runs at an interval such as ``"1 minute"``, or, for None, until its input is used up.
-
-    The checkpoint lives inside the output, so the two can't be separated or mixed up.
-    """
+    """Start a query whose checkpoint lives inside its output, so that the two can't be separated or mixed up."""
     writer = stream.writeStream.foreachBatch(process).outputMode(mode)
-    paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return paced.start(checkpointLocation=f"{output}/_checkpoint")
+    return paced(writer, every).start(checkpointLocation=f"{output}/_checkpoint")
 
 
 def start_job(stream: DataFrame, output: str, step: Step, every: str | None = None, mode: str = "append") -> StreamingQuery:
