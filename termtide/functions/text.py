@@ -14,7 +14,10 @@ TOKEN_PATTERN = f"{_URL}|{_ADDRESS}|{_RUN}"
 # Not trying there finds the same tokens and keeps a long line of dots or dashes from taking quadratic time.
 _ADDRESS_START = r"(?:(?<![\p{L}\p{N}_.+-])|\G(?=[_+]))"
 _TOKENS = f"{_URL}|{_ADDRESS_START}{_ADDRESS}|{_RUN}"
-_WORDS = rf"{_URL}|{_ADDRESS_START}{_ADDRESS}|(\p{{L}}++)(?![\p{{N}}_])|{_RUN}"
+
+# A word is a token of letters only. Most are followed by a space, which settles the matter at once.
+_WORD = rf"\p{{L}}++(?=\x20)|(?!{_URL}|{_ADDRESS_START}{_ADDRESS})\p{{L}}++(?![\p{{N}}_])"
+_WORDS_AMONG_TOKENS = rf"({_WORD})\x20?|{_TOKENS}"
 
 
 def decode_utf8(body: Column) -> Column:
@@ -39,5 +42,5 @@ def is_alphabetic(token: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The text's alphabetic tokens in order and in lower case, found in one scan."""
-    captured = F.regexp_extract_all(text, F.lit(_WORDS), 1)
+    captured = F.regexp_extract_all(text, F.lit(_WORDS_AMONG_TOKENS), 1)
     return F.transform(F.array_remove(captured, ""), lambda word: F.lower(word))

@@ -53,7 +53,8 @@ def stage_files(batch: Batch, ingest: Ingest, after_seq: int = 0) -> DataFrame:
     planned = batch.stash(mark_new(files.select(F.concat(F.lit(base), "file_path").alias("uri")), stored))
     slices = Slices(planned, "uri", rows_per_slice=DOCUMENTS_PER_TASK)
 
-    new_files = read_files(slices.gather(slices.label(planned.where("uploaded"))), ingest.folder, without_prefix("uri", base))
+    to_upload = slices.gather(slices.label(planned.where("uploaded")))
+    new_files = read_files(to_upload, ingest.folder, without_prefix("uri", base))
     body = F.col("body") if ingest.shorten_to is None else truncate_text(F.col("body"), ingest.shorten_to)
     vanished = F.raise_error(F.format_string("The file for %s vanished before it was uploaded", "uri"))
     ingest.store.put(new_files, F.col("uri"), F.coalesce(body, vanished))

@@ -24,7 +24,9 @@ SCORES = Table(
     "seq bigint, sent_at timestamp_ntz, doc_key string, term string, "
     "tf double, document_count bigint, df bigint, idf double, tf_idf double",
 )
-TERM_FREQUENCIES = Table("term_frequencies", "term string, seq bigint, doc_key string, tf double, document_count bigint")
+TERM_FREQUENCIES = Table(
+    "term_frequencies", "term string, seq bigint, doc_key string, tf double, document_count bigint"
+)
 DOCUMENT_COUNTS = Table("document_counts", "seq bigint, doc_key string, document_count bigint")
 NULL_LISTS = Table("null_lists", schemas.ENVELOPE)
 TERM_COUNTS = State("term_counts", "term string, df bigint, last_seq bigint, last_tf_idf double", _merge_term_counts)
@@ -40,7 +42,8 @@ class Arrivals:
 
     def __init__(self, log: DataFrame):
         self.log = log
-        self.row_count, self.record_count, self.last_seq = log.agg(F.count("*"), F.count("lemmas"), F.max("seq")).first()
+        summary = log.agg(F.count("*"), F.count("lemmas"), F.max("seq")).first()
+        self.row_count, self.record_count, self.last_seq = summary
         self.slices = arrival_slices(log, self.row_count)
 
 

@@ -22,7 +22,7 @@ _PASSES_BEFORE_CHECK = 3
 
 def central_terms(corpus: Corpus, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each term that has a neighbour, with its ``strength`` and its ``centrality`` within a relative ``tolerance``."""
-    pairs = corpus.adjacent_pairs().select(corpus.term_id("term").alias("one"), corpus.term_id("next_term").alias("other"))
+    pairs = corpus.adjacent_pairs().select(corpus.term_id("term"), corpus.term_id("next_term")).toDF("one", "other")
     unordered = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
     edges = materialize(pairs.where(F.col("one") != F.col("other")).groupBy(unordered).count())
     ends = edges.select(F.explode(F.array("one", "other")).alias("node"))
@@ -32,7 +32,7 @@ def central_terms(corpus: Corpus, damping: float = DAMPING, tolerance: float = T
     with Blocks(edges, end_count // 2, graph=True) as graph:
         ranks = _page_rank(graph, node_count, edges.agg(F.sum("count")).first()[0], damping, tolerance)
     names = corpus.vocabulary.select("term", corpus.term_id("term").alias("node"))
-    return names.join(ranks.hint("shuffle_hash"), "node").select("term", "strength", "centrality")
+    return names.join(ranks.hint("merge"), "node").select("term", "strength", "centrality")
 
 
 def _page_rank(graph: Blocks, node_count: int, total_weight: int, damping: float, tolerance: float) -> DataFrame:

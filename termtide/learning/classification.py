@@ -33,8 +33,9 @@ def labelled_documents(corpus: Corpus, labels: DataFrame) -> DataFrame:
 
 def train(corpus: Corpus, labelled: DataFrame) -> SubjectModel:
     """Describe each subject by the direction of the summed unit vectors of its training documents."""
-    examples = labelled.where(F.col("label").isNotNull() & ~F.col("held_out")).select("seq", F.col("label").alias("subject"))
-    vectors = corpus.unit_weights().join(examples.repartition(corpus.task_count, "seq").hint("shuffle_hash"), "seq")
+    training = labelled.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    examples = training.select("seq", F.col("label").alias("subject"))
+    vectors = corpus.unit_weights().join(examples.repartition(corpus.task_count, "seq").hint("merge"), "seq")
     sums = materialize(vectors.groupBy("term", "idf", "subject").agg(F.sum("unit_weight").alias("total")))
     lengths = sums.groupBy("subject").agg(F.sqrt(F.sum(F.col("total") * F.col("total"))).alias("length"))
     weights = lookup_join(sums, lengths, "subject", salt_by="term").select(
@@ -45,10 +46,11 @@ def train(corpus: Corpus, labelled: DataFrame) -> SubjectModel:
 
 def predict(corpus: Corpus, model: SubjectModel) -> DataFrame:
     """Each document's ``predicted`` subject. One without a known term gets the commonest subject."""
-    scores = corpus.weights(model.weights).groupBy("seq", "subject").agg(F.sum(F.col("tf_idf") * F.col("weight")).alias("score"))
+    dot_product = F.sum(F.col("tf_idf") * F.col("weight"))
+    scores = corpus.weights(model.weights).groupBy("seq", "subject").agg(dot_product.alias("score"))
     closest = scores.groupBy("seq").agg(F.max(F.struct(tie_key(F.col("score")), "subject"))["subject"].alias("closest"))
     commonest = model.subjects.agg(F.max(F.struct("documents", "subject"))["subject"]).scalar()
-    documents = corpus.documents.select("seq", "doc_key").join(closest.hint("shuffle_hash"), "seq", "left")
+    documents = corpus.documents.select("seq", "doc_key").join(closest.hint("merge"), "seq", "left")
     return documents.select("seq", "doc_key", F.coalesce("closest", commonest).alias("predicted"))
 
 

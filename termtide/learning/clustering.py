@@ -35,7 +35,7 @@ def assign_clusters(corpus: Corpus, count: int) -> DataFrame:
 def cluster_centres(corpus: Corpus, assignments: DataFrame) -> DataFrame:
     """Each cluster's mean vector, as rows of ``cluster``, ``term`` and ``weight``."""
     members = assignments.select("seq", "cluster").repartition(corpus.task_count, "seq")
-    weights = corpus.unit_weights().join(members.hint("shuffle_hash"), "seq")
+    weights = corpus.unit_weights().join(members.hint("merge"), "seq")
     sums = weights.groupBy("cluster", "term").agg(F.sum("unit_weight").alias("total"))
     sized = lookup_join(sums, materialize(members.groupBy("cluster").count()), "cluster", salt_by="term")
     return sized.select("cluster", "term", (F.col("total") / F.col("count")).alias("weight"))

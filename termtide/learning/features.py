@@ -45,4 +45,4 @@ def document_matrix(corpus: Corpus) -> SparseMatrix:
 
 def with_document_keys(vectors: DataFrame, corpus: Corpus) -> DataFrame:
     """Add the ``doc_key`` to each ``row`` of the document matrix."""
-    return vectors.join(corpus.documents.select(F.col("seq").alias("row"), "doc_key").hint("shuffle_hash"), "row")
+    return vectors.join(corpus.documents.select(F.col("seq").alias("row"), "doc_key").hint("merge"), "row")

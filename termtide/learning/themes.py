@@ -13,7 +13,10 @@ from termtide.sources.scratch import materialize
 MAX_MODEL_TERMS = 1 << 18
 # Terms in a larger share of the documents belong to every theme and would only blur them.
 MAX_TERM_SHARE = 0.25
-PASSES = 12
+# The online optimiser takes this many steps, each on a fresh mini-batch of the documents.
+STEPS = 20
+MINI_BATCH_SHARE = 0.2
+MIN_MINI_BATCH = 2000
 
 THEME_TERM = "theme int, place int, term string, weight double"
 THEME_SHARE = "doc_key string, theme int, share double"
@@ -35,14 +38,27 @@ def learn_themes(
 
     counts = sparse_vectors(corpus.weights(vocabulary), "term_count", size)
     documents = materialize(counts.select("doc_key", as_ml_vector(F.col("vector")).alias("features")))
-    estimator = LDA(k=count, maxIter=PASSES, subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.1, seed=0)
-    model = estimator.fit(documents)
+    model = _estimator(count, corpus.size).fit(documents)
 
     described = model.describeTopics(min(places, size))
-    leading = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry"))
-    terms = leading.join(vocabulary, F.col("entry.termIndices") == F.col("term_index")).select(
-        F.col("topic").alias("theme"), (F.col("at") + 1).alias("place"), "term", F.col("entry.termWeights").alias("weight")
-    )
+    entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry")
+    leading = described.select("topic", entries).join(vocabulary, F.col("entry.termIndices") == F.col("term_index"))
+    terms = leading.select("topic", F.col("at") + 1, "term", "entry.termWeights")
+
     mixes = model.transform(documents).select("doc_key", vector_to_array("topicDistribution").alias("mix"))
-    mix = F.coalesce("mix", undecided)
-    return terms, keys.join(mixes.hint("merge"), "doc_key", "left").select("doc_key", F.posexplode(mix).alias("theme", "share"))
+    share = F.posexplode(F.coalesce("mix", undecided)).alias("theme", "share")
+    shares = keys.join(mixes.hint("merge"), "doc_key", "left").select("doc_key", share)
+    return terms.toDF("theme", "place", "term", "weight"), shares
+
+
+def _estimator(count: int, document_count: int) -> LDA:
+    return LDA(
+        k=count,
+        maxIter=STEPS,
+        subsamplingRate=min(1.0, max(MINI_BATCH_SHARE, MIN_MINI_BATCH / document_count)),
+        learningOffset=1.0,
+        learningDecay=0.3,
+        docConcentration=[0.5],
+        optimizeDocConcentration=False,
+        seed=0,
+    )

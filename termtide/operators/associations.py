@@ -45,12 +45,13 @@ def thematic_groups(corpus: Corpus) -> DataFrame:
     same groups as linking each to each, with one edge per document and pair.
     """
     holders = materialize(_keyword_pairs(_keyword_lists(corpus)).select("seq", F.to_json("pair").alias("pair")))
-    hubs = materialize(holders.groupBy("pair").agg(F.min("seq").alias("hub"), F.count("*").alias("count")).where("count > 1"))
+    pairs = holders.groupBy("pair").agg(F.min("seq").alias("hub"), F.count("*").alias("count"))
+    hubs = materialize(pairs.where(F.col("count") > 1))
     links = lookup_join(holders, hubs.drop("count"), "pair", salt_by="seq", row_counts=hubs)
     components = connected_components(links.select("seq", "hub")).toDF("seq", "component")
 
     keys = corpus.documents.select("seq", "doc_key")
-    members = materialize(keys.join(components.hint("shuffle_hash"), "seq", "left"))
+    members = materialize(keys.join(components.hint("merge"), "seq", "left"))
     linked, unlinked = members.where(F.col("component").isNotNull()), members.where(F.col("component").isNull())
     groups = linked.groupBy("component").agg(F.min("doc_key").alias("group_key"), F.count("*").alias("group_size"))
     grouped = lookup_join(linked, materialize(groups), "component", salt_by="seq")

@@ -27,7 +27,8 @@ def check_pointers(pointers: DataFrame, objects: DataFrame) -> DataFrame:
         .when(key_of("uri").isNotNull(), "missing")
         .otherwise("malformed")
     )
-    return lookup_join(numbered, sizes, "uri", "left", salt_by="seq", row_counts=pointers.groupBy("uri").count()).select(
+    sized = lookup_join(numbered, sizes, "uri", "left", salt_by="seq", row_counts=pointers.groupBy("uri").count())
+    return sized.select(
         "seq",
         "doc_key",
         bucket_of("uri").alias("bucket"),
@@ -91,7 +92,8 @@ def account_for_pointers(pointers: DataFrame, objects: DataFrame, lemmatizer: Le
         F.col("reason").isNotNull().alias("failed"),
         F.array_size(F.array_distinct("lemmas")).alias("terms"),
     )
-    traced = lookup_join(_with_deliveries(pointers), materialize(outcomes), "uri", "left", salt_by="seq", row_counts=demand)
+    distinct = _with_deliveries(pointers)
+    traced = lookup_join(distinct, materialize(outcomes), "uri", "left", salt_by="seq", row_counts=demand)
     return traced.groupBy("topic", F.to_date("sent_at").alias("sent_date")).agg(
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("pointers"),

@@ -96,7 +96,8 @@ def stale_top_terms(log: DataFrame) -> DataFrame:
     published = most_important_terms(arrival_scores(log)).toDF("doc_key", "published_term", "published_score")
     today = best_terms(corpus.weights(), "seq", "doc_key").drop("seq").toDF("doc_key", "current_term", "current_score")
     compared = published.join(today.hint("merge"), "doc_key").join(corpus.documents.hint("merge"), "doc_key")
-    return compared.withColumn("still_present", F.array_contains("lemmas", F.col("published_term"))).drop("seq", "lemmas")
+    still_present = F.array_contains("lemmas", F.col("published_term"))
+    return compared.withColumn("still_present", still_present).drop("seq", "lemmas")
 
 
 def subject_terms(corpus: Corpus, labels: DataFrame, places: int) -> DataFrame:

@@ -41,7 +41,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
     joined = lookup_join(links, smallest, "high", salt_by="low")
-    return _downward(joined, F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low")), "smallest")
+    member = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    return _downward(joined, member, "smallest")
 
 
 def _are_stars(links: DataFrame) -> bool:

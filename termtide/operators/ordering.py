@@ -61,7 +61,9 @@ def split_in_order(rows: DataFrame, *order: str, parts: int) -> list[DataFrame]:
     return [labelled.where(F.col(SLICE) == part).drop(SLICE) for part in range(parts)]
 
 
-def carried_in(totals: DataFrame, by: Sequence[str], name: str, combine: Aggregate, start: DataFrame | None) -> DataFrame:
+def carried_in(
+    totals: DataFrame, by: Sequence[str], name: str, combine: Aggregate, start: DataFrame | None
+) -> DataFrame:
     """For each group and slice of ``totals``, column ``name`` combined over ``start`` and all earlier slices."""
     if start is not None:
         totals = totals.unionByName(start.select(*by, F.lit(-1).alias(SLICE), name))

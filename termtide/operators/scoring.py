@@ -23,6 +23,9 @@ from termtide.operators.ordering import SLICE, Slices, carried_in, running, runn
 from termtide.partitioning import DOCUMENTS_PER_TASK
 from termtide.sources.scratch import materialize
 
+# Turns a list into structs of ``term``, ``term_count`` and any further columns for the term rows.
+TermCounter = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class CorpusCounts:
@@ -45,11 +48,8 @@ def arrival_slices(log: DataFrame, row_count: int | None = None) -> Slices:
     return Slices(log, "seq", rows_per_slice=DOCUMENTS_PER_TASK, row_count=row_count)
 
 
-def term_rows(records: DataFrame, count: Callable[[str], Column] = term_counts) -> DataFrame:
-    """Replace ``lemmas`` by one row per distinct ``term`` with its ``term_count`` and ``tf``, without a shuffle.
-
-    ``count`` turns a list into structs of ``term``, ``term_count`` and any further columns to add.
-    """
+def term_rows(records: DataFrame, count: TermCounter = term_counts) -> DataFrame:
+    """Replace ``lemmas`` by one row per distinct ``term`` with its ``term_count`` and ``tf``, without a shuffle."""
     kept = [column for column in records.columns if column != "lemmas"]
 
     def with_largest(counts: Column) -> Column:
@@ -82,12 +82,6 @@ def numbered_records(log: DataFrame, before: int = 0, slices: Slices | None = No
     return running_count(records_of(log), slices or arrival_slices(log), "document_count", after=before)
 
 
-def with_tf_idf(rows: DataFrame) -> DataFrame:
-    """Add ``idf`` and ``tf_idf`` to rows that have ``tf``, ``document_count`` and ``df``."""
-    weighted = rows.withColumn("idf", idf(F.col("document_count"), F.col("df")))
-    return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
-
-
 def holder_counts(records: DataFrame, *by: str) -> DataFrame:
     """Each group's ``df`` by ``term``. Every record is taken to hold the null term, which thus counts the records."""
     terms_and_null = F.array_union("lemmas", F.array(F.lit(None).cast("string")))
@@ -95,19 +89,23 @@ def holder_counts(records: DataFrame, *by: str) -> DataFrame:
     return held.groupBy("term", *by).agg(F.count("*").alias("df"))
 
 
-def arrival_scores(
-    log: DataFrame, before: CorpusCounts = EMPTY_CORPUS, *, slices: Slices | None = None, per: Sequence[str] = ()
+def counts_so_far(
+    records: DataFrame,
+    slices: Slices,
+    before: CorpusCounts = EMPTY_CORPUS,
+    *,
+    per: Sequence[str] = (),
+    count: TermCounter = term_counts,
 ) -> DataFrame:
-    """One row per record and term with ``tf``, ``document_count``, ``df``, ``idf`` and ``tf_idf``.
+    """The records' ``term_rows`` with the running ``document_count`` and ``df`` in the order of the slices.
 
     Counting continues from ``before``. With ``per``, it is done apart for each value of those columns.
 
     Records travel to their slice as whole lists, together with one seed row for each count that earlier
     slices carry into it. Everything else happens inside the slice, so the many term rows are never shuffled.
     """
-    slices = slices or arrival_slices(log)
-    records = slices.label(records_of(log))
-    totals = holder_counts(slices.gather(records), *per, SLICE)
+    labelled = slices.label(records)
+    totals = holder_counts(slices.gather(labelled), *per, SLICE)
     seeds = carried_in(totals, ["term", *per], "df", F.sum, before.terms).select(
         *per,
         SLICE,
@@ -115,17 +113,25 @@ def arrival_scores(
         F.when(F.col("term").isNull(), F.col("df")).alias("document_count"),
         "df",
     )
+    counting_once = labelled.withColumns({"document_count": F.lit(1), "df": F.lit(1)})
+    seeded = slices.gather(counting_once.unionByName(seeds, allowMissingColumns=True))
 
-    def so_far(count: str, *by: str) -> Column:
-        seeds_first = Window.partitionBy(*by, *per, SLICE).orderBy(F.asc_nulls_first("seq"))
-        return F.sum(count).over(seeds_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def so_far(column: str, *by: str) -> Column:
+        seeds_first = Window.partitionBy(*by, *per, SLICE).orderBy(*map(F.asc_nulls_first, slices.order))
+        return F.sum(column).over(seeds_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    counting_once = records.withColumns({"document_count": F.lit(1), "df": F.lit(1)})
-    seeded = slices.gather(counting_once.unionByName(seeds, allowMissingColumns=True))
     stamped = seeded.withColumn("document_count", so_far("document_count") + before.document_count)
-    counted = term_rows(stamped).withColumn("df", so_far("df", "term")).where(F.col("seq").isNotNull())
-    kept = [column for column in log.columns if column != "lemmas"]
-    return with_tf_idf(counted.select(*kept, "term", "tf", "document_count", "df"))
+    counted = term_rows(stamped, count).withColumn("df", so_far("df", "term"))
+    return counted.where(F.col(slices.order[0]).isNotNull()).drop(SLICE)
+
+
+def arrival_scores(
+    log: DataFrame, before: CorpusCounts = EMPTY_CORPUS, *, slices: Slices | None = None, per: Sequence[str] = ()
+) -> DataFrame:
+    """One row per record and term with ``tf``, ``document_count``, ``df``, ``idf`` and ``tf_idf``."""
+    counted = counts_so_far(records_of(log), slices or arrival_slices(log), before, per=per)
+    weighted = counted.withColumn("idf", idf(F.col("document_count"), F.col("df")))
+    return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 
 def score_stamped(frequencies: DataFrame) -> DataFrame:

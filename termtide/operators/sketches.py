@@ -47,7 +47,10 @@ def frequent_terms(log: DataFrame, share: float) -> DataFrame:
     parts = lemmas.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(term, {size})").alias("sketch"), F.count("*").alias("total")
     )
-    whole = parts.agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"), F.sum("total").alias("total"))
+    # Grouping by a constant gives no row for no input, where combining no sketches at all would fail.
+    whole = parts.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"), F.sum("total").alias("total")
+    )
     leading = whole.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {places})")), "total")
     return leading.toDF("term", "estimate", "total").where(F.col("estimate") >= 0.75 * share * F.col("total"))
 

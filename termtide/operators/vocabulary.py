@@ -37,7 +37,7 @@ def daily_idf(log: DataFrame) -> DataFrame:
 
 
 def rising_terms(log: DataFrame, places: int, min_day_df: int, days_back: int = 7) -> DataFrame:
-    """Each date's terms of highest ``lift``: their share of its records over their smoothed share of the week before."""
+    """Each date's terms of highest ``lift``: their share of its records over their smoothed share of the last week."""
     days, terms = _day_counts(log)
     week_before = Window.orderBy(F.unix_date("sent_date")).rangeBetween(-days_back, -1)
     volumes = days.withColumn("week_records", F.sum("records").over(week_before)).where(F.col("week_records") > 0)

@@ -52,7 +52,8 @@ def suggested_entries(gaps: DataFrame, lexicon: DataFrame) -> DataFrame:
     rules = materialize(ending_rules(lexicon))
     ruled = lookup_join(endings.withColumn("ending", F.right(word, F.col("size"))), rules, "ending", salt_by="word")
     guesses = ruled.withColumn("lemma", F.concat(F.left(word, F.length(word) - F.col("cut")), "addition"))
-    attested = guesses.where(F.col("lemma") != word).join(lexicon.select("lemma").union(gaps.select(word)), "lemma", "semi")
+    base_forms = lexicon.select("lemma").union(gaps.select(word)).distinct()
+    attested = guesses.where(F.col("lemma") != word).join(base_forms, "lemma", "left_semi")
     return latest_rows(attested, ["word"], "size").select("word", "lemma", "ending", "examples", "occurrences")
 
 

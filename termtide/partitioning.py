@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 ROWS_PER_TASK = 1_000_000
 DOCUMENTS_PER_TASK = 25_000
@@ -48,6 +48,8 @@ def spread(scan: DataFrame) -> DataFrame:
 def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType | BinaryType):
         size = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        size = F.array_size(value) * 8
     elif isinstance(kind, ArrayType):
         size = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes(element, kind.elementType))
     elif isinstance(kind, StructType):

@@ -26,7 +26,8 @@ def folder_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offloaded objects that no record names."""
     logs = [read_table(spark, data_dir, name) for name in ("pointer_records", "text_records", "wire_messages")]
-    return audits.unused_objects(read_table(spark, data_dir, "stored_objects"), audits.uris_in_use(*logs), PAYLOAD_BUCKET)
+    objects = read_table(spark, data_dir, "stored_objects")
+    return audits.unused_objects(objects, audits.uris_in_use(*logs), PAYLOAD_BUCKET)
 
 
 def stage_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ scores AS (
 
 def best_terms(scores: str, key: str) -> str:
     """A statement for each key's highest-scoring term."""
-    return f"SELECT {key}, term, tf_idf FROM {scores} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {BEST_FIRST}) = 1"
+    return f"""
+SELECT {key}, term, tf_idf FROM {scores} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {BEST_FIRST}) = 1"""
 
 
 RESOLVED_TEXTS = f"""

@@ -29,7 +29,8 @@ def top_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that weigh most in each catalogued subject."""
-    return subject_terms(current_corpus(spark, data_dir), read_table(spark, data_dir, "subject_labels"), TERMS_PER_SUBJECT)
+    labels = read_table(spark, data_dir, "subject_labels")
+    return subject_terms(current_corpus(spark, data_dir), labels, TERMS_PER_SUBJECT)
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

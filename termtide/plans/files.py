@@ -41,7 +41,8 @@ def ingest_files_shortened(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text file's most important term, through all four stages in one batch."""
     lemmatizer = lexicon_lemmatizer(spark, data_dir)
-    return analyse_folder(spark, _restored(spark, data_dir), lemmatizer, scratch_folder(spark)).read_latest(FILE_TOP_TERMS)
+    output = analyse_folder(spark, _restored(spark, data_dir), lemmatizer, scratch_folder(spark))
+    return output.read_latest(FILE_TOP_TERMS)
 
 
 def watch_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def watch_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         start_folder_watcher(spark, landing, lemmatizer, output).awaitTermination()
     journal = Journal(spark, output)
     outcomes = journal.read(FILE_LEMMAS).unionByName(journal.read(FILE_DEAD_LETTERS), allowMissingColumns=True)
-    return outcomes.select(F.col("doc_key").alias("file_path"), F.col("reason").isNotNull().alias("dead_letter"), spaced())
+    dead_letter = F.col("reason").isNotNull().alias("dead_letter")
+    return outcomes.select(F.col("doc_key").alias("file_path"), dead_letter, spaced())
 
 
 def _restored(spark: SparkSession, data_dir: str, shorten_to: int | None = None) -> Ingest:

@@ -58,7 +58,9 @@ def scratch_offload(spark: SparkSession, max_bytes: int) -> Offload:
     return Offload(new_store(spark, PAYLOAD_BUCKET), PAYLOAD_BUCKET, max_bytes)
 
 
-def run_on_replay(log: DataFrame, start: Callable[..., StreamingQuery], output: str | None = None, **options) -> Journal:
+def run_on_replay(
+    log: DataFrame, start: Callable[..., StreamingQuery], output: str | None = None, **options
+) -> Journal:
     """Replay a log through a continuous job, in several batches, and open the job's output."""
     spark = log.sparkSession
     output = output or scratch_folder(spark)

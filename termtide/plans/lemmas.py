@@ -67,7 +67,8 @@ def lemmatize_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ending_model(read_table(spark, data_dir, "lemma_lexicon"), read_table(spark, data_dir, "stop_words"))
     records, output, errors = read_table(spark, data_dir, "text_records"), scratch_folder(spark), scratch_folder(spark)
     lemmas.lemmatize_log(records, object_store(spark, data_dir), ModelLemmatizer(model), output, errors)
-    return _outcomes(Journal(spark, output).read(lemmas.LEMMAS), Journal(spark, errors).read(lemmas.DEAD_LETTERS), "cause")
+    dead_letters = Journal(spark, errors).read(lemmas.DEAD_LETTERS)
+    return _outcomes(Journal(spark, output).read(lemmas.LEMMAS), dead_letters, "cause")
 
 
 def dead_letter_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ FROM scores GROUP BY term"""
 NEXT_ARRIVAL_SCORES = f"""
 WITH {RESOLVED_TEXTS}, {lemmatized("texts")}, {scored("lemmatized")},
 corpus AS (
-    SELECT term, count(*) AS holders FROM (SELECT unnest(list_distinct(lemmas)) AS term FROM lemma_records) GROUP BY term)
+    SELECT term, count(*) AS holders
+    FROM (SELECT unnest(list_distinct(lemmas)) AS term FROM lemma_records) GROUP BY term)
 SELECT seq, doc_key, term, coalesce(holders, 0) AS df,
        tf * ln(((SELECT count(lemmas) FROM lemma_records) + 1) / (coalesce(holders, 0) + 1)) AS tf_idf
 FROM frequencies JOIN records USING (seq) LEFT JOIN corpus USING (term)"""

@@ -90,4 +90,5 @@ def daily_top_terms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for the first match of each saved search by each document."""
     searches = read_table(spark, data_dir, "saved_searches")
-    return run_on_replay(lemma_log(spark, data_dir), monitors.start_search_alerts, searches=searches).read(monitors.ALERTS)
+    output = run_on_replay(lemma_log(spark, data_dir), monitors.start_search_alerts, searches=searches)
+    return output.read(monitors.ALERTS)

@@ -235,7 +235,7 @@ class Batch:
         self.replaced.append(table)
 
     def publish_ahead(self, other: Journal, table: Table, rows: DataFrame) -> None:
-        """Append rows to a second output now. A stream's micro-batch that has to be redone doesn't append them again."""
+        """Append rows to a second output now. A micro-batch that has to be redone doesn't append them again."""
         origin = [str(self.journal.output), self._micro_batch]
         if self._micro_batch is None or other.progress().get("origin") != origin:
             with other.next_batch() as batch:

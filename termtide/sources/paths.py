@@ -26,6 +26,9 @@ class SharedPath:
         """The bytes of all files at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def sub_folders(self) -> list[str]:
+        return [entry.getPath().toString() for entry in self._fs.listStatus(self._path) if entry.isDirectory()]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

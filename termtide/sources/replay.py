@@ -33,10 +33,10 @@ def replay_log(log: DataFrame, start: Callable[[list[str]], StreamingQuery], wav
 
 
 def restore_topics(log: DataFrame) -> list[str]:
-    """Write each ``topic`` of a log to a folder of its own, and return the list of locations to read."""
-    folder = f"{scratch_folder(log.sparkSession)}/topics"
-    spread(log).write.parquet(folder, partitionBy="topic")
-    return [folder]
+    """Write each ``topic`` of a log to a folder of its own, and return the folders. An empty log gives an empty one."""
+    folder = SharedPath(log.sparkSession, scratch_folder(log.sparkSession)) / "topics"
+    spread(log).withColumn("input", F.sha1("topic")).write.parquet(str(folder), partitionBy="input")
+    return folder.sub_folders() or [str(folder)]
 
 
 def restore_folder(source_files: DataFrame, folder: str | None = None) -> str:

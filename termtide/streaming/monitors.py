@@ -46,7 +46,12 @@ ALERTS = State("alerts", "search_id bigint, doc_key string, seq bigint, score do
 
 
 def start_intake_monitor(
-    spark: SparkSession, topics: Sequence[str], output: str, *, late_after: timedelta = LATE_AFTER, every: str | None = None
+    spark: SparkSession,
+    topics: Sequence[str],
+    output: str,
+    *,
+    late_after: timedelta = LATE_AFTER,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep volume, deletions, empty lists and late rows by topic and hour.
 
@@ -67,7 +72,8 @@ def start_intake_monitor(
         )
         stored = batch.journal.read_state(HOURLY_INTAKE).drop("batch")
         both = added.withColumn("batch", F.lit(batch.number)).unionByName(stored, allowMissingColumns=True)
-        totals = both.groupBy(*_HOUR).agg(*[F.sum(figure).alias(figure) for figure in _FIGURES], F.max("batch").alias("batch"))
+        sums = [F.sum(figure).alias(figure) for figure in _FIGURES]
+        totals = both.groupBy(*_HOUR).agg(*sums, F.max("batch").alias("batch"))
         batch.add(HOURLY_INTAKE, totals.where(F.col("batch").isNotNull()))
         batch.progress["clock"] = rows.agg(F.greatest(F.max("sent_at"), saved_clock).cast("string")).first()[0]
 

@@ -27,7 +27,9 @@ def start_query(
     return paced(writer, every).start(checkpointLocation=f"{output}/_checkpoint")
 
 
-def start_job(stream: DataFrame, output: str, step: Step, every: str | None = None, mode: str = "append") -> StreamingQuery:
+def start_job(
+    stream: DataFrame, output: str, step: Step, every: str | None = None, mode: str = "append"
+) -> StreamingQuery:
     """Run ``step`` for each micro-batch. One that Spark delivers again after a restart is skipped."""
     journal = Journal(stream.sparkSession, output)
 

@@ -9,7 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from termtide.functions.terms import idf
 from termtide.jobs.logs import upsert_lists
 from termtide.operators.ordering import running
-from termtide.operators.scoring import CorpusCounts, arrival_scores, arrival_slices, holder_counts, records_of, term_rows
+from termtide.operators.scoring import (
+    CorpusCounts,
+    arrival_scores,
+    arrival_slices,
+    holder_counts,
+    records_of,
+    term_rows,
+)
 from termtide.operators.sketches import add_to_count_min, estimate_from_count_min
 from termtide.operators.top_terms import best_terms
 from termtide.sources.journal import Batch, Journal, State, Table

@@ -112,7 +112,12 @@ ODD_ROWS = {
         (next(_seq), 9, WHEN, term, CORPUS + "notice", 0.5, stamp)
         for term, stamp in [("x", 0), ("x", -3), ("", 1), ("z", 5), ("", 2)]
     ],
-    "documents": [(-1, TRICKY_TEXT, None, None), (9001, None, "xx", "odd"), (9002, "", "EN", None), (9003, "the", None, "odd")],
+    "documents": [
+        (-1, TRICKY_TEXT, None, None),
+        (9001, None, "xx", "odd"),
+        (9002, "", "EN", None),
+        (9003, "the", None, "odd"),
+    ],
     "subject_labels": [
         (CORPUS + "twin", "one"),
         (CORPUS + "twin", "other"),

@@ -78,7 +78,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
     def parts(rows: Iterable[tuple]) -> tuple[list, list]:
         split = sorted(
-            (repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)]) for row in rows
+            (repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)])
+            for row in rows
         )
         return [exact for exact, _ in split], [number for _, numbers in split for number in numbers]
 

@@ -58,7 +58,7 @@ def test_a_replay_leaves_what_one_lenient_run_would(spark, tmp_path):
     texts += [("found", None, "s3://bucket/found"), ("lost", None, "s3://bucket/lost"), ("none", None, None)]
     records, lemmatizer = frame(spark, enveloped(numbered(*texts)), schemas.TEXT), english_lemmatizer(spark)
     store = FileStore(spark, str(tmp_path / "store"))
-    strict, lenient = ([str(tmp_path / f"{run}-{stage}") for stage in ("out", "errors")] for run in ("strict", "lenient"))
+    strict, lenient = ([f"{tmp_path}/{run}-out", f"{tmp_path}/{run}-errors"] for run in ("strict", "lenient"))
 
     def stages(output, errors):
         still_open = lemmas.open_dead_letters(spark, errors).drop("attempt")
@@ -85,7 +85,8 @@ def test_offloaded_texts_resolve_to_the_originals_after_a_rerun(spark, tmp_path)
     for _ in range(2):
         output = logs.offload_log(frame(spark, enveloped(texts), schemas.TEXT), offload, str(tmp_path / "out"))
     resolved = resolve_texts(output.read(logs.SLIMMED_TEXTS), offload.store)
-    assert_same_rows(rows_of(resolved, "seq", "doc_key", "content", "moved"), [(*row, row[2] == "fünf") for row in texts] * 2)
+    expected = [(*row, row[2] == "fünf") for row in texts]
+    assert_same_rows(rows_of(resolved, "seq", "doc_key", "content", "moved"), expected * 2)
     assert [path.read_text() for path in tmp_path.glob("store/bucket/topic/values/*")] == ["fünf"]
 
 

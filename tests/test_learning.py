@@ -130,7 +130,7 @@ def test_classifier_learns_only_from_training_labels(spark, tmp_path, planted):
     corpus = corpus_of(spark, planted)
     labels = {key: key[0] for key in planted if key not in ("a-twin", "empty")}
     held_out = {key for key in labels if sha256(key.encode()).hexdigest()[0] in "0123"}
-    honest = jobs.train_classifier(corpus, frame(spark, labels.items(), schemas.SUBJECT_LABEL), str(tmp_path / "honest"))
+    honest = jobs.train_classifier(corpus, frame(spark, labels.items(), schemas.SUBJECT_LABEL), f"{tmp_path}/honest")
     predictions = dict(rows_of(honest.read_latest(jobs.PREDICTIONS), "doc_key", "predicted"))
     correct = sum(predictions[key] == labels[key] for key in held_out)
     assert correct >= 0.9 * len(held_out)
@@ -144,7 +144,8 @@ def test_classifier_learns_only_from_training_labels(spark, tmp_path, planted):
 
 
 def test_only_agreed_subjects_are_labels(spark, data_dir, sql, documents):
-    agreed = dict(sql("SELECT doc_key, min(subject) FROM subject_labels GROUP BY ALL HAVING count(DISTINCT subject) = 1").fetchall())
+    undisputed = "SELECT doc_key, min(subject) FROM subject_labels GROUP BY ALL HAVING count(DISTINCT subject) = 1"
+    agreed = dict(sql(undisputed).fetchall())
     expected = [(key, agreed.get(key), key in agreed and sha256(key.encode()).hexdigest() < "4") for key in documents]
     found = rows_of(models.classify_subjects(spark, data_dir))
     assert_same_rows([row[:3] for row in found], expected)
@@ -185,7 +186,8 @@ def test_every_document_gets_a_whole_mix_of_described_themes(spark, data_dir, do
 
 
 def test_terms_of_one_subject_get_close_vectors(spark, planted):
-    found = dict(rows_of(embeddings.embed_terms(corpus_of(spark, planted | {"loner": ["hermit"]}), dimensions=4), "term", "embedding"))
+    corpus = corpus_of(spark, planted | {"loner": ["hermit"]})
+    found = dict(rows_of(embeddings.embed_terms(corpus, dimensions=4), "term", "embedding"))
     assert found.pop("hermit") == [0.0] * 4
     terms = [term for term in found if term[0] in SUBJECTS]
     vectors = np.array([found[term] for term in terms])

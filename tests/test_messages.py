@@ -29,7 +29,7 @@ def size_and_digest(data):
 
 def test_lengths_are_encoded_across_every_byte_boundary(spark):
     texts = ["x" * size for size in (0, 1, 63, 64, 8191, 8192, 2**20 - 1, 2**20)] + ["é😀\x00"]
-    framed = frame(spark, zip(texts), "content string").select("content", wire.frame_text(F.col("content")).alias("value"))
+    framed = frame(spark, zip(texts), "content string").withColumn("value", wire.frame_text(F.col("content")))
     for text, value, decoded in rows_of(framed.withColumn("decoded", wire.unframe(F.col("value"))["content"])):
         assert value == plain.framed_text(text)
         assert decoded == text
@@ -37,7 +37,8 @@ def test_lengths_are_encoded_across_every_byte_boundary(spark):
 
 def test_lists_survive_encoding_and_decoding(spark):
     lists = [[], [""], ["a", None, "a"], ["é" * 100] * 70, None]
-    rows = frame(spark, zip(lists), "lemmas array<string>").select(wire.unframe(wire.frame_lemmas(F.col("lemmas")))["lemmas"])
+    round_trip = wire.unframe(wire.frame_lemmas(F.col("lemmas")))["lemmas"]
+    rows = frame(spark, zip(lists), "lemmas array<string>").select(round_trip)
     assert rows_of(rows) == [([],), ([""],), (["a", "a"],), (["é" * 100] * 70,), (None,)]
 
 

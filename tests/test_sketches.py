@@ -40,7 +40,8 @@ def test_frequent_terms_among_far_more_terms_than_the_sketch_holds(spark):
 
 
 def test_score_quantiles(spark, data_dir, sql):
-    exact = dict(sql(f"WITH {scored()} SELECT topic, list(tf_idf ORDER BY tf_idf) FROM scores GROUP BY topic").fetchall())
+    sorted_scores = f"WITH {scored()} SELECT topic, list(tf_idf ORDER BY tf_idf) FROM scores GROUP BY topic"
+    exact = dict(sql(sorted_scores).fetchall())
     estimates = rows_of(vocabulary.approx_score_quantiles(spark, data_dir))
     assert len(estimates) == 5 * len(exact)
     for topic, percentile, count, estimate in estimates:

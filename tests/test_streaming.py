@@ -19,7 +19,12 @@ from termtide.sources.journal import Journal
 from termtide.sources.stores import FileStore
 from termtide.streaming import kafka, monitors, scorer, vocabulary
 from termtide.streaming.flow import start_flow
-from termtide.streaming.lemmatizer import DEAD_MESSAGES, start_folder_watcher, start_lemmatizer, start_message_lemmatizer
+from termtide.streaming.lemmatizer import (
+    DEAD_MESSAGES,
+    start_folder_watcher,
+    start_lemmatizer,
+    start_message_lemmatizer,
+)
 from termtide.streaming.loader import UNREADABLE_POINTERS, start_loader
 from tests import plain
 from tests.support import (
@@ -40,7 +45,8 @@ SCORE = "seq", "doc_key", "term", "tf_idf"
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return FileStore(spark, write_files(tmp_path / "store", {"b/cats": b"cats cats dogs", "b/birds": b"birds", "b/void": b""}))
+    objects = {"b/cats": b"cats cats dogs", "b/birds": b"birds", "b/void": b""}
+    return FileStore(spark, write_files(tmp_path / "store", objects))
 
 
 @pytest.fixture
@@ -84,7 +90,8 @@ def test_a_lagging_topic_is_scored_when_it_arrives(spark, tmp_path):
     scorer.start_top_terms(spark, topics, output).awaitTermination()
     deliver(tmp_path / "slow", records[1::2])
     scorer.start_top_terms(spark, topics, output).awaitTermination()
-    assert_same_rows(rows_of(Journal(spark, output).read(SCORES), *SCORE), plain.serial_scores(records[::2] + records[1::2]))
+    expected = plain.serial_scores(records[::2] + records[1::2])
+    assert_same_rows(rows_of(Journal(spark, output).read(SCORES), *SCORE), expected)
 
 
 def test_the_stream_takes_over_where_the_backfill_ended(spark, tmp_path):
@@ -104,7 +111,8 @@ def test_resends_are_recognised_across_restarts(run_with_stops):
 
 def test_the_document_count_only_rises(spark, tmp_path, run_with_stops):
     assert rows_of(scorer.read_document_count(Journal(spark, str(tmp_path / "out")))) == [(0, 0)]
-    output = run_with_stops(scorer.start_document_counter, [[(3, "a", []), (4, "a", [])], [(2, "a", ["x"])], [(1, "a", None)]])
+    waves = [[(3, "a", []), (4, "a", [])], [(2, "a", ["x"])], [(1, "a", None)]]
+    output = run_with_stops(scorer.start_document_counter, waves)
     assert rows_of(output.read(scorer.COUNT_UPDATES).orderBy("batch"), "document_count") == [(2,), (3,), (3,)]
     assert rows_of(scorer.read_document_count(output)) == [(0, 3)]
 
@@ -191,7 +199,8 @@ def test_the_watcher_takes_each_file_once(spark, tmp_path):
     watch({"a.txt": b"ants", "b.txt": b"later", "long.txt": b"too long"})
     watch({})
     watched = Journal(spark, output)
-    assert sorted(rows_of(watched.read(FILE_LEMMAS))) == [(1, "_c.txt", []), (2, "b.txt", ["bee"]), (3, "a.txt", ["ant"])]
+    lists = sorted(rows_of(watched.read(FILE_LEMMAS)))
+    assert lists == [(1, "_c.txt", []), (2, "b.txt", ["bee"]), (3, "a.txt", ["ant"])]
     assert rows_of(watched.read(FILE_DEAD_LETTERS), "doc_key", "input_value") == [("long.txt", "too long")]
     assert watched.last_batch() == 2
 
@@ -202,7 +211,8 @@ def test_counts_leave_the_horizon(run_with_stops):
     output = run_with_stops(vocabulary.start_recent_scorer, waves)
     top_terms = rows_of(output.read(vocabulary.RECENT_TOP_TERMS).orderBy("seq"), "document_count", "term", "tf_idf")
     assert top_terms == [(1, "old", 0.0), (2, "both", 0.0), (2, "old", pytest.approx(0.693147, abs=1e-6))]
-    assert set(rows_of(output.read_latest(vocabulary.DAY_COUNTS), "stream_date")) == {(date(2024, 3, 7),), (date(2024, 3, 8),)}
+    kept_dates = set(rows_of(output.read_latest(vocabulary.DAY_COUNTS), "stream_date"))
+    assert kept_dates == {(date(2024, 3, 7),), (date(2024, 3, 8),)}
 
 
 def test_an_alert_is_neither_repeated_nor_withdrawn(spark, run_with_stops):
@@ -220,8 +230,12 @@ def test_kafka_records_are_numbered_in_partition_order(spark, tmp_path, values,
     sent_at, output = datetime(2024, 3, 10, 2, 30, 0, 1), str(tmp_path / "out")
     (tmp_path / "broker").mkdir()
     for wave, places in enumerate([[(0, 8), (0, 7), (1, 3)], [(1, 4)]]):
-        records = [(f"{part}/{offset}".encode(), b"v", "t", part, offset, sent_at.replace(tzinfo=UTC)) for part, offset in places]
+        records = [
+            (f"{part}/{offset}".encode(), b"v", "t", part, offset, sent_at.replace(tzinfo=UTC))
+            for part, offset in places
+        ]
         pq.write_table(arrow_table(records, schema), tmp_path / "broker" / f"{wave}.parquet")
-        kafka.start_import(spark.readStream.schema(schema).parquet(str(tmp_path / "broker")), output, values).awaitTermination()
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "broker"))
+        kafka.start_import(stream, output, values).awaitTermination()
     imported = sorted(rows_of(Journal(spark, output).read(table)))
     assert imported == numbered(*[("t", sent_at, key, expected) for key in ("1/3", "0/7", "0/8", "1/4")])

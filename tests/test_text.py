@@ -27,7 +27,9 @@ def outcomes(spark, lemmatizer, texts, *columns, **options):
 
 def test_malformed_bytes_are_replaced_as_unicode_recommends(spark):
     draw = random.Random(0)
-    bodies = [bytes(draw.choices(b"A\x80\x90\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xff", k=size % 7)) for size in range(3000)]
+    # Made-up byte strings, most of them invalid on purpose.
+    borderline = b"A\x80\x90\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xff"
+    bodies = [bytes(draw.choices(borderline, k=size % 7)) for size in range(3000)]
     decoded = frame(spark, zip(bodies), "body binary").select("body", decode_utf8(F.col("body")))
     assert dict(rows_of(decoded)) == {body: body.decode(errors="replace") for body in bodies}
 
@@ -41,7 +43,8 @@ def test_tokens_and_words_follow_the_plain_pattern(spark):
     draw = random.Random(0)
     pieces = ["a", "B", "é", "𐐀", "1", "_", ".", "+", "-", "@", "@", " ", "́", "http://", "https:/"]
     texts = ["".join(draw.choices(pieces, k=size % 14)) for size in range(20_000)]
-    for text, found, lowered in rows_of(frame(spark, zip(texts), "text string").select("text", tokens("text"), words("text"))):
+    split = frame(spark, zip(texts), "text string").select("text", tokens("text"), words("text"))
+    for text, found, lowered in rows_of(split):
         assert found == regex.findall(TOKEN_PATTERN, text)
         assert lowered == [token.lower() for token in found if token.isalpha()]
 
@@ -132,7 +135,8 @@ def test_model_query_keeps_the_same_words_and_dead_letters_as_the_lexicon(spark,
     def shapes(rows):
         return [(seq, key, joined and len(joined.split()), description) for seq, key, joined, description, *_ in rows]
 
-    assert_same_rows(shapes(rows_of(lemmas.lemmatize_with_model(spark, data_dir))), shapes(sql(RECORD_OUTCOMES).fetchall()))
+    by_model = rows_of(lemmas.lemmatize_with_model(spark, data_dir))
+    assert_same_rows(shapes(by_model), shapes(sql(RECORD_OUTCOMES).fetchall()))
 
 
 def test_suggestions_need_a_rule_and_an_attested_lemma(spark):
