@@ -43,7 +43,8 @@ def sort_out_texts(records: DataFrame, store: ObjectStore, output: str, max_char
     """Publish the texts that can be processed, and a dead letter for each of the others."""
     journal = Journal(records.sparkSession, output)
     with journal.next_batch() as batch:
-        route_dead_letters(batch, validate_texts(resolve_texts(records, store), max_chars), TEXTS, DEAD_LETTERS)
+        checked = validate_texts(resolve_texts(spread(records), store), max_chars)
+        route_dead_letters(batch, checked, TEXTS, DEAD_LETTERS)
     return journal
 
 

@@ -37,18 +37,22 @@ def salted_join(
     """An inner or left shuffle join in which no key sends much more than ``rows_per_salt`` rows to one task.
 
     A hot key's rows are dealt out by the hash of ``salt_by`` and its table rows are copied to match;
-    null can be a hot key too. Only the list of the hottest keys is broadcast, and every other key joins
+    null can be a hot key too. Only the ``MAX_HOT_KEYS`` hottest are broadcast, and every other key joins
     as usual. A caller that knows each key's ``count`` in ``rows`` saves a pass by giving ``row_counts``.
     """
     if row_counts is None:
         row_counts = rows.groupBy(key).count()
     salts = F.ceil(F.col("count") / (rows_per_salt or ROWS_PER_SALT))
     hottest = row_counts.where(salts > 1).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    hot_keys = F.broadcast(hottest.select(F.col(key).alias("_hot_key"), salts.alias("_salts")))
+    hot_keys = hottest.select(F.col(key).alias("_hot_key"), salts.alias("_salts")).toArrow()
+    if len(hot_keys) == 0:
+        return rows.join(table.hint("merge"), key, how)
+
+    listed = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        marked = side.join(listed, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     dealt = salted(rows, F.pmod(F.xxhash64(salt_by), salt_count))

@@ -39,10 +39,14 @@ def task_count(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
     return min(cores * max(1, math.ceil(row_count / (rows_per_task * cores))), MAX_TASKS)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a small scan evenly among all cores before costly per-row work. A large one isn't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame, document_count: int | None = None) -> DataFrame:
+    """Share a small input evenly among all cores before costly per-row work. A large one isn't shuffled.
+
+    A scan is judged by its number of splits; anything else needs its ``document_count``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = rows.rdd.getNumPartitions() if document_count is None else document_count / DOCUMENTS_PER_TASK
+    return rows.repartition(cores) if tasks <= cores else rows
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from termtide.functions.uris import SCHEME, key_of, uri_prefix, without_prefix
 from termtide.operators.joins import salted_join
-from termtide.partitioning import DOCUMENTS_PER_TASK, measure
+from termtide.partitioning import measure
 from termtide.sources import files
 
+# Every row leaves the join with a whole body, so an object counts as popular from few rows on.
+ROWS_PER_COPY = 100
+
 
 class ObjectStore(Protocol):
     def fetch(self, rows: DataFrame, uri: str) -> DataFrame:
@@ -58,13 +61,9 @@ class TableStore:
         """Rows need a ``seq``, by which those naming a popular object are dealt out to several tasks."""
         naming, not_naming = rows.where(F.col(uri).isNotNull()), rows.where(F.col(uri).isNull())
         objects = self._objects.select(F.col("object_uri").alias(uri), "body")
-        wanted = measure(naming.select(uri))
-        if wanted.fits_broadcast:
+        if measure(naming.select(uri)).fits_broadcast:
             objects = objects.join(F.broadcast(naming.select(uri)), uri, "left_semi")
-        if wanted.rows <= DOCUMENTS_PER_TASK:
-            found = naming.join(objects.hint("merge"), uri, "left")
-        else:
-            found = salted_join(naming, objects, uri, "left", salt_by="seq", rows_per_salt=DOCUMENTS_PER_TASK)
+        found = salted_join(naming, objects, uri, "left", salt_by="seq", rows_per_salt=ROWS_PER_COPY)
         return not_naming.unionByName(found, allowMissingColumns=True)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from termtide.partitioning import DOCUMENTS_PER_TASK, task_count
+from termtide.partitioning import spread
 from termtide.sources.journal import Batch, Journal, Table
 
 DELIVERED = Table("delivered", "seq bigint")
@@ -54,7 +54,7 @@ def first_deliveries(batch: Batch, rows: DataFrame) -> DataFrame:
     order needs none, and no row is ever dropped for being late.
     """
     count, first, last = rows.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    fresh = rows.repartition(task_count(rows.sparkSession, count, DOCUMENTS_PER_TASK), "seq").dropDuplicates(["seq"])
+    fresh = rows.dropDuplicates(["seq"])
     if count:
 
         def overlaps(progress: dict) -> bool:
@@ -65,4 +65,4 @@ def first_deliveries(batch: Batch, rows: DataFrame) -> DataFrame:
             fresh = fresh.join(earlier.where(F.col("seq").between(first, last)), "seq", "left_anti")
         batch.progress["last_delivered"] = max(last, batch.progress.get("last_delivered", last))
     batch.add(DELIVERED, rows)
-    return batch.stash(fresh)
+    return batch.stash(spread(fresh, count))

@@ -68,6 +68,6 @@ def everything_is_large(monkeypatch):
     """Send even tiny inputs down the paths for large ones: salted joins, joined word lists and snapshots."""
     monkeypatch.setattr(partitioning, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(stores, "DOCUMENTS_PER_TASK", 2)
+    monkeypatch.setattr(stores, "ROWS_PER_COPY", 1)
     monkeypatch.setattr(lemmatizer, "MAX_INLINE_WORDS", 0)
     monkeypatch.setattr(journal, "BATCHES_PER_SNAPSHOT", 2)
