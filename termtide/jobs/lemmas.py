@@ -33,6 +33,19 @@ def route_dead_letters(batch: Batch, checked: DataFrame, passed: Table, failed:
     return batch.split(letters, {failed: F.col("reason").isNotNull()}, rest=passed)
 
 
+def route_to_error_stage(batch: Batch, checked: DataFrame, passed: Table, errors: Journal, failed: Table) -> DataFrame:
+    """Like ``route_dead_letters``, but the dead letters go to an output of their own, ahead of the batch.
+
+    Those that a stopped attempt at this batch has left there aren't appended again.
+    """
+    rows = route_dead_letters(batch, checked, passed, failed.working_copy)
+    left_over = errors.read(failed, after=batch.progress.get("error_batches", 0))
+    with errors.next_batch() as letters:
+        letters.write(failed, batch.read(failed.working_copy).join(left_over, ["topic", "seq"], "left_anti"))
+    batch.progress["error_batches"] = letters.number
+    return rows
+
+
 def open_dead_letters(spark: SparkSession, error_output: str) -> DataFrame:
     """The records of an error stage whose latest ``attempt`` failed."""
     attempts = Journal(spark, error_output).read(DEAD_LETTERS)
@@ -67,8 +80,7 @@ def lemmatize_batch(
 ) -> None:
     """Send each text record, inline or offloaded, to the batch's lemma lists or else to the error stage."""
     outcomes = lemmatize_texts(resolve_texts(spread(records), store), lemmatizer, max_chars)
-    route_dead_letters(batch, outcomes, LEMMAS, DEAD_LETTERS.working_copy)
-    batch.publish_ahead(errors, DEAD_LETTERS, batch.read(DEAD_LETTERS.working_copy))
+    route_to_error_stage(batch, outcomes, LEMMAS, errors, DEAD_LETTERS)
 
 
 def lemmatize_log(

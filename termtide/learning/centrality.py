@@ -16,8 +16,8 @@ DAMPING = 0.85
 TOLERANCE = 0.00099
 MAX_PASSES = 100
 
-_STEPS_PER_CHECKPOINT = 6
-_PASSES_BEFORE_CHECK = 3
+_STEPS_PER_CHECKPOINT = 4
+_PASSES_BEFORE_CHECK = 4
 
 
 def central_terms(corpus: Corpus, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:

@@ -15,8 +15,12 @@ from termtide.operators.corpus import Corpus
 from termtide.operators.joins import lookup_join
 from termtide.sources.scratch import materialize
 
-MIN_GAIN = 0.004
+# The search ends once the mean similarity gains less than this, and few documents would rather be elsewhere.
+MIN_GAIN = 0.0005
 MAX_UNSETTLED = 0.03
+# In the first few passes, a cluster with less than this share of the average size is started afresh.
+STARVED_SHARE = 0.25
+RESTART_PASSES = 4
 MAX_PASSES = 100
 
 _DECIMALS = 10
@@ -43,11 +47,16 @@ def cluster_centres(corpus: Corpus, assignments: DataFrame) -> DataFrame:
 
 def _cluster(matrix: SparseMatrix, count: int) -> DataFrame:
     product = matrix.gram_product(lambda row_ids, x, y: _membership(row_noise(row_ids, count)))
-    for _ in range(MAX_PASSES):
-        cohesion = _lengths(product).sum()
-        product = matrix.gram_product(_nearest_without_itself(_lengths(product)), product)
-        if _lengths(product).sum() < cohesion * (1 + MIN_GAIN):
-            break
+    for passes in range(MAX_PASSES):
+        sizes, lengths = np.diag(product.xx), _lengths(product)
+        starved = sizes < STARVED_SHARE * sizes.mean()
+        if passes < RESTART_PASSES and starved.any():
+            loosest = np.where(starved, -1, sizes - lengths).argmax()
+            product = matrix.gram_product(_restarting(starved, loosest, lengths, passes), product)
+        else:
+            product = matrix.gram_product(_nearest_without_itself(lengths), product)
+            if (_lengths(product) - lengths).sum() < MIN_GAIN * sizes.sum():
+                break
     for _ in range(MAX_PASSES):
         product = matrix.gram_product(_nearest(_lengths(product)), product)
         placed = matrix.row_vectors(_placement(_lengths(product)), product)
@@ -73,9 +82,25 @@ def _nearest(lengths: np.ndarray) -> RowFunction:
     return lambda row_ids, x, y: _membership(_cosines(y, lengths))
 
 
+def _cosines_without_itself(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return _cosines(y - x, np.sqrt(np.maximum(lengths**2 - x * (2 * y - 1), 0)))
+
+
 def _nearest_without_itself(lengths: np.ndarray) -> RowFunction:
     """A step that takes the document out of its own cluster first; its rare terms would otherwise pin it there."""
-    return lambda row_ids, x, y: _membership(_cosines(y - x, np.sqrt(np.maximum(lengths**2 - x * (2 * y - 1), 0))))
+    return lambda row_ids, x, y: _membership(_cosines_without_itself(x, y, lengths))
+
+
+def _restarting(starved: np.ndarray, loosest: int, lengths: np.ndarray, seed: int) -> RowFunction:
+    """A step that dissolves the starved clusters, and starts them afresh with random shares of the loosest one."""
+    sharing = starved | (np.arange(len(starved)) == loosest)
+
+    def step(row_ids: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        nearest = _membership(np.where(starved, -1, _cosines_without_itself(x, y, lengths)))
+        dealt = _membership(row_noise(row_ids + seed + 1, len(starved)) * sharing)
+        return np.where(nearest[:, [loosest]] > 0, dealt, nearest)
+
+    return step
 
 
 def _placement(lengths: np.ndarray) -> RowFunction:

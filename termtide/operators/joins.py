@@ -33,28 +33,35 @@ def salted_join(
     salt_by: Column | str,
     row_counts: DataFrame | None = None,
     rows_per_salt: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join in which no key sends much more than ``rows_per_salt`` rows to one task.
 
     A hot key's rows are dealt out by the hash of ``salt_by`` and its table rows are copied to match;
     null can be a hot key too. Only the ``MAX_HOT_KEYS`` hottest are broadcast, and every other key joins
     as usual. A caller that knows each key's ``count`` in ``rows`` saves a pass by giving ``row_counts``.
+    A fixed number of ``tasks`` keeps Spark from merging partitions whose small input makes a large output.
     """
-    if row_counts is None:
-        row_counts = rows.groupBy(key).count()
-    salts = F.ceil(F.col("count") / (rows_per_salt or ROWS_PER_SALT))
-    hottest = row_counts.where(salts > 1).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    hot_keys = hottest.select(F.col(key).alias("_hot_key"), salts.alias("_salts")).toArrow()
-    if len(hot_keys) == 0:
-        return rows.join(table.hint("merge"), key, how)
+    hot_keys = _hot_keys(rows.groupBy(key).count() if row_counts is None else row_counts, key, rows_per_salt)
+    on = [key]
+    if hot_keys is not None:
+        salt_count = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
 
-    listed = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-    salt_count = F.coalesce("_salts", F.lit(1))
+        rows = salted(rows, F.pmod(F.xxhash64(salt_by), salt_count))
+        table = salted(table, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        on.append("_salt")
+    if tasks is not None:
+        rows, table = rows.repartition(tasks, *on), table.repartition(tasks, *on)
+    return rows.join(table.hint("merge"), on, how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(listed, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(salt_by), salt_count))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+def _hot_keys(row_counts: DataFrame, key: str, rows_per_salt: int | None) -> DataFrame | None:
+    """The keys that need several salts, fixed once so that both sides of the join see the same ones."""
+    salts = F.ceil(F.col("count") / (rows_per_salt or ROWS_PER_SALT))
+    hottest = row_counts.where(salts > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    found = hottest.select(F.col(key).alias("_hot_key"), salts.alias("_salts")).toArrow()
+    return row_counts.sparkSession.createDataFrame(found) if len(found) else None

@@ -76,7 +76,8 @@ def read_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
                 for offset in range(0, len(batch), _FILES_PER_BATCH):
                     part = batch.slice(offset, _FILES_PER_BATCH)
                     bodies = list(each(lambda name: _read(system, base, name), part["_path"].to_pylist()))
-                    yield part.drop_columns("_path").append_column("body", pa.array(bodies, pa.binary()))
+                    loaded = pa.table(part).drop_columns("_path").append_column("body", pa.array(bodies, pa.binary()))
+                    yield from loaded.to_batches()
 
     schema = StructType([*rows.schema, StructField("body", BinaryType())])
     return rows.withColumn("_path", F.when(_is_plain(path), path)).mapInArrow(with_bodies, schema)

@@ -140,13 +140,10 @@ class Journal:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi") if measure(keys).fits_broadcast else rows
 
     @contextmanager
-    def next_batch(self, micro_batch: int | None = None) -> Iterator["Batch"]:
-        """Assemble a batch out of sight, and publish it if the block ends without an error.
-
-        A stream passes the id of its ``micro_batch``, which becomes part of the progress.
-        """
+    def next_batch(self) -> Iterator["Batch"]:
+        """Assemble a batch out of sight, and publish it if the block ends without an error."""
         draft = self.output / f"_draft-{uuid.uuid4().hex}"
-        batch = Batch(self, self.last_batch() + 1, draft, micro_batch)
+        batch = Batch(self, self.last_batch() + 1, draft)
         published = self.output / _batch_name(batch.number)
         try:
             yield batch
@@ -172,15 +169,12 @@ class Journal:
 class Batch:
     """A batch under construction. Until it is published, its journal shows the state before it."""
 
-    def __init__(self, journal: Journal, number: int, draft: SharedPath, micro_batch: int | None):
+    def __init__(self, journal: Journal, number: int, draft: SharedPath):
         self.journal = journal
         self.number = number
         self.progress = journal.progress(number - 1)
-        if micro_batch is not None:
-            self.progress["micro_batch"] = micro_batch
         self.replaced: list[Table] = []
         self._draft = draft
-        self._micro_batch = micro_batch
         self._written: list[Table] = []
         self._pool = ThreadPoolExecutor()
         self._background: list[Future] = []
@@ -234,14 +228,6 @@ class Batch:
         self.add(table, rows)
         self.replaced.append(table)
 
-    def publish_ahead(self, other: Journal, table: Table, rows: DataFrame) -> None:
-        """Append rows to a second output now. A micro-batch that has to be redone doesn't append them again."""
-        origin = [str(self.journal.output), self._micro_batch]
-        if self._micro_batch is None or other.progress().get("origin") != origin:
-            with other.next_batch() as batch:
-                batch.progress["origin"] = origin
-                batch.add(table, rows)
-
     def finish(self) -> None:
         """Wait for all tables, then add the snapshots that are due and the progress."""
         self._pool.shutdown()

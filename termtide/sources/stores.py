@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termtide.functions.uris import SCHEME, key_of, uri_prefix, without_prefix
 from termtide.operators.joins import salted_join
-from termtide.partitioning import measure
+from termtide.partitioning import DOCUMENTS_PER_TASK, measure, task_count
 from termtide.sources import files
 
 # Every row leaves the join with a whole body, so an object counts as popular from few rows on.
@@ -31,7 +31,7 @@ class FileStore:
         self.root = files.qualified(spark, root)
 
     def require_bucket(self, bucket: str) -> None:
-        """Fail unless the bucket exists. Buckets are never created on the fly, so a typo can't start a new one."""
+        """Fail unless the bucket exists. Jobs ask before they write, so that a typo can't start a new one."""
         if not files.is_folder(posixpath.join(self.root, bucket)):
             raise FileNotFoundError(f"There is no bucket {bucket} in {self.root}")
 
@@ -61,9 +61,11 @@ class TableStore:
         """Rows need a ``seq``, by which those naming a popular object are dealt out to several tasks."""
         naming, not_naming = rows.where(F.col(uri).isNotNull()), rows.where(F.col(uri).isNull())
         objects = self._objects.select(F.col("object_uri").alias(uri), "body")
-        if measure(naming.select(uri)).fits_broadcast:
+        wanted = measure(naming.select(uri))
+        if wanted.fits_broadcast:
             objects = objects.join(F.broadcast(naming.select(uri)), uri, "left_semi")
-        found = salted_join(naming, objects, uri, "left", salt_by="seq", rows_per_salt=ROWS_PER_COPY)
+        tasks = task_count(rows.sparkSession, wanted.rows, DOCUMENTS_PER_TASK)
+        found = salted_join(naming, objects, uri, "left", salt_by="seq", rows_per_salt=ROWS_PER_COPY, tasks=tasks)
         return not_naming.unionByName(found, allowMissingColumns=True)
 
 

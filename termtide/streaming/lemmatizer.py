@@ -10,7 +10,7 @@ from termtide import schemas
 from termtide.functions import wire
 from termtide.functions.text import decode_utf8
 from termtide.jobs.flow import FILE_DEAD_LETTERS, FILE_LEMMAS
-from termtide.jobs.lemmas import LEMMAS, lemmatize_batch, route_dead_letters
+from termtide.jobs.lemmas import LEMMAS, lemmatize_batch, route_dead_letters, route_to_error_stage
 from termtide.jobs.logs import MESSAGES
 from termtide.operators.lemmatizer import Lemmatizer, lemmatize_texts
 from termtide.operators.ordering import Slices, running_count
@@ -73,9 +73,8 @@ def start_message_lemmatizer(
             "value": wire.frame_lemmas(F.col("lemmas")),
         }
         outcomes = lemmatize_texts(decoded, lemmatizer, max_chars).withColumns(outcome)
-        framed = route_dead_letters(batch, outcomes, _FRAMED_VALUES, DEAD_MESSAGES.working_copy)
+        framed = route_to_error_stage(batch, outcomes, _FRAMED_VALUES, errors, DEAD_MESSAGES)
         batch.add(MESSAGES, with_payloads(framed, LEMMAS.name, offload))
-        batch.publish_ahead(errors, DEAD_MESSAGES, batch.read(DEAD_MESSAGES.working_copy))
 
     return start_job(read_topics(spark, topics, schemas.MESSAGE, streaming=True), output, step, every)
 
@@ -90,7 +89,7 @@ def start_folder_watcher(
     max_chars: int = MAX_CHARS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Lemmatize each new file of a landing folder once, with its name as ``doc_key``.
+    """Lemmatize each new file of a landing folder once, with its name as ``doc_key``. Files must land whole.
 
     Spark's file stream would pass over empty files, old files and names that start with an underscore.
     So the stream only sets the pace, and each trigger compares the folder with the names already published.

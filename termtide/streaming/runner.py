@@ -36,7 +36,8 @@ def start_job(
     def process(rows: DataFrame, micro_batch: int) -> None:
         published = journal.progress().get("micro_batch", -1)
         if micro_batch > published:
-            with journal.next_batch(micro_batch) as batch:
+            with journal.next_batch() as batch:
+                batch.progress["micro_batch"] = micro_batch
                 step(batch, rows)
         elif micro_batch == published:
             # A stream with state of its own saves it only while its rows are read.

@@ -166,6 +166,16 @@ def test_each_text_reaches_one_output_once(spark, tmp_path, run_with_stops, stor
     assert sorted(letters) == [(2, "no_value"), (5, "no_value"), (8, "no_value")]
 
 
+def test_a_text_that_fails_only_when_its_batch_is_redone_is_not_lost(spark, tmp_path, store):
+    topics = deliver(tmp_path / "topic", numbered(("a", None, None), ("b", "longer", None)), schemas.TEXT)
+    job = spark, topics, store, english_lemmatizer(spark), str(tmp_path / "out"), str(tmp_path / "errors")
+    with stop_at_publishing(str(tmp_path / "out")):
+        start_lemmatizer(*job).awaitTermination()
+    start_lemmatizer(*job, max_chars=3).awaitTermination()
+    letters = rows_of(Journal(spark, str(tmp_path / "errors")).read(DEAD_LETTERS), "seq", "reason")
+    assert sorted(letters) == [(1, "no_value"), (2, "too_long")]
+
+
 def test_a_bare_string_becomes_a_dead_letter_unchanged(spark, tmp_path, store):
     topics = deliver(tmp_path / "topic", [(1, "key", b"not a record")], schemas.MESSAGE)
     output, errors = str(tmp_path / "out"), str(tmp_path / "errors")
