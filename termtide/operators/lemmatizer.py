@@ -1,6 +1,5 @@
 """From texts to lemma lists, by word lists or by a language model."""
 
-import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from typing import Protocol
@@ -9,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtide.functions.terms import bind
 from termtide.functions.text import is_alphabetic, tokens, words
 from termtide.operators.joins import lookup_join
 from termtide.operators.validation import MAX_CHARS, validate_texts
@@ -29,8 +29,8 @@ class LexiconLemmatizer:
     """Keeps a text's alphabetic tokens, lower-cases them, drops stop words and looks the rest up once.
 
     The stop test sees the word and not its lemma. A word that the lexicon lacks is its own lemma, unless
-    ``unlisted`` gives a rule for it. Word lists of up to ``MAX_INLINE_WORDS`` entries become part of the
-    expression, so nothing is shuffled; longer ones are joined.
+    ``unlisted`` gives a rule for it. Word lists of up to ``MAX_INLINE_WORDS`` entries travel with the
+    tasks, so nothing is shuffled; longer ones are joined.
     """
 
     def __init__(self, stop_words: DataFrame, lexicon: DataFrame, unlisted: WordRule = lambda word: word):
@@ -41,11 +41,8 @@ class LexiconLemmatizer:
         )
 
     def lemmatize(self, rows: DataFrame, text: Column) -> DataFrame:
-        if self._inline_lookup is None:
-            lemmatized = self._lemmatize_by_join(rows, text)
-        else:
-            lemmatized = rows.withColumn("lemmas", F.array_compact(F.transform(words(text), self._inline_lookup)))
-        return lemmatized.withColumn("model_error", F.lit(None).cast("string"))
+        method = self._lemmatize_by_join if self._hash_table is None else self._lemmatize_in_place
+        return method(rows, text).withColumn("model_error", F.lit(None).cast("string"))
 
     def annotate(self, texts: DataFrame) -> DataFrame:
         """Replace ``content`` by one row per token: ``token_no``, ``token``, ``is_alpha``, ``is_stop``, ``lemma``."""
@@ -72,26 +69,34 @@ class LexiconLemmatizer:
         return materialize(self._entries.groupBy("word").agg(is_stop, F.max("lemma").alias("lemma")))
 
     @cached_property
-    def _inline_lookup(self) -> Callable[[Column], Column] | None:
-        """Maps a word to its lemma and a stop word to null; None if the lists are too long to inline.
+    def _hash_table(self) -> DataFrame | None:
+        """One row that maps each word to its lemma and each stop word to null; None if the lists are too long.
 
         Spark searches a map entry by entry, so the words are hashed into an array of tiny maps.
         """
         entries = self._entries.select("word", "lemma", F.hash("word")).limit(MAX_INLINE_WORDS + 1).collect()
         if len(entries) > MAX_INLINE_WORDS:
             return None
-        buckets = [{} for _ in range(len(entries) // 2 + 1)]
+        buckets = [{} for _ in range(len(entries) + 1)]
         for word, lemma, word_hash in entries:
             bucket = buckets[word_hash % len(buckets)]
             if lemma is None or word not in bucket:
                 bucket[word] = lemma
-        table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
+        table = pa.array([buckets], pa.list_(pa.map_(pa.string(), pa.string())))
+        return self._entries.sparkSession.createDataFrame(pa.table({"buckets": table}))
 
-        def lookup(word: Column) -> Column:
-            bucket = F.get(table, F.pmod(F.hash(word), F.lit(len(buckets))))
-            return F.when(F.map_contains_key(bucket, word), bucket[word]).otherwise(self._unlisted(word))
+    def _lemmatize_in_place(self, rows: DataFrame, text: Column) -> DataFrame:
+        def look_up_all(buckets: Column) -> Column:
+            def look_up(word: Column) -> Column:
+                bucket = F.get(buckets, F.pmod(F.hash(word), F.size(buckets)))
+                return F.when(F.map_contains_key(bucket, word), bucket[word]).otherwise(self._unlisted(word))
 
-        return lookup
+            return F.array_compact(F.transform(words("_text"), look_up))
+
+        # A lambda can't hold a subquery, so the table goes in as a column. Each column is then used just
+        # once, which lets Spark fold the two steps into one and not copy the table into every row.
+        with_table = rows.withColumns({"_text": text, "_buckets": self._hash_table.scalar()})
+        return with_table.withColumn("lemmas", bind(F.col("_buckets"), look_up_all)).drop("_text", "_buckets")
 
     def _joined_lemma(self) -> Column:
         return F.coalesce("lemma", self._unlisted(F.col("word")))

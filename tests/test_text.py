@@ -17,7 +17,8 @@ from termtide.operators.word_lists import suggested_entries
 from termtide.plans import lemmas
 from termtide.plans.common_sql import RESOLVED_TEXTS
 from termtide.plans.lemmas_sql import RECORD_OUTCOMES
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from termtide.sources.tables import read_topics
+from tests.support import assert_same_rows, deliver, frame, plan_of, rows_of
 
 
 def outcomes(spark, lemmatizer, texts, *columns, **options):
@@ -90,10 +91,18 @@ def test_words_are_tested_before_one_lookup(spark, request, joined):
     ]
 
 
-def test_short_word_lists_need_no_shuffle_and_no_python(spark):
-    texts = spark.range(3).selectExpr("id AS seq", "string(id) AS content", "string(NULL) AS payload_uri")
-    plan = plan_of(lemmatize_texts(texts, english_lemmatizer(spark)))
-    assert "Exchange" not in plan and "Python" not in plan
+def test_short_word_lists_need_no_shuffle_no_python_and_no_copy_per_row(spark):
+    texts = spark.range(3).selectExpr("id AS seq", "make_valid_utf8(string(id)) AS content", "'' AS payload_uri")
+    plan = plan_of(lemmatize_texts(texts, english_lemmatizer(spark)).select("reason", F.size("lemmas")))
+    assert "Exchange" not in plan and "Python" not in plan and "AS _buckets" not in plan
+
+
+def test_the_lemmatizer_works_on_a_plain_stream(spark, tmp_path):
+    topics = deliver(tmp_path / "topic", [(1, "key", "The mice", None)], schemas.TEXT)
+    lemmatized = lemmatize_texts(read_topics(spark, topics, schemas.TEXT, streaming=True), english_lemmatizer(spark))
+    writer = lemmatized.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "lemmas") == [(["mouse"],)]
 
 
 def test_the_size_limit_counts_code_points(spark):
