@@ -48,6 +48,12 @@ def idf(document_count: Column | int, df: Column) -> Column:
     return F.log(F.lit(document_count) / df)
 
 
+def unit_length(vector: Column) -> Column:
+    """An array of weights scaled to a Euclidean length of 1, or null if all are zero."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+    return bind(length, lambda length: F.when(length > 0, F.transform(vector, lambda value: value / length)))
+
+
 def tie_key(score: Column, decimals: int = TIE_DECIMALS) -> Column:
     """A sort key on which scores that agree to ``decimals`` places are equal.
 

@@ -71,6 +71,16 @@ def test_neighbours_among_many_copies_and_deep_in_a_long_list(spark):
     assert_finds_neighbours(found, documents, recall=0.99)
 
 
+def test_the_search_widens_until_it_finds_neighbours_that_share_no_keyword(spark):
+    documents = {
+        f"{pair}/{side}": [f"own {pair}/{side}/{term}" for term in range(8)] + [f"{pair}/{term}" for term in range(20)]
+        for pair in range(40)
+        for side in range(2)
+    }
+    found = rows_of(similarity.nearest_documents(corpus_of(spark, documents), 5, 0.3))
+    assert_finds_neighbours(found, documents, recall=1.0)
+
+
 def assert_are_leading_dimensions(found, documents):
     keys, vectors = plain.unit_vectors(documents)
     exact = [value for value in np.linalg.svd(vectors, compute_uv=False)[:8] if value > 1e-9]
