@@ -9,6 +9,7 @@ from termtide.operators.payloads import load_pointers
 from termtide.operators.scoring import arrival_scores
 from termtide.operators.top_terms import best_terms
 from termtide.operators.validation import DEAD_LETTER_FIELDS, MAX_CHARS
+from termtide.partitioning import spread
 from termtide.sources.journal import Journal, Table
 
 FILE_DEAD_LETTERS = Table("dead_letters", f"seq bigint, doc_key string, {DEAD_LETTER_FIELDS}")
@@ -28,7 +29,7 @@ def analyse_folder(
     ingest.store.require_bucket(ingest.bucket)
     journal = Journal(spark, output)
     with journal.next_batch() as batch:
-        texts = load_pointers(stage_files(batch, ingest), ingest.store).withColumnRenamed("uri", "payload_uri")
+        texts = load_pointers(spread(stage_files(batch, ingest)), ingest.store).withColumnRenamed("uri", "payload_uri")
         outcomes = lemmatize_texts(texts, lemmatizer, max_chars)
         lemmas = route_dead_letters(batch, outcomes, FILE_LEMMAS, FILE_DEAD_LETTERS)
         scores = batch.write(FILE_SCORES, arrival_scores(lemmas))

@@ -16,7 +16,7 @@ from termtide.operators.lemmatizer import Lemmatizer, lemmatize_texts
 from termtide.operators.ordering import Slices, running_count
 from termtide.operators.payloads import Offload, decode_payloads, with_payloads
 from termtide.operators.validation import DEAD_LETTER_FIELDS, MAX_CHARS
-from termtide.partitioning import DOCUMENTS_PER_TASK
+from termtide.partitioning import DOCUMENTS_PER_TASK, spread
 from termtide.sources.files import TEXT_FILES, list_files, read_files
 from termtide.sources.journal import Batch, Journal, State, Table
 from termtide.sources.stores import ObjectStore
@@ -105,7 +105,8 @@ def start_folder_watcher(
             slices = Slices(names, "doc_key", rows_per_slice=DOCUMENTS_PER_TASK)
             before = batch.progress.get("last_seq", 0)
             batch.progress["last_seq"] = before + slices.row_count
-            files = read_files(running_count(names, slices, "seq", after=before), folder, F.col("doc_key"))
+            numbered = spread(running_count(names, slices, "seq", after=before), slices.row_count)
+            files = read_files(numbered, folder, F.col("doc_key"))
             texts = files.withColumns({"content": decode_utf8(F.col("body")), "payload_uri": F.col("doc_key")})
             route_dead_letters(batch, lemmatize_texts(texts, lemmatizer, max_chars), FILE_LEMMAS, FILE_DEAD_LETTERS)
 

@@ -8,10 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from termtide import partitioning
-from termtide.operators import joins, lemmatizer
 from termtide.session import session_builder
-from termtide.sources import journal, stores
 from termtide.sources.tables import TABLE_SCHEMAS
 from tests.odd_rows import ODD_ROWS
 
@@ -31,7 +28,8 @@ def spark():
         # Clocks here change on 10 March 2024, in the middle of the data; no result may depend on that.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a failed task gets another attempt.
+    session = session_builder("tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -61,13 +59,3 @@ def sql(data_dir):
         for name in TABLE_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         yield connection.sql
-
-
-@pytest.fixture
-def everything_is_large(monkeypatch):
-    """Send even tiny inputs down the paths for large ones: salted joins, joined word lists and snapshots."""
-    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(stores, "ROWS_PER_COPY", 1)
-    monkeypatch.setattr(lemmatizer, "MAX_INLINE_WORDS", 0)
-    monkeypatch.setattr(journal, "BATCHES_PER_SNAPSHOT", 2)

@@ -2,7 +2,8 @@
 
 import random
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termtide import schemas
+from termtide import partitioning, schemas
+from termtide.operators import joins, lemmatizer
+from termtide.sources import journal, stores
 from termtide.sources.paths import SharedPath
 
 START = datetime(2024, 3, 1)
@@ -106,3 +109,32 @@ def stop_at_publishing(output: str, *, published: bool = False) -> Iterator[None
 
     with patch.object(SharedPath, "rename_to", rename_or_die), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+@contextmanager
+def everything_large() -> Iterator[None]:
+    """Send even tiny inputs down the paths for large ones: salted joins, joined word lists and snapshots."""
+    with (
+        patch.object(partitioning, "BROADCAST_BYTES", -1),
+        patch.object(joins, "ROWS_PER_SALT", 5),
+        patch.object(stores, "ROWS_PER_COPY", 1),
+        patch.object(lemmatizer, "MAX_INLINE_WORDS", 0),
+        patch.object(journal, "BATCHES_PER_SNAPSHOT", 2),
+    ):
+        yield
+
+
+def run_selected_queries(request, spark, data_dir: str) -> dict[Callable, Future]:
+    """The columns and rows of the ``query`` of each selected test that uses the requesting fixture.
+
+    They run side by side, because on small tables a single one leaves most cores idle.
+    """
+
+    def run(query: Callable) -> tuple[list, list]:
+        result = query(spark, data_dir)
+        return result.dtypes, rows_of(result)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in tests if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in queries}

@@ -4,19 +4,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from termtide.cli import QUERIES
+from termtide.plans.streams import document_count_stream
 from termtide.sources.tables import TABLE_SCHEMAS
-from tests.support import rows_of
+from tests.support import run_selected_queries
 
 
 @pytest.fixture(scope="module")
-def empty_dir(samples, tmp_path_factory):
+def results(request, spark, samples, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLE_SCHEMAS:
         schema = pq.read_schema(samples / "sf0.001" / f"{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-    return str(folder)
+    return run_selected_queries(request, spark, str(folder))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert rows_of(QUERIES[name](spark, empty_dir)) == ([(0, 0)] if name == "document_count_stream" else [])
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_empty_tables_give_an_empty_result(query, results):
+    _, rows = results[query].result()
+    assert rows == ([(0, 0)] if query is document_count_stream else [])

@@ -2,6 +2,7 @@
 
 import random
 import time
+from contextlib import nullcontext
 
 import pytest
 import regex
@@ -18,7 +19,7 @@ from termtide.plans import lemmas
 from termtide.plans.common_sql import RESOLVED_TEXTS
 from termtide.plans.lemmas_sql import RECORD_OUTCOMES
 from termtide.sources.tables import read_topics
-from tests.support import assert_same_rows, deliver, frame, plan_of, rows_of
+from tests.support import assert_same_rows, deliver, everything_large, frame, plan_of, rows_of
 
 
 def outcomes(spark, lemmatizer, texts, *columns, **options):
@@ -75,20 +76,15 @@ def test_english_query_covers_every_processable_document(spark, data_dir, sql):
     assert result[-1] == ("i̇stanbul οδος cafe geese wasp 𐐨𐐩", 6)
 
 
-@pytest.mark.parametrize("joined", [False, True])
-def test_words_are_tested_before_one_lookup(spark, request, joined):
-    if joined:
-        request.getfixturevalue("everything_is_large")
+@pytest.mark.parametrize("setting", [nullcontext, everything_large])
+def test_words_are_tested_before_one_lookup(spark, setting):
     lexicon = [("is", "be"), ("went", "goes"), ("goes", "go"), ("thee", "the"), ("blank", "")]
     lemmatizer = LexiconLemmatizer(
         frame(spark, [("the",), ("is",), ("the",)], schemas.STOP_WORD), frame(spark, lexicon, schemas.LEXICON_ENTRY)
     )
-    assert outcomes(spark, lemmatizer, ["THE Went is thee went other blank", "the 42", "", None], "lemmas") == [
-        (["goes", "the", "goes", "other", ""],),
-        ([],),
-        ([],),
-        (None,),
-    ]
+    with setting():
+        found = outcomes(spark, lemmatizer, ["THE Went is thee went other blank", "the 42", "", None], "lemmas")
+    assert found == [(["goes", "the", "goes", "other", ""],), ([],), ([],), (None,)]
 
 
 def test_short_word_lists_need_no_shuffle_no_python_and_no_copy_per_row(spark):
