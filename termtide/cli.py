@@ -75,6 +75,7 @@ OPTIONS = {
     "servers": {"required": True, "help": "Kafka bootstrap servers"},
     "subscribe": {"required": True, "nargs": "+", "help": "Kafka topics to read"},
     "values": {"required": True, "choices": get_args(kafka.Values), "help": "what the Kafka values hold"},
+    "score-schema-id": {"type": int, "help": "the input holds scores; frame them under this Avro schema id"},
     "send-to": {"required": True, "help": "Kafka topic to write"},
     "checkpoint": {"required": True, "help": "folder that remembers what was sent"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -188,8 +189,9 @@ def _kafka_import(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def _kafka_export(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Send a stage's messages to a Kafka topic."""
-    return kafka.start_export(spark, args.topics, args.servers, args.send_to, args.checkpoint, every=args.every)
+    """Send a stage's messages or scores to a Kafka topic."""
+    records = kafka.outgoing_records(spark, args.topics, args.score_schema_id)
+    return kafka.start_export(records, args.servers, args.send_to, args.checkpoint, every=args.every)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -213,7 +215,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "follow": (_follow, "view topics output every"),
     "alert": (_alert, "topics searches output every"),
     "kafka-import": (_kafka_import, "servers subscribe values output every"),
-    "kafka-export": (_kafka_export, "topics servers send-to checkpoint every"),
+    "kafka-export": (_kafka_export, "topics score-schema-id servers send-to checkpoint every"),
     "query": (_query, "name data output"),
 }
 

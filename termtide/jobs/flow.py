@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide import schemas
 from termtide.jobs.ingest import Ingest, stage_files
 from termtide.jobs.lemmas import route_dead_letters, write_document_lemmas
 from termtide.operators.lemmatizer import Lemmatizer, lemmatize_texts
@@ -14,8 +15,8 @@ from termtide.sources.journal import Journal, Table
 
 FILE_DEAD_LETTERS = Table("dead_letters", f"seq bigint, doc_key string, {DEAD_LETTER_FIELDS}")
 FILE_LEMMAS = Table("lemmas", "seq bigint, doc_key string, lemmas array<string>")
-FILE_SCORES = Table("scores", "seq bigint, doc_key string, term string, tf_idf double")
-FILE_TOP_TERMS = Table("top_terms", "doc_key string, term string, tf_idf double")
+FILE_SCORES = Table("scores", f"seq bigint, {schemas.SCORE}")
+FILE_TOP_TERMS = Table("top_terms", schemas.SCORE)
 DOCUMENT_TOP_TERMS = Table("top_terms", "doc_id bigint, term string, tf_idf double")
 
 

@@ -30,11 +30,7 @@ TERM_FREQUENCIES = Table(
 DOCUMENT_COUNTS = Table("document_counts", "seq bigint, doc_key string, document_count bigint")
 NULL_LISTS = Table("null_lists", schemas.ENVELOPE)
 TERM_COUNTS = State("term_counts", "term string, df bigint, last_seq bigint, last_tf_idf double", _merge_term_counts)
-TOP_TERMS = State(
-    "top_terms",
-    "doc_key string, term string, tf_idf double, batch bigint",
-    lambda updates: latest_rows(updates, ["doc_key"], "batch"),
-)
+TOP_TERMS = State("top_terms", f"{schemas.SCORE}, batch bigint", lambda rows: latest_rows(rows, ["doc_key"], "batch"))
 
 
 class Arrivals:

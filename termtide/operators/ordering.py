@@ -116,10 +116,12 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], places
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """A changelog as a table: for each key, the row with the greatest ``version``."""
-    values = [column for column in rows.columns if column not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), version).alias("latest"))
-    return latest.select(*keys, "latest.*")
+    """A changelog as a table: each key's row of greatest ``version``. Rows of equal key and version must be copies.
+
+    The columns are picked one by one, so that those which a caller doesn't use are never read.
+    """
+    values = [F.max_by(column, version).alias(column) for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*values)
 
 
 def _boundaries(keys: DataFrame, row_count: int, slice_count: int) -> list[dict]:

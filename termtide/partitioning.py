@@ -42,7 +42,7 @@ def task_count(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
 def spread(rows: DataFrame, document_count: int | None = None) -> DataFrame:
     """Share a small input evenly among all cores before costly per-row work. A large one isn't shuffled.
 
-    A scan is judged by its number of splits; anything else needs its ``document_count``.
+    The size of a scan is told by its splits; anything else needs its ``document_count``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = rows.rdd.getNumPartitions() if document_count is None else document_count / DOCUMENTS_PER_TASK

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtide.jobs.logs import MESSAGES
 from termtide.jobs.scoring import SCORES, TOP_TERMS, backfill
 from termtide.partitioning import spread
-from termtide.plans.inputs import lemma_log, lexicon_lemmatizer, messages_of, object_store, run_on_replay
+from termtide.plans.inputs import (
+    lemma_log,
+    lexicon_lemmatizer,
+    messages_of,
+    object_store,
+    run_on_replay,
+    scratch_offload,
+)
+from termtide.sources.journal import Journal
 from termtide.sources.scratch import scratch_folder
 from termtide.sources.tables import read_table
 from termtide.streaming import monitors, scorer, vocabulary
 from termtide.streaming.flow import start_flow
+from termtide.streaming.lemmatizer import start_message_lemmatizer
+from termtide.streaming.loader import start_loader
 
 _SCORE = ["seq", "doc_key", "term", "tf_idf"]
 
@@ -48,6 +59,19 @@ def pointers_to_top_terms_stream(spark: SparkSession, data_dir: str) -> DataFram
     return output.read_state(TOP_TERMS).drop("batch")
 
 
+def chained_stages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same top terms from three separate jobs, each of which reads the offloaded messages of the one before."""
+    texts, lemmas, errors, scores = (scratch_folder(spark) for _ in range(4))
+    offload, lemmatizer = scratch_offload(spark, max_bytes=0), lexicon_lemmatizer(spark, data_dir)
+    pointers, store = read_table(spark, data_dir, "pointer_records"), object_store(spark, data_dir)
+    run_on_replay(pointers, start_loader, texts, store=store, form="records", offload=offload, quarantine=True)
+    start_message_lemmatizer(
+        spark, [MESSAGES.topic(texts)], offload.store, lemmatizer, lemmas, errors, offload=offload
+    ).awaitTermination()
+    scorer.start_message_scorer(spark, [MESSAGES.topic(lemmas)], offload.store, scores).awaitTermination()
+    return Journal(spark, scores).read_state(TOP_TERMS).drop("batch")
+
+
 def top_term_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published top term of each key."""
     return run_on_replay(lemma_log(spark, data_dir), scorer.start_top_terms).read_state(TOP_TERMS).drop("batch")

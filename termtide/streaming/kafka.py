@@ -55,11 +55,19 @@ def start_import(records: DataFrame, output: str, values: Values, *, every: str
     return start_job(records, output, step, every)
 
 
+def outgoing_records(spark: SparkSession, stages: Sequence[str], score_schema_id: int | None = None) -> DataFrame:
+    """Stages as a stream of ``key`` and ``value``: their messages or, given a schema id, their scores."""
+    if score_schema_id is None:
+        schema, value = schemas.MESSAGE, F.col("payload")
+    else:
+        schema, value = schemas.SCORE, wire.frame_score(F.col("term"), F.col("tf_idf"), score_schema_id)
+    rows = read_topics(spark, stages, schema, streaming=True)
+    return rows.select(F.col("doc_key").alias("key"), value.alias("value"))
+
+
 def start_export(
-    spark: SparkSession, stages: Sequence[str], servers: str, topic: str, checkpoint: str, *, every: str | None = None
+    records: DataFrame, servers: str, topic: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Send the messages of stages to a Kafka topic, keyed by document. Kafka takes them at least once."""
-    messages = read_topics(spark, stages, schemas.MESSAGE, streaming=True)
-    writer = messages.select(F.col("doc_key").alias("key"), F.col("payload").alias("value")).writeStream.format("kafka")
+    """Send a stream of records to a Kafka topic, which takes them at least once and in no fixed order."""
     options = {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
-    return paced(writer.options(**options), every).start()
+    return paced(records.writeStream.format("kafka").options(**options), every).start()

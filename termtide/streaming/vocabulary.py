@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termtide.functions.terms import idf
-from termtide.jobs.logs import upsert_lists
+from termtide.jobs.logs import CURRENT_LISTS, list_changes
 from termtide.operators.ordering import running
 from termtide.operators.scoring import (
     CorpusCounts,
@@ -45,7 +45,8 @@ def start_live_vocabulary(
     """Keep term counts for the current version of each document: a new version retracts the one it replaces."""
 
     def step(batch: Batch, log: DataFrame) -> None:
-        changes = upsert_lists(batch, log)
+        changes = batch.stash(list_changes(batch.journal, log))
+        batch.add(CURRENT_LISTS, changes)
         added = changes.select("lemmas", F.lit(1).alias("sign"))
         signed = term_rows(added.union(changes.select("old_lemmas", F.lit(-1))))
         deltas = signed.withColumns({"df": F.col("sign"), "occurrences": F.col("sign") * F.col("term_count")})

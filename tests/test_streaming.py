@@ -1,6 +1,7 @@
 """Continuous jobs lose and repeat nothing, wherever they are stopped."""
 
 import hashlib
+import struct
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
@@ -249,3 +250,13 @@ def test_kafka_records_are_numbered_in_partition_order(spark, tmp_path, values,
         kafka.start_import(stream, output, values).awaitTermination()
     imported = sorted(rows_of(Journal(spark, output).read(table)))
     assert imported == numbered(*[("t", sent_at, key, expected) for key in ("1/3", "0/7", "0/8", "1/4")])
+
+
+def test_scores_leave_as_avro_messages(spark, tmp_path):
+    frame(spark, [("key", "é", 1.5), ("key", "", 0.0)], schemas.SCORE).write.parquet(f"{tmp_path}/scores")
+    writer = kafka.outgoing_records(spark, [f"{tmp_path}/scores"], score_schema_id=258).writeStream
+    writer.trigger(availableNow=True).start(f"{tmp_path}/sent", checkpointLocation=f"{tmp_path}/c").awaitTermination()
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/sent"))) == [
+        ("key", b"\x00\x00\x00\x01\x02\x00" + struct.pack("<d", 0.0)),
+        ("key", b"\x00\x00\x00\x01\x02\x04\xc3\xa9" + struct.pack("<d", 1.5)),
+    ]
