@@ -1,64 +1,108 @@
-"""The corpus's themes, by Spark's latent Dirichlet allocation."""
+"""The corpus's themes, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+A theme is a distribution over terms and a document a mix of themes. In each step every block fits its
+documents' mixes to the current themes and attributes their terms to them; the totals of those
+attributions are the next themes. Mixes are always fitted afresh, so equal documents get equal ones.
+"""
+
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.learning.features import as_ml_vector, numbered_vocabulary, sparse_vectors
+from termtide.learning.blocks import Block, Blocks
+from termtide.learning.features import with_document_keys
+from termtide.learning.matrix import row_noise
 from termtide.operators.corpus import Corpus
+from termtide.operators.ordering import top_rows
+from termtide.operators.top_terms import best_first
 from termtide.sources.scratch import materialize
 
-# The model is a dense matrix of themes by terms that every task holds, so its width is bounded.
-MAX_MODEL_TERMS = 1 << 18
-# Terms in a larger share of the documents belong to every theme and would only blur them.
+# A term of one document ties none together, and one in a larger share of them would only blur the themes.
+MIN_TERM_DF = 2
 MAX_TERM_SHARE = 0.25
-# The online optimiser takes this many steps, each on a fresh mini-batch of the documents.
-STEPS = 20
-MINI_BATCH_SHARE = 0.2
-MIN_MINI_BATCH = 2000
+STEPS = 16
 
-THEME_TERM = "theme int, place int, term string, weight double"
-THEME_SHARE = "doc_key string, theme int, share double"
+_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_MIX = 4
+_TERM_SMOOTHING = 0.1
+_MIX_SMOOTHING = 0.01
+# Every document has an entry of zero in this column. It gives empty documents a row, and carries the themes' totals.
+_TOTALS_COLUMN = 0
 
 
-def learn_themes(
-    corpus: Corpus, count: int, places: int, max_term_share: float = MAX_TERM_SHARE
-) -> tuple[DataFrame, DataFrame]:
-    """Each theme's leading terms, and each document's ``share`` of every theme.
+def learn_themes(corpus: Corpus, count: int, places: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``theme``'s leading terms with their ``weight``, and each document's ``share`` of every theme.
 
     A document's shares add up to 1, and are equal if it has none of the model's terms.
     """
-    vocabulary = numbered_vocabulary(corpus, max_share=max_term_share).where(F.col("term_index") < MAX_MODEL_TERMS)
-    size = vocabulary.count()
-    keys, undecided = corpus.documents.select("doc_key"), F.array_repeat(F.lit(1 / count), count)
-    if size == 0:
-        no_terms = keys.sparkSession.createDataFrame([], THEME_TERM)
-        return no_terms, keys.select("doc_key", F.posexplode(undecided).alias("theme", "share"))
-
-    counts = sparse_vectors(corpus.weights(vocabulary), "term_count", size)
-    documents = materialize(counts.select("doc_key", as_ml_vector(F.col("vector")).alias("features")))
-    model = _estimator(count, corpus.size).fit(documents)
-
-    described = model.describeTopics(min(places, size))
-    entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry")
-    leading = described.select("topic", entries).join(vocabulary, F.col("entry.termIndices") == F.col("term_index"))
-    terms = leading.select("topic", F.col("at") + 1, "term", "entry.termWeights")
-
-    mixes = model.transform(documents).select("doc_key", vector_to_array("topicDistribution").alias("mix"))
-    share = F.posexplode(F.coalesce("mix", undecided)).alias("theme", "share")
-    shares = keys.join(mixes.hint("merge"), "doc_key", "left").select("doc_key", share)
-    return terms.toDF("theme", "place", "term", "weight"), shares
-
-
-def _estimator(count: int, document_count: int) -> LDA:
-    return LDA(
-        k=count,
-        maxIter=STEPS,
-        subsamplingRate=min(1.0, max(MINI_BATCH_SHARE, MIN_MINI_BATCH / document_count)),
-        learningOffset=1.0,
-        learningDecay=0.3,
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
-        seed=0,
-    )
+    vocabulary = corpus.vocabulary.where(F.col("df").between(MIN_TERM_DF, int(corpus.size * MAX_TERM_SHARE)))
+    term_count, entry_count = vocabulary.agg(F.count("*"), F.coalesce(F.sum("df"), F.lit(0))).first()
+
+    def start(block: Block, _kept: None, _totals: None) -> tuple:
+        dealt = np.eye(count)[row_noise(block.row_ids, count).argmax(axis=1)]
+        return None, _with_totals(block, block.transposed_times(dealt))
+
+    def step(block: Block, _kept: None, totals: np.ndarray) -> tuple:
+        themes = _distributions(block, totals, term_count)
+        mixes, surprises = _fit_mixes(block, themes)
+        return None, _with_totals(block, themes * surprises.transposed_times(mixes))
+
+    def leading_terms(block: Block, _kept: None, totals: np.ndarray) -> pa.Table:
+        themes = _distributions(block, totals, term_count)
+        leading = np.unique(np.argsort(-themes, axis=0, kind="stable")[: places + 1])
+        return _cells(block.column_ids[leading], themes[leading], ["column", "theme", "weight"])
+
+    def shares(block: Block, _kept: None, totals: np.ndarray) -> pa.Table:
+        mixes, _ = _fit_mixes(block, _distributions(block, totals, term_count))
+        return _cells(block.row_ids, mixes, ["row", "theme", "share"])
+
+    with Blocks(_entries(corpus, vocabulary), entry_count + corpus.size) as blocks:
+        parcels = blocks.exchange(start, None)
+        for _ in range(STEPS // _STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                parcels = blocks.exchange(step, parcels)
+            parcels = materialize(parcels)
+        weights = materialize(blocks.apply(leading_terms, parcels, "column bigint, theme int, weight double"))
+        mixes = materialize(blocks.apply(shares, parcels, "row bigint, theme int, share double"))
+
+    named = weights.drop("block").distinct().join(vocabulary, F.col("column") == corpus.term_id("term"))
+    terms = top_rows(named, ["theme"], best_first("weight"), places).select("theme", "place", "term", "weight")
+    return terms, with_document_keys(mixes, corpus).select("doc_key", "theme", "share")
+
+
+def _entries(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
+    """Counts are damped, so that a word which one document keeps repeating doesn't become a theme."""
+    held = corpus.weights(vocabulary).select("seq", corpus.term_id("term"), F.log2(F.col("term_count") + 1))
+    return held.union(corpus.documents.select("seq", F.lit(_TOTALS_COLUMN), F.lit(0.0)))
+
+
+def _with_totals(block: Block, attributed: np.ndarray) -> np.ndarray:
+    attributed[block.column_ids == _TOTALS_COLUMN] = attributed.sum(axis=0)
+    return attributed.astype(np.float32)
+
+
+def _distributions(block: Block, totals: np.ndarray, term_count: int) -> np.ndarray:
+    theme_totals = totals[block.column_ids == _TOTALS_COLUMN].astype(np.float64)
+    return (totals + _TERM_SMOOTHING) / (theme_totals + _TERM_SMOOTHING * max(term_count, 1))
+
+
+def _fit_mixes(block: Block, themes: np.ndarray) -> tuple[np.ndarray, Block]:
+    """The documents' mixes, and the block with each count divided by its probability under them."""
+    mixes, of_entries = np.full((len(block.row_ids), themes.shape[1]), 1 / themes.shape[1]), themes[block.columns]
+
+    def surprises() -> Block:
+        return replace(block, values=block.values / np.einsum("ij,ij->i", mixes[block.rows], of_entries))
+
+    for _ in range(_STEPS_PER_MIX):
+        mixes = mixes * surprises().times(themes) + _MIX_SMOOTHING
+        mixes /= mixes.sum(axis=1, keepdims=True)
+    return mixes, surprises()
+
+
+def _cells(ids: np.ndarray, values: np.ndarray, names: list[str]) -> pa.Table:
+    """A matrix with one column per theme as one row per cell."""
+    themes = np.arange(values.shape[1], dtype=np.int32)
+    return pa.table([np.repeat(ids, len(themes)), np.tile(themes, len(ids)), values.ravel()], names)

@@ -13,6 +13,7 @@ from termtide.learning import embeddings, similarity
 from termtide.learning.classification import predict
 from termtide.learning.clustering import assign_clusters
 from termtide.learning.decomposition import document_coordinates
+from termtide.learning.features import as_ml_vector
 from termtide.learning.themes import learn_themes
 from termtide.operators.corpus import Corpus
 from termtide.plans import corpus as corpus_queries
@@ -45,6 +46,14 @@ def planted():
     return planted | {"a-twin": planted["a-0"], "empty": []}
 
 
+def test_exported_vectors_can_feed_spark_ml(spark, tmp_path):
+    documents = {"a": ["x", "y", "y", "once"], "b": ["x"], "c": ["y"], "d": []}
+    exported = jobs.export_features(corpus_of(spark, documents), str(tmp_path)).read_latest(jobs.VECTORS)
+    vectors = dict(exported.select("doc_key", as_ml_vector(exported.vector)).collect())
+    assert set(vectors) == {"a", "b", "c"}
+    assert vectors["a"].toArray() == pytest.approx(np.array([1, 2]) / 5**0.5)
+
+
 def assert_finds_neighbours(found, documents, recall):
     keys, vectors = plain.unit_vectors(documents)
     cosines, place_of, returned = vectors @ vectors.T, {key: at for at, key in enumerate(keys)}, defaultdict(list)
@@ -181,6 +190,7 @@ def test_themes_recover_planted_subjects(spark, planted):
     for key, theme, share in rows_of(shares):
         mixes[key][theme] = share
     assert mixes.pop("empty") == dict.fromkeys(range(8), 1 / 8)
+    assert mixes["a-twin"] == pytest.approx(mixes["a-0"])
     main_themes = {key: max(mix, key=mix.get) for key, mix in mixes.items()}
     assert purity(main_themes) >= 0.9
     leaders = {theme: term for theme, place, term, _ in rows_of(terms) if place == 1}
