@@ -1,6 +1,5 @@
 """The command line: one sub-command for each job."""
 
-import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from typing import get_args
@@ -9,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termtide import schemas
+from termtide.jobs import index, logs, models
 from termtide.jobs.flow import analyse_folder, analyse_table
 from termtide.jobs.ingest import Ingest, ingest_folder
 from termtide.jobs.lemmas import replay_errors
-from termtide.jobs.scoring import backfill, score_increment
+from termtide.jobs.scoring import backfill, rescore_log, score_increment
+from termtide.operators.corpus import Corpus
 from termtide.operators.english import english_lemmatizer
 from termtide.operators.language_models import spacy_model
 from termtide.operators.lemmatizer import Lemmatizer, LexiconLemmatizer, ModelLemmatizer
 from termtide.operators.payloads import Offload
 from termtide.operators.validation import MAX_CHARS
-from termtide.plans import audits, corpus, files, lemmas, logs, models, scores, streams, vocabulary
+from termtide.plans.catalog import QUERIES
 from termtide.session import session_builder
 from termtide.sources.files import TEXT_FILES
 from termtide.sources.journal import Table, publish
@@ -30,13 +31,21 @@ from termtide.streaming.lemmatizer import start_folder_watcher, start_lemmatizer
 from termtide.streaming.loader import TextForm, start_loader
 from termtide.streaming.vocabulary import start_frequency_sketch, start_live_vocabulary, start_recent_scorer
 
-QUERIES = {
-    name: query
-    for module in (files, logs, lemmas, scores, streams, corpus, vocabulary, audits, models)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
+LOG_PRODUCTS = {
+    "scores": rescore_log,
+    "dictionary": index.build_dictionary,
+    "current-lists": logs.apply_changes,
+    "messages": logs.encode_log,
+    "archive": logs.archive_log,
+}
+CORPUS_PRODUCTS = {
+    "weights": index.rescore_corpus,
+    "index": index.build_index,
+    "features": models.export_features,
+    "clusters": models.cluster_corpus,
+    "themes": models.model_themes,
+    "embeddings": models.train_embeddings,
 }
-
 VIEWS = {
     "document-count": scorer.start_document_counter,
     "top-terms": scorer.start_top_terms,
@@ -70,6 +79,8 @@ OPTIONS = {
     "spacy-model": {"help": "lemmatize with this spaCy pipeline instead"},
     "max-chars": {"type": int, "default": MAX_CHARS, "help": "longest text to process (default: %(default)s)"},
     "skip-resends": {"action": "store_true", "help": "ignore a typed list that equals its key's previous one"},
+    "product": {"required": True, "choices": LOG_PRODUCTS | CORPUS_PRODUCTS, "help": "what to build"},
+    "labels": {"required": True, "help": "Parquet table of doc_key and subject"},
     "view": {"required": True, "choices": VIEWS, "help": "what to keep up to date"},
     "searches": {"required": True, "help": "Parquet table of search_id and terms"},
     "servers": {"required": True, "help": "Kafka bootstrap servers"},
@@ -171,6 +182,31 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     replay_errors(spark, store, _lemmatizer(spark, args), args.output, args.error_output, args.max_chars)
 
 
+def _build(spark: SparkSession, args: Namespace) -> None:
+    """Build a table, an index or a model from a lemma log."""
+    if args.product in LOG_PRODUCTS:
+        LOG_PRODUCTS[args.product](_lemma_log(spark, args), args.output)
+    else:
+        CORPUS_PRODUCTS[args.product](Corpus(_lemma_log(spark, args)), args.output)
+
+
+def _classify(spark: SparkSession, args: Namespace) -> None:
+    """Learn subjects from labelled documents, assign one to every document and show the held-out accuracy."""
+    labels = spark.read.schema(schemas.SUBJECT_LABEL).parquet(args.labels)
+    output = models.train_classifier(Corpus(_lemma_log(spark, args)), labels, args.output)
+    output.read_latest(models.ACCURACY).orderBy("label").show()
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge lemma topics into one log, numbered by sending time."""
+    logs.merge_logs(spark, args.topics, args.output)
+
+
+def _decode(spark: SparkSession, args: Namespace) -> None:
+    """Turn raw messages into typed tables, and set the damaged ones aside."""
+    logs.decode_export(read_topics(spark, args.topics, schemas.MESSAGE), FileStore(spark, args.store), args.output)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a live view of the lemma stream."""
     return VIEWS[args.view](spark, args.topics, args.output, every=args.every)
@@ -212,6 +248,10 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "backfill": (_backfill, "topics output"),
     "increment": (_increment, "topics state output"),
     "replay": (_replay, f"store output error-output {_LEMMATIZER}"),
+    "build": (_build, "product topics output"),
+    "classify": (_classify, "topics labels output"),
+    "merge": (_merge, "topics output"),
+    "decode": (_decode, "topics store output"),
     "follow": (_follow, "view topics output every"),
     "alert": (_alert, "topics searches output every"),
     "kafka-import": (_kafka_import, "servers subscribe values output every"),

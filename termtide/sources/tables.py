@@ -31,11 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_topics(
-    spark: SparkSession, topics: Sequence[str], schema: str, *, streaming: bool = False, file_format: str = "parquet"
-) -> DataFrame:
-    """The union of several topics, with nothing removed. A topic is a folder of files, or a glob of folders."""
+def read_topics(spark: SparkSession, topics: Sequence[str], schema: str, *, streaming: bool = False) -> DataFrame:
+    """The union of several topics, with nothing removed.
+
+    A topic is a folder of Parquet files or a glob of such folders. A glob that ends in ``.avro`` means Avro files.
+    """
     if isinstance(topics, str) or not topics:
         raise ValueError("Give the topics as a non-empty list of locations")
-    reader = (spark.readStream if streaming else spark.read).schema(schema).format(file_format)
-    return reduce(DataFrame.unionByName, [reader.load(topic) for topic in topics])
+    reader = (spark.readStream if streaming else spark.read).schema(schema)
+    parts = [reader.load(topic, AVRO if topic.endswith(".avro") else "parquet") for topic in topics]
+    return reduce(DataFrame.unionByName, parts)

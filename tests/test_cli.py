@@ -1,12 +1,14 @@
 """The command line, with the four stages deployed as separate jobs."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from termtide import schemas
 from termtide.cli import COMMANDS, main
 from termtide.jobs.scoring import TOP_TERMS
 from termtide.sources.journal import Journal
 from tests import plain
-from tests.support import assert_same_rows, numbered, rows_of, write_files
+from tests.support import arrow_table, assert_same_rows, deliver, numbered, rows_of, write_files
 
 
 def run(command):
@@ -36,6 +38,36 @@ def test_a_query_is_published_under_its_name(spark, tmp_path, data_dir):
     assert ("stageless",) in rows_of(spark.read.parquet(f"{tmp_path}/batch-00000001/orphan_payloads"), "stage")
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "row_count"),
+    [
+        ("analyse-folder --folder {in}/b --store {in} --bucket b --prefix stored", "top_terms", 1),
+        ("analyse-table --table {in}/documents {word_lists}", "top_terms", 1),
+        ("watch --folder {in}/b", "lemmas", 1),
+        ("flow --topics {in}/pointers --store {in} --quarantine", "unreadable_pointers", 1),
+        ("decode --topics {in}/messages --store {in}", "texts", 1),
+        ("backfill --topics {in}/lemmas", "scores", 3),
+        ("increment --topics {in}/lemmas --state {in}/state", "scores", 3),
+        ("merge --topics {in}/lemmas", "lemmas", 2),
+        ("build --product dictionary --topics {in}/lemmas", "dictionary", 2),
+        ("build --product weights --topics {in}/lemmas", "weights", 3),
+        ("classify --topics {in}/lemmas --labels {data}/subject_labels.parquet", "predictions", 2),
+        ("follow --view hourly-intake --topics {in}/lemmas", "hourly_intake", 2),
+        ("alert --topics {in}/lemmas --searches {data}/saved_searches.parquet", "alerts", 2),
+    ],
+)
+def test_commands_publish_their_tables(spark, tmp_path, data_dir, command, table, row_count):
+    write_files(tmp_path, {"b/cats.txt": b"cats"})
+    deliver(tmp_path / "pointers", numbered(("a", "s3://b/cats.txt"), ("b", None)), schemas.POINTER)
+    deliver(tmp_path / "messages", numbered(("a", b"\x00" + plain.framed_text("cats"))), schemas.MESSAGE)
+    deliver(tmp_path / "lemmas", numbered(("a", ["echo"]), ("b", ["echo", "cave"])))
+    pq.write_table(arrow_table([(1, "cats"), (2, None)], schemas.DOCUMENT), tmp_path / "documents")
+    word_lists = f"--stop-words {data_dir}/stop_words.parquet --lexicon {data_dir}/lemma_lexicon.parquet"
+
+    run(f"{command} --output {tmp_path}/out".format_map({"in": tmp_path, "data": data_dir, "word_lists": word_lists}))
+    assert spark.read.parquet(f"{tmp_path}/out/batch-00000001/{table}").count() == row_count
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from termtide.cli import QUERIES
+from termtide.plans.catalog import QUERIES
 from termtide.plans.streams import document_count_stream
 from termtide.sources.tables import TABLE_SCHEMAS
 from tests.support import run_selected_queries

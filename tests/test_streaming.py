@@ -216,6 +216,19 @@ def test_the_watcher_takes_each_file_once(spark, tmp_path):
     assert watched.last_batch() == 2
 
 
+def test_a_revision_retracts_the_terms_of_the_version_before(run_with_stops):
+    waves = [numbered(("a", ["old", "kept"]), ("b", ["gone"])), [(3, "a", ["kept", "kept"])], [(4, "b", None)]]
+    output = run_with_stops(vocabulary.start_live_vocabulary, waves)
+    assert rows_of(vocabulary.read_live_vocabulary(output)) == [("kept", 1, 2, 0.0)]
+
+
+def test_a_late_row_updates_the_hour_in_which_it_was_sent(run_with_stops):
+    waves = [[(5, "a", ["x", "y"])], [(9, "b", None)], [(5, "c", [None])]]
+    hours = run_with_stops(monitors.start_intake_monitor, waves).read_state(monitors.HOURLY_INTAKE)
+    figures = rows_of(hours, "sent_hour", "messages", "deletions", "empty_lists", "lemma_count", "late", "batch")
+    assert sorted(figures) == [(5, 2, 0, 1, 2, 1, 3), (9, 1, 1, 0, 0, 0, 2)]
+
+
 def test_counts_leave_the_horizon(run_with_stops):
     day = 24
     waves = [[(0, "a", ["old", "both"])], [(6 * day, "b", ["both"])], [(7 * day, "c", ["old"])]]
