@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.partitioning import measure
+from termtide.partitioning import MAX_TASKS, measure
 
 ROWS_PER_SALT = 250_000
-MAX_HOT_KEYS = 10_000
+
+# More salts than this would spread a key no further, and only copy its table rows more often.
+_SALTS_PER_PARTITION = 8
 
 
 def lookup_join(
@@ -35,14 +37,17 @@ def salted_join(
     rows_per_salt: int | None = None,
     tasks: int | None = None,
 ) -> DataFrame:
-    """An inner or left shuffle join in which no key sends much more than ``rows_per_salt`` rows to one task.
+    """An inner or left shuffle join that splits each hot key into pieces of about ``rows_per_salt`` rows.
 
     A hot key's rows are dealt out by the hash of ``salt_by`` and its table rows are copied to match;
-    null can be a hot key too. Only the ``MAX_HOT_KEYS`` hottest are broadcast, and every other key joins
-    as usual. A caller that knows each key's ``count`` in ``rows`` saves a pass by giving ``row_counts``.
-    A fixed number of ``tasks`` keeps Spark from merging partitions whose small input makes a large output.
+    null can be a hot key too. Every other key joins as usual. A caller that knows each key's ``count``
+    in ``rows`` saves a pass by giving ``row_counts``. A fixed number of ``tasks`` keeps Spark from
+    merging partitions whose small input makes a large output.
     """
-    hot_keys = _hot_keys(rows.groupBy(key).count() if row_counts is None else row_counts, key, rows_per_salt)
+    if row_counts is None:
+        row_counts = rows.groupBy(key).count()
+    partitions = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = _hot_keys(row_counts, key, rows_per_salt or ROWS_PER_SALT, partitions)
     on = [key]
     if hot_keys is not None:
         salt_count = F.coalesce("_salts", F.lit(1))
@@ -59,9 +64,15 @@ def salted_join(
     return rows.join(table.hint("merge"), on, how).drop("_salt")
 
 
-def _hot_keys(row_counts: DataFrame, key: str, rows_per_salt: int | None) -> DataFrame | None:
-    """The keys that need several salts, fixed once so that both sides of the join see the same ones."""
-    salts = F.ceil(F.col("count") / (rows_per_salt or ROWS_PER_SALT))
-    hottest = row_counts.where(salts > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    found = hottest.select(F.col(key).alias("_hot_key"), salts.alias("_salts")).toArrow()
-    return row_counts.sparkSession.createDataFrame(found) if len(found) else None
+def _hot_keys(row_counts: DataFrame, key: str, rows_per_salt: int, partitions: int) -> DataFrame | None:
+    """The keys that need several salts, fixed once so that both sides of the join see the same ones.
+
+    A key must hold more than a ``MAX_TASKS``-th of the frequent keys' rows, which bounds the list.
+    """
+    frequent = row_counts.where(F.col("count") > rows_per_salt)
+    total = frequent.agg(F.sum("count")).first()[0]
+    if total is None:
+        return None
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_SALTS_PER_PARTITION * partitions))
+    hot = frequent.where(F.col("count") > total / MAX_TASKS).select(key, salts).toDF("_hot_key", "_salts")
+    return row_counts.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
