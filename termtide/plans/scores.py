@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termtide import schemas
 from termtide.jobs.flow import DOCUMENT_TOP_TERMS, analyse_table
 from termtide.jobs.scoring import SCORES, rescore_log, saved_counts, score_increment
 from termtide.operators import scoring, top_terms
 from termtide.operators.lemmatizer import lemmatize_texts
-from termtide.operators.ordering import split_in_order
 from termtide.operators.validation import passing
 from termtide.partitioning import spread
 from termtide.plans.inputs import lemma_log, lexicon_lemmatizer, resolved_texts
 from termtide.sources.journal import Journal
-from termtide.sources.replay import WAVES
+from termtide.sources.replay import write_waves
 from termtide.sources.scratch import scratch_folder
-from termtide.sources.tables import read_table
+from termtide.sources.tables import read_table, read_topics
 
 KEYWORDS_PER_RECORD = 10
 
@@ -71,8 +71,8 @@ def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved counts after the log was scored in several scheduled runs."""
     state, output = scratch_folder(spark), scratch_folder(spark)
-    for arrivals in split_in_order(lemma_log(spark, data_dir), "seq", parts=WAVES):
-        score_increment(arrivals, state, output)
+    for wave in write_waves(lemma_log(spark, data_dir)):
+        score_increment(read_topics(spark, [str(wave)], schemas.LEMMA_LIST), state, output)
     return saved_counts(Journal(spark, state))
 
 

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Rows that are routed to a few tables in one pass can then be written without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -16,18 +16,22 @@ from termtide.sources.stores import FileStore
 WAVES = 3
 
 
-def replay_log(log: DataFrame, start: Callable[[list[str]], StreamingQuery], waves: int = WAVES) -> None:
-    """Start a query on a list of topics, feed it the log wave by wave in ``seq`` order, and stop it."""
-    folder = SharedPath(log.sparkSession, scratch_folder(log.sparkSession))
+def write_waves(log: DataFrame, waves: int = WAVES) -> list[SharedPath]:
+    """Write a log as consecutive ranges of ``seq`` that are about equally large, and return their folders in order."""
+    folder = SharedPath(log.sparkSession, scratch_folder(log.sparkSession)) / "waves"
     slices = Slices(log, "seq", count=waves)
-    slices.label(spread(log)).write.parquet(f"{folder}/waiting", partitionBy=SLICE)
-    query = start([f"{folder}/wave-*"])
+    slices.label(spread(log)).write.parquet(str(folder), partitionBy=SLICE)
+    return [wave for number in range(slices.count) if (wave := folder / f"{SLICE}={number}").exists()]
+
+
+def replay_log(log: DataFrame, start: Callable[[list[str]], StreamingQuery], waves: int = WAVES) -> None:
+    """Start a query on a list of topics, feed it the log wave by wave, and stop it."""
+    topic, waiting = SharedPath(log.sparkSession, scratch_folder(log.sparkSession)), write_waves(log, waves)
+    query = start([f"{topic}/wave-*"])
     try:
-        for wave in range(slices.count):
-            waiting = folder / f"waiting/{SLICE}={wave}"
-            if waiting.exists():
-                waiting.rename_to(folder / f"wave-{wave}")
-                query.processAllAvailable()
+        for number, wave in enumerate(waiting):
+            wave.rename_to(topic / f"wave-{number}")
+            query.processAllAvailable()
     finally:
         query.stop()
 

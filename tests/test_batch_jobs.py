@@ -1,5 +1,6 @@
 """Batch jobs can be repeated, stopped and fed in pieces."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from termtide import schemas
@@ -111,9 +112,10 @@ def test_topics_merge_alike_in_any_order(spark, tmp_path, direction):
 
 
 def test_one_terms_postings_come_from_one_shard(spark, tmp_path):
-    corpus = Corpus(lemma_log(spark, numbered(("b", ["x", None, "y", "x"]), ("a", list("uvwx")), ("c", ["z"]))))
-    index.build_index(corpus, str(tmp_path))
+    records = numbered(("b", ["x", None, "y", "x"]), ("a", list("uvwxqponmlkjihgfedcba")), ("c", ["z"]))
+    index.build_index(Corpus(lemma_log(spark, records)), str(tmp_path))
     postings = index.read_postings(spark, str(tmp_path), "x")
     assert sorted(rows_of(postings, "posting_no", "doc_key", "positions")) == [(1, "a", [4]), (2, "b", [1, 3])]
     assert "PartitionFilters: [isnotnull(shard" in plan_of(postings) and "EqualTo(term,x)" in plan_of(postings)
-    assert len(list(tmp_path.glob("*/postings/shard=*"))) > 1
+    shards = [pq.read_table(path)["term"].to_pylist() for path in tmp_path.glob("*/postings/shard=*/*.parquet")]
+    assert len(shards) > 1 and all(terms == sorted(terms) for terms in shards)
