@@ -22,7 +22,12 @@ def spark():
         "spark.default.parallelism": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "10g",
+        # One session runs thousands of queries and many streams; it shouldn't keep their plans and class loaders.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "100",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Tests are short, so the optimising compiler would only take cores away from them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Clocks here change on 10 March 2024, in the middle of the data; no result may depend on that.
