@@ -18,10 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_downward(edges, *edges.columns))
     for _ in range(MAX_PASSES):
-        if _are_stars(links):
+        if are_stars(links):
             centres = links.select("low", F.col("low").alias("component")).distinct()
             return links.union(centres).toDF("node", "component")
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(materialize(large_star(links))))
     raise RuntimeError(f"The components did not settle in {MAX_PASSES} passes")
 
 
@@ -30,7 +30,7 @@ def _downward(edges: DataFrame, one: Column | str, other: Column | str) -> DataF
     return ends.where(F.col("high") != F.col("low")).distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
     moved = lookup_join(links, smallest, "low", "left", salt_by="high")
@@ -45,7 +45,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _downward(joined, member, "smallest")
 
 
-def _are_stars(links: DataFrame) -> bool:
+def are_stars(links: DataFrame) -> bool:
     """Whether every node with a link downwards has no other link."""
     ends = links.select("high", F.lit(True).alias("is_high")).union(links.select("low", F.lit(False)))
     crowded = ends.groupBy("high").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("crowded"))

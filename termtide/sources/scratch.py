@@ -2,18 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.sources.paths import SharedPath
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a session in a single process may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="termtide-")
     if context.getCheckpointDir() is None:
@@ -33,3 +38,51 @@ def scratch_folder(spark: SparkSession) -> str:
     folder.make_folder()
     folder.remove_when_application_ends()
     return str(folder)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a table that lasts as long as the application.
+
+    Unlike a checkpoint it is compressed, and a reader pays only for the columns that it uses.
+    """
+    return Workspace(rows.sparkSession).store(rows)
+
+
+class Workspace:
+    """A new scratch folder for the intermediate tables of one computation. Leaving the ``with`` block removes it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = SharedPath(spark, scratch_folder(spark))
+        self._tables: dict[DataFrame, SharedPath] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as a table and read them back, which cuts their lineage and frees their shuffle files."""
+        path = self._folder / uuid.uuid4().hex
+        with _setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+            rows.write.parquet(str(path), compression="zstd")
+        table = self.spark.read.schema(rows.schema).parquet(str(path))
+        self._tables[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables early, such as the previous step of an iteration."""
+        for table in tables:
+            self._tables.pop(table).remove()
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
