@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from termtide.llm.batches import as_lists, split_lists
 from termtide.llm.buckets import Similarity, linked_components, linked_pairs, share_an_element
 from termtide.llm.columns import beside, digest, or_empty, row_key, unpack
-from termtide.operators.joins import lookup_join
+from termtide.operators.joins import lookup_join, salted_join
 from termtide.partitioning import spread
 from termtide.sources.scratch import Workspace, store
 
@@ -191,7 +191,7 @@ def _grouped_prefixes(sets: DataFrame, similarity: WordShingles, work: Workspace
     """The sets whose prefix holds a shared shingle, with those shingles as ``buckets``, and their ``group``."""
     held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     counts = work.store(held.groupBy("shingle").count().where(F.col("count") > 1))
-    counted = lookup_join(held, counts, "shingle", salt_by="node", row_counts=counts)
+    counted = salted_join(held, counts, "shingle", salt_by="node", row_counts=counts)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = counted.repartition("node").groupBy("node", "size").agg(rarest_first.alias("order"))
     shared = F.size("order").cast("bigint")
