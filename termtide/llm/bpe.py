@@ -61,7 +61,8 @@ def encode_texts(
         placed = pa.concat_arrays([ids, patch.field("ids").cast(ids.type)]).take(entries)
         return pa.ListArray.from_arrays(_borders(placed)[first_place], placed.flatten())
 
-    patched = beside(partitioning.spread(documents), key, patches)
+    # The patches grow with the corpus, so they are never broadcast.
+    patched = beside(documents, key, patches.hint("merge"))
     places = _emptied(patched.select("row", tokenizer.words(F.col("row")[text]).alias("places"), "patches"), text)
     return unpack(_for_each_row(places, join_ids, "array<int>"), ids=F.col("result")).drop(text)
 
