@@ -30,7 +30,7 @@ def build_dictionary(log: DataFrame, output: str) -> Journal:
 
 def rescore_corpus(corpus: Corpus, output: str) -> Journal:
     """Replace the table of all current documents' weights as a whole."""
-    return publish(corpus.spark, output, {WEIGHTS: corpus.weights()})
+    return publish(corpus.spark, output, {WEIGHTS: corpus.weights(by_document=False)})
 
 
 def build_index(corpus: Corpus, output: str) -> Journal:

@@ -1,86 +1,60 @@
-"""PageRank on the undirected, weighted graph of neighbouring lemmas."""
+"""PageRank on the undirected, weighted graph of neighbouring lemmas: one join and one group-by for each step."""
 
 from collections.abc import Iterator
 from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.learning.blocks import Block, BlockFunction, Blocks
 from termtide.operators.corpus import Corpus
-from termtide.sources.scratch import materialize
+from termtide.operators.joins import lookup_join
+from termtide.sources.scratch import Workspace, store
 
 DAMPING = 0.85
 TOLERANCE = 0.00099
-MAX_PASSES = 100
+MAX_STEPS = 400
 
-_STEPS_PER_CHECKPOINT = 4
-_PASSES_BEFORE_CHECK = 4
+_STEPS_BEFORE_CHECK = 16
 
 
 def central_terms(corpus: Corpus, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each term that has a neighbour, with its ``strength`` and its ``centrality`` within a relative ``tolerance``."""
     pairs = corpus.adjacent_pairs().select(corpus.term_id("term"), corpus.term_id("next_term")).toDF("one", "other")
-    unordered = [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
-    edges = materialize(pairs.where(F.col("one") != F.col("other")).groupBy(unordered).count())
-    ends = edges.select(F.explode(F.array("one", "other")).alias("node"))
-    end_count, node_count = ends.agg(F.count("*"), F.count_distinct("node")).first()
-    if node_count == 0:
-        return corpus.spark.createDataFrame([], "term string, strength bigint, centrality double")
-    with Blocks(edges, end_count // 2, graph=True) as graph:
-        ranks = _page_rank(graph, node_count, edges.agg(F.sum("count")).first()[0], damping, tolerance)
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("node", "target")
+    with Workspace(corpus.spark) as work:
+        arcs = work.store(pairs.where("one != other").select(both_ways).groupBy("node", "target").count())
+        ranks = store(_page_rank(arcs, damping, tolerance, work))
     names = corpus.vocabulary.select("term", corpus.term_id("term").alias("node"))
     return names.join(ranks.hint("merge"), "node").select("term", "strength", "centrality")
 
 
-def _page_rank(graph: Blocks, node_count: int, total_weight: int, damping: float, tolerance: float) -> DataFrame:
-    teleport = (1 - damping) / node_count
-
-    def weigh(block: Block, _kept: None, _totals: None) -> tuple:
-        return None, _flows(block, np.ones((len(block.column_ids), 1)))
-
-    def guess(block: Block, _kept: None, strength: np.ndarray) -> tuple:
-        rank = teleport + damping * strength / (2 * total_weight)
-        return (strength, rank, rank), _flows(block, rank / strength)
-
-    def advance(stride: float) -> BlockFunction:
-        def step(block: Block, kept: tuple, inflow: np.ndarray) -> tuple:
-            strength, rank, previous = kept
-            following = previous + stride * (teleport + damping * inflow - previous)
-            return (strength, following, rank), _flows(block, following / strength)
-
-        return step
-
-    def report(block: Block, kept: tuple, inflow: np.ndarray) -> pa.Table:
-        strength, rank, _ = (values.ravel() for values in kept)
-        centrality = teleport + damping * inflow.ravel()
-        columns = [block.column_ids, strength.astype(np.int64), centrality, np.abs(centrality - rank)]
-        return pa.table(columns, ["node", "strength", "centrality", "residual"])
-
-    parcels, strides = graph.exchange(guess, graph.exchange(weigh, None)), _chebyshev_strides(damping)
-    for passes in range(1, MAX_PASSES):
-        for stride in islice(strides, _STEPS_PER_CHECKPOINT):
-            parcels = graph.exchange(advance(stride), parcels)
-        parcels = materialize(parcels)
-        if passes >= _PASSES_BEFORE_CHECK:
-            # Every block that holds one of a node's edges reports the same figures for it.
-            reports = graph.apply(report, parcels, "node bigint, strength bigint, centrality double, residual double")
-            ranks = materialize(reports.drop("block").dropDuplicates(["node"]))
-            if _error_bound(ranks, teleport, damping) <= tolerance:
-                return ranks
-    raise RuntimeError(f"The centralities did not settle in {MAX_PASSES} passes")
-
-
-def _flows(block: Block, shares: np.ndarray) -> np.ndarray:
-    """What each node receives over the block's edges, in both directions."""
-    return block.times(shares) + block.transposed_times(shares)
+def _page_rank(arcs: DataFrame, damping: float, tolerance: float, work: Workspace) -> DataFrame:
+    """Each step keeps a ``rank``, the ``centrality`` that one step of the walk makes of it, and the rank ``before``."""
+    nodes = work.store(arcs.groupBy("node").agg(F.sum("count").alias("strength"), F.count("*").alias("arcs")))
+    node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    if node_count == 0:
+        return nodes.withColumn("centrality", F.lit(0.0))
+    teleport, degrees = (1 - damping) / node_count, nodes.select("node", F.col("arcs").alias("count"))
+    guess = teleport + damping * F.col("strength") / total_strength
+    ranks = work.store(nodes.withColumns(dict.fromkeys(["before", "rank", "centrality"], guess)))
+
+    for step, stride in enumerate(islice(_chebyshev_strides(damping), MAX_STEPS)):
+        following = F.col("before") + stride * (F.col("centrality") - F.col("before"))
+        moved = ranks.select("node", "strength", "rank", following).toDF("node", "strength", "before", "rank")
+        shares = moved.select("node", (F.col("rank") / F.col("strength")).alias("share"))
+        flows = lookup_join(arcs, shares, "node", salt_by="target", row_counts=degrees)
+        inflow = F.sum(F.col("share") * F.col("count"))
+        walked = flows.groupBy("target").agg(teleport + damping * inflow).toDF("node", "centrality")
+        previous, ranks = ranks, work.store(moved.join(walked, "node"))
+        work.release(previous)
+        if step >= _STEPS_BEFORE_CHECK and _error_bound(ranks, teleport, damping) <= tolerance:
+            return ranks
+    raise RuntimeError(f"The centralities did not settle in {MAX_STEPS} steps")
 
 
 def _chebyshev_strides(damping: float) -> Iterator[float]:
     """Step sizes that speed the iteration up; they apply because an undirected graph's spectrum is real."""
-    yield 1.0
+    yield from (0.0, 1.0)
     stride = 2 / (2 - damping**2)
     while True:
         yield stride
@@ -95,4 +69,4 @@ def _error_bound(ranks: DataFrame, teleport: float, damping: float) -> float:
     """
     lowest_ratio = ranks.agg(F.greatest(F.min(F.col("centrality") / F.col("strength")), F.lit(0.0))).first()[0]
     allowance = teleport + (1 - damping) * lowest_ratio * F.col("strength")
-    return 2 * ranks.agg(F.max(F.col("residual") / allowance)).first()[0]
+    return 2 * ranks.agg(F.max(F.abs(F.col("centrality") - F.col("rank")) / allowance)).first()[0]

@@ -8,7 +8,6 @@ attributions are the next themes. Mixes are always fitted afresh, so equal docum
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,75 +17,73 @@ from termtide.learning.matrix import row_noise
 from termtide.operators.corpus import Corpus
 from termtide.operators.ordering import top_rows
 from termtide.operators.top_terms import best_first
-from termtide.sources.scratch import materialize
+from termtide.sources.scratch import store
 
-# A term of one document ties none together, and one in a larger share of them would only blur the themes.
-MIN_TERM_DF = 2
-MAX_TERM_SHARE = 0.25
-STEPS = 16
+# Training has converged when a step adds less than this share to the log-likelihood gained so far.
+TOLERANCE = 0.01
 
-_STEPS_PER_CHECKPOINT = 4
 _STEPS_PER_MIX = 4
 _TERM_SMOOTHING = 0.1
 _MIX_SMOOTHING = 0.01
-# Every document has an entry of zero in this column. It gives empty documents a row, and carries the themes' totals.
+# Every document has an entry of zero in this column. It gives empty documents a row, and its vector carries
+# the themes' totals and then the log-likelihood.
 _TOTALS_COLUMN = 0
 
 
-def learn_themes(corpus: Corpus, count: int, places: int) -> tuple[DataFrame, DataFrame]:
+def learn_themes(corpus: Corpus, count: int, places: int, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
     """Each ``theme``'s leading terms with their ``weight``, and each document's ``share`` of every theme.
 
-    A document's shares add up to 1, and are equal if it has none of the model's terms.
+    All terms take part. A document's shares add up to 1, and are equal if it has no term.
     """
-    vocabulary = corpus.vocabulary.where(F.col("df").between(MIN_TERM_DF, int(corpus.size * MAX_TERM_SHARE)))
-    term_count, entry_count = vocabulary.agg(F.count("*"), F.coalesce(F.sum("df"), F.lit(0))).first()
+    term_count, entry_count = corpus.vocabulary.agg(F.count("*"), F.coalesce(F.sum("df"), F.lit(0))).first()
+    smoothing = _TERM_SMOOTHING * max(term_count, 1)
 
-    def start(block: Block, _kept: None, _totals: None) -> tuple:
+    def distributions(block: Block, totals: np.ndarray) -> np.ndarray:
+        return (totals[:, :count] + _TERM_SMOOTHING) / (totals[block.column_ids == _TOTALS_COLUMN, :count] + smoothing)
+
+    def start(block: Block, _rows: None, _totals: None) -> np.ndarray:
         dealt = np.eye(count)[row_noise(block.row_ids, count).argmax(axis=1)]
-        return None, _with_totals(block, block.transposed_times(dealt))
+        return _with_totals(block, block.transposed_times(dealt), 0.0)
 
-    def step(block: Block, _kept: None, totals: np.ndarray) -> tuple:
-        themes = _distributions(block, totals, term_count)
+    def step(block: Block, _rows: None, totals: np.ndarray) -> np.ndarray:
+        themes = distributions(block, totals)
         mixes, surprises = _fit_mixes(block, themes)
-        return None, _with_totals(block, themes * surprises.transposed_times(mixes))
-
-    def leading_terms(block: Block, _kept: None, totals: np.ndarray) -> pa.Table:
-        themes = _distributions(block, totals, term_count)
-        leading = np.unique(np.argsort(-themes, axis=0, kind="stable")[: places + 1])
-        return _cells(block.column_ids[leading], themes[leading], ["column", "theme", "weight"])
-
-    def shares(block: Block, _kept: None, totals: np.ndarray) -> pa.Table:
-        mixes, _ = _fit_mixes(block, _distributions(block, totals, term_count))
-        return _cells(block.row_ids, mixes, ["row", "theme", "share"])
-
-    with Blocks(_entries(corpus, vocabulary), entry_count + corpus.size) as blocks:
-        parcels = blocks.exchange(start, None)
-        for _ in range(STEPS // _STEPS_PER_CHECKPOINT):
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                parcels = blocks.exchange(step, parcels)
-            parcels = materialize(parcels)
-        weights = materialize(blocks.apply(leading_terms, parcels, "column bigint, theme int, weight double"))
-        mixes = materialize(blocks.apply(shares, parcels, "row bigint, theme int, share double"))
-
-    named = weights.drop("block").distinct().join(vocabulary, F.col("column") == corpus.term_id("term"))
-    terms = top_rows(named, ["theme"], best_first("weight"), places).select("theme", "place", "term", "weight")
-    return terms, with_document_keys(mixes, corpus).select("doc_key", "theme", "share")
-
-
-def _entries(corpus: Corpus, vocabulary: DataFrame) -> DataFrame:
-    """Counts are damped, so that a word which one document keeps repeating doesn't become a theme."""
-    held = corpus.weights(vocabulary).select("seq", corpus.term_id("term"), F.log2(F.col("term_count") + 1))
+        seen = block.values > 0
+        likelihood = block.values[seen] @ np.log(block.values[seen] / surprises.values[seen])
+        return _with_totals(block, themes * surprises.transposed_times(mixes), likelihood)
+
+    def shares(block: Block, _rows: None, totals: np.ndarray) -> np.ndarray:
+        return _fit_mixes(block, distributions(block, totals))[0]
+
+    with Blocks(_entries(corpus), entry_count + corpus.size) as blocks:
+        totals, sizes, fits = blocks.work.store(blocks.column_totals(start, count + 1, None, None)), [0.0], []
+        while not (blocks.is_empty or len(fits) > 1 and fits[-1] - fits[-2] <= tolerance * abs(fits[-1] - fits[0])):
+            previous, totals = totals, blocks.work.store(blocks.column_totals(step, count + 1, None, totals))
+            blocks.work.release(previous)
+            *sizes, likelihood = totals.where(F.col("id") == _TOTALS_COLUMN).collect()[0].vector
+            fits.append(likelihood)
+        mixes = store(blocks.by_row(shares, None, totals).select("id", F.posexplode("vector")))
+        cells = totals.select("id", F.posexplode(F.slice("vector", 1, count)).alias("theme", "total"))
+        weight = (F.col("total") + _TERM_SMOOTHING) / (F.get(F.lit(sizes), "theme") + smoothing)
+        named = cells.join(corpus.vocabulary, F.col("id") == corpus.term_id("term")).withColumn("weight", weight)
+        terms = store(top_rows(named, ["theme"], best_first("weight"), places))
+
+    documents = with_document_keys(mixes.toDF("row", "theme", "share"), corpus)
+    return terms.select("theme", "place", "term", "weight"), documents.select("doc_key", "theme", "share")
+
+
+def _entries(corpus: Corpus) -> DataFrame:
+    """Counts are damped, so that a word which one document keeps repeating doesn't become a theme, and
+    weighted down with the share of documents that hold the term, so that common words don't blur them all."""
+    rarity = F.pow(1 - F.col("df") / (corpus.size + 1), 4)
+    held = corpus.weights().select("seq", corpus.term_id("term"), F.log2(F.col("term_count") + 1) * rarity)
     return held.union(corpus.documents.select("seq", F.lit(_TOTALS_COLUMN), F.lit(0.0)))
 
 
-def _with_totals(block: Block, attributed: np.ndarray) -> np.ndarray:
-    attributed[block.column_ids == _TOTALS_COLUMN] = attributed.sum(axis=0)
-    return attributed.astype(np.float32)
-
-
-def _distributions(block: Block, totals: np.ndarray, term_count: int) -> np.ndarray:
-    theme_totals = totals[block.column_ids == _TOTALS_COLUMN].astype(np.float64)
-    return (totals + _TERM_SMOOTHING) / (theme_totals + _TERM_SMOOTHING * max(term_count, 1))
+def _with_totals(block: Block, attributed: np.ndarray, likelihood: float) -> np.ndarray:
+    vectors = np.pad(attributed, [(0, 0), (0, 1)])
+    vectors[block.column_ids == _TOTALS_COLUMN] = [*attributed.sum(axis=0), likelihood]
+    return vectors
 
 
 def _fit_mixes(block: Block, themes: np.ndarray) -> tuple[np.ndarray, Block]:
@@ -100,9 +97,3 @@ def _fit_mixes(block: Block, themes: np.ndarray) -> tuple[np.ndarray, Block]:
         mixes = mixes * surprises().times(themes) + _MIX_SMOOTHING
         mixes /= mixes.sum(axis=1, keepdims=True)
     return mixes, surprises()
-
-
-def _cells(ids: np.ndarray, values: np.ndarray, names: list[str]) -> pa.Table:
-    """A matrix with one column per theme as one row per cell."""
-    themes = np.arange(values.shape[1], dtype=np.int32)
-    return pa.table([np.repeat(ids, len(themes)), np.tile(themes, len(ids)), values.ravel()], names)

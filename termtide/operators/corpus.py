@@ -65,13 +65,13 @@ class Corpus:
         row_counts = self.vocabulary.select("term", F.col("df").alias("count"))
         return lookup_join(rows, terms, "term", salt_by="seq", row_counts=row_counts)
 
-    def weights(self, terms: DataFrame | None = None) -> DataFrame:
+    def weights(self, terms: DataFrame | None = None, *, by_document: bool = True) -> DataFrame:
         """One row per document and term with ``tf`` and ``tf_idf``.
 
-        ``terms`` replaces the vocabulary by another table with ``term`` and ``idf``. The lists are
-        partitioned by document before they are split, so that work by ``seq`` needn't shuffle term rows.
+        ``terms`` replaces the vocabulary by another table with ``term`` and ``idf``. With ``by_document`` the
+        lists are partitioned by ``seq`` before they are split, so that work by document needn't shuffle term rows.
         """
-        frequencies = term_rows(self.documents.repartition(self.task_count, "seq"))
+        frequencies = term_rows(self.documents.repartition(self.task_count, "seq") if by_document else self.documents)
         joined = self.join_terms(frequencies, self.vocabulary if terms is None else terms)
         return joined.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 

@@ -9,7 +9,7 @@ import pytest
 
 from termtide import schemas
 from termtide.jobs import models as jobs
-from termtide.learning import embeddings, similarity
+from termtide.learning import blocks, embeddings, similarity
 from termtide.learning.classification import predict
 from termtide.learning.clustering import assign_clusters
 from termtide.learning.decomposition import document_coordinates
@@ -69,7 +69,7 @@ def assert_finds_neighbours(found, documents, recall):
 
 
 def test_related_documents(spark, data_dir, documents):
-    assert_finds_neighbours(rows_of(models.related_documents(spark, data_dir)), documents, recall=0.9)
+    assert_finds_neighbours(rows_of(models.related_documents(spark, data_dir)), documents, recall=1.0)
 
 
 def test_neighbours_among_many_copies_and_deep_in_a_long_list(spark):
@@ -77,17 +77,18 @@ def test_neighbours_among_many_copies_and_deep_in_a_long_list(spark):
     graded = {f"graded {number}": ["left"] * number + ["right"] * (101 - number) for number in range(1, 101)}
     documents = copies | graded | {f"loner {number}": [f"own{number}"] for number in range(100)}
     found = rows_of(similarity.nearest_documents(corpus_of(spark, documents), 5, 0.3))
-    assert_finds_neighbours(found, documents, recall=0.99)
+    assert_finds_neighbours(found, documents, recall=1.0)
 
 
-def test_the_search_widens_until_it_finds_neighbours_that_share_no_keyword(spark):
+def test_a_few_pairs_that_share_no_keyword_are_found_among_many_loners(spark):
     documents = {
         f"{pair}/{side}": [f"own {pair}/{side}/{term}" for term in range(8)] + [f"{pair}/{term}" for term in range(20)]
-        for pair in range(40)
+        for pair in range(5)
         for side in range(2)
     }
-    found = rows_of(similarity.nearest_documents(corpus_of(spark, documents), 5, 0.3))
-    assert_finds_neighbours(found, documents, recall=1.0)
+    loners = {f"loner {number}": [f"word{number}"] for number in range(30_000)}
+    found = rows_of(similarity.nearest_documents(corpus_of(spark, documents | loners), 5, 0.3), "doc_key", "other_key")
+    assert sorted(found) == [(f"{pair}/{side}", f"{pair}/{1 - side}") for pair in range(5) for side in range(2)]
 
 
 def assert_are_leading_dimensions(found, documents):
@@ -103,6 +104,19 @@ def assert_are_leading_dimensions(found, documents):
     assert (residuals <= 0.05 * values**3).all()
 
 
+def test_a_step_sends_no_more_rows_than_there_are_entries_however_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ENTRIES_PER_BLOCK", 2)
+    entries = frame(spark, [(row, row % 3, 1.0) for row in range(60)], "row bigint, column bigint, value double")
+
+    def column_sums(block, _rows, _columns):
+        return block.transposed_times(np.ones((len(block.row_ids), 1)))
+
+    with blocks.Blocks(entries, 60) as matrix:
+        sent = matrix.column_totals(lambda block, *_: np.ones((len(block.column_ids), 1)), 1, None, None)
+        assert sum(count for _, (count,) in rows_of(sent)) <= 60
+        assert sorted(rows_of(matrix.column_totals(column_sums, 1, None, None))) == [(n, [20.0]) for n in range(3)]
+
+
 def test_latent_dimensions(spark, data_dir, documents):
     assert_are_leading_dimensions(rows_of(models.latent_dimensions(spark, data_dir)), documents)
 
@@ -162,6 +176,11 @@ def test_classifier_learns_only_from_training_labels(spark, tmp_path, planted):
     assert dict(rows_of(predict(corpus, reloaded), "doc_key", "predicted")) == predictions
 
 
+def test_the_classifier_is_accurate_on_the_sample_data(spark, samples):
+    held_out = models.classify_subjects(spark, str(samples / "sf0.01")).where("held_out")
+    assert np.mean([label == predicted for label, predicted in rows_of(held_out, "label", "predicted")]) >= 0.7
+
+
 def test_only_agreed_subjects_are_labels(spark, data_dir, sql, documents):
     undisputed = "SELECT doc_key, min(subject) FROM subject_labels GROUP BY ALL HAVING count(DISTINCT subject) = 1"
     agreed = dict(sql(undisputed).fetchall())
