@@ -25,7 +25,7 @@ from termtide.sources.files import TEXT_FILES
 from termtide.sources.journal import Table, publish
 from termtide.sources.stores import FileStore
 from termtide.sources.tables import read_topics
-from termtide.streaming import kafka, monitors, scorer
+from termtide.streaming import kafka, monitors, publisher, scorer, stamped
 from termtide.streaming.flow import start_flow
 from termtide.streaming.lemmatizer import start_folder_watcher, start_lemmatizer, start_message_lemmatizer
 from termtide.streaming.loader import TextForm, start_loader
@@ -49,6 +49,7 @@ CORPUS_PRODUCTS = {
 VIEWS = {
     "document-count": scorer.start_document_counter,
     "top-terms": scorer.start_top_terms,
+    "keyed-messages": publisher.start_score_publisher,
     "recent-top-terms": start_recent_scorer,
     "vocabulary": start_live_vocabulary,
     "frequency-sketch": start_frequency_sketch,
@@ -87,6 +88,7 @@ OPTIONS = {
     "subscribe": {"required": True, "nargs": "+", "help": "Kafka topics to read"},
     "values": {"required": True, "choices": get_args(kafka.Values), "help": "what the Kafka values hold"},
     "score-schema-id": {"type": int, "help": "the input holds scores; frame them under this Avro schema id"},
+    "stage": {"required": True, "help": "location of keyed messages, such as 'out/batch-*/most-important-term'"},
     "send-to": {"required": True, "help": "Kafka topic to write"},
     "checkpoint": {"required": True, "help": "folder that remembers what was sent"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -142,6 +144,11 @@ def _score(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return scorer.start_scorer(spark, args.topics, args.output, skip_resends=args.skip_resends, every=args.every)
 
 
+def _score_frequencies(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish scores and top terms for term frequencies whose document counts may be stale."""
+    return stamped.start_stamped_scorer(spark, args.topics, args.output, every=args.every)
+
+
 def _flow(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Load, lemmatize and score pointers in one job."""
     options = {"quarantine": args.quarantine, "max_chars": args.max_chars, "every": args.every}
@@ -230,6 +237,12 @@ def _kafka_export(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return kafka.start_export(records, args.servers, args.send_to, args.checkpoint, every=args.every)
 
 
+def _kafka_publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Send one output of keyed messages to a Kafka topic, with each key's messages in order."""
+    send = kafka.producer(args.servers, args.send_to)
+    return kafka.start_keyed_export(spark, args.stage, send, args.checkpoint, every=args.every)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder and publish its result."""
     result = QUERIES[args.name](spark, args.data)
@@ -241,6 +254,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "load": (_load, f"topics store output form {_OFFLOAD} quarantine every"),
     "lemmatize": (_lemmatize, f"topics messages store output error-output {_LEMMATIZER} {_OFFLOAD} every"),
     "score": (_score, "topics messages store output skip-resends every"),
+    "score-frequencies": (_score_frequencies, "topics output every"),
     "flow": (_flow, f"topics store output {_LEMMATIZER} quarantine every"),
     "watch": (_watch, f"folder file-filter output {_LEMMATIZER} every"),
     "analyse-folder": (_analyse_folder, f"{_INGEST} output {_LEMMATIZER}"),
@@ -256,6 +270,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "alert": (_alert, "topics searches output every"),
     "kafka-import": (_kafka_import, "servers subscribe values output every"),
     "kafka-export": (_kafka_export, "topics score-schema-id servers send-to checkpoint every"),
+    "kafka-publish": (_kafka_publish, "stage servers send-to checkpoint every"),
     "query": (_query, "name data output"),
 }
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.functions.text import truncate_text
-from termtide.functions.uris import uri_prefix, without_prefix
+from termtide.functions.uris import uri_prefix
 from termtide.operators.ordering import Slices, running_count
 from termtide.partitioning import DOCUMENTS_PER_TASK
 from termtide.sources.files import TEXT_FILES, list_files, read_files
 from termtide.sources.journal import Batch, Journal, Table
 from termtide.sources.stores import FileStore
 
-POINTERS = Table("pointers", f"{schemas.POINTER}, uploaded boolean")
+POINTERS = Table("pointers", f"{schemas.POINTER}, uploaded boolean, file_path string")
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,9 @@ class Ingest:
 def ingest_folder(spark: SparkSession, ingest: Ingest, output: str) -> DataFrame:
     """Upload the new files, append a pointer for every matching file to ``output``, and return those pointers.
 
-    Only names are compared, so a changed file isn't uploaded again. The pointers appear after their
-    objects, and a run that follows a stopped one completes its uploads.
+    An object is named after its file, without the folders. Only names are compared, so a changed file isn't
+    uploaded again. The pointers appear after their objects, and a run that follows a stopped one completes
+    its uploads.
     """
     ingest.store.require_bucket(ingest.bucket)
     journal = Journal(spark, output)
@@ -48,13 +49,16 @@ def stage_files(batch: Batch, ingest: Ingest, after_seq: int = 0) -> DataFrame:
     """Upload the new files and add their pointers, numbered in the order of the file names, to the batch."""
     base = uri_prefix(ingest.bucket, ingest.prefix)
     files = list_files(batch.journal.spark, ingest.folder, ingest.file_filter)
-    stored = ingest.store.list(ingest.bucket, ingest.prefix)
+    uri = F.concat(F.lit(base), F.substring_index("file_path", "/", -1))
     # What is new is settled before the first upload, so that a retried task can't see it differently.
-    planned = batch.stash(mark_new(files.select(F.concat(F.lit(base), "file_path").alias("uri")), stored))
-    slices = Slices(planned, "uri", rows_per_slice=DOCUMENTS_PER_TASK)
+    probed = ingest.store.probe(files.withColumn("uri", uri), "uri")
+    planned = batch.stash(probed.select("file_path", "uri", (~F.col("is_stored")).alias("uploaded")))
+    if "/" in ingest.file_filter:
+        planned = batch.stash(_one_upload_per_uri(planned))
+    slices = Slices(planned, "uri", "file_path", rows_per_slice=DOCUMENTS_PER_TASK)
 
     to_upload = slices.gather(slices.label(planned.where("uploaded")))
-    new_files = read_files(to_upload, ingest.folder, without_prefix("uri", base))
+    new_files = read_files(to_upload, ingest.folder, F.col("file_path"))
     body = F.col("body") if ingest.shorten_to is None else truncate_text(F.col("body"), ingest.shorten_to)
     vanished = F.raise_error(F.format_string("The file for %s vanished before it was uploaded", "uri"))
     ingest.store.put(new_files, F.col("uri"), F.coalesce(body, vanished))
@@ -69,7 +73,8 @@ def stage_files(batch: Batch, ingest: Ingest, after_seq: int = 0) -> DataFrame:
     return batch.write(POINTERS, running_count(planned, slices, "seq").withColumns(envelope))
 
 
-def mark_new(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``uploaded``: whether no ``object_uri`` of the store's listing equals the row's ``uri``."""
-    matched = candidates.join(stored.hint("merge"), F.col("uri") == F.col("object_uri"), "left")
-    return matched.withColumn("uploaded", F.col("object_uri").isNull()).drop("object_uri")
+def _one_upload_per_uri(planned: DataFrame) -> DataFrame:
+    """Files of different folders may share a name, and thus an object. The one with the greatest path provides it."""
+    providers = planned.where("uploaded").groupBy("uri").agg(F.max("file_path").alias("file_path"))
+    marked = providers.select("file_path", F.lit(True).alias("uploaded"))
+    return planned.drop("uploaded").join(marked, "file_path", "left").fillna(False, "uploaded")

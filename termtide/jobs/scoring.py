@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from termtide import schemas
 from termtide.operators.ordering import latest_rows
 from termtide.operators.scoring import CorpusCounts, arrival_scores, arrival_slices, numbered_records
-from termtide.operators.top_terms import improved_top_terms
+from termtide.operators.top_terms import best_terms, improved_top_terms
 from termtide.sources.journal import Batch, Journal, State, Table, publish
+from termtide.sources.scratch import Workspace
 
 
 def _merge_term_counts(changes: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ SCORES = Table(
 TERM_FREQUENCIES = Table(
     "term_frequencies", "term string, seq bigint, doc_key string, tf double, document_count bigint"
 )
-DOCUMENT_COUNTS = Table("document_counts", "seq bigint, doc_key string, document_count bigint")
+DOCUMENT_COUNTS = Table("document_counts", "seq bigint, topic string, doc_key string, document_count bigint")
+TAKEN_IN = Table("taken_in", "seq bigint")
 NULL_LISTS = Table("null_lists", schemas.ENVELOPE)
 TERM_COUNTS = State("term_counts", "term string, df bigint, last_seq bigint, last_tf_idf double", _merge_term_counts)
 TOP_TERMS = State("top_terms", f"{schemas.SCORE}, batch bigint", lambda rows: latest_rows(rows, ["doc_key"], "batch"))
@@ -65,10 +67,14 @@ def score_and_count(batch: Batch, arrivals: Arrivals) -> DataFrame:
     return scores
 
 
-def update_top_terms(batch: Batch, scores: DataFrame) -> None:
-    """Add an update to the top-term changelog for each key whose best term the new scores improve on."""
+def top_term_changes(batch: Batch, scores: DataFrame) -> DataFrame:
+    """An update of the top-term changelog for each key whose best term the new scores improve on."""
     published = batch.journal.read_unmerged(TOP_TERMS, needed=scores.select("doc_key"))
-    batch.add(TOP_TERMS, improved_top_terms(scores, published).withColumn("batch", F.lit(batch.number)))
+    return improved_top_terms(scores, published).withColumn("batch", F.lit(batch.number))
+
+
+def update_top_terms(batch: Batch, scores: DataFrame) -> None:
+    batch.add(TOP_TERMS, top_term_changes(batch, scores))
 
 
 def score_batch(batch: Batch, log: DataFrame) -> None:
@@ -81,9 +87,15 @@ def score_batch(batch: Batch, log: DataFrame) -> None:
     update_top_terms(batch, scores)
 
 
-def after_seq(log: DataFrame, seq: int | None) -> DataFrame:
-    """The rows that arrived after a position; None stands for the beginning."""
-    return log if seq is None else log.where(F.col("seq") > seq)
+def not_yet_scored(log: DataFrame, output: Journal, last_seq: int | None, until: int | None = None) -> DataFrame:
+    """The rows that the output's batches, which reach to ``last_seq``, haven't taken in.
+
+    An older row may still be new, such as a recovered dead letter. Without older rows, this is the log itself.
+    """
+    first = None if last_seq is None else log.agg(F.min("seq")).first()[0]
+    if first is None or first > last_seq:
+        return log
+    return log.join(output.read(TAKEN_IN, until=until).where(F.col("seq") >= first), "seq", "left_anti")
 
 
 def rescore_log(log: DataFrame, output: str) -> Journal:
@@ -101,26 +113,30 @@ def backfill(history: DataFrame, output: str) -> Journal:
         if journal.last_batch():
             raise ValueError(f"Cannot backfill {output}: it already holds later scores")
         with journal.next_batch() as batch:
+            batch.add(TAKEN_IN, history)
             score_batch(batch, history)
             batch.progress["backfilled_to"] = batch.progress["last_seq"]
     return journal
 
 
 def score_increment(log: DataFrame, state: str, output: str) -> None:
-    """One scheduled run: append the scores of the rows after the last scored ``seq``, and update the saved counts.
+    """One scheduled run: append the scores and top terms of the rows that are new, and update the saved counts.
 
-    Runs must follow the order of ``seq``. Rows that were scored before are skipped, so a run can be
-    repeated or be given the whole log. The counts are derived from the published scores, and a run
-    that stopped between the two is completed by the next.
+    Rows that were scored before are skipped, so a run can be repeated or be given the whole log. A row that
+    turns up late is scored as arriving now. The counts are derived from the published scores, and a run that
+    stopped between the two is completed by the next.
     """
     counts, scored = Journal(log.sparkSession, state), Journal(log.sparkSession, output)
     _catch_up(counts, scored)
-    arrivals = Arrivals(after_seq(log, counts.progress().get("last_seq")))
-    if arrivals.row_count:
-        with scored.next_batch() as batch:
-            write_scores(batch, arrivals, counts)
-            batch.progress["state_batch"] = counts.last_batch() + 1
-        _catch_up(counts, scored)
+    new_rows = not_yet_scored(log, scored, scored.progress().get("last_seq"))
+    with Workspace(log.sparkSession) as work:
+        arrivals = Arrivals(log if new_rows is log else work.store(new_rows))
+        if arrivals.row_count:
+            with scored.next_batch() as batch:
+                batch.add(TAKEN_IN, arrivals.log)
+                update_top_terms(batch, write_scores(batch, arrivals, counts))
+                batch.progress["state_batch"] = counts.last_batch() + 1
+    _catch_up(counts, scored)
 
 
 def saved_counts(counts: Journal) -> DataFrame:
@@ -129,6 +145,11 @@ def saved_counts(counts: Journal) -> DataFrame:
     return counts.read_state(TERM_COUNTS).withColumn("document_count", document_count)
 
 
+def record_outcomes(output: Journal) -> DataFrame:
+    """Each record that a scorer has counted, with its best ``term`` and that one's ``tf_idf``, if it has any."""
+    return output.read(DOCUMENT_COUNTS).join(best_terms(output.read(SCORES), "seq"), "seq", "left")
+
+
 def _catch_up(counts: Journal, scored: Journal) -> None:
     progress = scored.progress()
     if progress.get("state_batch", 0) > counts.last_batch():

@@ -39,6 +39,7 @@ IRREGULAR_FORMS = {
     "get": "got gotten",
     "give": "gave given",
     "go": "goes went gone",
+    "goose": "geese",
     "grow": "grew grown",
     "hear": "heard",
     "hold": "held",
@@ -68,6 +69,20 @@ IRREGULAR_FORMS = {
     "write": "wrote written",
 }
 
+# Nouns whose plural the general rule would get wrong, by how their singular and their plural end.
+NOUN_CLASSES = {
+    ("s", "s"): "chaos diabetes economics ethics headquarters mathematics measles news physics politics series species",
+    ("s", "ses"): "alias atlas bias bonus bus campus canvas census chorus circus focus gas lens status surplus virus",
+    ("is", "es"): "analysis crisis diagnosis emphasis hypothesis oasis parenthesis synthesis thesis",
+    ("f", "ves"): "calf elf half hoof leaf loaf scarf self shelf thief wolf",
+    ("fe", "ves"): "housewife knife life midwife wife",
+    ("o", "oes"): "cargo domino echo embargo hero mosquito potato tomato tornado torpedo veto volcano",
+    ("ie", "ies"): "brownie calorie cookie genie goalie hippie movie prairie rookie selfie zombie",
+    ("che", "ches"): "ache avalanche cache headache moustache niche",
+    ("u", "us"): "bureau guru menu plateau",
+    ("i", "is"): "alibi ski taxi",
+}
+
 
 def singular(word: Column) -> Column:
     """A regular plural without its ending: cities, boxes and dreams, but not glass, virus or analysis."""
@@ -85,6 +100,8 @@ def english_lemmatizer(spark: SparkSession) -> LexiconLemmatizer:
     """The built-in rules as a lemmatizer."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english") + MORE_STOP_WORDS
     forms = [(form, lemma) for lemma, listed in IRREGULAR_FORMS.items() for form in listed.split()]
+    for (ending, plural_ending), nouns in NOUN_CLASSES.items():
+        forms += [(form, noun) for noun in nouns.split() for form in {noun, noun.removesuffix(ending) + plural_ending}]
     return LexiconLemmatizer(
         spark.createDataFrame([(word,) for word in stop_words], "word string"),
         spark.createDataFrame(forms, "word_form string, lemma string"),

@@ -1,5 +1,6 @@
 """Language models for ``ModelLemmatizer``: spaCy where it is installed, and one learned from a lexicon."""
 
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -7,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.text import TOKEN_PATTERN
-from termtide.operators.lemmatizer import MAX_INLINE_WORDS, Model
+from termtide.operators.lemmatizer import Model
 
 MAX_ENDING = 6
 MIN_STEM = 2
 MIN_EXAMPLES = 3
-MAX_RULES = 50_000
 
 _CACHED_WORDS = 1 << 17
 
@@ -24,11 +24,25 @@ def spacy_model(name: str = "en_core_web_sm") -> Callable[[], Model]:
         import spacy
 
         analyse = spacy.load(name, disable=["parser", "ner"])
-        return lambda text: [word.lemma_.lower() for word in analyse(text) if word.is_alpha and not word.is_stop]
+        return lambda texts: [
+            [word.lemma_.lower() for word in words if word.is_alpha and not word.is_stop]
+            for words in analyse.pipe(texts)
+        ]
 
     return load
 
 
+def strict_model() -> Model:
+    """Takes each word as its own lemma, and refuses a text with a replacement character or a byte order mark."""
+
+    def lemmas_of(text: str) -> list[str]:
+        if damage := re.search("[\ufffd\ufeff]", text):
+            raise ValueError(f"bad character at {damage.start() + 1}")
+        return text.lower().split()
+
+    return lambda texts: map(lemmas_of, texts)
+
+
 def ending_rules(lexicon: DataFrame) -> DataFrame:
     """Learn how word endings change: for an ``ending``, drop ``cut`` letters and append ``addition``.
 
@@ -59,13 +73,10 @@ def ending_rules(lexicon: DataFrame) -> DataFrame:
 def ending_model(lexicon: DataFrame, stop_words: DataFrame) -> Callable[[], Model]:
     """Train a statistical model that also reduces words the lexicon doesn't list, and return its loader.
 
-    The model consists of the ``MAX_RULES`` best-supported ending rules; the longest fitting ending wins.
+    The model consists of the lexicon's ending rules; the longest fitting ending wins.
     """
-    best_supported = ending_rules(lexicon).orderBy(F.desc("examples"), "ending").limit(MAX_RULES)
-    rules = {rule.ending: (rule.cut, rule.addition) for rule in best_supported.collect()}
-    stopped = {row.word for row in stop_words.select("word").distinct().limit(MAX_INLINE_WORDS + 1).collect()}
-    if len(stopped) > MAX_INLINE_WORDS:
-        raise ValueError(f"A model holds at most {MAX_INLINE_WORDS} stop words")
+    rules = {rule.ending: (rule.cut, rule.addition) for rule in ending_rules(lexicon).collect()}
+    stopped = {row.word for row in stop_words.select("word").distinct().collect()}
 
     def load() -> Model:
         import regex
@@ -73,15 +84,13 @@ def ending_model(lexicon: DataFrame, stop_words: DataFrame) -> Callable[[], Mode
         find_tokens = regex.compile(TOKEN_PATTERN).findall
 
         @lru_cache(_CACHED_WORDS)
-        def lemma_of(word: str) -> str:
+        def lemma_of(token: str) -> str | None:
+            if not token.isalpha() or (word := token.lower()) in stopped:
+                return None
             endings = (word[-size:] for size in range(min(MAX_ENDING, len(word) - MIN_STEM), 0, -1))
             cut, addition = next((rules[ending] for ending in endings if ending in rules), (0, ""))
             return word[: len(word) - cut] + addition
 
-        def lemmas_of(text: str) -> list[str]:
-            lowered = (token.lower() for token in find_tokens(text) if token.isalpha())
-            return [lemma_of(word) for word in lowered if word not in stopped]
-
-        return lemmas_of
+        return lambda texts: [list(filter(None, map(lemma_of, find_tokens(text)))) for text in texts]
 
     return load

@@ -1,22 +1,26 @@
 """From texts to lemma lists, by word lists or by a language model."""
 
-from collections.abc import Callable, Iterator, Sequence
+import traceback
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from termtide.functions.terms import bind
 from termtide.functions.text import is_alphabetic, tokens, words
 from termtide.operators.joins import lookup_join
-from termtide.operators.validation import MAX_CHARS, validate_texts
+from termtide.operators.validation import MAX_CHARS, MODEL_ERROR, validate_texts
 from termtide.sources.scratch import materialize
 
-MAX_INLINE_WORDS = 50_000
+TEXTS_PER_CALL = 64
 
-Model = Callable[[str], Sequence[str]]
+# Gives the lemmas of each of several texts.
+Model = Callable[[list[str]], Iterable[Sequence[str]]]
 WordRule = Callable[[Column], Column]
 
 
@@ -29,8 +33,8 @@ class LexiconLemmatizer:
     """Keeps a text's alphabetic tokens, lower-cases them, drops stop words and looks the rest up once.
 
     The stop test sees the word and not its lemma. A word that the lexicon lacks is its own lemma, unless
-    ``unlisted`` gives a rule for it. Word lists of up to ``MAX_INLINE_WORDS`` entries travel with the
-    tasks, so nothing is shuffled; longer ones are joined.
+    ``unlisted`` gives a rule for it. The word lists don't grow with the corpus, so they travel with the
+    tasks and no text is shuffled.
     """
 
     def __init__(self, stop_words: DataFrame, lexicon: DataFrame, unlisted: WordRule = lambda word: word):
@@ -41,8 +45,7 @@ class LexiconLemmatizer:
         )
 
     def lemmatize(self, rows: DataFrame, text: Column) -> DataFrame:
-        method = self._lemmatize_by_join if self._hash_table is None else self._lemmatize_in_place
-        return method(rows, text).withColumn("model_error", F.lit(None).cast("string"))
+        return self._look_up(rows, text).withColumn("model_error", F.lit(None).cast(MODEL_ERROR))
 
     def annotate(self, texts: DataFrame) -> DataFrame:
         """Replace ``content`` by one row per token: ``token_no``, ``token``, ``is_alpha``, ``is_stop``, ``lemma``."""
@@ -56,7 +59,7 @@ class LexiconLemmatizer:
             "token",
             is_alpha.alias("is_alpha"),
             is_stop.alias("is_stop"),
-            F.when(is_alpha & ~is_stop, self._joined_lemma()).alias("lemma"),
+            F.when(is_alpha & ~is_stop, F.coalesce("lemma", self._unlisted(F.col("word")))).alias("lemma"),
         )
 
     def known_words(self) -> DataFrame:
@@ -69,14 +72,12 @@ class LexiconLemmatizer:
         return materialize(self._entries.groupBy("word").agg(is_stop, F.max("lemma").alias("lemma")))
 
     @cached_property
-    def _hash_table(self) -> DataFrame | None:
-        """One row that maps each word to its lemma and each stop word to null; None if the lists are too long.
+    def _hash_table(self) -> DataFrame:
+        """One row that maps each word to its lemma and each stop word to null.
 
         Spark searches a map entry by entry, so the words are hashed into an array of tiny maps.
         """
-        entries = self._entries.select("word", "lemma", F.hash("word")).limit(MAX_INLINE_WORDS + 1).collect()
-        if len(entries) > MAX_INLINE_WORDS:
-            return None
+        entries = self._entries.select("word", "lemma", F.hash("word")).collect()
         buckets = [{} for _ in range(len(entries) + 1)]
         for word, lemma, word_hash in entries:
             bucket = buckets[word_hash % len(buckets)]
@@ -85,7 +86,7 @@ class LexiconLemmatizer:
         table = pa.array([buckets], pa.list_(pa.map_(pa.string(), pa.string())))
         return self._entries.sparkSession.createDataFrame(pa.table({"buckets": table}))
 
-    def _lemmatize_in_place(self, rows: DataFrame, text: Column) -> DataFrame:
+    def _look_up(self, rows: DataFrame, text: Column) -> DataFrame:
         def look_up_all(buckets: Column) -> Column:
             def look_up(word: Column) -> Column:
                 bucket = F.get(buckets, F.pmod(F.hash(word), F.size(buckets)))
@@ -98,37 +99,29 @@ class LexiconLemmatizer:
         with_table = rows.withColumns({"_text": text, "_buckets": self._hash_table.scalar()})
         return with_table.withColumn("lemmas", bind(F.col("_buckets"), look_up_all)).drop("_text", "_buckets")
 
-    def _joined_lemma(self) -> Column:
-        return F.coalesce("lemma", self._unlisted(F.col("word")))
-
-    def _lemmatize_by_join(self, rows: DataFrame, text: Column) -> DataFrame:
-        split = rows.select("seq", F.posexplode(words(text)).alias("position", "word"))
-        found = lookup_join(split, self._dictionary, "word", "left", salt_by="seq")
-        in_order = F.sort_array(F.collect_list(F.struct("position", self._joined_lemma().alias("lemma"))))
-        kept = found.where(~F.coalesce("is_stop", F.lit(False)))
-        lists = kept.groupBy("seq").agg(in_order["lemma"].alias("lemmas"))
-        lemmas = F.when(text.isNotNull(), F.coalesce("lemmas", F.array()))
-        return rows.join(lists.hint("merge"), "seq", "left").withColumn("lemmas", lemmas)
-
 
 class ModelLemmatizer:
-    """Runs a Python language model. ``load_model`` is called once per task and returns a text-to-lemmas function.
+    """Runs a Python language model. ``load_model`` is called once per task and returns the ``Model``.
 
-    A text on which the model raises gets a ``model_error``. A model that doesn't load fails the job.
+    If the model fails on a batch, it gets the batch's texts one by one, and those on which it fails again get a
+    ``model_error`` with the exception's type, message and stack trace. A model that doesn't load fails the job.
     """
 
     def __init__(self, load_model: Callable[[], Model]):
         self._load_model = load_model
 
     def lemmatize(self, rows: DataFrame, text: Column) -> DataFrame:
-        load_model = self._load_model
-        result = pa.struct([("lemmas", pa.list_(pa.string())), ("model_error", pa.string())])
+        load_model, schema = self._load_model, StructType.fromDDL(f"lemmas array<string>, model_error {MODEL_ERROR}")
+        result = to_arrow_type(schema)
 
-        @F.arrow_udf("lemmas array<string>, model_error string")
+        @F.arrow_udf(schema)
         def analyse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load_model()
-            for texts in batches:
-                yield pa.array([_analyse(model, content) for content in texts.to_pylist()], result)
+            for batch in batches:
+                for start in range(0, len(batch), TEXTS_PER_CALL):
+                    texts = batch.slice(start, TEXTS_PER_CALL).to_pylist()
+                    found = iter(_analyse(model, [content for content in texts if content is not None]))
+                    yield pa.array([{} if content is None else next(found) for content in texts], result)
 
         # Declared non-deterministic so that a later filter on the result doesn't run the model a second time.
         return rows.withColumn("analysis", analyse.asNondeterministic()(text)).select(*rows.columns, "analysis.*")
@@ -137,21 +130,21 @@ class ModelLemmatizer:
 def lemmatize_texts(texts: DataFrame, lemmatizer: Lemmatizer, max_chars: int = MAX_CHARS) -> DataFrame:
     """Give every text its ``lemmas``, or else a ``reason`` and ``cause`` for having none."""
     checked = validate_texts(texts, max_chars)
-    analysed = lemmatizer.lemmatize(checked, F.when(F.col("reason").isNull(), F.col("content")))
+    analysed = lemmatizer.lemmatize(checked.drop("model_error"), F.when(F.col("reason").isNull(), F.col("content")))
     failure = {
         "reason": F.coalesce("reason", F.when(F.col("model_error").isNotNull(), "model_error")),
-        "cause": F.coalesce("cause", "model_error"),
+        "cause": F.coalesce("cause", F.concat("model_error.error_type", F.lit(": "), "model_error.message")),
     }
-    return analysed.withColumns(failure).drop("model_error")
+    return analysed.withColumns(failure)
 
 
-def _analyse(model: Model, text: str | None) -> dict:
-    if text is None:
-        return {}
+def _analyse(model: Model, texts: list[str]) -> list[dict]:
     try:
-        lemmas = model(text)
+        answers = list(model(texts)) if texts else []
+        are_lists = all(isinstance(lemmas, list | tuple) and set(map(type, lemmas)) <= {str} for lemmas in answers)
+        if len(answers) != len(texts) or not are_lists:
+            raise TypeError("The model's answer isn't a list of strings for each text")
+        return [{"lemmas": lemmas} for lemmas in answers]
     except Exception as error:
-        return {"model_error": f"{type(error).__name__}: {error}"}
-    if isinstance(lemmas, list | tuple) and all(isinstance(lemma, str) for lemma in lemmas):
-        return {"lemmas": lemmas}
-    return {"model_error": "The model's answer isn't a list of strings"}
+        details = {"error_type": type(error).__name__, "message": str(error), "stack_trace": traceback.format_exc()}
+    return [{"model_error": details}] if len(texts) == 1 else [_analyse(model, [text])[0] for text in texts]

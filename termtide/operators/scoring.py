@@ -105,7 +105,7 @@ def counts_so_far(
     slices carry into it. Everything else happens inside the slice, so the many term rows are never shuffled.
     """
     labelled = slices.label(records)
-    totals = holder_counts(slices.gather(labelled), *per, SLICE)
+    totals = holder_counts(labelled, *per, SLICE)
     seeds = carried_in(totals, ["term", *per], "df", F.sum, before.terms).select(
         *per,
         SLICE,
@@ -134,15 +134,22 @@ def arrival_scores(
     return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 
-def score_stamped(frequencies: DataFrame) -> DataFrame:
+def score_stamped(
+    frequencies: DataFrame,
+    terms_before: DataFrame | None = None,
+    lanes_before: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Score term frequencies whose ``document_count`` was stamped elsewhere and may be stale.
 
     Each ``lane`` is a corpus of its own. Its ``effective_count`` is the largest stamp or ``df`` that it
-    has seen so far, so it never falls and no IDF is negative.
+    has seen so far, so it never falls and no IDF is negative. Counting continues from the ``df`` by term
+    and lane, and the ``effective_count`` by lane, of earlier rows. ``keep`` stores a table that is read twice.
     """
-    slices = Slices(frequencies, "seq")
-    counted = materialize(running_count(frequencies, slices, "df", by=["term", "lane"]))
-    repaired = running(counted, slices, "effective_count", F.max, F.greatest("document_count", "df"), by=["lane"])
+    slices, one = Slices(frequencies, "seq"), F.lit(1).cast("bigint")
+    counted = keep(running(frequencies, slices, "df", F.sum, one, by=["term", "lane"], start=terms_before))
+    believed = F.greatest("document_count", "df")
+    repaired = running(counted, slices, "effective_count", F.max, believed, by=["lane"], start=lanes_before)
     return repaired.withColumn("tf_idf", F.col("tf") * idf(F.col("effective_count"), F.col("df")))
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 MAX_CHARS = 1_000_000
 DESCRIPTION = "Could not process text"
 
-DEAD_LETTER_FIELDS = "reason string, description string, input_value string, cause string"
+MODEL_ERROR = "struct<error_type: string, message: string, stack_trace: string>"
+DEAD_LETTER_FIELDS = f"reason string, description string, input_value string, cause string, model_error {MODEL_ERROR}"
 
 
 def validate_texts(texts: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:
@@ -28,12 +29,13 @@ def validate_texts(texts: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:
         .when(F.col("reason") == "missing_object", F.format_string("There is no object at %s", uri))
         .when(F.col("reason") == "too_long", F.format_string(f"%s characters exceed {max_chars}", F.length(content)))
     )
-    return texts.withColumn("reason", reason).withColumn("cause", cause)
+    no_error = F.lit(None).cast(MODEL_ERROR)
+    return texts.withColumn("reason", reason).withColumns({"cause": cause, "model_error": no_error})
 
 
 def passing(checked: DataFrame) -> DataFrame:
     """The rows without a ``reason``."""
-    return checked.where(F.col("reason").isNull()).drop("reason", "cause")
+    return checked.where(F.col("reason").isNull()).drop("reason", "cause", "model_error")
 
 
 def with_dead_letter_fields(checked: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Queries on the source folder. Each first restores the folder, and the store if it needs one, as real files."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from termtide.sources.tables import read_table
 from termtide.streaming.lemmatizer import start_folder_watcher
 
 SHORT_CHARACTERS = 200
+NESTED_FILTERS = ("*/*/*.txt", "*/*.txt", "*.txt")
 
 
 def scan_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +42,17 @@ def ingest_files_shortened(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("uri", "uploaded", decode_utf8(F.col("body")).alias("content"), "stored_bytes")
 
 
+def ingest_nested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three ingest runs, from the deepest sub-folders up: each file's pointer and the object that it ends up naming."""
+    ingest, output = _restored(spark, data_dir), scratch_folder(spark)
+    runs = [
+        ingest_folder(spark, replace(ingest, file_filter=file_filter), output).withColumn("run_no", F.lit(number))
+        for number, file_filter in enumerate(NESTED_FILTERS, 1)
+    ]
+    stored = with_stored_object(reduce(DataFrame.union, runs), ingest.store, "uri")
+    return stored.select("file_path", "run_no", "uri", "uploaded", "stored_bytes", "stored_sha256")
+
+
 def files_to_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text file's most important term, through all four stages in one batch."""
     lemmatizer = lexicon_lemmatizer(spark, data_dir)

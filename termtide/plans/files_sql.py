@@ -32,3 +32,16 @@ FILE_LEMMAS = f"""
 WITH {TEXT_FILES}, texts AS (SELECT file_path AS seq, {decoded("body")} AS content FROM text_files),
 {lemmatized("texts")}
 SELECT seq AS file_path, lemmas IS NULL AS dead_letter, {joined("lemmas")} AS lemmas FROM lemmatized"""
+
+NESTED_OBJECTS = r"""
+WITH matched AS (
+    SELECT file_path, body, (4 - len(string_split(file_path, '/')))::INTEGER AS run_no,
+           's3://corpus.example/input_data/' || string_split(file_path, '/')[-1] AS uri
+    FROM source_files WHERE regexp_full_match(file_path, '([^./][^/]*/){0,2}[^./][^/]*\.txt')),
+ingested AS (
+    SELECT file_path, run_no, uri, o.body IS NULL AND row_number() OVER claims = 1 AS uploaded,
+           coalesce(o.body, first_value(f.body) OVER claims) AS body
+    FROM matched f LEFT JOIN stored_objects o ON object_uri = uri
+    WINDOW claims AS (PARTITION BY uri ORDER BY run_no, file_path DESC))
+SELECT file_path, run_no, uri, uploaded, octet_length(body) AS stored_bytes, sha256(body) AS stored_sha256
+FROM ingested"""

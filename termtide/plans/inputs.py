@@ -12,7 +12,7 @@ from termtide.operators.lemmatizer import LexiconLemmatizer
 from termtide.operators.payloads import Offload, resolve_texts
 from termtide.partitioning import spread
 from termtide.sources.journal import Journal
-from termtide.sources.replay import new_store, replay_log
+from termtide.sources.replay import new_store, replay_logs, restore_store
 from termtide.sources.scratch import scratch_folder
 from termtide.sources.stores import ObjectStore, TableStore
 from termtide.sources.tables import read_table
@@ -38,6 +38,11 @@ def object_store(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(read_table(spark, data_dir, "stored_objects"))
 
 
+def live_store(spark: SparkSession, data_dir: str) -> ObjectStore:
+    """The stored objects laid out once as files, so that each batch of a stream reads only those that it names."""
+    return restore_store(read_table(spark, data_dir, "stored_objects"))
+
+
 def resolved_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text records, with offloaded texts filled in."""
     return resolve_texts(spread(read_table(spark, data_dir, "text_records")), object_store(spark, data_dir))
@@ -64,7 +69,7 @@ def run_on_replay(
     """Replay a log through a continuous job, in several batches, and open the job's output."""
     spark = log.sparkSession
     output = output or scratch_folder(spark)
-    replay_log(log, lambda topics: start(spark, topics, output=output, every="0 seconds", **options))
+    replay_logs([log], lambda topics: start(spark, topics, output=output, every="0 seconds", **options))
     return Journal(spark, output)
 
 

@@ -1,5 +1,7 @@
 """Queries that turn texts into tokens and lemmas, and that look after the word lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from termtide.jobs import lemmas
 from termtide.jobs.logs import MESSAGES
 from termtide.operators import word_lists
 from termtide.operators.english import english_lemmatizer
-from termtide.operators.language_models import ending_model
-from termtide.operators.lemmatizer import Lemmatizer, ModelLemmatizer, lemmatize_texts
+from termtide.operators.language_models import ending_model, strict_model
+from termtide.operators.lemmatizer import Lemmatizer, Model, ModelLemmatizer, lemmatize_texts
 from termtide.operators.payloads import decode_payloads
 from termtide.operators.validation import documents_as_texts, passing, validate_texts
 from termtide.partitioning import spread
@@ -41,7 +43,7 @@ def lemmatize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output = run_on_replay(
         read_table(spark, data_dir, "text_records"),
         start_lemmatizer,
-        store=object_store(spark, data_dir),
+        store=inputs.live_store(spark, data_dir),
         lemmatizer=lexicon_lemmatizer(spark, data_dir),
         error_output=errors,
     )
@@ -54,7 +56,7 @@ def lemmatize_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     output = run_on_replay(
         inputs.messages_of(spark, data_dir, "texts"),
         start_message_lemmatizer,
-        store=object_store(spark, data_dir),
+        store=inputs.live_store(spark, data_dir),
         lemmatizer=lexicon_lemmatizer(spark, data_dir),
         error_output=errors,
         offload=offload,
@@ -62,20 +64,33 @@ def lemmatize_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outcomes(decode_payloads(output.read(MESSAGES), offload.store), Journal(spark, errors).read(DEAD_MESSAGES))
 
 
-def lemmatize_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text record's lemmas from a plugged-in statistical model, here one of word endings, or its dead letter."""
-    model = ending_model(read_table(spark, data_dir, "lemma_lexicon"), read_table(spark, data_dir, "stop_words"))
+def lemmatize_with_model(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], Model] | None = None
+) -> DataFrame:
+    """Each text record's lemmas from the caller's model, or its dead letter. The default model learns word endings."""
+    model = load_model or ending_model(*(read_table(spark, data_dir, name) for name in ("lemma_lexicon", "stop_words")))
     records, output, errors = read_table(spark, data_dir, "text_records"), scratch_folder(spark), scratch_folder(spark)
     lemmas.lemmatize_log(records, object_store(spark, data_dir), ModelLemmatizer(model), output, errors)
     dead_letters = Journal(spark, errors).read(lemmas.DEAD_LETTERS)
     return _outcomes(Journal(spark, output).read(lemmas.LEMMAS), dead_letters, "cause")
 
 
+def model_errors_stream(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], Model] = strict_model
+) -> DataFrame:
+    """The texts on which the continuous lemmatizer's model fails, with each exception's type, message and trace."""
+    records, errors = read_table(spark, data_dir, "text_records"), scratch_folder(spark)
+    store, lemmatizer = inputs.live_store(spark, data_dir), ModelLemmatizer(load_model)
+    run_on_replay(records, start_lemmatizer, store=store, lemmatizer=lemmatizer, error_output=errors)
+    letters = Journal(spark, errors).read(lemmas.DEAD_LETTERS).where(F.col("reason") == "model_error")
+    return letters.select("seq", "doc_key", "description", "input_value", "model_error.*")
+
+
 def dead_letter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text record that can't be processed, with its input and the cause."""
     records = read_table(spark, data_dir, "text_records")
     output = lemmas.sort_out_texts(records, object_store(spark, data_dir), scratch_folder(spark))
-    return output.read_latest(lemmas.DEAD_LETTERS).drop("sent_at", "attempt")
+    return output.read_latest(lemmas.DEAD_LETTERS).drop("sent_at", "attempt", "model_error")
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Batch queries on scores as of arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.jobs.flow import DOCUMENT_TOP_TERMS, analyse_table
+from termtide.jobs.lemmas import LEMMAS, lemmatize_log, replay_errors
 from termtide.jobs.scoring import SCORES, rescore_log, saved_counts, score_increment
 from termtide.operators import scoring, top_terms
 from termtide.operators.lemmatizer import lemmatize_texts
 from termtide.operators.validation import passing
 from termtide.partitioning import spread
-from termtide.plans.inputs import lemma_log, lexicon_lemmatizer, resolved_texts
+from termtide.plans.inputs import lemma_log, lexicon_lemmatizer, object_store, resolved_texts
+from termtide.plans.lemmas import STRICT_MAX_CHARS
 from termtide.sources.journal import Journal
 from termtide.sources.replay import write_waves
 from termtide.sources.scratch import scratch_folder
@@ -76,6 +79,19 @@ def score_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_counts(Journal(spark, state))
 
 
+def score_recovered_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of a run with a strict size limit, and then of the texts that a replay of its dead letters saves."""
+    store, lemmatizer = object_store(spark, data_dir), lexicon_lemmatizer(spark, data_dir)
+    lists, errors, state, output = (scratch_folder(spark) for _ in range(4))
+    lemmatize_log(read_table(spark, data_dir, "text_records"), store, lemmatizer, lists, errors, STRICT_MAX_CHARS)
+    score_increment(Journal(spark, lists).read(LEMMAS), state, output)
+    on_time = Journal(spark, output).progress().get("document_count", 0)
+    replay_errors(spark, store, lemmatizer, lists, errors)
+    score_increment(Journal(spark, lists).read(LEMMAS), state, output)
+    scores = Journal(spark, output).read(SCORES).withColumn("recovered", F.col("document_count") > on_time)
+    return scores.select("seq", "doc_key", "term", "recovered", "document_count", "tf_idf")
+
+
 def score_with_frozen_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that each text record would get as the corpus's next arrival."""
     corpus = scoring.corpus_counts(spread(lemma_log(spark, data_dir)))

@@ -66,3 +66,12 @@ corpus AS (
 SELECT seq, doc_key, term, coalesce(holders, 0) AS df,
        tf * ln(((SELECT count(lemmas) FROM lemma_records) + 1) / (coalesce(holders, 0) + 1)) AS tf_idf
 FROM frequencies JOIN records USING (seq) LEFT JOIN corpus USING (term)"""
+
+SCORES_WITH_LATE_ARRIVALS = f"""
+WITH {RESOLVED_TEXTS}, {lemmatized("texts")},
+arrivals AS (
+    SELECT row_number() OVER (ORDER BY length(content) > 8192, t.seq) AS seq, t.seq AS sent_as, doc_key, lemmas,
+           length(content) > 8192 AS recovered
+    FROM lemmatized t),
+{scored("arrivals")}
+SELECT sent_as AS seq, doc_key, term, recovered, document_count, tf_idf FROM scores"""

@@ -1,23 +1,25 @@
 """Queries that replay a log through a continuous scorer or monitor, and return what it has published in the end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtide.functions import wire
 from termtide.jobs.logs import MESSAGES
 from termtide.jobs.scoring import SCORES, TOP_TERMS, backfill
+from termtide.operators.ordering import latest_rows
 from termtide.partitioning import spread
 from termtide.plans.inputs import (
     lemma_log,
     lexicon_lemmatizer,
+    live_store,
     messages_of,
-    object_store,
     run_on_replay,
     scratch_offload,
 )
-from termtide.sources.journal import Journal
+from termtide.sources.journal import Journal, Table
 from termtide.sources.scratch import scratch_folder
 from termtide.sources.tables import read_table
-from termtide.streaming import monitors, scorer, vocabulary
+from termtide.streaming import monitors, publisher, scorer, stamped, vocabulary
 from termtide.streaming.flow import start_flow
 from termtide.streaming.lemmatizer import start_message_lemmatizer
 from termtide.streaming.loader import start_loader
@@ -32,10 +34,42 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_offloaded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the raw lemma messages, whose values may live in the object store."""
-    messages, store = messages_of(spark, data_dir, "lemmas"), object_store(spark, data_dir)
+    messages, store = messages_of(spark, data_dir, "lemmas"), live_store(spark, data_dir)
     return run_on_replay(messages, scorer.start_message_scorer, store=store).read(SCORES).select(_SCORE)
 
 
+def score_stamped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of a stream of term frequencies whose stamped document counts may be stale."""
+    output = run_on_replay(read_table(spark, data_dir, "term_frequency_records"), stamped.start_stamped_scorer)
+    return output.read(stamped.REPAIRED_SCORES).drop("lane")
+
+
+def scorer_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorer's keyed messages, decoded: every frequency and score, and each key's last count and top term."""
+    output = run_on_replay(lemma_log(spark, data_dir), publisher.start_score_publisher)
+    key, (name, measure, count) = F.col("key").cast("string"), wire.unframe_measure(F.col("value"))
+
+    def last_of(table: Table) -> DataFrame:
+        return latest_rows(output.read(table).drop("seq"), ["key"], "position")
+
+    def decoded(label: str, messages: DataFrame, **fields: Column) -> DataFrame:
+        return messages.withColumns({"output": F.lit(label), "message_key": key} | fields)
+
+    frequency = {"term": key, "document": name, "tf": measure, "document_count": count}
+    total = {
+        "message_key": wire.from_big_endian(F.col("key")).cast("string"),
+        "document_count": wire.from_big_endian(F.col("value")),
+    }
+    result = decoded("term-frequencies", output.read(publisher.FREQUENCY_MESSAGES), **frequency)
+    for more in (
+        decoded("scores", output.read(publisher.SCORE_MESSAGES), term=name, tf_idf=measure),
+        decoded("document-counts", last_of(publisher.COUNT_MESSAGES), **total),
+        decoded("most-important-term", last_of(publisher.TOP_TERM_MESSAGES), term=name, tf_idf=measure),
+    ):
+        result = result.unionByName(more, allowMissingColumns=True)
+    return result.select("output", "message_key", "position", "seq", *frequency, "tf_idf")
+
+
 def skip_resends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores when unchanged re-sends are kept out of the counts."""
     return run_on_replay(lemma_log(spark, data_dir), scorer.start_scorer, skip_resends=True).read(SCORES).select(_SCORE)
@@ -53,7 +87,7 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pointers_to_top_terms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's most important term, through the whole continuous flow."""
-    store, lemmatizer = object_store(spark, data_dir), lexicon_lemmatizer(spark, data_dir)
+    store, lemmatizer = live_store(spark, data_dir), lexicon_lemmatizer(spark, data_dir)
     pointers = read_table(spark, data_dir, "pointer_records")
     output = run_on_replay(pointers, start_flow, store=store, lemmatizer=lemmatizer, quarantine=True)
     return output.read_state(TOP_TERMS).drop("batch")
@@ -63,7 +97,7 @@ def chained_stages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same top terms from three separate jobs, each of which reads the offloaded messages of the one before."""
     texts, lemmas, errors, scores = (scratch_folder(spark) for _ in range(4))
     offload, lemmatizer = scratch_offload(spark, max_bytes=0), lexicon_lemmatizer(spark, data_dir)
-    pointers, store = read_table(spark, data_dir, "pointer_records"), object_store(spark, data_dir)
+    pointers, store = read_table(spark, data_dir, "pointer_records"), live_store(spark, data_dir)
     run_on_replay(pointers, start_loader, texts, store=store, form="records", offload=offload, quarantine=True)
     start_message_lemmatizer(
         spark, [MESSAGES.topic(texts)], offload.store, lemmatizer, lemmas, errors, offload=offload

@@ -11,6 +11,7 @@ POINTER = f"{ENVELOPE}, uri string"
 TEXT = f"{ENVELOPE}, content string, payload_uri string"
 LEMMA_LIST = f"{ENVELOPE}, lemmas array<string>"
 MESSAGE = f"{ENVELOPE}, payload binary"
+KEYED_MESSAGE = "seq bigint, position bigint, key binary, value binary"
 SCORE = "doc_key string, term string, tf_idf double"
 STAMPED_FREQUENCY = (
     "seq bigint, lane int, sent_at timestamp_ntz, term string, doc_key string, tf double, document_count bigint"

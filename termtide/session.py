@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # A checkpoint's files go once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch needs more generated classes than the default cache holds, and would compile them all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation takes longer than planning the query.

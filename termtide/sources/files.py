@@ -19,10 +19,13 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
 from termtide.functions.text import decode_utf8
+from termtide.partitioning import DOCUMENTS_PER_TASK, task_count
 from termtide.sources.paths import SharedPath
+from termtide.sources.scratch import store
 
 TEXT_FILES = "*.txt"
 
@@ -43,44 +46,47 @@ def is_folder(location: str) -> bool:
     return system.get_file_info(path).type == fs.FileType.Directory
 
 
-def list_files(spark: SparkSession, folder: str, file_filter: str | None = None) -> DataFrame:
-    """The ``file_path`` of each file directly in the folder, shared among the cluster's cores.
+def list_files(spark: SparkSession, folder: str, file_filter: str) -> DataFrame:
+    """The ``file_path`` below the folder of each file that the filter matches, such as ``*.txt`` or ``*/*.txt``.
 
-    As in a shell, a filter is case-sensitive and matches a leading dot only if it has one itself.
-    A folder can only be listed front to back, so one task streams the names and no more than the names.
+    As in a shell, a filter is case-sensitive, ``*`` stops at a slash, and a leading dot matches only itself.
+    The sub-folders of each level are shared among the tasks. One folder can only be listed front to back,
+    so its names, and no more than the names, pass through one task.
     """
-    folder = qualified(spark, folder)
+    root, patterns = qualified(spark, folder), file_filter.split("/")
 
-    def matches(name: str) -> bool:
-        if file_filter is None:
-            return True
-        return fnmatch.fnmatchcase(name, file_filter) and (file_filter.startswith(".") or not name.startswith("."))
+    def listing(pattern: str, wants_files: bool) -> Callable:
+        def matches(name: str) -> bool:
+            return fnmatch.fnmatchcase(name, pattern) and (pattern.startswith(".") or not name.startswith("."))
 
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = filter(matches, _file_names(folder))
-        while page := list(islice(names, _NAMES_PER_BATCH)):
-            yield pa.record_batch({"file_path": page})
+        def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = _open(root)
+            paths = (
+                posixpath.join(parent, name)
+                for batch in batches
+                for parent in batch["file_path"].to_pylist()
+                for name in filter(matches, _names(system, posixpath.join(base, parent), wants_files))
+            )
+            while page := list(islice(paths, _NAMES_PER_BATCH)):
+                yield pa.record_batch({"file_path": page})
 
-    names = spark.range(1, numPartitions=1).mapInArrow(listing, "file_path string")
-    return names.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        return children
+
+    paths = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    for depth, pattern in enumerate(patterns, 1):
+        found = paths.mapInArrow(listing(pattern, depth == len(patterns)), "file_path string")
+        paths = found.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return paths
 
 
 def read_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
     """Add ``body``: the bytes of the file at ``path`` below ``root``, or null if there is no such file."""
-    root = qualified(rows.sparkSession, root)
+    return _visit_files(rows, root, path, StructField("body", BinaryType()), _read)
 
-    def with_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(root)
-        with _mapper(system) as each:
-            for batch in batches:
-                for offset in range(0, len(batch), _FILES_PER_BATCH):
-                    part = batch.slice(offset, _FILES_PER_BATCH)
-                    bodies = list(each(lambda name: _read(system, base, name), part["_path"].to_pylist()))
-                    loaded = pa.table(part).drop_columns("_path").append_column("body", pa.array(bodies, pa.binary()))
-                    yield from loaded.to_batches()
 
-    schema = StructType([*rows.schema, StructField("body", BinaryType())])
-    return rows.withColumn("_path", F.when(_is_plain(path), path)).mapInArrow(with_bodies, schema)
+def probe_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
+    """Add ``is_stored``: whether there is a file at ``path`` below ``root``."""
+    return _visit_files(rows, root, path, StructField("is_stored", BooleanType()), _is_file)
 
 
 def write_files(rows: DataFrame, root: str, path: Column, body: Column) -> int:
@@ -106,7 +112,9 @@ def write_files(rows: DataFrame, root: str, path: Column, body: Column) -> int:
 
 def scan_folder(spark: SparkSession, folder: str, file_filter: str = TEXT_FILES) -> DataFrame:
     """A folder as a table of documents: ``file_path``, ``size_bytes`` and ``content`` of each matching file."""
-    files = read_files(list_files(spark, folder, file_filter), folder, F.col("file_path"))
+    names = store(list_files(spark, folder, file_filter))
+    tasks = task_count(spark, names.count(), DOCUMENTS_PER_TASK)
+    files = read_files(names.repartition(tasks, "file_path"), folder, F.col("file_path"))
     return files.where(F.col("body").isNotNull()).select(
         "file_path", F.length("body").cast("bigint").alias("size_bytes"), decode_utf8(F.col("body")).alias("content")
     )
@@ -136,13 +144,37 @@ def _mapper(system: fs.FileSystem) -> Iterator[Callable]:
             yield pool.map
 
 
-def _file_names(folder: str) -> Iterator[str]:
-    system, path = _open(folder)
+def _visit_files(rows: DataFrame, root: str, path: Column, result: StructField, visit: Callable) -> DataFrame:
+    """Add what ``visit`` finds at each row's path. Neighbouring rows that name the same file share one visit."""
+    root, kind = qualified(rows.sparkSession, root), to_arrow_type(result.dataType)
+
+    def with_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _open(root)
+        with _mapper(system) as each:
+            for batch in batches:
+                for offset in range(0, len(batch), _FILES_PER_BATCH):
+                    part = batch.slice(offset, _FILES_PER_BATCH)
+                    names, distinct = part["_path"].to_pylist(), part["_path"].unique().to_pylist()
+                    found = dict(zip(distinct, each(lambda name: visit(system, base, name), distinct)))
+                    column = pa.array([found[name] for name in names], kind)
+                    yield from pa.table(part).drop_columns("_path").append_column(result.name, column).to_batches()
+
+    checked = rows.withColumn("_path", F.when(_is_plain(path), path))
+    return checked.mapInArrow(with_results, StructType([*rows.schema, result]))
+
+
+def _names(system: fs.FileSystem, folder: str, wants_files: bool) -> Iterator[str]:
+    """The files of a folder, or else its sub-folders. Arrow hands over a remote folder's names all at once."""
     if isinstance(system, fs.LocalFileSystem):
-        with os.scandir(path) as entries:
-            yield from (entry.name for entry in entries if entry.is_file())
+        with os.scandir(folder) as entries:
+            yield from (entry.name for entry in entries if (entry.is_file() if wants_files else entry.is_dir()))
     else:
-        yield from (entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file)
+        entries = system.get_file_info(fs.FileSelector(folder))
+        yield from (entry.base_name for entry in entries if entry.is_file == wants_files)
+
+
+def _is_file(system: fs.FileSystem, base: str, name: str | None) -> bool:
+    return name is not None and system.get_file_info(posixpath.join(base, name)).is_file
 
 
 def _read(system: fs.FileSystem, base: str, name: str | None) -> bytes | None:

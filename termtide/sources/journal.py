@@ -99,8 +99,13 @@ class Journal:
 
     def last_batch(self) -> int:
         """The number of the newest batch. Batches count from 1, so 0 means none."""
-        while (self.output / _batch_name(self._last_batch + 1)).exists():
-            self._last_batch += 1
+        stride = 1
+        while stride:
+            if (self.output / _batch_name(self._last_batch + stride)).exists():
+                self._last_batch += stride
+                stride *= 2
+            else:
+                stride //= 2
         return self._last_batch
 
     def progress(self, number: int | None = None) -> dict:
@@ -113,9 +118,9 @@ class Journal:
         numbers = range(1, self.last_batch() + 1)
         return bisect.bisect_left(numbers, True, key=lambda number: reached(self.progress(number)))
 
-    def read(self, table: Table, after: int = 0) -> DataFrame:
-        """The rows that all batches, or those after the given one, have appended to the table."""
-        return table.load(self.spark, self._locations(table, after))
+    def read(self, table: Table, after: int = 0, until: int | None = None) -> DataFrame:
+        """The rows that all batches, or those ``after`` one and ``until`` another, have appended to the table."""
+        return table.load(self.spark, self._locations(table, after, until))
 
     def read_latest(self, table: Table) -> DataFrame:
         """The newest batch's rows, and thus the current version of a table that is written as a whole."""
@@ -162,8 +167,8 @@ class Journal:
     def _location(self, table: Table, number: int) -> str:
         return f"{self.output}/{_batch_name(number)}/{table.name}"
 
-    def _locations(self, table: Table, after: int) -> list[str]:
-        return [self._location(table, number) for number in range(after + 1, self.last_batch() + 1)]
+    def _locations(self, table: Table, after: int, until: int | None = None) -> list[str]:
+        return [self._location(table, number) for number in range(after + 1, (until or self.last_batch()) + 1)]
 
 
 class Batch:

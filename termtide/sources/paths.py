@@ -41,6 +41,7 @@ class SharedPath:
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_when_application_ends(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -1,6 +1,7 @@
 """Bringing exported tables back to life: a log as a stream, files as a folder, objects as a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from termtide.partitioning import spread
 from termtide.sources.files import write_files
 from termtide.sources.paths import SharedPath
 from termtide.sources.scratch import scratch_folder
-from termtide.sources.stores import FileStore
+from termtide.sources.stores import FileStore, HashedStore
 
 WAVES = 3
 
@@ -24,13 +25,16 @@ def write_waves(log: DataFrame, waves: int = WAVES) -> list[SharedPath]:
     return [wave for number in range(slices.count) if (wave := folder / f"{SLICE}={number}").exists()]
 
 
-def replay_log(log: DataFrame, start: Callable[[list[str]], StreamingQuery], waves: int = WAVES) -> None:
-    """Start a query on a list of topics, feed it the log wave by wave, and stop it."""
-    topic, waiting = SharedPath(log.sparkSession, scratch_folder(log.sparkSession)), write_waves(log, waves)
-    query = start([f"{topic}/wave-*"])
+def replay_logs(logs: Sequence[DataFrame], start: Callable[[list[str]], StreamingQuery], waves: int = WAVES) -> None:
+    """Start a query on one topic for each log, feed it the logs side by side and wave by wave, and stop it."""
+    topics = [SharedPath(log.sparkSession, scratch_folder(log.sparkSession)) for log in logs]
+    waiting = [write_waves(log, waves) for log in logs]
+    query = start([f"{topic}/wave-*" for topic in topics])
     try:
-        for number, wave in enumerate(waiting):
-            wave.rename_to(topic / f"wave-{number}")
+        for number, arriving in enumerate(zip_longest(*waiting)):
+            for topic, wave in zip(topics, arriving):
+                if wave:
+                    wave.rename_to(topic / f"wave-{number}")
             query.processAllAvailable()
     finally:
         query.stop()
@@ -55,7 +59,7 @@ def new_store(spark: SparkSession, *buckets: str) -> FileStore:
     root = SharedPath(spark, scratch_folder(spark))
     for bucket in buckets:
         (root / bucket).make_folder()
-    return FileStore(spark, str(root))
+    return HashedStore(spark, str(root))
 
 
 def restore_store(stored_objects: DataFrame, *buckets: str) -> FileStore:

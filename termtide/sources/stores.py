@@ -35,20 +35,30 @@ class FileStore:
         if not files.is_folder(posixpath.join(self.root, bucket)):
             raise FileNotFoundError(f"There is no bucket {bucket} in {self.root}")
 
-    def list(self, bucket: str, folder: str) -> DataFrame:
-        """The ``object_uri`` of each object directly in a bucket's folder."""
-        location = posixpath.join(self.root, bucket, folder)
-        if not files.is_folder(location):
-            return self._spark.createDataFrame([], "object_uri string")
-        uri = F.concat(F.lit(uri_prefix(bucket, folder)), "file_path")
-        return files.list_files(self._spark, location).select(uri.alias("object_uri"))
+    def probe(self, rows: DataFrame, uri: str) -> DataFrame:
+        """Add ``is_stored``: whether there is an object at column ``uri``."""
+        return files.probe_files(rows, self.root, self._place(F.col(uri)))
 
     def fetch(self, rows: DataFrame, uri: str) -> DataFrame:
-        return files.read_files(rows, self.root, _place(F.col(uri)))
+        return files.read_files(rows, self.root, self._place(F.col(uri)))
 
     def put(self, rows: DataFrame, uri: Column, body: Column) -> int:
         """Store each row's body at its URI, overwriting nothing, and return how many objects were written."""
-        return files.write_files(rows, self.root, _place(uri), body)
+        return files.write_files(rows, self.root, self._place(uri), body)
+
+    def _place(self, uri: Column) -> Column:
+        return F.when(key_of(uri).isNotNull(), without_prefix(uri, SCHEME))
+
+
+class HashedStore(FileStore):
+    """A folder whose files are named by the digest of their URI.
+
+    It holds any key that an object store allows, also those that no file can have as its path: a folder marker,
+    one with ``//`` or ``..`` in it, or both ``a`` and ``a/b``.
+    """
+
+    def _place(self, uri: Column) -> Column:
+        return F.overlay(F.sha2(uri, 256), F.lit("/"), 3, 0)
 
 
 class TableStore:
@@ -67,7 +77,3 @@ class TableStore:
         tasks = task_count(rows.sparkSession, wanted.rows, DOCUMENTS_PER_TASK)
         found = salted_join(naming, objects, uri, "left", salt_by="seq", rows_per_salt=ROWS_PER_COPY, tasks=tasks)
         return not_naming.unionByName(found, allowMissingColumns=True)
-
-
-def _place(uri: Column) -> Column:
-    return F.when(key_of(uri).isNotNull(), without_prefix(uri, SCHEME))

@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termtide import schemas
 
 # Spark ships its Avro file format under this class name; the short name needs an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+MAX_BATCH_BYTES = "spark.termtide.maxBatchBytes"
+
 TABLE_SCHEMAS = {
     "source_files": schemas.SOURCE_FILE,
     "stored_objects": schemas.STORED_OBJECT,
@@ -32,12 +35,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_topics(spark: SparkSession, topics: Sequence[str], schema: str, *, streaming: bool = False) -> DataFrame:
-    """The union of several topics, with nothing removed.
+    """Several topics as one log, with nothing removed.
+
+    Each topic may count its ``seq`` on its own, so the ``i``-th of ``n`` gets ``seq * n + i``. That keeps every
+    topic's order and tells all records apart, on every run with the same list. Folders that share one
+    numbering keep it if they are given as one glob.
+    """
+    parts = topic_parts(spark, topics, schema, streaming=streaming)
+    if len(parts) > 1 and "seq" in parts[0].columns:
+        parts = [part.withColumn("seq", F.col("seq") * len(parts) + number) for number, part in enumerate(parts)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def position_in_topic(topic_count: int) -> Column:
+    """The ``seq`` that a record had in its own topic, before ``read_topics`` united that many."""
+    return F.call_function("div", F.col("seq") - F.pmod("seq", F.lit(topic_count)), F.lit(topic_count))
+
+
+def topic_parts(spark: SparkSession, topics: Sequence[str], schema: str, *, streaming: bool = False) -> list[DataFrame]:
+    """Each topic as it is stored.
 
     A topic is a folder of Parquet files or a glob of such folders. A glob that ends in ``.avro`` means Avro files.
+    If the session sets ``MAX_BATCH_BYTES``, a stream works off a backlog in batches of that size, oldest files first.
     """
     if isinstance(topics, str) or not topics:
         raise ValueError("Give the topics as a non-empty list of locations")
     reader = (spark.readStream if streaming else spark.read).schema(schema)
-    parts = [reader.load(topic, AVRO if topic.endswith(".avro") else "parquet") for topic in topics]
-    return reduce(DataFrame.unionByName, parts)
+    if streaming and (limit := spark.conf.get(MAX_BATCH_BYTES, None)):
+        reader = reader.option("maxBytesPerTrigger", limit)
+    return [reader.load(topic, AVRO if topic.endswith(".avro") else "parquet") for topic in topics]

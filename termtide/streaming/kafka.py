@@ -1,6 +1,6 @@
 """Bridges between Kafka topics and stages. Talking to a broker needs Spark's Kafka connector on the class path."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from termtide.operators.ordering import Slices, running_count
 from termtide.partitioning import DOCUMENTS_PER_TASK
 from termtide.sources.journal import Batch, Table
 from termtide.sources.tables import read_topics
+from termtide.streaming.publisher import in_key_order
 from termtide.streaming.runner import paced, start_job
 
 IMPORTED_POINTERS = Table("pointers", schemas.POINTER)
@@ -65,6 +66,20 @@ def outgoing_records(spark: SparkSession, stages: Sequence[str], score_schema_id
     return rows.select(F.col("doc_key").alias("key"), value.alias("value"))
 
 
+def start_keyed_export(
+    spark: SparkSession, stage: str, send: Callable[[DataFrame], None], checkpoint: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Pass a stage of keyed messages to ``send`` batch by batch, with each key's messages in one task and in order."""
+    messages = read_topics(spark, [stage], schemas.KEYED_MESSAGE, streaming=True)
+    writer = messages.writeStream.foreachBatch(lambda batch, _: send(in_key_order(batch).select("key", "value")))
+    return paced(writer, every).start(checkpointLocation=checkpoint)
+
+
+def producer(servers: str, topic: str) -> Callable[[DataFrame], None]:
+    """Sends rows of ``key`` and ``value`` to a Kafka topic."""
+    return lambda records: records.write.save(format="kafka", topic=topic, **{"kafka.bootstrap.servers": servers})
+
+
 def start_export(
     records: DataFrame, servers: str, topic: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:

@@ -19,6 +19,7 @@ from termtide.operators.validation import DEAD_LETTER_FIELDS, MAX_CHARS
 from termtide.partitioning import DOCUMENTS_PER_TASK, spread
 from termtide.sources.files import TEXT_FILES, list_files, read_files
 from termtide.sources.journal import Batch, Journal, State, Table
+from termtide.sources.scratch import Workspace
 from termtide.sources.stores import ObjectStore
 from termtide.sources.tables import read_topics
 from termtide.streaming.runner import first_deliveries, start_job, start_query
@@ -97,9 +98,13 @@ def start_folder_watcher(
     journal = Journal(spark, output)
 
     def poll(_tick: DataFrame, _micro_batch: int) -> None:
-        unseen = list_files(spark, folder, file_filter).join(journal.read_state(SEEN_FILES), "file_path", "left_anti")
-        if unseen.isEmpty():
-            return
+        listed = list_files(spark, folder, file_filter)
+        with Workspace(spark) as work:
+            unseen = work.store(listed.join(journal.read_state(SEEN_FILES), "file_path", "left_anti"))
+            if not unseen.isEmpty():
+                take_in(unseen)
+
+    def take_in(unseen: DataFrame) -> None:
         with journal.next_batch() as batch:
             names = batch.write(SEEN_FILES, unseen).toDF("doc_key")
             slices = Slices(names, "doc_key", rows_per_slice=DOCUMENTS_PER_TASK)

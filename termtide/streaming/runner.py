@@ -55,7 +55,7 @@ def first_deliveries(batch: Batch, rows: DataFrame) -> DataFrame:
     order needs none, and no row is ever dropped for being late.
     """
     count, first, last = rows.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    fresh = rows.dropDuplicates(["seq"])
+    fresh = _without_copies(rows)
     if count:
 
         def overlaps(progress: dict) -> bool:
@@ -67,3 +67,12 @@ def first_deliveries(batch: Batch, rows: DataFrame) -> DataFrame:
         batch.progress["last_delivered"] = max(last, batch.progress.get("last_delivered", last))
     batch.add(DELIVERED, rows)
     return batch.stash(spread(fresh, count))
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """One row for each ``seq``. Different rows under one are an error, since dropping either would lose a record."""
+    content, others = F.xxhash64(*rows.columns), [column for column in rows.columns if column != "seq"]
+    clash = F.format_string("Different records have seq %s; give separately numbered inputs as separate topics", "seq")
+    alike = (F.min(content) == F.max(content)).alias("alike")
+    merged = rows.groupBy("seq").agg(alike, *(F.first(column).alias(column) for column in others))
+    return merged.select(F.when(F.col("alike"), F.col("seq")).otherwise(F.raise_error(clash)).alias("seq"), *others)

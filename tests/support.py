@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termtide import partitioning, schemas
-from termtide.operators import joins, lemmatizer
+from termtide.operators import joins
 from termtide.sources import journal, stores
 from termtide.sources.paths import SharedPath
 
@@ -113,12 +113,11 @@ def stop_at_publishing(output: str, *, published: bool = False) -> Iterator[None
 
 @contextmanager
 def everything_large() -> Iterator[None]:
-    """Send even tiny inputs down the paths for large ones: salted joins, joined word lists and snapshots."""
+    """Send even tiny inputs down the paths for large ones: salted joins and snapshots."""
     with (
         patch.object(partitioning, "BROADCAST_BYTES", -1),
         patch.object(joins, "ROWS_PER_SALT", 5),
         patch.object(stores, "ROWS_PER_COPY", 1),
-        patch.object(lemmatizer, "MAX_INLINE_WORDS", 0),
         patch.object(journal, "BATCHES_PER_SNAPSHOT", 2),
     ):
         yield

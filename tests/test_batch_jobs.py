@@ -45,6 +45,17 @@ def test_increments_survive_repeats_overlaps_and_stops(spark, tmp_path):
     assert_same_rows(scores, plain.serial_scores(records))
 
 
+def test_a_record_that_turns_up_late_is_scored_exactly_once(spark, tmp_path):
+    records = numbered(("a", ["x"]), ("b", ["x", "y"]), ("empty", []), ("c", ["z"]))
+    on_time = records[:1] + records[2:]
+    for log in (on_time, records, records):
+        scoring.score_increment(lemma_log(spark, log), f"{tmp_path}/state", f"{tmp_path}/out")
+    output, expected = Journal(spark, f"{tmp_path}/out"), plain.serial_scores(on_time + records[1:2])
+    assert output.last_batch() == 2
+    assert_same_rows(rows_of(output.read(scoring.SCORES), "seq", "doc_key", "term", "tf_idf"), expected)
+    assert_same_rows(rows_of(output.read_state(scoring.TOP_TERMS).drop("batch")), plain.top_terms(expected))
+
+
 def test_upserts_may_come_in_any_order_and_twice(spark, tmp_path):
     records = random_records(60) + [(900, "a", None)]
     for piece in (records[40:], records[:20], records[40:], records[20:40]):

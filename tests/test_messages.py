@@ -42,6 +42,14 @@ def test_lists_survive_encoding_and_decoding(spark):
     assert rows_of(rows) == [([],), ([""],), (["a", "a"],), (["é" * 100] * 70,), (None,)]
 
 
+def test_lists_may_be_very_long_or_come_in_blocks(spark):
+    long_list = [f"w{number}" for number in range(70_000)]
+    in_blocks = wire.LEMMAS_HEADER + b"\x03\x7e\x02a\x02b" + b"\x82\x00\x02c" + b"\x00"
+    endless = wire.LEMMAS_HEADER + b"\x80" * 10 + b"\x00"
+    values = frame(spark, zip([plain.framed_lemmas(long_list), in_blocks, endless]), "value binary")
+    assert rows_of(values.select(wire.unframe(F.col("value"))["lemmas"])) == [(long_list,), (list("abc"),), (None,)]
+
+
 def test_no_damage_raises_an_error(spark):
     # Made-up messages, each with a few bytes overwritten, inserted or removed on purpose.
     draw = random.Random(0)

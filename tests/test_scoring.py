@@ -75,6 +75,7 @@ def test_term_rows_stay_in_the_jvm_and_are_never_shuffled(spark):
     plan = plan_of(arrival_scores(lemma_log(spark, random_records(40))))
     assert "Python" not in plan and "SinglePartition" not in plan and "Join" not in plan
     assert plan.index("Generate inline") < plan.index("Exchange")
+    assert plan.lower().count("exchange shufflepartitionidpassthrough") == 1
 
 
 def test_stale_stamps_are_repaired_lane_by_lane(spark):

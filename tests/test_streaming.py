@@ -1,6 +1,7 @@
 """Continuous jobs lose and repeat nothing, wherever they are stopped."""
 
 import hashlib
+import os
 import struct
 from datetime import UTC, date, datetime
 
@@ -10,15 +11,19 @@ from pyspark.errors import StreamingQueryException
 
 from termtide import schemas
 from termtide.jobs.flow import FILE_DEAD_LETTERS, FILE_LEMMAS
+from termtide.jobs.ingest import POINTERS, Ingest, ingest_folder
 from termtide.jobs.lemmas import DEAD_LETTERS, LEMMAS, TEXTS
 from termtide.jobs.logs import MESSAGES
 from termtide.jobs.scoring import DOCUMENT_COUNTS, NULL_LISTS, SCORES, TERM_FREQUENCIES, TOP_TERMS, backfill
 from termtide.operators.english import english_lemmatizer
 from termtide.operators.payloads import Offload
+from termtide.plans import streams
+from termtide.plans.common_sql import best_terms, scored
 from termtide.sources import journal
 from termtide.sources.journal import Journal
 from termtide.sources.stores import FileStore
-from termtide.streaming import kafka, monitors, scorer, vocabulary
+from termtide.sources.tables import MAX_BATCH_BYTES
+from termtide.streaming import kafka, monitors, publisher, scorer, stamped, vocabulary
 from termtide.streaming.flow import start_flow
 from termtide.streaming.lemmatizer import (
     DEAD_MESSAGES,
@@ -67,7 +72,7 @@ def run_with_stops(spark, tmp_path):
     return run
 
 
-def test_scorer_publishes_all_its_outputs_once(run_with_stops, monkeypatch):
+def test_scorer_publishes_all_its_outputs_once(spark, tmp_path, run_with_stops, monkeypatch):
     monkeypatch.setattr(journal, "BATCHES_PER_SNAPSHOT", 2)
     monkeypatch.setattr(journal, "SMALL_STATE_BYTES", 0)
     records = random_records(60)
@@ -84,10 +89,87 @@ def test_scorer_publishes_all_its_outputs_once(run_with_stops, monkeypatch):
     updates = rows_of(output.read(TOP_TERMS).orderBy("doc_key", "batch"), "doc_key", "tf_idf", "term")
     assert updates == sorted(set(updates))
 
+    second_half = f"{tmp_path}/second-half"
+    stamped.start_stamped_scorer(spark, [TERM_FREQUENCIES.topic(str(output.output))], second_half).awaitTermination()
+    assert_same_rows(rows_of(Journal(spark, second_half).read(stamped.REPAIRED_SCORES), *SCORE), scores)
+
+
+def test_lanes_keep_their_counts_across_restarts(run_with_stops):
+    stamps = [(0, "x", 1), (1, "x", 90), (0, "x", 1), (0, "z", 5), (0, "x", 2), (1, "y", 3)]
+    rows = numbered(*[("key", lane, term, 1.0, count) for lane, term, count in stamps])
+    schema = f"{schemas.ENVELOPE}, lane int, term string, tf double, document_count bigint"
+    output = run_with_stops(stamped.start_stamped_scorer, [rows[:2], rows[2:4], rows[4:]], schema)
+    counts = rows_of(output.read(stamped.REPAIRED_SCORES).orderBy("seq"), "df", "effective_count")
+    assert counts == [(1, 1), (1, 90), (2, 2), (1, 5), (3, 5), (1, 90)]
+
+
+def test_keyed_messages_leave_once_and_in_order(spark, tmp_path, run_with_stops):
+    records = numbered(("a", ["x"]), ("b", []), ("a", ["y"]), ("a", ["z"]))
+    run_with_stops(publisher.start_score_publisher, [records[:2], records[2:3], records[3:]])
+
+    def sent(table):
+        received = []
+        job = table.topic(f"{tmp_path}/out"), lambda batch: received.extend(rows_of(batch)), f"{tmp_path}/{table.name}"
+        kafka.start_keyed_export(spark, *job).awaitTermination()
+        return received
+
+    assert sent(publisher.COUNT_MESSAGES) == [(bytes(4), count.to_bytes(8)) for count in (1, 2, 3, 4)]
+    assert [value[6:7] for _, value in sent(publisher.TOP_TERM_MESSAGES)] == [b"x", b"y", b"z"]
+    assert (b"y", b"\x00\x00\x00\x00\x03\x02a" + struct.pack("<d", 1) + b"\x06") in sent(publisher.FREQUENCY_MESSAGES)
+
+
+def test_the_scorers_messages_decode_to_its_four_outputs(spark, data_dir, sql):
+    expected = sql(f"""
+        WITH {scored()}
+        SELECT 'term-frequencies', term, seq, term, doc_key, tf, document_count, NULL::DOUBLE FROM scores
+        UNION ALL SELECT 'scores', doc_key, seq, term, NULL, NULL, NULL, tf_idf FROM scores
+        UNION ALL SELECT 'document-counts', '0', NULL, NULL, NULL, NULL, count(*), NULL FROM records
+        UNION ALL SELECT 'most-important-term', doc_key, NULL, term, NULL, NULL, NULL, tf_idf
+                  FROM ({best_terms("scores", "doc_key")})""")
+    rows = rows_of(streams.scorer_messages_stream(spark, data_dir))
+    assert_same_rows([row[:2] + row[3:] for row in rows], expected.fetchall())
+    in_order = [(output, key, seq) for output, key, _, seq in sorted(row[:4] for row in rows)]
+    assert len({row[:3] for row in rows}) == len(rows) and in_order == sorted(in_order)
+
+
+def test_independent_ingests_lose_no_record_across_a_restart(spark, tmp_path, store):
+    for source in ("east", "west"):
+        folder = write_files(tmp_path / source, {f"{number}.txt": source.encode() for number in range(3)})
+        ingest_folder(spark, Ingest(folder, store, "b", source), f"{tmp_path}/from-{source}")
+    topics = [POINTERS.topic(f"{tmp_path}/from-{source}") for source in ("east", "west")]
+    job = spark, topics, store, english_lemmatizer(spark), f"{tmp_path}/out"
+    with stop_at_publishing(job[-1]):
+        start_flow(*job).awaitTermination()
+    start_flow(*job).awaitTermination()
+    output = Journal(spark, job[-1])
+    assert (output.read(TEXTS).count(), output.read_state(TOP_TERMS).count()) == (6, 6)
+
+    with pytest.raises(StreamingQueryException, match="Different records have seq"):
+        start_loader(spark, [POINTERS.topic(f"{tmp_path}/from-*")], store, f"{tmp_path}/mixed").awaitTermination()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    records, session = random_records(20), spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES, "1")
+    for age, wave in enumerate([records[:10], records[10:]]):
+        deliver(tmp_path / f"wave-{age}", wave)
+        os.utime(next((tmp_path / f"wave-{age}").iterdir()), (age + 1, age + 1))
+    scorer.start_top_terms(session, [f"{tmp_path}/wave-*"], f"{tmp_path}/out").awaitTermination()
+    output = Journal(spark, f"{tmp_path}/out")
+    assert output.last_batch() == 2
+    assert_same_rows(rows_of(output.read(SCORES), *SCORE), plain.serial_scores(records))
+
+
+def test_the_sketch_counts_each_record_once_across_restarts(spark, run_with_stops):
+    waves = [[(1, "a", ["x", "x", "y"])], [(2, "b", ["x"])], [(3, "a", ["x"])]]
+    output, terms = run_with_stops(vocabulary.start_frequency_sketch, waves), frame(spark, zip("xy"), "term string")
+    assert sorted(rows_of(vocabulary.estimate_frequencies(output, terms))) == [("x", 3, 3), ("y", 3, 1)]
+
 
 def test_a_lagging_topic_is_scored_when_it_arrives(spark, tmp_path):
     records, output = random_records(30), str(tmp_path / "out")
-    topics = deliver(tmp_path / "quick", records[::2]) + deliver(tmp_path / "slow", [])
+    deliver(tmp_path / "quick", records[::2])
+    topics = [f"{tmp_path}/{{quick,slow}}"]
     scorer.start_top_terms(spark, topics, output).awaitTermination()
     deliver(tmp_path / "slow", records[1::2])
     scorer.start_top_terms(spark, topics, output).awaitTermination()
@@ -95,12 +177,13 @@ def test_a_lagging_topic_is_scored_when_it_arrives(spark, tmp_path):
     assert_same_rows(rows_of(Journal(spark, output).read(SCORES), *SCORE), expected)
 
 
-def test_the_stream_takes_over_where_the_backfill_ended(spark, tmp_path):
+def test_the_stream_takes_over_where_the_backfill_ended_and_scores_what_it_missed(spark, tmp_path):
     records, output = random_records(40), str(tmp_path / "out")
+    history, missed = records[:17] + records[20:25], records[17:20]
     for _ in range(2):
-        scored = backfill(lemma_log(spark, records[:25]), output)
+        backfilled = backfill(lemma_log(spark, history), output)
     scorer.start_scorer(spark, deliver(tmp_path / "topic", records[15:]), output).awaitTermination()
-    assert_same_rows(rows_of(scored.read(SCORES), *SCORE), plain.serial_scores(records))
+    assert_same_rows(rows_of(backfilled.read(SCORES), *SCORE), plain.serial_scores(history + missed + records[25:]))
 
 
 def test_resends_are_recognised_across_restarts(run_with_stops):

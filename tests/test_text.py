@@ -2,7 +2,7 @@
 
 import random
 import time
-from contextlib import nullcontext
+from functools import partial
 
 import pytest
 import regex
@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from termtide import schemas
 from termtide.functions.text import TOKEN_PATTERN, decode_utf8, tokens, truncate_text, words
 from termtide.operators.english import english_lemmatizer
-from termtide.operators.language_models import ending_model
+from termtide.operators.language_models import ending_model, strict_model
 from termtide.operators.lemmatizer import LexiconLemmatizer, ModelLemmatizer, lemmatize_texts
 from termtide.operators.word_lists import suggested_entries
 from termtide.plans import lemmas
 from termtide.plans.common_sql import RESOLVED_TEXTS
 from termtide.plans.lemmas_sql import RECORD_OUTCOMES
 from termtide.sources.tables import read_topics
-from tests.support import assert_same_rows, deliver, everything_large, frame, plan_of, rows_of
+from tests.support import assert_same_rows, deliver, frame, plan_of, rows_of
 
 
 def outcomes(spark, lemmatizer, texts, *columns, **options):
@@ -73,17 +73,21 @@ def test_english_rules(spark):
 def test_english_query_covers_every_processable_document(spark, data_dir, sql):
     result = {doc_id: (joined, count) for doc_id, joined, count in rows_of(lemmas.lemmatize_english(spark, data_dir))}
     assert set(zip(result)) == set(sql("SELECT doc_id FROM documents WHERE text IS NOT NULL").fetchall())
-    assert result[-1] == ("i̇stanbul οδος cafe geese wasp 𐐨𐐩", 6)
+    assert result[-1] == ("i̇stanbul οδος cafe goose wasp 𐐨𐐩", 6)
 
 
-@pytest.mark.parametrize("setting", [nullcontext, everything_large])
-def test_words_are_tested_before_one_lookup(spark, setting):
+def test_nouns_that_the_plural_rule_would_get_wrong(spark):
+    plurals = "series species news movies knives wolves buses heroes lens lenses shoes houses crises caches valves"
+    singulars = "series species news movie knife wolf bus hero lens lens shoe house crisis cache valve"
+    assert outcomes(spark, english_lemmatizer(spark), [plurals], "lemmas") == [(singulars.split(),)]
+
+
+def test_words_are_tested_before_one_lookup(spark):
     lexicon = [("is", "be"), ("went", "goes"), ("goes", "go"), ("thee", "the"), ("blank", "")]
     lemmatizer = LexiconLemmatizer(
         frame(spark, [("the",), ("is",), ("the",)], schemas.STOP_WORD), frame(spark, lexicon, schemas.LEXICON_ENTRY)
     )
-    with setting():
-        found = outcomes(spark, lemmatizer, ["THE Went is thee went other blank", "the 42", "", None], "lemmas")
+    found = outcomes(spark, lemmatizer, ["THE Went is thee went other blank", "the 42", "", None], "lemmas")
     assert found == [(["goes", "the", "goes", "other", ""],), ([],), ([],), (None,)]
 
 
@@ -93,9 +97,12 @@ def test_short_word_lists_need_no_shuffle_no_python_and_no_copy_per_row(spark):
     assert "Exchange" not in plan and "Python" not in plan and "AS _buckets" not in plan
 
 
-def test_the_lemmatizer_works_on_a_plain_stream(spark, tmp_path):
+def test_a_large_lexicon_works_on_a_plain_stream(spark, tmp_path):
+    entries = [("mice", "mouse")] + [(f"form{number}", "lemma") for number in range(200_000)]
+    stop_words = frame(spark, [("the",)], schemas.STOP_WORD)
+    lemmatizer = LexiconLemmatizer(stop_words, frame(spark, entries, schemas.LEXICON_ENTRY))
     topics = deliver(tmp_path / "topic", [(1, "key", "The mice", None)], schemas.TEXT)
-    lemmatized = lemmatize_texts(read_topics(spark, topics, schemas.TEXT, streaming=True), english_lemmatizer(spark))
+    lemmatized = lemmatize_texts(read_topics(spark, topics, schemas.TEXT, streaming=True), lemmatizer)
     writer = lemmatized.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
     writer.start(f"{tmp_path}/out").awaitTermination()
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "lemmas") == [(["mouse"],)]
@@ -113,11 +120,25 @@ def test_a_text_on_which_the_model_fails_does_not_stop_the_others(spark):
         return {"nothing": None, "numbers": [1], "string": "abc"}.get(text, text.split())
 
     texts = ["a b", "poison", "nothing", "numbers", "string", "c"]
-    found = outcomes(spark, ModelLemmatizer(lambda: model), texts, "lemmas", "reason", "cause")
+    found = outcomes(spark, ModelLemmatizer(lambda: partial(map, model)), texts, "lemmas", "reason", "cause")
     assert [row[:2] for row in found] == [(["a", "b"], None), *[(None, "model_error")] * 4, (["c"], None)]
     assert found[1][2] == "RuntimeError: cannot tag this"
 
 
+def test_a_failing_models_dead_letters_keep_the_exception(spark, data_dir, sql):
+    texts = sql(f"WITH {RESOLVED_TEXTS} SELECT seq, doc_key, content FROM texts WHERE length(content) <= 1000000")
+    expected = [
+        (seq, key, "Could not process text", text, "ValueError", f"bad character at {damage.start() + 1}")
+        for seq, key, text in texts.fetchall()
+        if (damage := regex.search("[\ufffd\ufeff]", text))
+    ]
+    letters = rows_of(lemmas.model_errors_stream(spark, data_dir))
+    assert_same_rows([letter[:-1] for letter in letters], expected)
+    assert letters and all("in lemmas_of" in stack_trace for *_, stack_trace in letters)
+    in_one_run = lemmas.lemmatize_with_model(spark, data_dir, strict_model)
+    assert in_one_run.where(F.col("cause").startswith("ValueError")).count() == len(expected)
+
+
 def test_a_model_that_does_not_load_fails_the_job(spark):
     def load():
         raise OSError("no such model")
@@ -132,8 +153,8 @@ def test_ending_model_reduces_words_it_has_not_seen(spark, sql):
     training = [entry for entry in entries if entry[1] not in held_out_lemmas]
     held_out = [entry for entry in entries if entry[1] in held_out_lemmas]
     model = ending_model(frame(spark, training, schemas.LEXICON_ENTRY), frame(spark, [("the",)], schemas.STOP_WORD))()
-    assert sum(model(f"The {form}") == [lemma] for form, lemma in held_out) >= 0.8 * len(held_out)
-    assert sum(model(lemma) == [lemma] for lemma in held_out_lemmas) >= 0.8 * len(held_out_lemmas)
+    assert sum(model([f"The {form}"]) == [[lemma]] for form, lemma in held_out) >= 0.8 * len(held_out)
+    assert sum(model([lemma]) == [[lemma]] for lemma in held_out_lemmas) >= 0.8 * len(held_out_lemmas)
 
 
 def test_model_query_keeps_the_same_words_and_dead_letters_as_the_lexicon(spark, data_dir, sql):
