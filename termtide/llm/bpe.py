@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from termtide import partitioning
 from termtide.llm.batches import ranges_of_weight
 from termtide.llm.columns import beside, row_key, unpack
-from termtide.llm.tokenizer import WordTokenizer
+from termtide.llm.tokenizer import WordTokenizer, pack_ids, unpack_ids
 from termtide.operators.joins import salted_join
 from termtide.sources.scratch import Workspace, store
 
@@ -36,10 +36,11 @@ def word_table(documents: DataFrame, tokenizer: WordTokenizer, *, text: str = "t
 
 
 def encode_texts(
-    documents: DataFrame, tokenizer: WordTokenizer, *, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame, tokenizer: WordTokenizer, *, packed: bool = False, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Every row with ``ids`` in place of its text: the same ids that the tokenizer gives for the whole text.
 
+    They are a list, or with ``packed`` little-endian 32-bit integers, which are far cheaper to move and to store.
     A null or empty text has no ids, and a long one is encoded whole. Rows are neither merged nor dropped,
     whether their ids are null or repeated, and all other columns pass through.
     """
@@ -59,27 +60,31 @@ def encode_texts(
         first_place = _borders(batch["places"])
         entries[first_place[document] + patch.field("position").to_numpy()] = len(ids) + np.arange(len(patch))
         placed = pa.concat_arrays([ids, patch.field("ids").cast(ids.type)]).take(entries)
-        return pa.ListArray.from_arrays(_borders(placed)[first_place], placed.flatten())
+        lists = pa.ListArray.from_arrays(_borders(placed)[first_place], placed.flatten())
+        return pack_ids(lists) if packed else lists
 
     # The patches grow with the corpus, so they are never broadcast.
     patched = beside(documents, key, patches.hint("merge"))
     places = _emptied(patched.select("row", tokenizer.words(F.col("row")[text]).alias("places"), "patches"), text)
-    return unpack(_for_each_row(places, join_ids, "array<int>"), ids=F.col("result")).drop(text)
+    encoded = _for_each_row(places, join_ids, "binary" if packed else "array<int>")
+    return unpack(encoded, ids=F.col("result")).drop(text)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: WordTokenizer, *, ids: str = "ids") -> DataFrame:
     """Every row with a ``text`` in place of its ids, as the tokenizer decodes them with special tokens kept.
 
-    A null or empty list gives an empty text; null and unknown ids are skipped. Nothing is shuffled.
+    The ids may be packed. None at all give an empty text, and null or unknown ones are skipped. Nothing is shuffled.
     """
-    vocabulary = _broadcast(tokenizer.pieces())
+    vocabulary, is_packed = _broadcast(tokenizer.pieces()), (ids, "binary") in encoded.dtypes
 
     def join_pieces(batch: pa.RecordBatch) -> pa.Array:
         known_ids, pieces = vocabulary.value
-        placed = pieces.take(pc.index_in(batch["places"].flatten(), known_ids)).fill_null(b"")
-        return pc.binary_join(pa.ListArray.from_arrays(_borders(batch["places"]), placed), pa.scalar(b"", placed.type))
+        lists = unpack_ids(batch["places"]) if is_packed else batch["places"]
+        placed = pieces.take(pc.index_in(lists.flatten(), known_ids)).fill_null(b"")
+        return pc.binary_join(pa.ListArray.from_arrays(_borders(lists), placed), pa.scalar(b"", placed.type))
 
-    places = _emptied(encoded.select(F.struct("*").alias("row"), F.col(ids).cast("array<int>").alias("places")), ids)
+    given = F.col(ids) if is_packed else F.col(ids).cast("array<int>")
+    places = _emptied(encoded.select(F.struct("*").alias("row"), given.alias("places")), ids)
     decoded = F.substr(F.col("result"), F.lit(len(tokenizer.separator) + 1)).cast("string")
     return unpack(_for_each_row(places, join_pieces, "binary"), text=F.make_valid_utf8(decoded)).drop(ids)
 
@@ -124,7 +129,9 @@ def _for_each_row(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.Array]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in ranges_of_weight(np.diff(_borders(batch["places"])), _POSITIONS_AT_ONCE):
+            length = pc.list_value_length if pa.types.is_list(batch["places"].type) else pc.binary_length
+            for start, stop in ranges_of_weight(length(batch["places"]).fill_null(0).to_numpy(), _POSITIONS_AT_ONCE):
                 yield pa.record_batch([batch["row"][start:stop], compute(batch[start:stop])], ["row", "result"])
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, StructType([rows.schema["row"], StructField("result", DataType.fromDDL(kind))]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termtide.llm.batches import ranges_of_weight
 from termtide.llm.columns import unpack
-from termtide.llm.tokenizer import WordTokenizer
+from termtide.llm.tokenizer import WordTokenizer, pack_ids
 from termtide.partitioning import MAX_TASKS, spread
 from termtide.sources.scratch import store
 
@@ -80,13 +80,14 @@ def cut_pieces(
     capacity: int,
     end_id: int,
     *,
+    packed: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Each document's ids and ``end_id``, cut every ``capacity``: its id, ``piece``, ``start``, ``length``, ``ids``.
 
     A null or empty text gives one piece that holds just the end id. Every row gives its own pieces, also if its
-    id is null or repeated. Other columns aren't read.
+    id is null or repeated. Other columns aren't read. With ``packed`` the ids are little-endian 32-bit integers.
     """
     encode = tokenizer.batch_encoder()
 
@@ -99,7 +100,8 @@ def cut_pieces(
         numbers = np.arange(len(owners)) - (counts.cumsum() - counts)[owners]
         lengths = np.minimum(sizes[owners] - numbers * capacity, capacity)
         pieces = pa.ListArray.from_arrays(np.concatenate([[0], lengths.cumsum()]), ids)
-        columns = [batch["id"].take(owners), numbers.astype(np.int32), numbers * capacity, lengths, pieces]
+        columns = [batch["id"].take(owners), numbers.astype(np.int32), numbers * capacity, lengths]
+        columns.append(pack_ids(pieces) if packed else pieces)
         return pa.record_batch(columns, [doc_id, "piece", "start", "length", "ids"])
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +110,8 @@ def cut_pieces(
                 yield cut(batch[start:stop])
 
     texts = spread(documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
-    schema = f"`{doc_id}` {dict(texts.dtypes)['id']}, piece int, start bigint, length bigint, ids array<int>"
+    kind = "binary" if packed else "array<int>"
+    schema = f"`{doc_id}` {dict(texts.dtypes)['id']}, piece int, start bigint, length bigint, ids {kind}"
     return texts.select("id", tokenizer.words("text").alias("words")).mapInArrow(cut_all, schema)
 
 
@@ -140,4 +143,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(pieces)
     lengths = F.col("pieces.length").alias("piece_lengths")
-    return sequences.select("sequence_id", F.flatten("pieces.ids").alias("ids"), lengths)
+    # Casts between bytes and strings validate nothing, so array_join serves to concatenate packed ids.
+    as_bytes = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
+    ids = as_bytes if ("ids", "binary") in placed.dtypes else F.flatten("pieces.ids")
+    return sequences.select("sequence_id", ids.alias("ids"), lengths)

@@ -17,7 +17,7 @@ from termtide.llm.line_dedup import dedup_lines
 from termtide.llm.packing import cut_pieces, place_pieces
 from termtide.llm.quality_classifier import fit_quality_model, score_quality
 from termtide.llm.quality_rules import judge_documents
-from termtide.llm.tokenizer import WordTokenizer, packed_ids
+from termtide.llm.tokenizer import WordTokenizer
 from termtide.llm.top_k import quantize, top_k_search
 from termtide.llm.url_filter import judge_urls, rule_table
 from termtide.partitioning import spread
@@ -59,15 +59,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``packed_pieces`` for any table of documents."""
     tokenizer = default_tokenizer(documents.sparkSession, tokenizer_dir)
-    pieces = cut_pieces(documents, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32(packed_ids("ids"))).drop("ids"), SEQUENCE_LENGTH)
+    pieces = cut_pieces(documents, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT, packed=True)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with the SHA-256 of its ids and of the text that they decode to."""
     tokenizer = default_tokenizer(spark, tokenizer_dir)
-    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    digests = {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(packed_ids("ids"), 256)}
+    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer, packed=True)
+    digests = {"n_tokens": (F.length("ids") / 4).cast("bigint"), "ids_sha256": F.sha2("ids", 256)}
     decoded = decode_ids(encoded.withColumns(digests), tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 

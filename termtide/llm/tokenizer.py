@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termtide.functions.terms import bind
+from termtide.llm.batches import as_lists
 from termtide.llm.columns import or_empty, words_of
 
 REMEMBERED_WORDS = 1_000_000
@@ -93,7 +94,7 @@ class WordTokenizer:
             coded = texts.flatten().dictionary_encode()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
             new = [word for word in distinct if word not in known]
-            known.update(zip(new, _as_bytes(_ids_of(tokenizer, new)).to_numpy(zero_copy_only=False)))
+            known.update(zip(new, pack_ids(_ids_of(tokenizer, new)).to_numpy(zero_copy_only=False)))
             placed = pa.array([known[word] for word in distinct], pa.binary()).take(coded.indices)
             for word in new:
                 if len(word) > _LONGEST_REMEMBERED_WORD:
@@ -114,17 +115,18 @@ class WordTokenizer:
         return self.spark.createDataFrame(pa.table(columns), "id int, piece binary")
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the layout of a training shard."""
-    return F.arrow_udf(_as_bytes, "binary")(ids)
-
-
-def _as_bytes(ids: pa.Array) -> pa.Array:
+def pack_ids(ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as little-endian unsigned 32-bit integers, the layout of a training shard."""
     borders = np.concatenate([[0], ids.value_lengths().fill_null(0).to_numpy().cumsum() * 4]).astype(np.int32)
-    values = ids.flatten().to_numpy().astype("<u4")
+    values = ids.flatten().to_numpy().astype("<i4", copy=False)
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(borders), pa.py_buffer(values)])
 
 
+def unpack_ids(packed: pa.Array) -> pa.ListArray:
+    """The inverse of ``pack_ids``, with null as no ids."""
+    return as_lists([np.frombuffer(value.as_buffer() or b"", "<i4") for value in packed], np.int32)
+
+
 def _ids_of(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     # A task has one core; the library's own threads would only take time from the others.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
