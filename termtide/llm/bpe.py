@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def encode_texts(
         common = _broadcast(table.where(is_common).select("word", "ids"))
 
     def join_ids(batch: pa.RecordBatch) -> pa.Array:
-        words, ids = common.value
+        words, ids = _columns_of(common)
         entries = pc.index_in(batch["places"].flatten(), words).fill_null(-1).to_numpy().copy()
         patch = batch["patches"].flatten()
         document = np.arange(len(batch)).repeat(np.diff(_borders(batch["patches"])))
@@ -78,7 +79,7 @@ def decode_ids(encoded: DataFrame, tokenizer: WordTokenizer, *, ids: str = "ids"
     vocabulary, is_packed = _broadcast(tokenizer.pieces()), (ids, "binary") in encoded.dtypes
 
     def join_pieces(batch: pa.RecordBatch) -> pa.Array:
-        known_ids, pieces = vocabulary.value
+        known_ids, pieces = _columns_of(vocabulary)
         lists = unpack_ids(batch["places"]) if is_packed else batch["places"]
         placed = pieces.take(pc.index_in(lists.flatten(), known_ids)).fill_null(b"")
         return pc.binary_join(pa.ListArray.from_arrays(_borders(lists), placed), pa.scalar(b"", placed.type))
@@ -110,8 +111,19 @@ def _rare_ids(texts: DataFrame, tokenizer: WordTokenizer, common: DataFrame, rar
 
 
 def _broadcast(bounded: DataFrame) -> Broadcast:
-    columns = [column.combine_chunks() for column in bounded.toArrow().columns]
-    return bounded.sparkSession.sparkContext.broadcast(columns)
+    """Every executor keeps a copy on disk, so the table is sorted and compressed."""
+    file = pa.BufferOutputStream()
+    pq.write_table(bounded.toArrow().sort_by(bounded.columns[0]), file, compression="zstd", use_dictionary=False)
+    return bounded.sparkSession.sparkContext.broadcast({"file": file.getvalue()})
+
+
+def _columns_of(table: Broadcast) -> list[pa.Array]:
+    """The columns of a broadcast table, which each worker expands once."""
+    shared = table.value
+    if "columns" not in shared:
+        columns = pq.ParquetFile(pa.BufferReader(shared["file"])).read(use_threads=False).columns
+        shared["columns"] = [column.combine_chunks() for column in columns]
+    return shared["columns"]
 
 
 def _emptied(rows: DataFrame, field: str) -> DataFrame:
