@@ -32,7 +32,7 @@ _TIERS_PER_DOUBLING = 8
 
 def word_table(documents: DataFrame, tokenizer: WordTokenizer, *, text: str = "text") -> DataFrame:
     """Each distinct ``word`` of all texts, with its ``count`` and its ``ids``."""
-    words = partitioning.spread(documents.select(text)).select(F.explode(tokenizer.words(text)).alias("word"))
+    words = _word_rows(partitioning.spread(documents.select(F.col(text).alias("text"))), tokenizer)
     return words.groupBy("word").count().withColumn("ids", tokenizer.encode_word("word"))
 
 
@@ -90,6 +90,13 @@ def decode_ids(encoded: DataFrame, tokenizer: WordTokenizer, *, ids: str = "ids"
     return unpack(_for_each_row(places, join_pieces, "binary"), text=F.make_valid_utf8(decoded)).drop(ids)
 
 
+def _word_rows(texts: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    """One row per ``word`` and ``position``. The outer explode of a ready column is compiled, and splits only once."""
+    split = texts.withColumn("words", tokenizer.words("text"))
+    places = split.select(*texts.drop("text").columns, F.posexplode_outer("words").alias("position", "word"))
+    return places.where(F.col("word").isNotNull())
+
+
 def _fits_broadcast(table: DataFrame) -> Column:
     """A condition that selects the commonest words, tier by tier, for as long as they fit a broadcast."""
     tier = F.floor(F.log2("count") * _TIERS_PER_DOUBLING)
@@ -104,8 +111,7 @@ def _fits_broadcast(table: DataFrame) -> Column:
 
 def _rare_ids(texts: DataFrame, tokenizer: WordTokenizer, common: DataFrame, rare: DataFrame) -> DataFrame:
     """For each document ``key``, its ``patches``: the position and ids of each of its rare words."""
-    places = texts.select("key", F.posexplode(tokenizer.words("text")).alias("position", "word"))
-    open_places = places.join(F.broadcast(common.select("word")), "word", "left_anti")
+    open_places = _word_rows(texts, tokenizer).join(F.broadcast(common.select("word")), "word", "left_anti")
     found = salted_join(open_places, rare.drop("count"), "word", salt_by=F.struct("key", "position"), row_counts=rare)
     return found.groupBy("key").agg(F.collect_set(F.struct("position", "ids")).alias("patches"))
 
