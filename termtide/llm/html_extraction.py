@@ -90,7 +90,8 @@ def _scored_paths(nodes: Column) -> Column:
         )
 
     def smoothed(region: Column) -> Column:
-        pooled = F.sqrt((total_of(region["length"]) - total_of(region["link_length"])) * (total_of(region["marks"]) + 1))
+        length = total_of(region["length"]) - total_of(region["link_length"])
+        pooled = F.sqrt(length * (total_of(region["marks"]) + 1))
         return bind(pooled, lambda pooled: F.transform(region, lambda path: _fused(path, pooled)))
 
     paths = _grouped(F.transform(nodes, measured), aggregated)
@@ -110,7 +111,8 @@ def _fused(path: Column, pooled: Column) -> Column:
 
 def _content_nodes(paths: Column, threshold: float) -> Column:
     """The rising numbers of the nodes whose path lies in the region of a strong path."""
-    strong = bind(threshold * F.array_max(paths["score"]), lambda bar: F.filter(paths, lambda path: path["score"] >= bar))
+    best = F.array_max(paths["score"])
+    strong = bind(threshold * best, lambda bar: F.filter(paths, lambda path: path["score"] >= bar))
 
     def within(regions: Column) -> Column:
         return F.filter(paths, lambda path: F.exists(regions, lambda region: F.startswith(path["path"], region)))

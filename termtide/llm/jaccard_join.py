@@ -167,7 +167,8 @@ def _shingled(text: Column, similarity: WordShingles, share: float) -> Column:
                 hashes = similarity.hashes(value.as_py())
                 sizes.append(len(hashes))
                 parts.append(hashes[hashes <= highest])
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), as_lists(parts, np.int64)], ["size", "shingles"])
+            fields = [pa.array(sizes, pa.int64()), as_lists(parts, np.int64)]
+            yield pa.StructArray.from_arrays(fields, ["size", "shingles"])
 
     return shingle(text)
 

@@ -126,14 +126,17 @@ def fit_quality_model(
         features = np.flatnonzero(np.append(weights[:-1], 1))
         return pa.table({"feature": features, "weight": weights[features]})
 
-    trained = examples.toDF("shard", "text", "votes").groupBy("shard").applyInArrow(train, "feature bigint, weight double")
+    by_shard = examples.toDF("shard", "text", "votes").groupBy("shard")
+    trained = by_shard.applyInArrow(train, "feature bigint, weight double")
     sums = trained.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("shards")).toArrow()
     weights = np.zeros(2**FEATURE_BITS + 1, np.float32)
     weights[sums["feature"].to_numpy()] = sums["weight"].to_numpy() / sums["shards"].to_numpy().max(initial=1)
     return QualityModel(labels, weights)
 
 
-def score_quality(documents: DataFrame, model: QualityModel, *, threshold: float = 0.5, text: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, *, threshold: float = 0.5, text: str = "text"
+) -> DataFrame:
     """Every row with its ``quality`` and whether it is ``kept``, which a tie with the threshold is.
 
     A null or wordless text scores 0, and a long one is read whole. Each row is scored alone, so this also

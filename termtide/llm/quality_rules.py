@@ -173,8 +173,8 @@ def _examine(text: Column, rules: QualityRules) -> Column:
 
 def _cleaned(text: Column, rules: QualityRules) -> Column:
     def judged(line: Column, number: Column) -> Column:
-        fault = rules.line_fault(line)
-        return F.struct(number.alias("number"), fault.alias("fault"), F.length(line).alias("length"), line.alias("line"))
+        fault = rules.line_fault(line).alias("fault")
+        return F.struct(number.alias("number"), fault, F.length(line).alias("length"), line.alias("line"))
 
     def summary(lines: Column) -> Column:
         passed = F.filter(lines, lambda line: line["fault"].isNull())

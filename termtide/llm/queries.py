@@ -84,7 +84,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest inner product after quantizing."""
-    vectors = _table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
+    embeddings = _table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
     return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS, exclude_own_id=True)
 
 

@@ -112,7 +112,8 @@ def votes_on(text: Column, labellers: Sequence[Labeller] = LABELLERS) -> Column:
 
 def fit_label_model(texts: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> LabelModel:
     """Estimate the labellers' accuracies from their votes on every ``text``."""
-    tally = sorted(texts.select(F.explode(F.array(votes_on(F.col("text"), labellers)))).groupBy("col").count().collect())
+    votes = texts.select(F.explode(F.array(votes_on(F.col("text"), labellers))).alias("votes"))
+    tally = sorted(votes.groupBy("votes").count().collect())
     patterns = np.array([pattern for pattern, _ in tally]).reshape(len(tally), len(labellers))
     return estimate(patterns, np.array([count for _, count in tally], float))
 

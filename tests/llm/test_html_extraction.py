@@ -34,7 +34,8 @@ PAGES = {
     ),
     "named containers": (
         f'<div class="page has-sidebar"><div id="cookieNotice">{ASIDE}</div><div class="post"><h1>Title</h1>'
-        f'<div class="lead">In short.</div><div class="text">{BODY}</div></div><div class="sidebar">{ASIDE}</div></div>',
+        f'<div class="lead">In short.</div><div class="text">{BODY}</div></div>'
+        f'<div class="sidebar">{ASIDE}</div></div>',
         f"Title In short. {TEXT}",
     ),
     "meaningless names": (
@@ -103,9 +104,9 @@ def test_the_query_finds_the_article_of_every_sample_page(spark, corpus_dir, cor
     assert_same_rows(rows_of(queries.page_texts(spark, corpus_dir)), expected)
 
 
-SOUP = "<p> </p> <li> <td> <tr> </div> <div> <h1> </h2> <a href> <b hidden> <script> <![x <!-- < > &#0; &#xD800; \" x".split()
+SOUP = "<p> </p> <li> <td> <tr> </div> <div> <h1> </h2> <a href> <b hidden> <script> <![x <!-- </> <? < > x".split()
 
 
-@given(st.lists(st.sampled_from([*SOUP, " ", "<span class=ad>", "</>", "<?", "&#" + "9" * 5000 + ";"])))
+@given(st.lists(st.sampled_from([*SOUP, *' "', "&#0;", "&#xD800;", "<span class=ad>", "&#" + "9" * 5000 + ";"])))
 def test_any_tag_soup_can_be_read(parts):
     assert all(text == " ".join(text.split()) != "" and text.encode() for text, *_ in text_nodes("".join(parts)))

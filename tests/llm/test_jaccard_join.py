@@ -24,7 +24,8 @@ def shingle_set(text: str | None, width: int = 5) -> set:
 
 def all_links(rows: list[tuple], threshold: Fraction = Fraction(4, 5)) -> list[tuple]:
     sets = {doc_id: found for doc_id, text in rows if (found := shingle_set(text))}
-    scored = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in combinations(sorted(sets), 2))
+    pairs = combinations(sorted(sets), 2)
+    scored = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in pairs)
     return [(a, b, float(similarity)) for a, b, similarity in scored if similarity >= threshold]
 
 

@@ -108,7 +108,8 @@ def model(spark, corpus_dir):
 
 def test_the_scorer_is_accurate_on_held_out_documents(spark, corpus_sql, model):
     held_out = corpus_sql("SELECT quality::BIGINT, text FROM labels JOIN documents USING (doc_id)")
-    outcomes = Counter(rows_of(score_quality(frame(spark, held_out, "label bigint, text string"), model), "label", "kept"))
+    scored = score_quality(frame(spark, held_out, "label bigint, text string"), model)
+    outcomes = Counter(rows_of(scored, "label", "kept"))
     assert outcomes[1, True] >= 0.99 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] >= 0.9 * (outcomes[0, True] + outcomes[0, False])
 

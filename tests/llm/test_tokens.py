@@ -108,6 +108,12 @@ def test_sharded_sequences_hold_every_token_once(spark, plain_ids):
     assert sum(map(len, sequences.values())) == sum(len(ids) for _, ids in whole)
 
 
+def test_packed_pieces_are_assembled_byte_for_byte(spark):
+    rows = [(7, 2, 1, as_bytes([255])), (7, 0, 2, as_bytes([49_407, 128]))]
+    placed = frame(spark, rows, "sequence_id bigint, offset bigint, length bigint, ids binary")
+    assert rows_of(assemble_sequences(placed)) == [(7, as_bytes([49_407, 128, 255]), [2, 1])]
+
+
 def test_pieces_that_cannot_be_placed_get_nulls(spark):
     lengths = frame(spark, [(None,), (0,), (9,), (4,), (4,)], "length bigint")
     placed = place_pieces(with_clashes(lengths, "offset"), capacity=8)
