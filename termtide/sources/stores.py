@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtide.functions.uris import SCHEME, key_of, uri_prefix, without_prefix
+from termtide.functions.uris import SCHEME, key_of, without_prefix
 from termtide.operators.joins import salted_join
 from termtide.partitioning import DOCUMENTS_PER_TASK, measure, task_count
 from termtide.sources import files

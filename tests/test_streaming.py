@@ -1,6 +1,7 @@
 """Continuous jobs lose and repeat nothing, wherever they are stopped."""
 
 import hashlib
+import math
 import os
 import struct
 from datetime import UTC, date, datetime
@@ -163,7 +164,8 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
 def test_the_sketch_counts_each_record_once_across_restarts(spark, run_with_stops):
     waves = [[(1, "a", ["x", "x", "y"])], [(2, "b", ["x"])], [(3, "a", ["x"])]]
     output, terms = run_with_stops(vocabulary.start_frequency_sketch, waves), frame(spark, zip("xy"), "term string")
-    assert sorted(rows_of(vocabulary.estimate_frequencies(output, terms))) == [("x", 3, 3), ("y", 3, 1)]
+    estimates = rows_of(vocabulary.estimate_frequencies(output, terms))
+    assert_same_rows(estimates, [("x", 3, 3, 0.0), ("y", 3, 1, math.log(3))])
 
 
 def test_a_lagging_topic_is_scored_when_it_arrives(spark, tmp_path):
