@@ -56,7 +56,7 @@ def format_chats(
     with Workspace(turns.sparkSession) as work:
         prefixes = work.store(_prefix_hashes(work.store(messages.select(*_MESSAGE, "stretch").distinct())))
         parted = prefixes.withColumn("part", F.floor((F.col("length") - 1) / turns_per_part))
-        parts = store(parted.select("conv_id", "part").distinct().join(_maximal(prefixes), "conv_id"))
+        parts = store(parted.select("conv_id", "part").distinct().join(_maximal(prefixes, work), "conv_id"))
         overflow = store(parted.where(F.col("part") > 0).select(F.struct(*_MESSAGE).alias("message"), "part"))
 
     keyed = messages.withColumn("message", F.struct(*_MESSAGE))
@@ -100,13 +100,14 @@ def _so_far(messages: DataFrame, combine: Callable[[str], Column], **values: Col
     return seeded.withColumns({name: combine(name).over(so_far) for name in values}).where(F.col("order").isNotNull())
 
 
-def _maximal(prefixes: DataFrame) -> DataFrame:
+def _maximal(prefixes: DataFrame, work: Workspace) -> DataFrame:
     """The ``conv_id`` and ``n_copies`` of the conversations that aren't a proper prefix of another."""
     whole = prefixes.groupBy("conv_id").agg(*(F.max_by(half, "length").alias(half) for half in _HASH))
     distinct = whole.groupBy(*_HASH).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     before = (F.col(half).bitwiseXOR(_own_hash(half)).alias(half) for half in _HASH)
     continued = prefixes.where(F.col("length") > 1).select(*before).distinct()
-    return distinct.join(continued, list(_HASH), "left_anti").select("conv_id", "n_copies")
+    # Unless the copies are collapsed for good, Spark moves the anti-join ahead, and they all meet in one task.
+    return work.store(distinct).join(continued, list(_HASH), "left_anti").select("conv_id", "n_copies")
 
 
 def _own_hash(half: str) -> Column:
