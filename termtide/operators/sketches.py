@@ -15,6 +15,8 @@ HLL_PRECISION = 14
 # A term's count is off by more than 1/100,000 of all counts with a chance of (100,000 / width) ** depth < 0.1%.
 COUNT_MIN_WIDTH = 1 << 20
 COUNT_MIN_DEPTH = 3
+# A KLL sketch of this size is off by less than 0.02% in rank, 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 1 << 14
 
 # Sketches are merged in two steps, so that no task receives one from every other task.
 _MERGE_GROUPS = 64
@@ -55,11 +57,17 @@ def frequent_terms(log: DataFrame, share: float) -> DataFrame:
     return leading.toDF("term", "estimate", "total").where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
 
-def score_quantiles(scores: DataFrame, by: str, percentiles: Sequence[int], accuracy: int = 4000) -> DataFrame:
-    """Each group's ``estimate`` of ``tf_idf`` at each ``percentile``, off by at most ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx("tf_idf", [percentile / 100 for percentile in percentiles], accuracy)
-    groups = scores.groupBy(by).agg(F.count("*").alias("scores"), estimates.alias("estimate"))
-    paired = groups.withColumn("percentile", F.lit(list(percentiles)))
+def score_quantiles(scores: DataFrame, by: str, percentiles: Sequence[int]) -> DataFrame:
+    """Each group's exact number of ``scores`` and its ``estimate`` of ``tf_idf`` at each ``percentile``."""
+    dealt = scores.select(by, _merge_group(), "tf_idf")
+    parts = dealt.groupBy(by, "merge_group").agg(
+        F.count("*").alias("scores"), F.kll_sketch_agg_double("tf_idf", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    groups = parts.groupBy(by).agg(
+        F.sum("scores").alias("scores"), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percentile / 100 for percentile in percentiles]))
+    paired = groups.withColumns({"percentile": F.lit(list(percentiles)), "estimate": estimates})
     rows = paired.select(by, "scores", F.inline(F.arrays_zip("percentile", "estimate")))
     return rows.select(by, "percentile", "scores", "estimate")
 

@@ -50,6 +50,13 @@ def test_score_quantiles(spark, data_dir, sql):
         assert low - 1e-12 <= estimate <= high + 1e-12
 
 
+def test_quantiles_of_far_more_scores_than_the_sketch_holds(spark):
+    scores = spark.range(1_000_000, numPartitions=70).selectExpr("'hot' AS topic", "double(id) AS tf_idf")
+    estimates = rows_of(sketches.score_quantiles(scores, "topic", [25, 50, 99]))
+    assert [row[:3] for row in estimates] == [("hot", percentile, 1_000_000) for percentile in (25, 50, 99)]
+    assert all(abs(estimate - 10_000 * percentile) <= 1_000 for _, percentile, _, estimate in estimates)
+
+
 def test_document_frequency_sketch(spark, data_dir, sql):
     exact = dict(sql(f"WITH {scored()} SELECT term, count(*) FROM frequencies GROUP BY term").fetchall())
     ((records,),) = sql("SELECT count(lemmas) FROM lemma_records").fetchall()
