@@ -20,6 +20,7 @@ from termtide import partitioning, schemas
 from termtide.operators import joins
 from termtide.sources import journal, stores
 from termtide.sources.paths import SharedPath
+from termtide.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 1)
 
@@ -64,6 +65,13 @@ def deliver(topic: Path, records: Iterable[tuple], schema: str = schemas.LEMMA_L
     return [str(topic)]
 
 
+def data_folder(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write the rows of each named table as the ready-made queries expect to find them."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_files(folder: Path, files: dict[str, bytes]) -> str:
     for name, body in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
