@@ -14,7 +14,7 @@ from termtide import schemas
 from termtide.jobs.flow import FILE_DEAD_LETTERS, FILE_LEMMAS
 from termtide.jobs.ingest import POINTERS, Ingest, ingest_folder
 from termtide.jobs.lemmas import DEAD_LETTERS, LEMMAS, TEXTS
-from termtide.jobs.logs import MESSAGES
+from termtide.jobs.logs import MESSAGES, REJECTED_MESSAGES
 from termtide.jobs.scoring import DOCUMENT_COUNTS, NULL_LISTS, SCORES, TERM_FREQUENCIES, TOP_TERMS, backfill
 from termtide.operators.english import english_lemmatizer
 from termtide.operators.payloads import Offload
@@ -243,6 +243,37 @@ def test_forms_of_the_text_stage(spark, tmp_path, store, form, max_bytes, table,
     assert rows_of(Journal(spark, output).read(table).drop(*schemas.ENVELOPE_COLUMNS)) == [expected]
 
 
+def test_offloaded_texts_are_stored_and_announced_once_across_stops(tmp_path, run_with_stops, store):
+    pointers = numbered(("a", "s3://b/birds"), ("b", "s3://b/void"), ("c", "s3://b/birds"))
+    options = {"store": store, "form": "strings", "offload": Offload(store, "b", max_bytes=4)}
+    output = run_with_stops(start_loader, [pointers[:1], pointers[:2], pointers[1:]], schemas.POINTER, **options)
+    reference = f"\x01s3://b/texts/values/{BIRDS_DIGEST}".encode()
+    assert sorted(rows_of(output.read(MESSAGES), "seq", "payload")) == [(1, reference), (2, b"\x00"), (3, reference)]
+    assert [path.read_bytes() for path in tmp_path.glob("store/b/texts/values/*")] == [b"birds"]
+
+
+def test_each_message_is_lemmatized_or_set_aside_once_across_stops(spark, tmp_path, run_with_stops, store):
+    write_files(tmp_path / "store", {"b/framed": plain.framed_text("Geese")})
+    messages = numbered(("a", b"\x00" + plain.framed_text("Mice")), ("b", b"bare"), ("c", b"\x01s3://b/framed"))
+    options = {"store": store, "lemmatizer": english_lemmatizer(spark), "error_output": str(tmp_path / "errors")}
+    waves = [messages[:2], messages[1:], messages[:1]]
+    output = run_with_stops(start_message_lemmatizer, waves, schemas.MESSAGE, **options)
+    expected = [(1, b"\x00" + plain.framed_lemmas(["mouse"])), (3, b"\x00" + plain.framed_lemmas(["goose"]))]
+    assert sorted(rows_of(output.read(MESSAGES), "seq", "payload")) == expected
+    assert rows_of(Journal(spark, options["error_output"]).read(DEAD_MESSAGES), "seq", "payload") == [(2, b"bare")]
+
+
+def test_inline_and_offloaded_lists_are_scored_once_across_stops(tmp_path, run_with_stops, store):
+    write_files(tmp_path / "store", {"b/framed": plain.framed_lemmas(["y", "y", "z"])})
+    inline = b"\x00" + plain.framed_lemmas(["x", "y"])
+    messages = numbered(("a", inline), ("b", b"\x01s3://b/framed"), ("c", b"\x01s3://b/lost"), ("d", inline))
+    waves = [messages[:1], messages[:3], messages[2:]]
+    output = run_with_stops(scorer.start_message_scorer, waves, schemas.MESSAGE, store=store)
+    records = [(1, "a", ["x", "y"]), (2, "b", ["y", "y", "z"]), (4, "d", ["x", "y"])]
+    assert_same_rows(rows_of(output.read(SCORES), *SCORE), plain.serial_scores(records))
+    assert rows_of(output.read(REJECTED_MESSAGES), "seq", "status") == [(3, "missing")]
+
+
 def test_each_text_reaches_one_output_once(spark, tmp_path, run_with_stops, store):
     texts = numbered(*[("inline", "Mice", None), ("none", None, None), ("stored", None, "s3://b/birds")] * 3)
     options = {"store": store, "lemmatizer": english_lemmatizer(spark), "error_output": str(tmp_path / "errors")}
@@ -314,6 +345,17 @@ def test_a_late_row_updates_the_hour_in_which_it_was_sent(run_with_stops):
     assert sorted(figures) == [(5, 2, 0, 1, 2, 1, 3), (9, 1, 1, 0, 0, 0, 2)]
 
 
+def test_a_late_record_reorders_the_board_of_its_own_day(run_with_stops):
+    waves = [[(1, "a", ["x"]), (2, "b", ["y"])], [(25, "c", ["y"])], [(3, "d", ["z"])]]
+    boards = run_with_stops(monitors.start_daily_boards, waves, places=2).read_state(monitors.BOARDS)
+    expected = [
+        (date(2024, 3, 1), 1, "z", math.log(4), 1),
+        (date(2024, 3, 1), 2, "y", math.log(2), 1),
+        (date(2024, 3, 2), 1, "y", math.log(3 / 2), 1),
+    ]
+    assert_same_rows(rows_of(boards.drop("batch")), expected)
+
+
 def test_counts_leave_the_horizon(run_with_stops):
     day = 24
     waves = [[(0, "a", ["old", "both"])], [(6 * day, "b", ["both"])], [(7 * day, "c", ["old"])]]
