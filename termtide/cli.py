@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termtide import schemas
-from termtide.jobs import index, logs, models
+from termtide.jobs import current_lists, index, logs, models
 from termtide.jobs.flow import analyse_folder, analyse_table
 from termtide.jobs.ingest import Ingest, ingest_folder
 from termtide.jobs.lemmas import replay_errors
@@ -34,7 +34,7 @@ from termtide.streaming.vocabulary import start_frequency_sketch, start_live_voc
 LOG_PRODUCTS = {
     "scores": rescore_log,
     "dictionary": index.build_dictionary,
-    "current-lists": logs.apply_changes,
+    "current-lists": current_lists.apply_changes,
     "messages": logs.encode_log,
     "archive": logs.archive_log,
 }

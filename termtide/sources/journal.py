@@ -15,7 +15,7 @@ streaming checkpoints, this needs storage that renames atomically and one writer
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass, field
@@ -127,6 +127,10 @@ class Journal:
         last = self.last_batch()
         return table.load(self.spark, [self._location(table, last)] if last else [])
 
+    def read_files(self, table: Table, files: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows in some of the table's files, each given by its batch's number and its name."""
+        return table.load(self.spark, [f"{self._location(table, number)}/{name}" for number, name in files])
+
     def read_state(self, state: State, needed: DataFrame | None = None) -> DataFrame:
         """The state's current rows. Given the ``needed`` keys, rows of other keys may be left out."""
         return state.merge(self.read_unmerged(state, needed))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termtide.functions.terms import idf
-from termtide.jobs.logs import CURRENT_LISTS, list_changes
+from termtide.jobs.current_lists import replaced_lists, upsert_lists
 from termtide.operators.ordering import running
 from termtide.operators.scoring import (
     CorpusCounts,
@@ -45,13 +45,12 @@ def start_live_vocabulary(
     """Keep term counts for the current version of each document: a new version retracts the one it replaces."""
 
     def step(batch: Batch, log: DataFrame) -> None:
-        changes = batch.stash(list_changes(batch.journal, log))
-        batch.add(CURRENT_LISTS, changes)
+        changes = upsert_lists(batch, log)
         added = changes.select("lemmas", F.lit(1).alias("sign"))
-        signed = term_rows(added.union(changes.select("old_lemmas", F.lit(-1))))
+        signed = term_rows(added.union(replaced_lists(batch.journal, changes).select("lemmas", F.lit(-1))))
         deltas = signed.withColumns({"df": F.col("sign"), "occurrences": F.col("sign") * F.col("term_count")})
         batch.add(LIVE_COUNTS, _merge_live_counts(deltas))
-        growth = changes.agg(F.count("lemmas") - F.count("old_lemmas")).first()[0]
+        growth = changes.agg(F.count("lemmas") - F.count("replaced.file")).first()[0]
         batch.progress["document_count"] = batch.progress.get("document_count", 0) + growth
 
     return start_job(lemma_stream(spark, topics), output, step, every)

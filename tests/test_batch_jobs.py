@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from termtide import schemas
-from termtide.jobs import index, lemmas, logs, scoring
+from termtide.jobs import current_lists, index, lemmas, logs, scoring
 from termtide.operators.corpus import Corpus
 from termtide.operators.english import english_lemmatizer
 from termtide.operators.payloads import Offload, resolve_texts
@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     deliver,
     enveloped,
+    everything_large,
     frame,
     lemma_log,
     numbered,
@@ -59,12 +60,24 @@ def test_a_record_that_turns_up_late_is_scored_exactly_once(spark, tmp_path):
 def test_upserts_may_come_in_any_order_and_twice(spark, tmp_path):
     records = random_records(60) + [(900, "a", None)]
     for piece in (records[40:], records[:20], records[40:], records[20:40]):
-        logs.apply_changes(lemma_log(spark, piece), str(tmp_path))
+        current_lists.apply_changes(lemma_log(spark, piece), str(tmp_path))
     latest = {record[1]: record for record in records}.values()
-    current = rows_of(logs.read_current_lists(spark, str(tmp_path)), "seq", "doc_key", "lemmas")
+    current = rows_of(current_lists.read_current_lists(spark, str(tmp_path)), "seq", "doc_key", "lemmas")
     assert_same_rows(current, [record for record in latest if record[2] is not None])
 
 
+def test_replaced_lists_come_only_from_the_files_that_hold_them(spark, tmp_path):
+    stored = Journal(spark, str(tmp_path))
+    with everything_large():
+        for record in numbered(("a", ["first"]), ("a", ["second"]), ("b", ["other"]), ("c", None)):
+            current_lists.apply_changes(lemma_log(spark, [record]), str(tmp_path))
+    with stored.next_batch() as batch:
+        log = lemma_log(spark, numbered(("a", None), ("c", ["back"]), ("d", ["new"]), first=5))
+        replaced = current_lists.replaced_lists(stored, current_lists.upsert_lists(batch, log))
+        assert rows_of(replaced, "seq", "lemmas") == [(2, ["second"])]
+        assert [name.split("/")[-3] for name in replaced.inputFiles() if "/batch-" in name] == ["batch-00000002"]
+
+
 def test_a_replay_leaves_what_one_lenient_run_would(spark, tmp_path):
     texts = [("ok", "cats", None), ("long", "long dogs", None), ("longer", "far too many words", None)]
     texts += [("found", None, "s3://bucket/found"), ("lost", None, "s3://bucket/lost"), ("none", None, None)]
