@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.operators.corpus import Corpus
-from termtide.operators.joins import lookup_join
+from termtide.operators.joins import salted_join
+from termtide.partitioning import measure
 from termtide.sources.scratch import Workspace, store
 
 DAMPING = 0.85
@@ -29,23 +30,31 @@ def central_terms(corpus: Corpus, damping: float = DAMPING, tolerance: float = T
 
 
 def _page_rank(arcs: DataFrame, damping: float, tolerance: float, work: Workspace) -> DataFrame:
-    """Each step keeps a ``rank``, the ``centrality`` that one step of the walk makes of it, and the rank ``before``."""
+    """Each step keeps a ``rank``, the ``centrality`` that one step of the walk makes of it, and the ``next_rank``."""
     nodes = work.store(arcs.groupBy("node").agg(F.sum("count").alias("strength"), F.count("*").alias("arcs")))
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if node_count == 0:
         return nodes.withColumn("centrality", F.lit(0.0))
     teleport, degrees = (1 - damping) / node_count, nodes.select("node", F.col("arcs").alias("count"))
     guess = teleport + damping * F.col("strength") / total_strength
-    ranks = work.store(nodes.withColumns(dict.fromkeys(["before", "rank", "centrality"], guess)))
+    ranks = work.store(nodes.withColumns(dict.fromkeys(["rank", "next_rank"], guess)))
+    # Every step has one share for each node, so one measurement holds for them all.
+    fits_broadcast = measure(degrees).fits_broadcast
+
+    def along_arcs(shares: DataFrame) -> DataFrame:
+        if fits_broadcast:
+            return arcs.join(F.broadcast(shares), "node")
+        return salted_join(arcs, shares, "node", salt_by="target", row_counts=degrees)
 
     for step, stride in enumerate(islice(_chebyshev_strides(damping), MAX_STEPS)):
+        moved = ranks.select("node", "strength", "rank", "next_rank").toDF("node", "strength", "before", "rank")
+        flows = along_arcs(moved.select("node", (F.col("rank") / F.col("strength")).alias("share")))
+        inflows = flows.select("target", F.col("share") * F.col("count")).toDF("node", "inflow")
+        by_node = moved.unionByName(inflows, allowMissingColumns=True).groupBy("node")
+        carried = (F.max(name).alias(name) for name in ("strength", "before", "rank"))
+        walked = by_node.agg(*carried, (teleport + damping * F.sum("inflow")).alias("centrality"))
         following = F.col("before") + stride * (F.col("centrality") - F.col("before"))
-        moved = ranks.select("node", "strength", "rank", following).toDF("node", "strength", "before", "rank")
-        shares = moved.select("node", (F.col("rank") / F.col("strength")).alias("share"))
-        flows = lookup_join(arcs, shares, "node", salt_by="target", row_counts=degrees)
-        inflow = F.sum(F.col("share") * F.col("count"))
-        walked = flows.groupBy("target").agg(teleport + damping * inflow).toDF("node", "centrality")
-        previous, ranks = ranks, work.store(moved.join(walked, "node"))
+        previous, ranks = ranks, work.store(walked.withColumn("next_rank", following).drop("before"))
         work.release(previous)
         if step >= _STEPS_BEFORE_CHECK and _error_bound(ranks, teleport, damping) <= tolerance:
             return ranks
@@ -54,7 +63,7 @@ def _page_rank(arcs: DataFrame, damping: float, tolerance: float, work: Workspac
 
 def _chebyshev_strides(damping: float) -> Iterator[float]:
     """Step sizes that speed the iteration up; they apply because an undirected graph's spectrum is real."""
-    yield from (0.0, 1.0)
+    yield 1.0
     stride = 2 / (2 - damping**2)
     while True:
         yield stride
