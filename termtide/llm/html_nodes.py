@@ -34,6 +34,8 @@ _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" or "category-social" describes its element, and doesn't say what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _SENTENCE_ENDS = tuple(".!?…。\"”")
@@ -84,10 +86,7 @@ def text_nodes(html: str) -> list[tuple]:
 def _place(block: _Block, number: int, page_length: int) -> None:
     parent, names = block.parent, {block.tag, *_words(block.label)}
     in_article = "article" in parent.cues
-    # A wrapper such as <div class="with-sidebar"> or a page-wide <form> is no furniture itself.
-    wraps_content = "main" in block.holds or (
-        "h1" in block.holds and ("article" in block.holds or 2 * block.length > page_length)
-    )
+    wraps_content = _wraps_content(block, names, page_length)
     is_named_furniture = block.tag == "form" or names & _FURNITURE_WORDS or block.tag == "article" and in_article
     found = {
         "furniture": block.tag in _FURNITURE or is_named_furniture and not wraps_content,
@@ -98,15 +97,33 @@ def _place(block: _Block, number: int, page_length: int) -> None:
     }
     block.cues = parent.cues.union(cue for cue, is_found in found.items() if is_found)
     # Nameless containers differ only in their place, be they the story or the column beside it.
-    is_paragraph = block.tag in _PARAGRAPHS or block.tag == "section" and not block.label and "main" in parent.cues
+    is_chapter = block.tag == "section" and not block.label and parent.cues & {"main", "title"}
+    is_paragraph = block.tag in _PARAGRAPHS or is_chapter
     is_nameless = not (block.label or is_paragraph or in_article) and (block.children > 1 or block.tag in _CELLS)
     name = ".".join([block.tag, *block.label[:_MAX_LABEL_LENGTH].split()]) + f"[{number}]" * is_nameless
     block.path = f"{parent.path}{name}/" if len(parent.path) < _MAX_PATH_LENGTH else parent.path
     block.region = parent.region if in_article or is_paragraph else block.path
 
 
+def _wraps_content(block: _Block, names: set[str], page_length: int) -> bool:
+    """A wrapper such as ``<div class="content-sidebar">`` or a page-wide ``<form>`` is no furniture itself."""
+    holds_article, fills_page = "article" in block.holds, 2 * block.length > page_length
+    if "main" in block.holds:
+        return True
+    if "h1" in block.holds:
+        return holds_article or fills_page
+    return holds_article and fills_page and not names.isdisjoint(_MAIN_WORDS)
+
+
+def _label(tag: str, attributes: dict[str, str]) -> str:
+    """An element's names. A heading's id is mostly an anchor made of its own words, and then left out."""
+    is_anchor = tag in _HEADINGS and attributes.get("id") not in _FURNITURE_WORDS
+    naming = ("role", "class") if is_anchor else ("id", "role", "class")
+    return " ".join([attributes[name] for name in naming if name in attributes])
+
+
 def _words(label: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(label)]
+    return [word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", label))]
 
 
 def _node(text: str, block: _Block, link_length: int) -> tuple:
@@ -136,14 +153,14 @@ class _Reader(HTMLParser):
             while (current := self._open[-1].block.tag) == "p" or current in _ENDED_BY.get(tag, _HEADINGS):
                 self.handle_endtag(current)
         given = {name: value or "" for name, value in attributes}
-        label = " ".join([given[name] for name in ("id", "role", "class") if name in given])
+        label = _label(tag, given)
         _, block, in_link, is_unseen = self._open[-1]
         is_unseen |= tag in _UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if is_unseen:
             block = _Block(tag)
         elif tag not in _INLINE or _FURNITURE_WORDS.intersection(_words(label)) and not self._in_code():
             self._end_run()
-            block = _Block(tag, block, label, holds=frozenset({tag} & {"article", "h1", "main"}))
+            block = _Block(tag, block, label, holds=frozenset({tag, given.get("role")} & {"article", "h1", "main"}))
             self.blocks.append(block)
         self._open.append(_Open(tag, block, in_link or tag == "a" and "href" in given, is_unseen))
         self._open_tags[tag] += 1

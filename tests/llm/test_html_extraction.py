@@ -52,6 +52,34 @@ PAGES = {
         TEXT,
     ),
     "page-wide form": (f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div></form>", f"Title {TEXT}"),
+    "main role in a form": (f'<form>{MENU}<div role="main"><h2>Title</h2>{BODY}</div></form>', f"Title {TEXT}"),
+    "classes that name subjects": (
+        f'<article class="post category-social tag-legal"><h2>Title</h2>{BODY}</article><div id="side">{ASIDE}</div>',
+        f"Title {TEXT}",
+    ),
+    "class that describes the layout": (
+        f'<div class="has-sidebar"><div><h1>Title</h1>{BODY}</div><div class="sidebar no-print">{ASIDE}</div></div>'
+        f'<div id="comments">{REMARKS}</div>',
+        f"Title {TEXT}",
+    ),
+    "wrapper of content and sidebar": (
+        f'<div class="content-sidebar-wrap"><article><h2>Title</h2>{BODY}</article><aside>{ASIDE}</aside></div>',
+        f"Title {TEXT}",
+    ),
+    "comments as articles": (
+        f'<div class="content"><h1>Title</h1>{BODY}</div>'
+        f'<div id="comments">{REMARKS.replace("div>", "article>")}</div>',
+        f"Title {TEXT}",
+    ),
+    "heading with an anchor": (
+        f'<article>{BODY}<h2 id="social-life">Social life</h2>{BODY}<h2 id="comments">No comments</h2></article>',
+        f"{TEXT} Social life {TEXT}",
+    ),
+    "short last chapter": (
+        f'<div class="x1"><h1>Title</h1><section>{BODY}</section><section><h2>End</h2><p>That is all.</section></div>'
+        f'<div class="x2">{ASIDE}</div>',
+        f"Title {TEXT} End That is all.",
+    ),
     "short article": (
         f"<div>{BODY}</div><article><h1>Hi</h1><p>Yes.</article><footer>{ASIDE}</footer>",
         "Hi Yes.",
