@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termtide import schemas
+from termtide.operators.corpus import Corpus
 from termtide.operators.scoring import arrival_scores, numbered_records, score_stamped, term_rows
 from termtide.operators.top_terms import most_important_terms
 from tests import plain
@@ -78,6 +79,11 @@ def test_term_rows_stay_in_the_jvm_and_are_never_shuffled(spark):
     assert plan.lower().count("exchange shufflepartitionidpassthrough") == 1
 
 
+def test_corpus_weights_shuffle_the_current_lists_no_further(spark):
+    plan = plan_of(Corpus(lemma_log(spark, random_records(40))).weights(by_document=False))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 def test_stale_stamps_are_repaired_lane_by_lane(spark):
     stamps = [(0, "x", 1), (1, "x", 90), (0, "x", 1), (0, "y", 1), (0, "z", 5), (0, "y", 2)]
     rows = [(seq, lane, START, term, "key", 1.0, count) for seq, (lane, term, count) in enumerate(stamps)]
