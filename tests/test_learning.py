@@ -19,8 +19,9 @@ from termtide.operators.corpus import Corpus
 from termtide.plans import corpus as corpus_queries
 from termtide.plans import models
 from termtide.plans.common_sql import CURRENT_WEIGHTS
+from termtide.plans.inputs import current_corpus
 from tests import plain
-from tests.support import assert_same_rows, frame, lemma_log, numbered, rows_of
+from tests.support import assert_same_rows, data_folder, enveloped, frame, lemma_log, numbered, rows_of
 
 SUBJECTS = "abcd"
 
@@ -138,6 +139,19 @@ def test_clusters_are_settled_and_similarities_exact(spark, data_dir, documents)
     assert (cosines.argmax(axis=1) == clusters).mean() >= 0.95
 
 
+def test_clusters_of_the_sample_data_are_tighter_than_dealt_ones(spark, samples):
+    folder = str(samples / "sf0.01")
+    found = [cosine for (cosine,) in rows_of(models.cluster_documents(spark, folder), "similarity")]
+    entries = rows_of(current_corpus(spark, folder).unit_weights(), "doc_key", "term", "unit_weight")
+    keys, terms, weights = zip(*entries)
+    rows, columns = (np.unique(names, return_inverse=True)[1] for names in (keys, terms))
+    dealt = np.zeros((8, columns.max() + 1))
+    np.add.at(dealt, (rows % 8, columns), weights)
+    # The cosines between unit vectors and their mean add up to the length of their sum.
+    assert len(found) == rows.max() + 1 >= 1_000
+    assert sum(found) >= 1.05 * np.linalg.norm(dealt, axis=1).sum()
+
+
 def test_clusters_find_planted_subjects_and_reruns_agree(spark, tmp_path, planted):
     output = jobs.cluster_corpus(corpus_of(spark, planted), str(tmp_path), 8)
     clusters = dict(rows_of(output.read_latest(jobs.CLUSTERS), "doc_key", "cluster"))
@@ -252,3 +266,12 @@ def test_searches_are_widened_by_the_closest_other_terms(spark, monkeypatch):
         expected += [(search_id, *best, place) for place, best in enumerate(Counter(cosines).most_common(3), 1)]
     rows = frame(spark, [(term, 9, vector) for term, vector in table.items()], jobs.EMBEDDINGS.schema)
     assert_same_rows(rows_of(embeddings.similar_terms(rows, frame(spark, searches, schemas.SAVED_SEARCH), 3)), expected)
+
+
+def test_a_saved_search_is_widened_within_its_subject(spark, tmp_path, planted):
+    searches = [(1, ["a1", "a2"]), (2, ["c3"]), (3, ["unknown"])]
+    folder = data_folder(tmp_path, lemma_records=enveloped(numbered(*planted.items())), saved_searches=searches)
+    found = sorted(rows_of(models.widened_searches(spark, folder), "search_id", "place", "term"))
+    expected = [(search_id, place, subject) for search_id, subject in ((1, "a"), (2, "c")) for place in range(1, 6)]
+    assert [(search_id, place, term[0]) for search_id, place, term in found] == expected
+    assert not {term for *_, term in found} & {"a1", "a2", "c3"}
