@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.operators.ordering import latest_rows
-from termtide.operators.scoring import CorpusCounts, arrival_scores, arrival_slices, numbered_records
+from termtide.operators.scoring import CorpusCounts, arrival_scores, arrival_slices
 from termtide.operators.top_terms import best_terms, improved_top_terms
 from termtide.sources.journal import Batch, Journal, State, Table, publish
 from termtide.sources.scratch import Workspace
@@ -45,13 +45,13 @@ class Arrivals:
         self.slices = arrival_slices(log, self.row_count)
 
 
-def write_scores(batch: Batch, arrivals: Arrivals, counts: Journal) -> DataFrame:
-    """Write the arrivals' scores against the counts saved in a journal, and advance the batch's progress."""
+def scores_against(counts: Journal, batch: Batch, arrivals: Arrivals, *, record_rows: bool = False) -> DataFrame:
+    """The arrivals' scores against the counts saved in a journal. The batch's progress moves past the arrivals."""
     before = counts.progress().get("document_count", 0)
     terms = counts.read_unmerged(TERM_COUNTS, needed=arrivals.log.select(F.explode("lemmas").alias("term")))
     positions = [seq for seq in (batch.progress.get("last_seq"), arrivals.last_seq) if seq is not None]
     batch.progress.update(document_count=before + arrivals.record_count, last_seq=max(positions, default=None))
-    return batch.write(SCORES, arrival_scores(arrivals.log, CorpusCounts(before, terms), slices=arrivals.slices))
+    return arrival_scores(arrivals.log, CorpusCounts(before, terms), slices=arrivals.slices, record_rows=record_rows)
 
 
 def term_count_changes(scores: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def term_count_changes(scores: DataFrame) -> DataFrame:
 
 def score_and_count(batch: Batch, arrivals: Arrivals) -> DataFrame:
     """Score the arrivals and advance the counts within one batch. Returns the scores."""
-    scores = write_scores(batch, arrivals, batch.journal)
+    scores = batch.write(SCORES, scores_against(batch.journal, batch, arrivals))
     batch.add(TERM_COUNTS, term_count_changes(scores))
     return scores
 
@@ -78,11 +78,15 @@ def update_top_terms(batch: Batch, scores: DataFrame) -> None:
 
 
 def score_batch(batch: Batch, log: DataFrame) -> None:
-    """The scorer's whole step: document counts, term frequencies, scores and top terms; null lists are set aside."""
-    arrivals = Arrivals(log)
-    batch.add(DOCUMENT_COUNTS, numbered_records(log, batch.progress.get("document_count", 0), arrivals.slices))
-    batch.add(NULL_LISTS, log.where(F.col("lemmas").isNull()))
-    scores = score_and_count(batch, arrivals)
+    """The scorer's whole step: document counts, term frequencies, scores and top terms; null lists are set aside.
+
+    The pass that scores the records also numbers them, so it writes their document counts as well.
+    """
+    scored = scores_against(batch.journal, batch, Arrivals(log), record_rows=True)
+    rows = scored.unionByName(log.where(F.col("lemmas").isNull()), allowMissingColumns=True)
+    routes = {NULL_LISTS: F.col("document_count").isNull(), DOCUMENT_COUNTS: F.col("term").isNull()}
+    scores = batch.split(rows, routes, rest=SCORES)
+    batch.add(TERM_COUNTS, term_count_changes(scores))
     batch.add(TERM_FREQUENCIES, scores)
     update_top_terms(batch, scores)
 
@@ -134,7 +138,7 @@ def score_increment(log: DataFrame, state: str, output: str) -> None:
         if arrivals.row_count:
             with scored.next_batch() as batch:
                 batch.add(TAKEN_IN, arrivals.log)
-                update_top_terms(batch, write_scores(batch, arrivals, counts))
+                update_top_terms(batch, batch.write(SCORES, scores_against(counts, batch, arrivals)))
                 batch.progress["state_batch"] = counts.last_batch() + 1
     _catch_up(counts, scored)
 

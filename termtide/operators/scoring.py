@@ -126,14 +126,29 @@ def counts_so_far(
 
 
 def arrival_scores(
-    log: DataFrame, before: CorpusCounts = EMPTY_CORPUS, *, slices: Slices | None = None, per: Sequence[str] = ()
+    log: DataFrame,
+    before: CorpusCounts = EMPTY_CORPUS,
+    *,
+    slices: Slices | None = None,
+    per: Sequence[str] = (),
+    record_rows: bool = False,
 ) -> DataFrame:
-    """One row per record and term with ``tf``, ``document_count``, ``df``, ``idf`` and ``tf_idf``."""
-    counted = counts_so_far(records_of(log), slices or arrival_slices(log), before, per=per)
+    """One row per record and term with ``tf``, ``document_count``, ``df``, ``idf`` and ``tf_idf``.
+
+    With ``record_rows`` every record, even an empty one, also has a row with a null term and its ``document_count``.
+    """
+    count = _term_counts_and_record if record_rows else term_counts
+    counted = counts_so_far(records_of(log), slices or arrival_slices(log), before, per=per, count=count)
     weighted = counted.withColumn("idf", idf(F.col("document_count"), F.col("df")))
     return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
 
+def _term_counts_and_record(lemmas: str) -> Column:
+    """Seed rows have no ``seq``, and need no further entry."""
+    no_term = F.struct(F.lit(None).cast("string").alias("term"), F.lit(None).cast("bigint").alias("term_count"))
+    return F.concat(term_counts(lemmas), F.array_repeat(no_term, F.col("seq").isNotNull().cast("int")))
+
+
 def score_stamped(
     frequencies: DataFrame,
     terms_before: DataFrame | None = None,
