@@ -114,8 +114,13 @@ def test_a_step_sends_no_more_rows_than_there_are_entries_however_many_blocks(sp
 
     with blocks.Blocks(entries, 60) as matrix:
         sent = matrix.column_totals(lambda block, *_: np.ones((len(block.column_ids), 1)), 1, None, None)
-        assert sum(count for _, (count,) in rows_of(sent)) <= 60
-        assert sorted(rows_of(matrix.column_totals(column_sums, 1, None, None))) == [(n, [20.0]) for n in range(3)]
+        senders = rows_of(sent, "vector", "blocks")
+        assert sum(count for (count,), _ in senders) <= 60
+        assert all(count == len(returns) == len(set(returns)) for (count,), returns in senders)
+        totals = matrix.column_totals(column_sums, 1, None, None)
+        assert sorted(rows_of(totals, "id", "vector")) == [(n, [20.0]) for n in range(3)]
+        returned = matrix.by_row(lambda block, _rows, columns: block.times(columns), None, totals)
+        assert sorted(rows_of(returned, "id", "vector")) == [(row, [20.0]) for row in range(60)]
 
 
 def test_latent_dimensions(spark, data_dir, documents):
