@@ -27,6 +27,11 @@ def at_least(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Record
         yield pa.concat_batches(waiting)
 
 
+def run_starts(keys: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal keys. There must be at least one key."""
+    return np.concatenate([[True], keys[1:] != keys[:-1]])
+
+
 def whole_runs(
     batches: Iterable[pa.RecordBatch], opens_run: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

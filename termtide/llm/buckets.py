@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.batches import split_lists, whole_runs
+from termtide.llm.batches import run_starts, split_lists, whole_runs
 from termtide.llm.union_find import LINKS, roots_of, union_find
 from termtide.operators.joins import lookup_join
 from termtide.sources.scratch import Workspace
@@ -202,12 +202,8 @@ def _verify(tiles: DataFrame, similarity: Similarity, *, all_pairs: bool) -> Dat
             roots = nodes[roots_of(len(nodes), high[similar], low[similar])]
             yield nodes[nodes != roots], roots[nodes != roots]
 
-    def opens_tile(batch: pa.RecordBatch) -> np.ndarray:
-        keys = batch["tile"].to_numpy()
-        return np.concatenate([[True], keys[1:] != keys[:-1]])
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, borders in whole_runs(batches, opens_tile):
+        for batch, borders in whole_runs(batches, lambda batch: run_starts(batch["tile"].to_numpy())):
             spans = (span for span in pairwise(borders.tolist()) if span[1] - span[0] > 1)
             if found := [links for start, stop in spans for links in links_of(batch[start:stop])]:
                 yield pa.record_batch(dict(zip(("high", "low", "similarity"), map(np.concatenate, zip(*found)))))

@@ -14,11 +14,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.terms import bind
-from termtide.llm.batches import at_least, ranges_of_weight
+from termtide.llm.batches import at_least, ranges_of_weight, run_starts, whole_runs
 from termtide.llm.buckets import Similarity, linked_components
 from termtide.llm.columns import beside, digest, has_word, lines_of, row_key, unpack, with_fields
 from termtide.operators.joins import lookup_join
@@ -140,7 +140,7 @@ def _shared_buckets(lines: DataFrame, similarity: LineMinHash) -> DataFrame:
     """The ``buckets`` that each handle shares with another one, for the handles that have any.
 
     A task sends one member of each bucket to meet those from other tasks. Any further member is known to
-    have company and takes a salt instead, so a bucket of countless near copies is spread evenly.
+    have company and salts its bucket with its handle, so a bucket of countless near copies is spread evenly.
     """
 
     def banded(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -152,18 +152,26 @@ def _shared_buckets(lines: DataFrame, similarity: LineMinHash) -> DataFrame:
         for batch in at_least(map(banded, at_least(batches, 1)), _BAND_ROWS_AT_ONCE):
             order = batch["bucket"].to_numpy().argsort()
             buckets, handles = batch["bucket"].to_numpy()[order], batch["handle"].to_numpy()[order]
-            is_envoy = np.concatenate([[True], buckets[1:] != buckets[:-1]])
+            is_envoy = run_starts(buckets)
             number = is_envoy.cumsum() - 1
             is_further = handles != handles[is_envoy][number]
             has_company = np.bincount(number, is_further)[number] > 0
-            columns = [buckets, handles, np.where(is_further, handles, 0), has_company]
-            yield pa.record_batch(columns, ["bucket", "handle", "salt", "has_company"]).filter(is_envoy | is_further)
-
-    schema = "bucket bigint, handle bigint, salt bigint, has_company boolean"
+            columns = [buckets ^ handles * is_further, handles, is_further, has_company]
+            sent = pa.record_batch(columns, ["meeting", "handle", "is_salted", "has_company"])
+            yield sent.filter(is_envoy | is_further)
+
+    def in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, borders in whole_runs(batches, lambda batch: run_starts(batch["meeting"].to_numpy())):
+            meetings, handles, is_salted, has_company = map(np.asarray, batch.columns)
+            are_several = np.minimum.reduceat(handles, borders[:-1]) < np.maximum.reduceat(handles, borders[:-1])
+            members = pa.record_batch([meetings ^ handles * is_salted, handles], ["bucket", "handle"])
+            yield members.filter(has_company | are_several.repeat(np.diff(borders)))
+
+    schema = "meeting bigint, handle bigint, is_salted boolean, has_company boolean"
     bands = lines.select("handle", "line").mapInArrow(salted_bands, schema)
-    meeting = Window.partitionBy("bucket", "salt")
-    meets_another = F.min("handle").over(meeting) < F.max("handle").over(meeting)
-    shared = bands.withColumn("is_shared", F.col("has_company") | meets_another).where("is_shared")
+    # Nearly every meeting has one row, which is the costliest case for a window. One numeric key sorts by radix.
+    met = bands.repartition("meeting").sortWithinPartitions("meeting")
+    shared = met.mapInArrow(in_company, "bucket bigint, handle bigint")
     return shared.groupBy("handle").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
 
 
