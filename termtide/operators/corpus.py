@@ -16,7 +16,7 @@ from termtide.operators.ordering import latest_rows, top_rows
 from termtide.operators.scoring import arrival_scores, document_frequencies, records_of, term_rows
 from termtide.operators.top_terms import best_first, best_terms, most_important_terms
 from termtide.partitioning import DOCUMENTS_PER_TASK, task_count
-from termtide.sources.scratch import materialize
+from termtide.sources.scratch import materialize, store
 
 KEYWORDS_PER_DOCUMENT = 5
 
@@ -32,7 +32,8 @@ class Corpus:
 
     def __init__(self, log: DataFrame):
         self.spark = log.sparkSession
-        self.documents = materialize(current_documents(log))
+        # As a table, so that readers of the keys alone skip the lists.
+        self.documents = store(current_documents(log))
 
     @cached_property
     def size(self) -> int:
