@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide import schemas
-from termtide.operators.ordering import latest_rows
+from termtide.operators.ordering import latest_rows, quantiles_of
 from termtide.operators.scoring import CorpusCounts, arrival_scores, arrival_slices
 from termtide.operators.top_terms import best_terms, improved_top_terms
 from termtide.sources.journal import Batch, Journal, State, Table, publish
@@ -40,9 +40,9 @@ class Arrivals:
 
     def __init__(self, log: DataFrame):
         self.log = log
-        summary = log.agg(F.count("*"), F.count("lemmas"), F.max("seq")).first()
-        self.row_count, self.record_count, self.last_seq = summary
-        self.slices = arrival_slices(log, self.row_count)
+        summary = log.agg(F.count("*"), F.count("lemmas"), F.max("seq"), quantiles_of("seq")).first()
+        self.row_count, self.record_count, self.last_seq, quantiles = summary
+        self.slices = arrival_slices(log, self.row_count, quantiles)
 
 
 def scores_against(counts: Journal, batch: Batch, arrivals: Arrivals, *, record_rows: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ sees more than one slice, however large a group is.
 import json
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -19,6 +20,7 @@ SLICE = "slice"
 
 _SAMPLES_PER_SLICE = 400
 _MAX_SAMPLES = 1_000_000
+_QUANTILES, _QUANTILES_PER_SLICE = 512, 8
 
 Aggregate = Callable[[str], Column]
 
@@ -28,6 +30,7 @@ class Slices:
 
     The boundaries come from a bounded sample of the sort keys and are then fixed, so every evaluation
     and every retried task puts a row into the same slice. They affect the balance, never a result.
+    A caller that scans the rows anyway saves two passes by giving their ``row_count`` and ``quantiles_of`` the key.
     """
 
     def __init__(
@@ -37,12 +40,13 @@ class Slices:
         rows_per_slice: int = ROWS_PER_TASK,
         count: int | None = None,
         row_count: int | None = None,
+        quantiles: Sequence[int] | None = None,
     ):
         keys = rows.select(*order)
         self.order = order
         self.row_count = keys.count() if row_count is None else row_count
         wanted = count or task_count(rows.sparkSession, self.row_count, rows_per_slice)
-        boundaries = _boundaries(keys, self.row_count, wanted)
+        boundaries = _boundaries(keys, self.row_count, wanted, quantiles or ())
         self.count = len(boundaries) + 1
         self._number = _slice_number(keys, boundaries)
 
@@ -55,6 +59,12 @@ class Slices:
         return labelled.repartitionById(self.count, SLICE)
 
 
+def quantiles_of(key: str) -> Column:
+    """An aggregate of evenly spaced values of a numeric key, which are enough to cut some dozens of slices."""
+    shares = ", ".join(f"{number / _QUANTILES}D" for number in range(_QUANTILES))
+    return F.percentile_approx(key, F.expr(f"array({shares})"))
+
+
 def split_in_order(rows: DataFrame, *order: str, parts: int) -> list[DataFrame]:
     """All rows, as consecutive ranges of the given order that are about equally large."""
     labelled = Slices(rows, *order, count=parts).label(rows)
@@ -124,11 +134,14 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     return rows.groupBy(*keys).agg(*values)
 
 
-def _boundaries(keys: DataFrame, row_count: int, slice_count: int) -> list[dict]:
+def _boundaries(keys: DataFrame, row_count: int, slice_count: int, quantiles: Sequence[int]) -> list[dict]:
     if row_count == 0:
         return []
-    wanted = min(_SAMPLES_PER_SLICE * slice_count, _MAX_SAMPLES)
-    sample = keys.sample(min(1.0, wanted / row_count), seed=0).toArrow()
+    if len(quantiles) >= _QUANTILES_PER_SLICE * slice_count:
+        sample = pa.table([quantiles], keys.columns)
+    else:
+        wanted = min(_SAMPLES_PER_SLICE * slice_count, _MAX_SAMPLES)
+        sample = keys.sample(min(1.0, wanted / row_count), seed=0).toArrow()
     ordered = sample.sort_by([(column, "ascending") for column in keys.columns])
     places = sorted({len(ordered) * number // slice_count for number in range(1, slice_count)} - {0})
     return ordered.take(places).to_pylist() if places else []

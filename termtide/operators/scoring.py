@@ -43,9 +43,9 @@ def records_of(log: DataFrame) -> DataFrame:
     return log.where(F.col("lemmas").isNotNull())
 
 
-def arrival_slices(log: DataFrame, row_count: int | None = None) -> Slices:
+def arrival_slices(log: DataFrame, row_count: int | None = None, quantiles: Sequence[int] | None = None) -> Slices:
     """Slices of the arrival order, sized for rows that hold whole lemma lists."""
-    return Slices(log, "seq", rows_per_slice=DOCUMENTS_PER_TASK, row_count=row_count)
+    return Slices(log, "seq", rows_per_slice=DOCUMENTS_PER_TASK, row_count=row_count, quantiles=quantiles)
 
 
 def term_rows(records: DataFrame, count: TermCounter = term_counts) -> DataFrame:
