@@ -58,6 +58,18 @@ def test_odd_rows_have_their_defined_results(spark):
     assert_clashes_survive(result)
 
 
+def test_near_copies_meet_across_tasks_and_across_the_batches_of_a_task(spark):
+    common, batch_rows = sentence(80, 0), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = [(seed, f"{edited(common, 1, seed)}\n{sentence(30, seed + 1)}") for seed in range(40)]
+    spark.conf.set(batch_rows, "2")
+    try:
+        with patch.object(line_dedup, "_BAND_ROWS_AT_ONCE", 1):
+            found = rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text")
+    finally:
+        spark.conf.unset(batch_rows)
+    assert_same_rows(found, [rows[0], *((seed, sentence(30, seed + 1)) for seed in range(1, 40))])
+
+
 def test_bands_find_nearly_all_pairs_on_the_threshold_and_no_unrelated_ones():
     minhash = LineMinHash()
     pairs = [(sentence(40, seed), edited(sentence(40, seed), 2, seed)) for seed in range(2500)]
