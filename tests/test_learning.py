@@ -144,8 +144,9 @@ def test_clusters_are_settled_and_similarities_exact(spark, data_dir, documents)
     assert (cosines.argmax(axis=1) == clusters).mean() >= 0.95
 
 
-def test_clusters_of_the_sample_data_are_tighter_than_dealt_ones(spark, samples):
-    folder = str(samples / "sf0.01")
+@pytest.mark.parametrize(("size", "least_documents", "ratio"), [("sf0.01", 1_000, 1.05), ("sf0.1", 10_000, 1.2)])
+def test_clusters_of_the_sample_data_are_tighter_than_dealt_ones(spark, samples, size, least_documents, ratio):
+    folder = str(samples / size)
     found = [cosine for (cosine,) in rows_of(models.cluster_documents(spark, folder), "similarity")]
     entries = rows_of(current_corpus(spark, folder).unit_weights(), "doc_key", "term", "unit_weight")
     keys, terms, weights = zip(*entries)
@@ -153,8 +154,8 @@ def test_clusters_of_the_sample_data_are_tighter_than_dealt_ones(spark, samples)
     dealt = np.zeros((8, columns.max() + 1))
     np.add.at(dealt, (rows % 8, columns), weights)
     # The cosines between unit vectors and their mean add up to the length of their sum.
-    assert len(found) == rows.max() + 1 >= 1_000
-    assert sum(found) >= 1.05 * np.linalg.norm(dealt, axis=1).sum()
+    assert len(found) == rows.max() + 1 >= least_documents
+    assert sum(found) >= ratio * np.linalg.norm(dealt, axis=1).sum()
 
 
 def test_clusters_find_planted_subjects_and_reruns_agree(spark, tmp_path, planted):
