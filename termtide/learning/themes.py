@@ -91,7 +91,7 @@ def _fit_mixes(block: Block, themes: np.ndarray) -> tuple[np.ndarray, Block]:
     mixes, of_entries = np.full((len(block.row_ids), themes.shape[1]), 1 / themes.shape[1]), themes[block.columns]
 
     def surprises() -> Block:
-        return replace(block, values=block.values / np.einsum("ij,ij->i", mixes[block.rows], of_entries))
+        return replace(block, values=block.values / np.einsum("ij,ij->i", mixes.repeat(block.sizes, 0), of_entries))
 
     for _ in range(_STEPS_PER_MIX):
         mixes = mixes * surprises().times(themes) + _MIX_SMOOTHING
