@@ -1,13 +1,13 @@
 """PageRank on the undirected, weighted graph of neighbouring lemmas: one join and one group-by for each step."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.operators.corpus import Corpus
-from termtide.operators.joins import salted_join
+from termtide.operators.joins import most_wanted, salted_join
 from termtide.partitioning import measure
 from termtide.sources.scratch import Workspace, store
 
@@ -21,9 +21,12 @@ _STEPS_BEFORE_CHECK = 16
 def central_terms(corpus: Corpus, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each term that has a neighbour, with its ``strength`` and its ``centrality`` within a relative ``tolerance``."""
     pairs = corpus.adjacent_pairs().select(corpus.term_id("term"), corpus.term_id("next_term")).toDF("one", "other")
-    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("node", "target")
+    ends = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
+    edges = pairs.where("one != other").groupBy(*ends).count()
+    both_ways = edges.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "target"), "count")
     with Workspace(corpus.spark) as work:
-        arcs = work.store(pairs.where("one != other").select(both_ways).groupBy("node", "target").count())
+        # With a target's arcs side by side, a step adds up its inflow before the shuffle. Rebalancing splits hubs.
+        arcs = work.store(both_ways.hint("rebalance", "target").sortWithinPartitions("target"))
         ranks = store(_page_rank(arcs, damping, tolerance, work))
     names = corpus.vocabulary.select("term", corpus.term_id("term").alias("node"))
     return names.join(ranks.hint("merge"), "node").select("term", "strength", "centrality")
@@ -35,20 +38,13 @@ def _page_rank(arcs: DataFrame, damping: float, tolerance: float, work: Workspac
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if node_count == 0:
         return nodes.withColumn("centrality", F.lit(0.0))
-    teleport, degrees = (1 - damping) / node_count, nodes.select("node", F.col("arcs").alias("count"))
-    guess = teleport + damping * F.col("strength") / total_strength
-    ranks = work.store(nodes.withColumns(dict.fromkeys(["rank", "next_rank"], guess)))
-    # Every step has one share for each node, so one measurement holds for them all.
-    fits_broadcast = measure(degrees).fits_broadcast
-
-    def along_arcs(shares: DataFrame) -> DataFrame:
-        if fits_broadcast:
-            return arcs.join(F.broadcast(shares), "node")
-        return salted_join(arcs, shares, "node", salt_by="target", row_counts=degrees)
+    teleport, guess = (1 - damping) / node_count, damping * F.col("strength") / total_strength
+    ranks = work.store(nodes.withColumns(dict.fromkeys(["rank", "next_rank"], teleport + guess)))
+    along_arcs = _joining_shares(arcs, nodes, work)
 
     for step, stride in enumerate(islice(_chebyshev_strides(damping), MAX_STEPS)):
         moved = ranks.select("node", "strength", "rank", "next_rank").toDF("node", "strength", "before", "rank")
-        flows = along_arcs(moved.select("node", (F.col("rank") / F.col("strength")).alias("share")))
+        flows = along_arcs(moved.withColumn("share", F.col("rank") / F.col("strength")))
         inflows = flows.select("target", F.col("share") * F.col("count")).toDF("node", "inflow")
         by_node = moved.unionByName(inflows, allowMissingColumns=True).groupBy("node")
         carried = (F.max(name).alias(name) for name in ("strength", "before", "rank"))
@@ -61,6 +57,25 @@ def _page_rank(arcs: DataFrame, damping: float, tolerance: float, work: Workspac
     raise RuntimeError(f"The centralities did not settle in {MAX_STEPS} steps")
 
 
+def _joining_shares(arcs: DataFrame, nodes: DataFrame, work: Workspace) -> Callable[[DataFrame], DataFrame]:
+    """A join of the arcs to each node's ``share``. The strongest nodes' are broadcast, so most arcs stay in place.
+
+    Every step has one share for each node, so one measurement holds for them all.
+    """
+    if measure(nodes.drop("strength")).fits_broadcast:
+        return lambda shares: arcs.join(F.broadcast(shares.select("node", "share")), "node")
+    is_strong = most_wanted(nodes, "node", "strength")
+    weak_arcs = work.store(arcs.join(F.broadcast(nodes.where(is_strong).select("node")), "node", "left_anti"))
+    degrees = nodes.where(~is_strong).select("node", F.col("arcs").alias("count"))
+
+    def join(shares: DataFrame) -> DataFrame:
+        strong, weak = (shares.where(tier).select("node", "share") for tier in (is_strong, ~is_strong))
+        shuffled = salted_join(weak_arcs, weak, "node", salt_by="target", row_counts=degrees)
+        return arcs.join(F.broadcast(strong), "node").unionByName(shuffled)
+
+    return join
+
+
 def _chebyshev_strides(damping: float) -> Iterator[float]:
     """Step sizes that speed the iteration up; they apply because an undirected graph's spectrum is real."""
     yield 1.0
