@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termtide.functions.terms import tie_key
 from termtide.operators.corpus import Corpus
 from termtide.operators.joins import lookup_join
-from termtide.sources.scratch import materialize
+from termtide.sources.scratch import materialize, store
 
 # A labelled document is held out if the hex SHA-256 of its key starts with one of these: a stable quarter.
 HELD_OUT_DIGITS = ["0", "1", "2", "3"]
@@ -47,7 +47,10 @@ def train(corpus: Corpus, labelled: DataFrame) -> SubjectModel:
 def predict(corpus: Corpus, model: SubjectModel) -> DataFrame:
     """Each document's ``predicted`` subject. One without a known term gets the commonest subject."""
     dot_product = F.sum(F.col("tf_idf") * F.col("weight"))
-    scores = corpus.weights(model.weights).groupBy("seq", "subject").agg(dot_product.alias("score"))
+    # With one row for each term, a document's terms are multiplied by the subjects only after any shuffle.
+    by_term = model.weights.groupBy("term", "idf").agg(F.collect_list(F.struct("subject", "weight")).alias("subjects"))
+    matches = corpus.weights(store(by_term)).select("seq", "tf_idf", F.inline("subjects"))
+    scores = matches.groupBy("seq", "subject").agg(dot_product.alias("score"))
     closest = scores.groupBy("seq").agg(F.max(F.struct(tie_key(F.col("score")), "subject"))["subject"].alias("closest"))
     commonest = model.subjects.agg(F.max(F.struct("documents", "subject"))["subject"]).scalar()
     documents = corpus.documents.select("seq", "doc_key").join(closest.hint("merge"), "seq", "left")
