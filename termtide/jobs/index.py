@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from termtide.operators.corpus import Corpus
 from termtide.operators.search import postings
 from termtide.operators.vocabulary import dictionary
-from termtide.partitioning import spread
 from termtide.sources.journal import Journal, Table, publish
 
 MAX_SHARDS = 4096
@@ -25,7 +24,7 @@ POSTINGS = Table(
 
 def build_dictionary(log: DataFrame, output: str) -> Journal:
     """Publish a new version of the dictionary of all terms that the log has ever held."""
-    return publish(log.sparkSession, output, {DICTIONARY: dictionary(spread(log))})
+    return publish(log.sparkSession, output, {DICTIONARY: dictionary(log)})
 
 
 def rescore_corpus(corpus: Corpus, output: str) -> Journal:

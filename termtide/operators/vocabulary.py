@@ -1,25 +1,33 @@
 """The vocabulary of a lemma log, and how it develops from day to day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtide.functions.terms import idf
 from termtide.operators.joins import lookup_join
 from termtide.operators.ordering import top_rows
-from termtide.operators.scoring import holder_counts, records_of, term_rows
+from termtide.operators.scoring import holder_counts, records_of
 from termtide.operators.top_terms import best_first
-from termtide.sources.scratch import materialize
+from termtide.partitioning import DOCUMENTS_PER_TASK, task_count
+from termtide.sources.scratch import materialize, store
+
+VERSIONS_PER_ROW = 32
+
+_TALLIES = ("occurrences", "df", "key_count")
 
 
 def dictionary(log: DataFrame) -> DataFrame:
     """One row per term, with its IDF over all records (``idf``) and over distinct keys (``key_idf``)."""
-    records = records_of(log)
-    record_count, key_count = records.agg(F.count("*"), F.count_distinct("doc_key")).first()
-    held = term_rows(records.select("seq", "doc_key", "lemmas"))
-    counts = held.groupBy("term").agg(
-        F.sum("term_count").alias("occurrences"),
-        F.count("*").alias("df"),
-        F.count_distinct("doc_key").alias("key_count"),
+    records = records_of(log).select("seq", "doc_key", "lemmas")
+    versions = store(records.groupBy("doc_key").agg(F.count("*").alias("count"), F.min("seq").alias("busy_key")))
+    record_count, key_count = versions.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    parts = _tallies(records, versions, record_count).groupBy("term", "busy_key").agg(
+        *(F.sum(name).alias(name) for name in _TALLIES), F.min("seq").alias("seq")
+    )
+    counts = parts.groupBy("term").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("df").alias("df"),
+        F.sum(F.when(F.col("busy_key").isNull(), F.col("key_count")).otherwise(1)).alias("key_count"),
         F.min("seq").alias("first_seq"),
     )
     return counts.withColumns({"idf": idf(record_count, F.col("df")), "key_idf": idf(key_count, F.col("key_count"))})
@@ -54,6 +62,29 @@ def dated_records(log: DataFrame) -> DataFrame:
     return records_of(log).withColumn("sent_date", F.to_date("sent_at"))
 
 
+def _tallies(records: DataFrame, versions: DataFrame, record_count: int) -> DataFrame:
+    """One row for each occurrence of a ``term``, each record that holds it, and each key that has held it.
+
+    A key's few lists are shuffled whole and united in one row. Those of a key with many versions stay apart,
+    and their rows share a ``busy_key``, by which the key is later counted once.
+    """
+
+    def tally(name: str, terms: Column, seq: Column | None = None) -> Column:
+        ones = (F.lit(int(name == other)).alias(other) for other in _TALLIES)
+        return F.struct(terms.alias("terms"), F.lit(seq).cast("bigint").alias("seq"), *ones)
+
+    busy = versions.where(F.col("count") > VERSIONS_PER_ROW)
+    marked = lookup_join(records, busy.drop("count"), "doc_key", "left", salt_by="seq", row_counts=busy)
+    parted = marked.withColumn("part", F.when(F.col("busy_key").isNotNull(), F.col("seq")))
+    placed = parted.repartition(task_count(records.sparkSession, record_count, DOCUMENTS_PER_TASK), "doc_key", "part")
+    united = placed.groupBy("doc_key", "part", "busy_key").agg(F.collect_list(F.struct("seq", "lemmas")).alias("lists"))
+    lemmas = F.flatten("lists.lemmas")
+    of_key = F.array(tally("occurrences", lemmas), tally("key_count", F.array_distinct(lemmas)))
+    of_records = F.transform("lists", lambda record: tally("df", F.array_distinct(record["lemmas"]), record["seq"]))
+    tallies = united.select("busy_key", F.inline(F.concat(of_key, of_records)))
+    return tallies.withColumn("term", F.explode("terms")).drop("terms").where(F.col("term").isNotNull())
+
+
 def _day_counts(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``records`` of each date, a table no longer than the calendar, and the ``day_df`` of each term and date."""
     counts = materialize(holder_counts(dated_records(log), "sent_date"))
