@@ -88,10 +88,14 @@ def _with_totals(block: Block, attributed: np.ndarray, likelihood: float) -> np.
 
 def _fit_mixes(block: Block, themes: np.ndarray) -> tuple[np.ndarray, Block]:
     """The documents' mixes, and the block with each count divided by its probability under them."""
-    mixes, of_entries = np.full((len(block.row_ids), themes.shape[1]), 1 / themes.shape[1]), themes[block.columns]
+    mixes = np.full((len(block.row_ids), themes.shape[1]), 1 / themes.shape[1])
 
     def surprises() -> Block:
-        return replace(block, values=block.values / np.einsum("ij,ij->i", mixes.repeat(block.sizes, 0), of_entries))
+        # Theme by theme, so that no array holds a number for every entry and theme.
+        chances = np.zeros(len(block.values))
+        for shares, theme in zip(mixes.T, np.ascontiguousarray(themes.T)):
+            chances += shares.repeat(block.sizes) * theme.take(block.columns)
+        return replace(block, values=np.divide(block.values, chances, out=chances))
 
     for _ in range(_STEPS_PER_MIX):
         mixes = mixes * surprises().times(themes) + _MIX_SMOOTHING
