@@ -1,5 +1,10 @@
 """The most important terms of records and documents. Ties always go to the greatest term."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +12,8 @@ from termtide.functions.terms import TIE_DECIMALS, ranked_term, tie_key
 from termtide.operators.ordering import Slices, running, top_rows
 from termtide.sources.scratch import materialize
 
+_BATCHES_AT_ONCE = 32
+
 
 def best_first(score: str, decimals: int = TIE_DECIMALS) -> list[Column]:
     """The sort order of terms by a score column."""
@@ -41,6 +48,20 @@ def top_term_updates(scores: DataFrame) -> DataFrame:
 
 def improved_top_terms(scores: DataFrame, published: DataFrame) -> DataFrame:
     """The top terms of new scores, for the keys where they beat every published one. A draw is no improvement."""
-    contenders = best_terms(scores, "seq", "doc_key").withColumn("is_published", F.lit(False))
+    contenders = best_terms(unbeaten_scores(scores), "seq", "doc_key").withColumn("is_published", F.lit(False))
     both = contenders.unionByName(published.withColumn("is_published", F.lit(True)), allowMissingColumns=True)
     return best_terms(both, "doc_key", "is_published").where(~F.col("is_published")).drop("is_published")
+
+
+def unbeaten_scores(scores: DataFrame) -> DataFrame:
+    """The scores that no nearby one of their record beats. Picking the best sorts its rows, and these are few."""
+
+    def unbeaten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+            numbers, records = np.unique(rows["seq"].to_numpy(), return_inverse=True)
+            ranks, highest = rows["rank"].to_numpy(), np.full(len(numbers), -np.inf)
+            np.maximum.at(highest, records, ranks)
+            yield from rows.filter(~(ranks < highest[records])).to_batches()
+
+    ranked = scores.select("seq", "doc_key", "term", "tf_idf", tie_key(F.col("tf_idf")).alias("rank"))
+    return ranked.mapInArrow(unbeaten, ranked.schema).drop("rank")
