@@ -1,6 +1,7 @@
 """PageRank on the undirected, weighted graph of neighbouring lemmas: one join and one group-by for each step."""
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termtide.operators.corpus import Corpus
 from termtide.operators.joins import most_wanted, salted_join
-from termtide.partitioning import measure
+from termtide.partitioning import ROWS_PER_TASK, measure, task_count
 from termtide.sources.scratch import Workspace, store
 
 DAMPING = 0.85
@@ -20,27 +21,32 @@ _STEPS_BEFORE_CHECK = 16
 
 def central_terms(corpus: Corpus, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each term that has a neighbour, with its ``strength`` and its ``centrality`` within a relative ``tolerance``."""
-    pairs = corpus.adjacent_pairs().select(corpus.term_id("term"), corpus.term_id("next_term")).toDF("one", "other")
+    adjacent = corpus.adjacent_pairs(by_document=False)
+    pairs = adjacent.select(corpus.term_id("term"), corpus.term_id("next_term")).toDF("one", "other")
     ends = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
-    edges = pairs.where("one != other").groupBy(*ends).count()
+    edges = pairs.where("one != other").groupBy(*ends).count().sortWithinPartitions("low", "high")
     both_ways = edges.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "target"), "count")
-    with Workspace(corpus.spark) as work:
+    with Workspace(corpus.spark) as work, ExitStack() as caches:
         # With a target's arcs side by side, a step adds up its inflow before the shuffle. Rebalancing splits hubs.
-        arcs = work.store(both_ways.hint("rebalance", "target").sortWithinPartitions("target"))
-        ranks = store(_page_rank(arcs, damping, tolerance, work))
+        with corpus.short_scans():
+            arcs = work.store(both_ways.hint("rebalance", "target").sortWithinPartitions("target", "node"))
+        ranks = store(_page_rank(arcs, damping, tolerance, work, caches).select("node", "strength", "centrality"))
     names = corpus.vocabulary.select("term", corpus.term_id("term").alias("node"))
     return names.join(ranks.hint("merge"), "node").select("term", "strength", "centrality")
 
 
-def _page_rank(arcs: DataFrame, damping: float, tolerance: float, work: Workspace) -> DataFrame:
-    """Each step keeps a ``rank``, the ``centrality`` that one step of the walk makes of it, and the ``next_rank``."""
+def _page_rank(arcs: DataFrame, damping: float, tolerance: float, work: Workspace, caches: ExitStack) -> DataFrame:
+    """Each step keeps a ``rank`` and the ``next_rank``.
+
+    Once errors are checked, it also keeps the ``centrality`` that one step of the walk makes of the rank.
+    """
     nodes = work.store(arcs.groupBy("node").agg(F.sum("count").alias("strength"), F.count("*").alias("arcs")))
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if node_count == 0:
         return nodes.withColumn("centrality", F.lit(0.0))
     teleport, guess = (1 - damping) / node_count, damping * F.col("strength") / total_strength
     ranks = work.store(nodes.withColumns(dict.fromkeys(["rank", "next_rank"], teleport + guess)))
-    along_arcs = _joining_shares(arcs, nodes, work)
+    along_arcs = _joining_shares(arcs, nodes, caches)
 
     for step, stride in enumerate(islice(_chebyshev_strides(damping), MAX_STEPS)):
         moved = ranks.select("node", "strength", "rank", "next_rank").toDF("node", "strength", "before", "rank")
@@ -50,23 +56,31 @@ def _page_rank(arcs: DataFrame, damping: float, tolerance: float, work: Workspac
         carried = (F.max(name).alias(name) for name in ("strength", "before", "rank"))
         walked = by_node.agg(*carried, (teleport + damping * F.sum("inflow")).alias("centrality"))
         following = F.col("before") + stride * (F.col("centrality") - F.col("before"))
-        previous, ranks = ranks, work.store(walked.withColumn("next_rank", following).drop("before"))
+        unused = ["before"] if step >= _STEPS_BEFORE_CHECK else ["before", "centrality"]
+        previous, ranks = ranks, work.store(walked.withColumn("next_rank", following).drop(*unused))
         work.release(previous)
         if step >= _STEPS_BEFORE_CHECK and _error_bound(ranks, teleport, damping) <= tolerance:
             return ranks
     raise RuntimeError(f"The centralities did not settle in {MAX_STEPS} steps")
 
 
-def _joining_shares(arcs: DataFrame, nodes: DataFrame, work: Workspace) -> Callable[[DataFrame], DataFrame]:
+def _joining_shares(arcs: DataFrame, nodes: DataFrame, caches: ExitStack) -> Callable[[DataFrame], DataFrame]:
     """A join of the arcs to each node's ``share``. The strongest nodes' are broadcast, so most arcs stay in place.
 
+    The other nodes' arcs are partitioned once, and each step sends only the shares to them.
     Every step has one share for each node, so one measurement holds for them all.
     """
     if measure(nodes.drop("strength")).fits_broadcast:
         return lambda shares: arcs.join(F.broadcast(shares.select("node", "share")), "node")
     is_strong = most_wanted(nodes, "node", "strength")
-    weak_arcs = work.store(arcs.join(F.broadcast(nodes.where(is_strong).select("node")), "node", "left_anti"))
     degrees = nodes.where(~is_strong).select("node", F.col("arcs").alias("count"))
+    needed = task_count(arcs.sparkSession, degrees.agg(F.sum("count")).first()[0] or 0, ROWS_PER_TASK)
+    # Spark would shuffle a side again that has fewer partitions than its own shuffles.
+    tasks = max(needed, int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    others = arcs.join(F.broadcast(nodes.where(is_strong).select("node")), "node", "left_anti")
+    weak_arcs = others.repartition(tasks, "node").sortWithinPartitions("node").persist()
+    caches.callback(weak_arcs.unpersist)
+    weak_arcs.count()
 
     def join(shares: DataFrame) -> DataFrame:
         strong, weak = (shares.where(tier).select("node", "share") for tier in (is_strong, ~is_strong))

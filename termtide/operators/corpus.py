@@ -100,10 +100,10 @@ class Corpus:
         """Each document's terms of highest positive weight."""
         return top_rows(self.weights().where(F.col("idf") > 0), ["seq"], best_first("tf_idf"), places)
 
-    def adjacent_pairs(self) -> DataFrame:
+    def adjacent_pairs(self, *, by_document: bool = True) -> DataFrame:
         """One row of ``seq``, ``term`` and ``next_term`` for every two consecutive lemmas."""
-        pairs = self.documents.repartition(self.task_count, "seq").select("seq", F.inline(neighbours("lemmas")))
-        return pairs.where(F.col("next_term").isNotNull())
+        lists = self.documents.repartition(self.task_count, "seq") if by_document else self.documents
+        return lists.select("seq", F.inline(neighbours("lemmas"))).where(F.col("next_term").isNotNull())
 
 
 def stale_top_terms(log: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -103,6 +104,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled(spark) -> Iterator[Counter]:
+    """The ``rows`` and ``bytes`` that the block's jobs have shuffled, once it has ended."""
+    context, traffic = spark.sparkContext, Counter()
+    tracker, group = context.statusTracker(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield traffic
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        traffic.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+
+
 @contextmanager
 def stop_at_publishing(output: str, *, published: bool = False) -> Iterator[None]:
     """Expect the block's job to die just before it publishes a batch in ``output``, or just after."""
