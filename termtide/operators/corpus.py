@@ -16,11 +16,13 @@ from termtide.operators.joins import lookup_join, tiered_join
 from termtide.operators.ordering import latest_rows, top_rows
 from termtide.operators.scoring import arrival_scores, document_frequencies, records_of, term_rows
 from termtide.operators.top_terms import best_first, best_terms, most_important_terms
-from termtide.partitioning import DOCUMENTS_PER_TASK, task_count
-from termtide.sources.scratch import materialize, setting, store
+from termtide.partitioning import DOCUMENTS_PER_TASK, Size, row_bytes, task_count
+from termtide.sources.scratch import Workspace, materialize, setting, store
 
 KEYWORDS_PER_DOCUMENT = 5
 
+_ROWS_PER_BUCKET = 128
+
 
 def current_documents(log: DataFrame) -> DataFrame:
     """Each key's row of greatest ``seq``, unless its list is null. Null elements are removed."""
@@ -28,13 +30,34 @@ def current_documents(log: DataFrame) -> DataFrame:
     return records_of(latest).withColumn("lemmas", F.array_compact("lemmas"))
 
 
+def _sifted_documents(log: DataFrame, work: Workspace) -> DataFrame:
+    """The ``current_documents``, found from the keys alone so that the lists are neither sorted nor shuffled.
+
+    The ``seq`` of the superseded rows is broadcast in short arrays, at eight bytes each. Only a log with too many
+    of them, or with a ``seq`` that comes twice, is grouped as a whole.
+    """
+    bucket = F.pmod(F.xxhash64("seq"), F.lit(log.count() // _ROWS_PER_BUCKET + 1)).alias("bucket")
+    latest = log.groupBy("doc_key").agg(F.max("seq").alias("seq")).select("seq", F.col("seq").alias("latest"))
+    marked = log.select("seq").unionByName(latest, allowMissingColumns=True)
+    stale = F.array_except(F.collect_set("seq"), F.collect_set("latest")).alias("stale")
+    repeats = (F.count_if(F.col("latest").isNull()) > F.size(F.collect_set("seq"))).alias("repeats")
+    buckets = work.store(marked.groupBy(bucket).agg(stale, repeats).where("repeats OR size(stale) > 0"))
+    has_repeats, size = buckets.agg(F.bool_or("repeats"), F.sum(row_bytes(buckets))).first()
+    if has_repeats or not Size(0, size or 0).fits_broadcast:
+        return current_documents(log)
+    placed = records_of(log).select("seq", "doc_key", "lemmas", bucket).join(F.broadcast(buckets), "bucket", "left")
+    current = placed.where(F.col("stale").isNull() | ~F.array_contains("stale", F.col("seq")))
+    return current.select("doc_key", "seq", F.array_compact("lemmas").alias("lemmas"))
+
+
 class Corpus:
     """The current documents of a lemma log. A document's ``seq`` serves as its compact id."""
 
     def __init__(self, log: DataFrame):
         self.spark = log.sparkSession
         # As a table, so that readers of the keys alone skip the lists.
-        self.documents = store(current_documents(log), DOCUMENTS_PER_TASK)
+        with Workspace(self.spark) as work:
+            self.documents = store(_sifted_documents(log, work), DOCUMENTS_PER_TASK)
 
     @cached_property
     def size(self) -> int:
