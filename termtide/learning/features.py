@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termtide.learning.matrix import SparseMatrix
-from termtide.operators.corpus import Corpus
+from termtide.operators.corpus import SPARE_TERM_ID, Corpus
 from termtide.operators.ordering import Slices, running_count
 from termtide.sources.scratch import materialize
 
@@ -40,7 +40,8 @@ def as_ml_vector(vector: Column) -> Column:
 def document_matrix(corpus: Corpus) -> SparseMatrix:
     """The documents' unit-length TF-IDF vectors over the whole vocabulary, with ``seq`` as the row id."""
     entry_count = corpus.vocabulary.agg(F.sum("df")).first()[0] or 0
-    return SparseMatrix(corpus.unit_weights().select("seq", corpus.term_id("term"), "unit_weight"), entry_count)
+    column = F.when(F.col("df") > 1, corpus.term_id("term")).otherwise(SPARE_TERM_ID)
+    return SparseMatrix(corpus.unit_weights().select("seq", column, "unit_weight"), entry_count, lone=SPARE_TERM_ID)
 
 
 def with_document_keys(vectors: DataFrame, corpus: Corpus) -> DataFrame:
