@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termtide.operators.corpus import Corpus
 from termtide.operators.graphs import connected_components
 from termtide.operators.joins import lookup_join
-from termtide.sources.scratch import materialize
+from termtide.sources.scratch import materialize, store
 
 
 def frequent_pairs(corpus: Corpus, min_count: int) -> DataFrame:
@@ -28,7 +28,7 @@ def frequent_pairs(corpus: Corpus, min_count: int) -> DataFrame:
 
 def shared_keywords(corpus: Corpus, min_shared: int) -> DataFrame:
     """Pairs of terms that are both keywords of at least ``min_shared`` documents, with their Jaccard ``overlap``."""
-    keywords = materialize(_keyword_lists(corpus).drop("doc_key"))
+    keywords = materialize(_keyword_lists(corpus, min_df=min_shared))
     tagged = materialize(keywords.select(F.explode("keywords").alias("term")).groupBy("term").count())
     pairs = _keyword_pairs(keywords).groupBy("pair").agg(F.count("*").alias("shared"))
     related = pairs.where(F.col("shared") >= min_shared).select("pair", "pair.*", "shared")
@@ -44,9 +44,11 @@ def thematic_groups(corpus: Corpus) -> DataFrame:
     Documents with the same pair of keywords are all linked to the first of them. That connects the
     same groups as linking each to each, with one edge per document and pair.
     """
-    holders = materialize(_keyword_pairs(_keyword_lists(corpus)).select("seq", F.to_json("pair").alias("pair")))
+    ids = F.transform("keywords", lambda term: corpus.term_id(term)).alias("keywords")
+    holders = _keyword_pairs(store(_keyword_lists(corpus, min_df=2).select("seq", ids)))
     pairs = holders.groupBy("pair").agg(F.min("seq").alias("hub"), F.count("*").alias("count"))
-    hubs = materialize(pairs.where(F.col("count") > 1))
+    with corpus.short_scans():
+        hubs = store(pairs.where(F.col("count") > 1))
     links = lookup_join(holders, hubs.drop("count"), "pair", salt_by="seq", row_counts=hubs)
     components = connected_components(links.select("seq", "hub")).toDF("seq", "component")
 
@@ -59,8 +61,10 @@ def thematic_groups(corpus: Corpus) -> DataFrame:
     return grouped.select(alone.columns).unionByName(alone)
 
 
-def _keyword_lists(corpus: Corpus) -> DataFrame:
-    return corpus.keywords().groupBy("seq", "doc_key").agg(F.sort_array(F.collect_list("term")).alias("keywords"))
+def _keyword_lists(corpus: Corpus, min_df: int) -> DataFrame:
+    """Those of each document's keywords that enough documents hold for them to be shared."""
+    shareable = corpus.keywords().where(F.col("df") >= min_df)
+    return shareable.groupBy("seq").agg(F.sort_array(F.collect_list("term")).alias("keywords"))
 
 
 def _keyword_pairs(keyword_lists: DataFrame) -> DataFrame:
