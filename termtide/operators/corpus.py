@@ -135,11 +135,17 @@ class Corpus:
 def stale_top_terms(log: DataFrame) -> DataFrame:
     """Each non-empty document's published top term beside the one that it would get today."""
     corpus = Corpus(log)
-    published = most_important_terms(arrival_scores(log)).toDF("doc_key", "published_term", "published_score")
-    today = best_terms(corpus.weights(), "seq", "doc_key").drop("seq").toDF("doc_key", "current_term", "current_score")
-    compared = published.join(today.hint("merge"), "doc_key").join(corpus.documents.hint("merge"), "doc_key")
-    still_present = F.array_contains("lemmas", F.col("published_term"))
-    return compared.withColumn("still_present", still_present).drop("seq", "lemmas")
+    tops = most_important_terms(arrival_scores(log)).toDF("doc_key", "published_term", "published_score")
+    published = store(tops.join(corpus.documents.select("doc_key", "seq").hint("merge"), "doc_key"))
+    # The published terms go to the tasks that weigh the lists, so that those are shuffled only once.
+    lists, sought = (rows.repartition(corpus.task_count, "seq") for rows in (corpus.documents, published))
+    joined = lists.drop("doc_key").join(sought.select("seq", "published_term").hint("shuffle_hash"), "seq")
+    marked = joined.select("seq", "lemmas", F.array_contains("lemmas", F.col("published_term")).alias("still_present"))
+    weights = corpus.join_terms(term_rows(marked), by_document=True).withColumn("tf_idf", F.col("tf") * F.col("idf"))
+    today = best_terms(weights, "seq", "still_present").select(
+        "seq", F.col("term").alias("current_term"), F.col("tf_idf").alias("current_score"), "still_present"
+    )
+    return published.join(today.hint("merge"), "seq").drop("seq")
 
 
 def subject_terms(corpus: Corpus, labels: DataFrame, places: int) -> DataFrame:
