@@ -8,7 +8,7 @@ from termtide.operators.search import postings
 from termtide.operators.vocabulary import dictionary
 from termtide.sources.journal import Journal, Table, publish
 
-MAX_SHARDS = 4096
+SHARDS = 8
 
 DICTIONARY = Table(
     "dictionary",
@@ -33,20 +33,21 @@ def rescore_corpus(corpus: Corpus, output: str) -> Journal:
 
 
 def build_index(corpus: Corpus, output: str) -> Journal:
-    """Publish the index with one folder per hash shard of the terms, each sorted by term.
+    """Publish the index with one folder per hash shard of the terms.
 
-    Rebalancing splits a shard that a common term has made large among several tasks.
+    Each task adds a segment to every shard: one file, sorted by term, for its own range of documents. So postings are
+    written where they arise, a file spells out each key once, and a common term burdens no task more than another.
     """
     journal = Journal(corpus.spark, output)
     with journal.next_batch() as batch:
-        batch.progress["shards"] = shards = min(corpus.task_count, MAX_SHARDS)
-        sharded = postings(corpus).withColumn("shard", _shard(F.col("term"), shards))
-        batch.add(POSTINGS, sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "term", "posting_no"))
+        batch.progress["shards"] = SHARDS
+        sharded = postings(corpus).withColumn("shard", _shard(F.col("term"), SHARDS))
+        batch.add(POSTINGS, sharded.sortWithinPartitions("shard", "term", "posting_no"))
     return journal
 
 
 def read_postings(spark: SparkSession, output: str, term: str) -> DataFrame:
-    """One term's postings. Only its shard is opened, and there only the row groups that can hold it."""
+    """One term's postings. Only its shard is opened, and there only the pages that can hold it."""
     journal = Journal(spark, output)
     shard = _shard(F.lit(term), journal.progress()["shards"])
     return journal.read_latest(POSTINGS).where((F.col("shard") == shard) & (F.col("term") == term)).drop("shard")
