@@ -24,6 +24,8 @@ SCORES = Table(
     "scores",
     "seq bigint, sent_at timestamp_ntz, doc_key string, term string, "
     "tf double, document_count bigint, df bigint, idf double, tf_idf double",
+    # With a record's rows side by side, all that they share takes next to no space here or in any copy.
+    sort_by=("seq",),
 )
 TERM_FREQUENCIES = Table(
     "term_frequencies", "term string, seq bigint, doc_key string, tf double, document_count bigint"
