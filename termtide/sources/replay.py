@@ -21,7 +21,9 @@ def write_waves(log: DataFrame, waves: int = WAVES) -> list[SharedPath]:
     """Write a log as consecutive ranges of ``seq`` that are about equally large, and return their folders in order."""
     folder = SharedPath(log.sparkSession, scratch_folder(log.sparkSession)) / "waves"
     slices = Slices(log, "seq", count=waves)
-    slices.label(spread(log)).write.parquet(str(folder), partitionBy=SLICE)
+    # Spark cuts even gigabytes into just one split per core, and such a log is spread well enough as it is.
+    is_spread = log.rdd.getNumPartitions() > log.sparkSession.sparkContext.defaultParallelism / 2
+    slices.label(log if is_spread else spread(log)).write.parquet(str(folder), partitionBy=SLICE)
     return [wave for number in range(slices.count) if (wave := folder / f"{SLICE}={number}").exists()]
 
 
