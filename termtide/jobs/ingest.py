@@ -11,7 +11,7 @@ from termtide.functions.text import truncate_text
 from termtide.functions.uris import uri_prefix
 from termtide.operators.ordering import Slices, running_count
 from termtide.partitioning import DOCUMENTS_PER_TASK
-from termtide.sources.files import TEXT_FILES, list_files, read_files
+from termtide.sources.files import TEXT_FILES, FileBody, list_files, read_files
 from termtide.sources.journal import Batch, Journal, Table
 from termtide.sources.stores import FileStore
 
@@ -58,10 +58,12 @@ def stage_files(batch: Batch, ingest: Ingest, after_seq: int = 0) -> DataFrame:
     slices = Slices(planned, "uri", "file_path", rows_per_slice=DOCUMENTS_PER_TASK)
 
     to_upload = slices.gather(slices.label(planned.where("uploaded")))
-    new_files = read_files(to_upload, ingest.folder, F.col("file_path"))
-    body = F.col("body") if ingest.shorten_to is None else truncate_text(F.col("body"), ingest.shorten_to)
-    vanished = F.raise_error(F.format_string("The file for %s vanished before it was uploaded", "uri"))
-    ingest.store.put(new_files, F.col("uri"), F.coalesce(body, vanished))
+    if ingest.shorten_to is None:
+        ingest.store.put(to_upload, F.col("uri"), FileBody(ingest.folder, F.col("file_path")))
+    else:
+        new_files = read_files(to_upload, ingest.folder, F.col("file_path"))
+        vanished = F.raise_error(F.format_string("The file for %s vanished before it was uploaded", "uri"))
+        ingest.store.put(new_files, F.col("uri"), F.coalesce(truncate_text(F.col("body"), ingest.shorten_to), vanished))
 
     envelope = {
         "seq": F.col("seq") + after_seq,

@@ -13,6 +13,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -35,6 +37,17 @@ _REMOTE_REQUESTS = 16
 _ATOMIC_WRITERS = ("s3", "gcs")
 
 
+@dataclass(frozen=True)
+class FileBody:
+    """The bytes of the file at each row's ``path`` below a folder.
+
+    They are read just as they are written, so no batch of them builds up and none passes through Spark.
+    """
+
+    folder: str
+    path: Column
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with a scheme; a bare path means Spark's default file system."""
     return location if "://" in location else str(SharedPath(spark, location))
@@ -89,25 +102,28 @@ def probe_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
     return _visit_files(rows, root, path, StructField("is_stored", BooleanType()), _is_file)
 
 
-def write_files(rows: DataFrame, root: str, path: Column, body: Column) -> int:
+def write_files(rows: DataFrame, root: str, path: Column, body: Column | FileBody) -> int:
     """Write each row as a file below ``root`` and return how many were written.
 
     An existing file is left alone and a new one appears whole or not at all, so tasks can be retried.
     """
     root = qualified(rows.sparkSession, root)
+    folder = qualified(rows.sparkSession, body.folder) if isinstance(body, FileBody) else None
 
     def writing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _open(root)
+        read = partial(_read_listed, *_open(folder)) if folder else bytes
+
+        def write(name: str, content: str | bytes) -> bool:
+            return _write_new(system, posixpath.join(base, name), read(content))
+
         with _mapper(system) as each:
             for batch in batches:
-                paths = [posixpath.join(base, name) for name in batch["path"].to_pylist()]
-                written = each(lambda target, data: _write_new(system, target, data), paths, batch["body"].to_pylist())
+                written = each(write, batch["path"].to_pylist(), batch["content"].to_pylist())
                 yield pa.record_batch({"written": [sum(written)]})
 
-    refusal = F.raise_error(F.format_string("Not a plain relative path: %s", path))
-    checked = F.when(_is_plain(path), path).otherwise(refusal)
-    counts = rows.select(checked.alias("path"), body.alias("body")).mapInArrow(writing, "written bigint")
-    return counts.agg(F.sum("written")).first()[0] or 0
+    contents = rows.select(_plain(path).alias("path"), (_plain(body.path) if folder else body).alias("content"))
+    return contents.mapInArrow(writing, "written bigint").agg(F.sum("written")).first()[0] or 0
 
 
 def scan_folder(spark: SparkSession, folder: str, file_filter: str = TEXT_FILES) -> DataFrame:
@@ -125,6 +141,11 @@ def _is_plain(path: Column) -> Column:
     return ~path.rlike(r"(\A|/)\.{0,2}(/|\z)|\x00")
 
 
+def _plain(path: Column) -> Column:
+    refusal = F.raise_error(F.format_string("Not a plain relative path: %s", path))
+    return F.when(_is_plain(path), path).otherwise(refusal)
+
+
 def _open(location: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = location.partition(":")
     if scheme == "file":
@@ -190,6 +211,12 @@ def _read(system: fs.FileSystem, base: str, name: str | None) -> bytes | None:
         raise
 
 
+def _read_listed(system: fs.FileSystem, base: str, name: str) -> bytes:
+    if (body := _read(system, base, name)) is None:
+        raise FileNotFoundError(f"The file {name} vanished before it was uploaded")
+    return body
+
+
 def _write_new(system: fs.FileSystem, path: str, body: bytes) -> bool:
     if system.get_file_info(path).is_file:
         return False
