@@ -5,7 +5,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -13,6 +13,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -116,8 +117,10 @@ def shuffled(spark) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        traffic.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+        # A long session soon forgets its skipped stages, which shuffled nothing.
+        with suppress(Py4JJavaError):
+            metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            traffic.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
 
 
 @contextmanager
