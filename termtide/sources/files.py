@@ -114,13 +114,12 @@ def write_files(rows: DataFrame, root: str, path: Column, body: Column | FileBod
         system, base = _open(root)
         read = partial(_read_listed, *_open(folder)) if folder else bytes
 
-        def write(name: str, content: str | bytes) -> bool:
-            return _write_new(system, posixpath.join(base, name), read(content))
+        def write(name: pa.Scalar, content: pa.Scalar) -> bool:
+            return _write_new(system, posixpath.join(base, name.as_py()), read(content.as_py()))
 
         with _mapper(system) as each:
             for batch in batches:
-                written = each(write, batch["path"].to_pylist(), batch["content"].to_pylist())
-                yield pa.record_batch({"written": [sum(written)]})
+                yield pa.record_batch({"written": [sum(each(write, batch["path"], batch["content"]))]})
 
     contents = rows.select(_plain(path).alias("path"), (_plain(body.path) if folder else body).alias("content"))
     return contents.mapInArrow(writing, "written bigint").agg(F.sum("written")).first()[0] or 0
