@@ -27,12 +27,13 @@ from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 from termtide.functions.text import decode_utf8
 from termtide.partitioning import DOCUMENTS_PER_TASK, task_count
 from termtide.sources.paths import SharedPath
-from termtide.sources.scratch import store
+from termtide.sources.scratch import setting, store
 
 TEXT_FILES = "*.txt"
 
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 128
+_BYTES_PER_BATCH = 1024 * 1024
 _REMOTE_REQUESTS = 16
 _ATOMIC_WRITERS = ("s3", "gcs")
 
@@ -122,7 +123,9 @@ def write_files(rows: DataFrame, root: str, path: Column, body: Column | FileBod
                 yield pa.record_batch({"written": [sum(each(write, batch["path"], batch["content"]))]})
 
     contents = rows.select(_plain(path).alias("path"), (_plain(body.path) if folder else body).alias("content"))
-    return contents.mapInArrow(writing, "written bigint").agg(F.sum("written")).first()[0] or 0
+    # Spark's usual batches grow to thousands of bodies, and a worker keeps the memory of its largest ones.
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_PER_BATCH)):
+        return contents.mapInArrow(writing, "written bigint").agg(F.sum("written")).first()[0] or 0
 
 
 def scan_folder(spark: SparkSession, folder: str, file_filter: str = TEXT_FILES) -> DataFrame:
@@ -172,17 +175,30 @@ def _visit_files(rows: DataFrame, root: str, path: Column, result: StructField,
         system, base = _open(root)
         with _mapper(system) as each:
             for batch in batches:
-                for offset in range(0, len(batch), _FILES_PER_BATCH):
-                    part = batch.slice(offset, _FILES_PER_BATCH)
-                    names, distinct = part["_path"].to_pylist(), part["_path"].unique().to_pylist()
-                    found = dict(zip(distinct, each(lambda name: visit(system, base, name), distinct)))
-                    column = pa.array([found[name] for name in names], kind)
-                    yield from pa.table(part).drop_columns("_path").append_column(result.name, column).to_batches()
+                rest = pa.table(batch).drop_columns("_path")
+                for run in _short_runs(batch["_path"].to_pylist(), partial(each, partial(visit, system, base))):
+                    yield from rest.slice(0, len(run)).append_column(result.name, pa.array(run, kind)).to_batches()
+                    rest = rest.slice(len(run))
 
     checked = rows.withColumn("_path", F.when(_is_plain(path), path))
     return checked.mapInArrow(with_results, StructType([*rows.schema, result]))
 
 
+def _short_runs(names: list[str | None], visit_each: Callable) -> Iterator[list]:
+    """What is found for each name, in runs that end as soon as they fill a batch, by their number or their bytes."""
+    found, run, size = {}, [], 0
+    for at, name in enumerate(names):
+        if name not in found:
+            unseen = [other for other in dict.fromkeys(names[at : at + _REMOTE_REQUESTS]) if other not in found]
+            found.update(zip(unseen, visit_each(unseen)))
+        run.append(found[name])
+        size += len(run[-1]) if isinstance(run[-1], bytes) else 0
+        if size >= _BYTES_PER_BATCH or len(run) == _FILES_PER_BATCH or at + 1 == len(names):
+            yield run
+            found = {other: found[other] for other in names[at + 1 : at + _REMOTE_REQUESTS] if other in found}
+            run, size = [], 0
+
+
 def _names(system: fs.FileSystem, folder: str, wants_files: bool) -> Iterator[str]:
     """The files of a folder, or else its sub-folders. Arrow hands over a remote folder's names all at once."""
     if isinstance(system, fs.LocalFileSystem):
