@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.operators.ordering import latest_rows, quantiles_of
-from termtide.operators.scoring import CorpusCounts, arrival_scores, arrival_slices
+from termtide.operators.scoring import CorpusCounts, arrival_scores, arrival_slices, mark_best_scores
 from termtide.operators.top_terms import best_terms, improved_top_terms
 from termtide.sources.journal import Batch, Journal, State, Table, publish
 from termtide.sources.scratch import Workspace
@@ -36,6 +36,10 @@ NULL_LISTS = Table("null_lists", schemas.ENVELOPE)
 TERM_COUNTS = State("term_counts", "term string, df bigint, last_seq bigint, last_tf_idf double", _merge_term_counts)
 TOP_TERMS = State("top_terms", f"{schemas.SCORE}, batch bigint", lambda rows: latest_rows(rows, ["doc_key"], "batch"))
 
+# The few scores on which the state depends: each record's best, and each term's last in a slice.
+_BEST_SCORES = Table("best_scores", f"seq bigint, {schemas.SCORE}").working_copy
+_LAST_SCORES = Table("last_scores", "term string, slice_df bigint, seq bigint, tf_idf double").working_copy
+
 
 class Arrivals:
     """The log rows that one batch takes in, with what a single pass tells about them."""
@@ -47,18 +51,21 @@ class Arrivals:
         self.slices = arrival_slices(log, self.row_count, quantiles)
 
 
-def scores_against(counts: Journal, batch: Batch, arrivals: Arrivals, *, record_rows: bool = False) -> DataFrame:
+def scores_against(
+    counts: Journal, batch: Batch, arrivals: Arrivals, *, record_rows: bool = False, subtotals: bool = False
+) -> DataFrame:
     """The arrivals' scores against the counts saved in a journal. The batch's progress moves past the arrivals."""
     before = counts.progress().get("document_count", 0)
     terms = counts.read_unmerged(TERM_COUNTS, needed=arrivals.log.select(F.explode("lemmas").alias("term")))
     positions = [seq for seq in (batch.progress.get("last_seq"), arrivals.last_seq) if seq is not None]
     batch.progress.update(document_count=before + arrivals.record_count, last_seq=max(positions, default=None))
-    return arrival_scores(arrivals.log, CorpusCounts(before, terms), slices=arrivals.slices, record_rows=record_rows)
+    saved = CorpusCounts(before, terms)
+    return arrival_scores(arrivals.log, saved, slices=arrivals.slices, record_rows=record_rows, subtotals=subtotals)
 
 
-def term_count_changes(scores: DataFrame) -> DataFrame:
-    """What a set of scores adds to the saved term counts."""
-    held = scores.select("term", F.lit(1), "seq", "tf_idf")
+def term_count_changes(scores: DataFrame, weight: str | None = None) -> DataFrame:
+    """What a set of scores adds to the saved term counts. Each counts once, or as often as column ``weight`` says."""
+    held = scores.select("term", weight or F.lit(1), "seq", "tf_idf")
     return _merge_term_counts(held.toDF("term", "df", "last_seq", "last_tf_idf"))
 
 
@@ -82,15 +89,20 @@ def update_top_terms(batch: Batch, scores: DataFrame) -> None:
 def score_batch(batch: Batch, log: DataFrame) -> None:
     """The scorer's whole step: document counts, term frequencies, scores and top terms; null lists are set aside.
 
-    The pass that scores the records also numbers them, so it writes their document counts as well.
+    The pass that scores the records also writes their document counts and picks out the scores that change the state.
+    Only the term frequencies are read back from all scores, which is cheaper than writing two large tables at once.
     """
-    scored = scores_against(batch.journal, batch, Arrivals(log), record_rows=True)
-    rows = scored.unionByName(log.where(F.col("lemmas").isNull()), allowMissingColumns=True)
-    routes = {NULL_LISTS: F.col("document_count").isNull(), DOCUMENT_COUNTS: F.col("term").isNull()}
-    scores = batch.split(rows, routes, rest=SCORES)
-    batch.add(TERM_COUNTS, term_count_changes(scores))
+    scored = scores_against(batch.journal, batch, Arrivals(log), record_rows=True, subtotals=True)
+    is_score = F.col("term").isNotNull()
+    # Scores are published without their topic, so it needn't be sorted with them.
+    marked = mark_best_scores(scored.withColumn("topic", F.when(~is_score, F.col("topic"))))
+    rows = marked.unionByName(log.where(F.col("lemmas").isNull()), allowMissingColumns=True)
+    routes = {NULL_LISTS: F.col("document_count").isNull(), DOCUMENT_COUNTS: ~is_score}
+    copies = {_BEST_SCORES: is_score & F.col("is_best"), _LAST_SCORES: is_score & F.col("slice_df").isNotNull()}
+    scores = batch.split(rows, routes, rest=SCORES, copies=copies)
+    batch.add(TERM_COUNTS, term_count_changes(batch.read(_LAST_SCORES), weight="slice_df"))
     batch.add(TERM_FREQUENCIES, scores)
-    update_top_terms(batch, scores)
+    update_top_terms(batch, batch.read(_BEST_SCORES))
 
 
 def not_yet_scored(log: DataFrame, output: Journal, last_seq: int | None, until: int | None = None) -> DataFrame:

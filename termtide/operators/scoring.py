@@ -14,12 +14,13 @@ Later records never revise a score, so the very first record scores all zeros.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termtide.functions.terms import bind, idf, lemma_count, term_counts
 from termtide.operators.joins import lookup_join
 from termtide.operators.ordering import SLICE, Slices, carried_in, running, running_count
+from termtide.operators.top_terms import best_first
 from termtide.partitioning import DOCUMENTS_PER_TASK
 from termtide.sources.scratch import materialize
 
@@ -96,10 +97,13 @@ def counts_so_far(
     *,
     per: Sequence[str] = (),
     count: TermCounter = term_counts,
+    subtotals: bool = False,
 ) -> DataFrame:
     """The records' ``term_rows`` with the running ``document_count`` and ``df`` in the order of the slices.
 
     Counting continues from ``before``. With ``per``, it is done apart for each value of those columns.
+    With ``subtotals`` the rows keep their ``slice``, and a term's last row in each has ``slice_df``, the number
+    of its rows there.
 
     Records travel to their slice as whole lists, together with one seed row for each count that earlier
     slices carry into it. Everything else happens inside the slice, so the many term rows are never shuffled.
@@ -116,13 +120,19 @@ def counts_so_far(
     counting_once = labelled.withColumns({"document_count": F.lit(1), "df": F.lit(1)})
     seeded = slices.gather(counting_once.unionByName(seeds, allowMissingColumns=True))
 
-    def so_far(column: str, *by: str) -> Column:
-        seeds_first = Window.partitionBy(*by, *per, SLICE).orderBy(*map(F.asc_nulls_first, slices.order))
-        return F.sum(column).over(seeds_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def seeds_first(*by: str) -> WindowSpec:
+        return Window.partitionBy(*by, *per, SLICE).orderBy(*map(F.asc_nulls_first, slices.order))
 
-    stamped = seeded.withColumn("document_count", so_far("document_count") + before.document_count)
-    counted = term_rows(stamped, count).withColumn("df", so_far("df", "term"))
-    return counted.where(F.col(slices.order[0]).isNotNull()).drop(SLICE)
+    def so_far(total: Column, *by: str) -> Column:
+        return total.over(seeds_first(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    stamped = seeded.withColumn("document_count", so_far(F.sum("document_count")) + before.document_count)
+    position, counts = F.col(slices.order[0]), {"df": so_far(F.sum("df"), "term")}
+    if subtotals:
+        is_last = F.lead(position).over(seeds_first("term")).isNull()
+        counts["slice_df"] = F.when(is_last, so_far(F.count(position), "term"))
+    counted = term_rows(stamped, count).withColumns(counts).where(position.isNotNull())
+    return counted if subtotals else counted.drop(SLICE)
 
 
 def arrival_scores(
@@ -132,13 +142,25 @@ def arrival_scores(
     slices: Slices | None = None,
     per: Sequence[str] = (),
     record_rows: bool = False,
+    subtotals: bool = False,
 ) -> DataFrame:
     """One row per record and term with ``tf``, ``document_count``, ``df``, ``idf`` and ``tf_idf``.
 
     With ``record_rows`` every record, even an empty one, also has a row with a null term and its ``document_count``.
+    ``subtotals`` are those of ``counts_so_far``.
     """
-    count = _term_counts_and_record if record_rows else term_counts
-    counted = counts_so_far(records_of(log), slices or arrival_slices(log), before, per=per, count=count)
+    slices, count = slices or arrival_slices(log), _term_counts_and_record if record_rows else term_counts
+    return _weighted(counts_so_far(records_of(log), slices, before, per=per, count=count, subtotals=subtotals))
+
+
+def mark_best_scores(scores: DataFrame) -> DataFrame:
+    """Order each ``slice`` by record, and add ``is_best`` for each record's best row. One sort serves both."""
+    place = F.row_number().over(Window.partitionBy("seq", SLICE).orderBy(*best_first("tf_idf")))
+    # Weights that are derived anew after the sort take no memory in it.
+    return _weighted(scores.withColumn("is_best", place == 1)).sortWithinPartitions("seq")
+
+
+def _weighted(counted: DataFrame) -> DataFrame:
     weighted = counted.withColumn("idf", idf(F.col("document_count"), F.col("df")))
     return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 

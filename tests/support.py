@@ -107,7 +107,7 @@ def plan_of(result: DataFrame) -> str:
 
 @contextmanager
 def shuffled(spark) -> Iterator[Counter]:
-    """The ``rows`` and ``bytes`` that the block's jobs have shuffled, once it has ended."""
+    """The ``rows`` and ``bytes`` that the block's jobs have shuffled, and their ``rows_read``, once it has ended."""
     context, traffic = spark.sparkContext, Counter()
     tracker, group = context.statusTracker(), uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -121,6 +121,7 @@ def shuffled(spark) -> Iterator[Counter]:
         with suppress(Py4JJavaError):
             metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
             traffic.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+            traffic.update(rows_read=metrics.inputRecords())
 
 
 @contextmanager
