skip_resends_stream: count digests and re-sends as they are written

Symptom: Every batch read its table of digests once more just to count it, and copied all its lists even when none was a re-send.
Evidence: On 200,000 records in three batches the query ran 79 stages and 55 scans, of which the counts took 6 stages and 3 scans.
Fix: Both tables are counted by the pass that writes them, and a batch without re-sends is scored straight from its input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2980 -> 2833 s, shuffle 3.60 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.24 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 807 -> 807 MB; at 6 GB of input CPU 15776 -> 12228 s, shuffle 22.63 -> 22.37 GB, spill 0.00 -> 0.00 GB, read 47.64 -> 34.96 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 875 -> 875 MB; with hot keys, at 1 GB of input CPU 2732 -> 2437 s, shuffle 3.60 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.23 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 807 -> 807 MB.

@@ -21,7 +21,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -259,6 +259,11 @@ class Batch:
         """Compute rows from which several tables derive, and keep them on shared storage until the batch ends."""
         return self.write(Table.like(uuid.uuid4().hex, rows).working_copy, rows)
 
+    def stash_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``stash`` the rows, and count them as they are written."""
+        written = Observation()
+        return self.stash(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Add a whole new version of a table, and let go of outdated versions that this run wrote."""
         self.add(table, rows)
