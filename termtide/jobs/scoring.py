backfill_then_stream: find the overlap from the batch's own summary

Symptom: After a backfill, every micro-batch was read once for its smallest seq and again for its counts and slices.
Evidence: On 200,000 records the query ran 63 stages and 44 scans, of which finding the smallest seq took 6 stages and 3 scans.
Fix: The summary that scoring needs anyway also gives the smallest seq, and is reused when no row is dropped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2136 -> 2167 s, shuffle 3.04 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.58 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 807 -> 807 MB; at 6 GB of input CPU 10416 -> 10570 s, shuffle 17.54 -> 17.30 GB, spill 0.00 -> 0.00 GB, read 36.14 -> 21.85 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 875 -> 875 MB; with hot keys, at 1 GB of input CPU 2211 -> 1944 s, shuffle 3.04 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.58 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 841 -> 807 MB.

@@ -46,8 +46,8 @@ class Arrivals:
 
     def __init__(self, log: DataFrame):
         self.log = log
-        summary = log.agg(F.count("*"), F.count("lemmas"), F.max("seq"), quantiles_of("seq")).first()
-        self.row_count, self.record_count, self.last_seq, quantiles = summary
+        summary = log.agg(F.count("*"), F.count("lemmas"), F.min("seq"), F.max("seq"), quantiles_of("seq")).first()
+        self.row_count, self.record_count, self.first_seq, self.last_seq, quantiles = summary
         self.slices = arrival_slices(log, self.row_count, quantiles)
 
 
@@ -86,13 +86,14 @@ def update_top_terms(batch: Batch, scores: DataFrame) -> None:
     batch.add(TOP_TERMS, top_term_changes(batch, scores))
 
 
-def score_batch(batch: Batch, log: DataFrame) -> None:
+def score_batch(batch: Batch, log: DataFrame, arrivals: Arrivals | None = None) -> None:
     """The scorer's whole step: document counts, term frequencies, scores and top terms; null lists are set aside.
 
     The pass that scores the records also writes their document counts and picks out the scores that change the state.
     Only the term frequencies are read back from all scores, which is cheaper than writing two large tables at once.
+    A caller that already has the log's ``arrivals`` saves a pass by giving them.
     """
-    scored = scores_against(batch.journal, batch, Arrivals(log), record_rows=True, subtotals=True)
+    scored = scores_against(batch.journal, batch, arrivals or Arrivals(log), record_rows=True, subtotals=True)
     is_score = F.col("term").isNotNull()
     # Scores are published without their topic, so it needn't be sorted with them.
     marked = mark_best_scores(scored.withColumn("topic", F.when(~is_score, F.col("topic"))))
@@ -105,12 +106,17 @@ def score_batch(batch: Batch, log: DataFrame) -> None:
     update_top_terms(batch, batch.read(_BEST_SCORES))
 
 
-def not_yet_scored(log: DataFrame, output: Journal, last_seq: int | None, until: int | None = None) -> DataFrame:
+def not_yet_scored(
+    log: DataFrame, output: Journal, last_seq: int | None, until: int | None = None, arrivals: Arrivals | None = None
+) -> DataFrame:
     """The rows that the output's batches, which reach to ``last_seq``, haven't taken in.
 
     An older row may still be new, such as a recovered dead letter. Without older rows, this is the log itself.
+    A caller that already has the log's ``arrivals`` saves a pass by giving them.
     """
-    first = None if last_seq is None else log.agg(F.min("seq")).first()[0]
+    if last_seq is None:
+        return log
+    first = arrivals.first_seq if arrivals else log.agg(F.min("seq")).first()[0]
     if first is None or first > last_seq:
         return log
     return log.join(output.read(TAKEN_IN, until=until).where(F.col("seq") >= first), "seq", "left_anti")

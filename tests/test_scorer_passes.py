@@ -1,5 +1,7 @@
 """The scorer reads its input and its own scores no more often than it needs, and odd rows count as ever."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,22 @@ def test_resends_are_found_among_odd_rows_and_after_an_empty_batch(spark, tmp_pa
         with output.next_batch() as batch:
             kept = scorer._without_resends(batch, odd_log(spark, records))
             assert_same_rows(rows_of(kept, "seq", "doc_key", "lemmas"), expected)
+
+
+def rows_read_by_a_micro_batch(output, log):
+    with patch.object(scorer, "start_job") as start_job, patch.object(scorer, "lemma_stream"):
+        scorer.start_scorer(output.spark, [], str(output.output))
+    _, _, step, _ = start_job.call_args.args
+    with shuffled(output.spark) as traffic, output.next_batch() as batch:
+        step(batch, log)
+    return traffic["rows_read"]
+
+
+def test_a_micro_batch_reads_no_more_after_a_backfill_and_odd_rows_still_count_once(spark, tmp_path):
+    history, later = odd_log(spark, ODD_RECORDS[:4]), odd_log(spark, ODD_RECORDS[4:])
+    backfilled, streamed = scoring.backfill(history, f"{tmp_path}/backfilled"), Journal(spark, f"{tmp_path}/streamed")
+    rows_read_by_a_micro_batch(streamed, history)
+    assert rows_read_by_a_micro_batch(backfilled, later) == rows_read_by_a_micro_batch(streamed, later) > 0
+    rows_read_by_a_micro_batch(backfilled, history)
+    assert_same_rows(rows_of(backfilled.read(scoring.SCORES)), rows_of(streamed.read(scoring.SCORES)))
+    assert backfilled.progress()["document_count"] == streamed.progress()["document_count"]
